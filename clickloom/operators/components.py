@@ -1,9 +1,12 @@
 """Connected components by randomised contraction.
 
-In each iteration every vertex points at the neighbour with the lowest hash and merges into the vertex that those
+In each iteration every vertex points at the nearby vertex with the lowest hash and merges into the vertex that those
 pointers lead to. A constant share of the vertices disappears each time, whatever the shape of the graph, so the number
 of iterations is logarithmic even on long chains and later iterations read ever less. See Bögeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020.
+
+"Nearby" covers a vertex's neighbours and whatever else one batch of links connects it to. Resolving each batch before
+the shuffle is the counterpart of a partial aggregate.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import NotConvergedError
 from clickloom.operators.graph import ENDS, Graph
+from clickloom.operators.kernels import local_leaders
 from clickloom.operators.skew import HotKeys, lookup
 from clickloom.storage.scratch import Snapshot, materialize
 
@@ -56,9 +60,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Snapshot:
-    ranked_ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ENDS)
-    offers = links.select(F.explode(F.array(*ENDS)).alias("id"), F.least(*ranked_ends).alias("offer"))
-    pointers = Snapshot(offers.groupBy("id").agg(F.min_by("offer.id", "offer.hash").alias("leader")))
+    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ENDS})
+    id_type = links.schema["src"].dataType.simpleString()
+    offers = hashed.mapInArrow(local_leaders, f"id {id_type}, leader {id_type}, hash BIGINT")
+    pointers = Snapshot(offers.groupBy("id").agg(F.min_by("leader", "hash").alias("leader")))
     leaders = pointers.rows
     for _ in range(_POINTER_JUMPS):
         leaders = _follow(leaders, pointers.rows, pointers.count)

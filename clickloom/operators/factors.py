@@ -14,12 +14,14 @@ from clickloom.operators.ranking import number_rows
 from clickloom.operators.skew import HotKeys, lookup, piece_of_row
 from clickloom.settings import RATINGS_PER_BLOCK
 from clickloom.storage.outputs import write_table
-from clickloom.storage.scratch import Snapshot, ensure_checkpoint_folder, materialize, scratch_folder
+from clickloom.storage.scratch import Snapshot, ensure_checkpoint_folder, materialize
 
 SIDES = ("user", "item")
 FACTOR_SCHEMA = "side STRING, id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>"
 
-_MIN_BLOCKS = 4
+# Ratings too few to fill this many blocks are still spread over them, down to this many ratings each.
+_SMALL_BLOCKS = 8
+_SMALL_BLOCK_SIZE = 50_000
 
 
 class ModelSettings(NamedTuple):
@@ -114,12 +116,12 @@ class Trainer:
             self._numbers, self._numbered_ratings = ids.rows.withColumn("number", F.col("id")), self._ratings
 
     def fit(self, settings: ModelSettings = ModelSettings(), path: str | None = None) -> FactorModel:
-        """Fit a model and store it at ``path``, or in a scratch folder. Equal ratings and settings give equal models."""
+        """Fit a model, and store it if a ``path`` is given. Equal ratings and settings give equal models."""
         factors = self._solve(settings) if self._n_ratings else self._spark.createDataFrame([], FACTOR_SCHEMA)
         if self._has_heavy_ids:
             for side in SIDES:
                 factors = self._solve_heavy_ids(FactorModel(materialize(factors), settings), side)
-        return FactorModel(factors, settings).save(path or scratch_folder(self._spark, "model"))
+        return FactorModel(factors, settings).save(path) if path else FactorModel(materialize(factors), settings)
 
     def _renumber(self, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give each id one consecutive number per block of its ratings. Return the first numbers and the ratings."""
@@ -139,7 +141,8 @@ class Trainer:
     def _solve(self, settings: ModelSettings) -> DataFrame:
         ensure_checkpoint_folder(self._spark)
         # The blocks seed the starting vectors, so their number follows the data and not the size of the cluster.
-        blocks = max(_MIN_BLOCKS, ceil(self._n_ratings / self._block_size))
+        small_blocks = min(_SMALL_BLOCKS, ceil(self._n_ratings / _SMALL_BLOCK_SIZE))
+        blocks = max(small_blocks, ceil(self._n_ratings / self._block_size))
         model = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,

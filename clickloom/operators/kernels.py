@@ -103,6 +103,27 @@ def frequent_item_summary(rows: Iterable[pa.RecordBatch], counters: int) -> Iter
         yield pa.record_batch({"item": [None], "weight": [total]}, schema=summary.schema)
 
 
+def local_leaders(links: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``id`` in a batch of links, find the ``leader`` with the lowest ``hash`` that the batch connects it to.
+
+    The links have ``src``, ``dst``, ``src_hash`` and ``dst_hash``. Batches are independent of each other.
+    """
+    for batch in filter(len, links):
+        ends = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices] = np.concatenate([batch["src_hash"], batch["dst_hash"]])
+        by_hash = np.argsort(hashes)
+        pairs = np.argsort(by_hash)[ends.indices].reshape(2, -1)
+        leaders = np.arange(len(hashes))
+        while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+            np.minimum.at(leaders, pairs.max(axis=0), pairs.min(axis=0))
+            while (leaders[leaders] != leaders).any():
+                leaders = leaders[leaders]
+            pairs = leaders[pairs]
+        ids = ends.dictionary.take(by_hash)
+        yield pa.record_batch({"id": ids, "leader": ids.take(leaders), "hash": hashes[by_hash][leaders]})
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], scores_per_row: int) -> Iterator[pa.RecordBatch]:
     size = max(1, _SCORES_PER_CHUNK // scores_per_row)
     for batch in batches:

@@ -4,9 +4,9 @@ Every iteration sets ``rank = reset + (1 - reset) * sum(source rank / source out
 edges. Parallel edges each carry a share, and vertices without outgoing edges pass nothing on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from clickloom.errors import NotConvergedError
 from clickloom.operators.graph import Graph
 from clickloom.operators.skew import HotKeys
-from clickloom.storage import folders
 from clickloom.storage.outputs import write_once
 from clickloom.storage.scratch import Snapshot, materialize
 
 RESET_PROBABILITY = 0.15
 
-# Iterations that run as one Spark query before the ranks are written out.
-ITERATIONS_PER_BLOCK = 10
+# Iterations that run as one Spark query before the ranks are written out. Rank that circles between two or three
+# vertices is back where it was after six, so it does not disturb the extrapolation from block to block.
+ITERATIONS_PER_BLOCK = 6
 
 
 def pagerank(
@@ -52,45 +52,46 @@ def converged_pagerank(
     A block maps ranks ``x`` to ``b + Mx``, where ``b`` is the result of the first block and ``M`` has no negative
     entry. So if a block moves no rank by more than ``tolerance * b``, none is further than that share from its limit.
     """
-    spark = graph.edges.sparkSession
     with _transitions(graph, reset) as transitions:
         folder = f"{progress_folder}/graph-{transitions.fingerprint}"
-        first = ranks = _saved(transitions.advance(transitions.first_ranks(reset), ITERATIONS_PER_BLOCK - 1), folder, 1)
-        blocks = max(1, len(folders.children(spark, folder)) - 1)
-        if blocks > 1:
-            ranks = _saved(ranks, folder, blocks)
-        while (blocks + 1) * ITERATIONS_PER_BLOCK <= max_iterations:
-            blocks += 1
-            previous, ranks = ranks, _saved(transitions.advance(ranks, ITERATIONS_PER_BLOCK), folder, blocks)
-            if _largest_move(previous, ranks, first) <= tolerance:
-                return graph.join_vertices(ranks, {"pagerank": reset}).vertices
-    raise NotConvergedError(f"the ranks have not settled within {max_iterations} iterations; resume from {folder}")
-
-
-@dataclass(frozen=True)
+        first_block = transitions.advance(transitions.first_ranks(reset), ITERATIONS_PER_BLOCK - 1)
+        first = write_once(first_block, folder, "block-0001")
+        recent = [first]
+        for block in range(2, max_iterations // ITERATIONS_PER_BLOCK + 1):
+            recent.append(write_once(transitions.advance(recent[-1], ITERATIONS_PER_BLOCK), folder, f"block-{block:04d}"))
+            if _largest_move(recent[-2], recent[-1], first) <= tolerance:
+                return graph.join_vertices(recent[-1], {"pagerank": reset}).vertices
+            if len(recent) == 3:
+                recent = [write_once(_extrapolate(recent, reset), folder, f"block-{block:04d}-extrapolated")]
+    raise NotConvergedError(f"the ranks have not settled within {max_iterations} iterations")
+
+
 class _Transitions:
     """One row per linked pair, with the ``share`` of the source's rank that flows along it.
 
     Rank tables list only the vertices with incoming edges. After the first iteration all others rank ``reset``.
     """
 
-    shares: DataFrame
-    hot_sources: HotKeys
-    reset: float
-    fingerprint: str
+    def __init__(self, shares: DataFrame, hot_sources: HotKeys, reset: float, fingerprint: str):
+        self.fingerprint = fingerprint
+        self._shares = shares
+        self._hot = hot_sources
+        self._target = F.col("dst").alias("id")
+        inflow = F.sum(F.col("share") * F.coalesce("pagerank", F.lit(reset)))
+        self._new_rank = (reset + (1 - reset) * inflow).alias("pagerank")
 
     def first_ranks(self, initial_rank: float) -> DataFrame:
-        return self._gather(self.shares.withColumn("pagerank", F.lit(initial_rank)))
+        return self._gather(self._shares.withColumn("pagerank", F.lit(initial_rank)))
 
     def advance(self, ranks: DataFrame, iterations: int) -> DataFrame:
         for _ in range(iterations):
-            sources = self.hot_sources.replicate(ranks.withColumnRenamed("id", "src"))
-            ranks = self._gather(self.shares.join(sources, self.hot_sources.join_columns, "left"))
+            # The ranks come out of the last iteration already partitioned like the edges, so merging needs no shuffle.
+            sources = self._hot.replicate(ranks.withColumnRenamed("id", "src")).hint("merge")
+            ranks = self._gather(self._shares.join(sources, self._hot.join_columns, "left"))
         return ranks
 
     def _gather(self, flows: DataFrame) -> DataFrame:
-        inflow = F.sum(F.col("share") * F.coalesce("pagerank", F.lit(self.reset)))
-        return flows.groupBy(F.col("dst").alias("id")).agg((self.reset + (1 - self.reset) * inflow).alias("pagerank"))
+        return flows.groupBy(self._target).agg(self._new_rank)
 
 
 @contextmanager
@@ -116,11 +117,23 @@ def _transitions(graph: Graph, reset: float) -> Iterator[_Transitions]:
         shares.unpersist()
 
 
-def _saved(ranks: DataFrame, folder: str, block: int) -> DataFrame:
-    """Return the ranks after ``block`` blocks, computing and saving them unless an earlier run already has."""
-    return write_once(ranks, folder, f"block-{block:04d}")
+def _side_by_side(**ranks: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, "id"), (table.toDF("id", name) for name, table in ranks.items()))
 
 
 def _largest_move(before: DataFrame, after: DataFrame, scale: DataFrame) -> float:
-    joined = before.toDF("id", "before").join(after.toDF("id", "after"), "id").join(scale.toDF("id", "scale"), "id")
-    return joined.agg(F.max(F.abs(F.col("after") - F.col("before")) / F.col("scale"))).first()[0] or 0.0
+    move = F.abs(F.col("after") - F.col("before")) / F.col("scale")
+    return _side_by_side(before=before, after=after, scale=scale).agg(F.max(move)).first()[0] or 0.0
+
+
+def _extrapolate(recent: Sequence[DataFrame], reset: float) -> DataFrame:
+    """Jump to where each rank would end if its moves over three blocks kept shrinking at the same rate (Aitken).
+
+    The rate is held below that of the slowest possible decay. While this is under one half, two blocks gain more than
+    a wrong jump can lose, so the iteration still converges. Otherwise no jump is made.
+    """
+    slowest = (1 - reset) ** ITERATIONS_PER_BLOCK
+    earlier_move, last_move = F.col("middle") - F.col("oldest"), F.col("newest") - F.col("middle")
+    rate = F.least(F.greatest(F.try_divide(last_move, earlier_move), F.lit(0.0)), F.lit(slowest if slowest < 0.5 else 0.0))
+    joined = _side_by_side(oldest=recent[0], middle=recent[1], newest=recent[2])
+    return joined.select("id", (F.col("newest") + last_move * rate / (1 - rate)).alias("pagerank"))

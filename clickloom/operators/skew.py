@@ -17,10 +17,10 @@ _SAMPLED_ROWS_PER_PIECE = 100
 def piece_of_row(rows: DataFrame, pieces: Column) -> Column:
     """Assign each row a number below ``pieces``.
 
-    The input partition goes into the hash so that identical rows spread too. Row order does not, so a task that is
-    run again after an executor is lost sends every row to the same place as before.
+    Each input partition shifts the hash by one, so identical rows spread too. Row order plays no part, so a task that
+    is run again after an executor is lost sends every row to the same place as before.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int")
+    return F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), pieces).cast("int")
 
 
 @dataclass(frozen=True)

@@ -68,7 +68,7 @@ def hashtag_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's all-time count and its first and last sighting."""
-    replay = _replay(spark, data_dir)
+    replay = _replay(spark, data_dir, min_deliveries=3)
     job = trends.running_totals_job(replay.stream, scratch_folder(spark, "tag-totals"))
     replay.feed(job)
     return job.table.read()
@@ -101,7 +101,7 @@ def hashtag_page_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive that the stream leaves behind, with each status once."""
-    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "status-archive")
+    replay, folder = _replay(spark, data_dir, min_deliveries=3), scratch_folder(spark, "status-archive")
     replay.feed(archive.archive_job(replay.stream, f"{folder}/table", f"{folder}/checkpoint"))
     return archive.read_archive(spark, f"{folder}/table")
 
@@ -123,8 +123,8 @@ def hashtag_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.of_statuses(read_table(spark, data_dir, "statuses"))
+def _replay(spark: SparkSession, data_dir: str, min_deliveries: int = 2) -> Replay:
+    return Replay.of_statuses(read_table(spark, data_dir, "statuses"), min_deliveries)
 
 
 def _ten_tags(spark: SparkSession, data_dir: str, ascending: bool) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.factors import SIDES, FactorModel, ModelSettings, Trainer
 from clickloom.operators.skew import HotKeys
 from clickloom.plans.movies.splits import TEST, TRAIN, VALIDATION, in_split
+from clickloom.storage.scratch import Snapshot
 
 # The settings that model selection tries: ranks, then iterations, then regularisation.
 GRID = tuple(ModelSettings(*choice) for choice in product((8, 12), (10, 20), (0.1, 10.0)))
@@ -37,11 +38,11 @@ class Score(NamedTuple):
     rmse: float | None
 
 
-def score_model(model: FactorModel, ratings: DataFrame) -> Score:
+def score_model(model: FactorModel, ratings: DataFrame, max_rows: int | None = None) -> Score:
     """Measure a model on ``ratings``."""
     prediction = F.col("prediction")
-    totals = model.predict(ratings).agg(F.count(prediction), F.count_if(prediction.isNull()), rmse(prediction))
-    return Score(*totals.first())
+    totals = F.count(prediction), F.count_if(prediction.isNull()), rmse(prediction)
+    return Score(*model.predict(ratings, max_rows).agg(*totals).first())
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,12 @@ def search_models(
     The first setting wins a tie. Only the winner sees the test split, and it is not fitted again.
     """
     trainer = Trainer(training)
+    validation = Snapshot(in_split(held_out, VALIDATION).select("user_id", "item_id", "rating"))
 
     @inheritable_thread_target(training.sparkSession)
     def attempt(settings: ModelSettings) -> tuple[FactorModel, Score]:
         model = trainer.fit(settings)
-        return model, score_model(model, in_split(held_out, VALIDATION))
+        return model, score_model(model, validation.rows, validation.count)
 
     with ThreadPoolExecutor(parallelism) as pool:
         attempts = list(pool.map(attempt, grid))

@@ -169,4 +169,4 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str, path: str | None = None) -> FactorModel:
-    return Trainer(in_split(_ratings(spark, data_dir), TRAIN)).fit(path=path)
+    return Trainer(in_split(_ratings(spark, data_dir), TRAIN)).fit(path=path or scratch_folder(spark, "factor-model"))

@@ -48,7 +48,7 @@ def page_totals_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
 
 def streaming_page_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored English page totals after the raw log files have arrived as a stream."""
-    replay = Replay.of_files(read_table(spark, data_dir, "pagecount_lines"))
+    replay = Replay.of_files(read_table(spark, data_dir, "pagecount_lines"), min_deliveries=3)
     job = incremental.running_totals_job(replay.stream, scratch_folder(spark, "running-page-totals"))
     replay.feed(job)
     return job.table.read()

@@ -27,7 +27,7 @@ class Replay:
     stream: DataFrame
 
     @classmethod
-    def of_statuses(cls, statuses: DataFrame, min_deliveries: int = 3) -> "Replay":
+    def of_statuses(cls, statuses: DataFrame, min_deliveries: int = 2) -> "Replay":
         """Replay messages in ``received_at`` order, in deliveries of about equal size."""
         spark = statuses.sparkSession
         pending, inbox = _new_folders(spark)
@@ -40,7 +40,7 @@ class Replay:
         return cls(spark, pending, inbox, status_stream(spark, inbox))
 
     @classmethod
-    def of_files(cls, lines: DataFrame, min_deliveries: int = 3) -> "Replay":
+    def of_files(cls, lines: DataFrame, min_deliveries: int = 2) -> "Replay":
         """Replay a table of ``file_name``, ``line_no`` and ``line`` as text files that arrive in groups."""
         spark = lines.sparkSession
         pending, inbox = _new_folders(spark)

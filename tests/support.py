@@ -27,6 +27,7 @@ SPLIT_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 3,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
 }
 
 
