@@ -1,11 +1,10 @@
 """Strict parsing of delimited text."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import once
+
 # Accepted numbers: an optional sign and ASCII digits, for decimals optionally a point and more digits.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -14,14 +13,6 @@ DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _PADDING = "".join(map(chr, range(0x21)))
 
 
-def once(value: Column) -> Column:
-    """Evaluate a costly expression once per row.
-
-    Spark copies a plain expression into every filter that mentions it. It cannot do that with a generator's output.
-    """
-    return F.explode(F.array(value))
-
-
 def split_fields(line: Column, separator: str, count: int) -> Column:
     """Split off the first ``count`` fields, without quoting. Whatever follows them stays whole in one more element."""
     return once(F.split(line, separator, count + 1))
@@ -50,8 +41,3 @@ def parse_decimal(text: Column) -> Column:
 def trim_padding(text: Column) -> Column:
     """Trim all characters up to U+0020 from both ends. No-break spaces stay."""
     return F.btrim(text, F.lit(_PADDING))
-
-
-def all_present(*columns: str) -> Column:
-    """Tell whether none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))

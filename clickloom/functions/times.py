@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
 _COMPACT_DATE = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
 
 
@@ -17,18 +16,20 @@ def parse_compact_date(text: Column) -> Column:
     return F.when(text.rlike(_COMPACT_DATE), F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3").try_cast("date"))
 
 
-def utc_date(instant: Column) -> Column:
-    """Return the UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
-
-
 def add_seconds(instant: Column, seconds: int) -> Column:
     """Move a timestamp by elapsed seconds, whatever the local clock does meanwhile."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
 
 
+def utc_date(instant: Column) -> Column:
+    """Return the UTC calendar date of a timestamp."""
+    return _utc_clock(instant).cast("date")
+
+
 def utc_stamp(instant: Column) -> Column:
     """Write a timestamp as ``yyyyMMddTHHmmssZ``, which sorts by time and is safe in a folder name."""
-    second = F.pmod(F.unix_seconds(instant), F.lit(_SECONDS_PER_DAY))
-    clock = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
-    return F.format_string("%sT%02d%02d%02dZ", F.replace(utc_date(instant).cast("string"), F.lit("-")), *clock)
+    return F.concat(F.translate(_utc_clock(instant).cast("string"), " -:", "T"), F.lit("Z"))
+
+
+def _utc_clock(instant: Column) -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))

@@ -1,15 +1,12 @@
 """Arithmetic on short numeric arrays."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column, right: Column, size: int) -> Column:
-    """Return the dot product in double precision, written out term by term so that Spark compiles it."""
-    return reduce(add, (left[index].cast("double") * right[index] for index in range(size)))
+def dot(left: str, right: str, size: int) -> Column:
+    """Return the dot product of two columns in double precision, written out term by term so that Spark compiles it."""
+    return F.expr(" + ".join(f"double({left}[{index}]) * {right}[{index}]" for index in range(size)))
 
 
 def length(vector: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickloom.errors import NotConvergedError
 from clickloom.operators.graph import ENDS, Graph
 from clickloom.operators.kernels import local_leaders
-from clickloom.operators.skew import HotKeys, lookup
+from clickloom.operators.skew import lookup
 from clickloom.storage.scratch import Snapshot, materialize
 
 # Pointer chains under random hashes are short: nearly all end within this many further steps.
@@ -82,6 +82,7 @@ def _follow(leaders: DataFrame, onward: DataFrame, count: int) -> DataFrame:
 def _contract(links: Snapshot, leaders: DataFrame) -> DataFrame:
     moved = links.rows
     for end in ENDS:
-        joined = HotKeys.find(links.rows, end, links.count).join(moved, leaders.withColumnRenamed("id", end), "left")
+        values = leaders.withColumnRenamed("id", end)
+        joined = lookup(moved, values, end, "left", keys_from=links.rows, max_rows=links.count)
         moved = joined.drop(end).withColumnRenamed("leader", end)
     return _undirected(moved)

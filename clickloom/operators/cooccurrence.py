@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import HotKeys
+from clickloom.operators.skew import lookup
 from clickloom.storage.scratch import Snapshot, materialize
 
 # A basket is cut into runs of this many items, so one row of work never yields more than its square in pairs.
@@ -28,7 +28,7 @@ def cooccurrences(baskets: DataFrame, items: str) -> DataFrame:
 
     result = counted.rows
     for end in ("a", "b"):
-        result = HotKeys.find(counted.rows, end, counted.count).join(result, singles.toDF(end, f"n_{end}"))
+        result = lookup(result, singles.toDF(end, f"n_{end}"), end, keys_from=counted.rows, max_rows=counted.count)
     return result.select("a", "b", "n_both", "n_a", "n_b")
 
 

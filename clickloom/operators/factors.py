@@ -1,6 +1,7 @@
 """Matrix factorisation of explicit ratings: training, storage, prediction and folding in."""
 
 from dataclasses import dataclass
+from itertools import product
 from math import ceil
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.vectors import dot
 from clickloom.operators.kernels import solve_linear_systems
 from clickloom.operators.ranking import number_rows
-from clickloom.operators.skew import HotKeys, lookup, piece_of_row
+from clickloom.operators.skew import lookup, piece_of_row
 from clickloom.settings import RATINGS_PER_BLOCK
 from clickloom.storage.outputs import write_table
 from clickloom.storage.scratch import Snapshot, ensure_checkpoint_folder, materialize
@@ -65,8 +66,8 @@ class FactorModel:
         scored = pairs
         for side in SIDES:
             vectors = self.vectors(side).toDF(f"{side}_id", f"_{side}")
-            scored = HotKeys.find(pairs, f"{side}_id", max_rows).join(scored, vectors, "left")
-        return scored.select(*pairs.columns, dot(F.col("_user"), F.col("_item"), self.settings.rank).alias("prediction"))
+            scored = lookup(scored, vectors, f"{side}_id", "left", keys_from=pairs, max_rows=max_rows)
+        return scored.select(*pairs.columns, dot("_user", "_item", self.settings.rank).alias("prediction"))
 
     def fold_in(self, ratings: DataFrame, side: str = "user") -> DataFrame:
         """Fit a vector for each user (or item) in ``ratings`` while the other side stays as it is.
@@ -77,14 +78,16 @@ class FactorModel:
         fixed = SIDES[1 - SIDES.index(side)]
         known = lookup(ratings, self.vectors(fixed).withColumnRenamed("id", f"{fixed}_id"), f"{fixed}_id")
         axes = range(self.settings.rank)
-        vector = [F.col("factors")[axis].cast("double") for axis in axes]
-        products = {(i, j): F.sum(vector[i] * vector[j]) for i in axes for j in axes if i <= j}
-        for axis in axes:
-            products[axis, axis] += self.settings.regularization * F.count("*")
+        penalty = f" + {self.settings.regularization}D * count(*)"
+        coefficients = (
+            f"sum(double(factors[{min(i, j)}]) * factors[{max(i, j)}]){penalty if i == j else ''}"
+            for i, j in product(axes, axes)
+        )
+        constants = (f"sum(factors[{axis}] * rating)" for axis in axes)
         systems = known.groupBy(F.col(f"{side}_id").alias("id")).agg(
             F.count("*").alias("n_ratings"),
-            F.array(*(products[min(i, j), max(i, j)] for i in axes for j in axes)).alias("coefficients"),
-            F.array(*(F.sum(value * F.col("rating")) for value in vector)).alias("constants"),
+            F.expr(f"array({', '.join(coefficients)})").alias("coefficients"),
+            F.expr(f"array({', '.join(constants)})").alias("constants"),
         )
         return systems.mapInArrow(solve_linear_systems, "id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>")
 
@@ -133,7 +136,7 @@ class Trainer:
         for side in SIDES:
             key = f"{side}_id"
             numbers = firsts.where(F.col("side") == side).select(F.col("id").alias(key), "number", "pieces")
-            joined = HotKeys.find(self._ratings, key, self._n_ratings).join(ratings, numbers)
+            joined = lookup(ratings, numbers, key, keys_from=self._ratings, max_rows=self._n_ratings)
             number = F.col("number") + piece_of_row(ratings, F.col("pieces"))
             ratings = joined.withColumn(key, number).select(*ratings.columns)
         return firsts.select("side", "id", "n_ratings", "number"), materialize(ratings)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import HotKeys
+from clickloom.operators.skew import lookup
 from clickloom.storage.outputs import write_table
 
 ENDS = ("src", "dst")
@@ -14,26 +14,17 @@ ENDS = ("src", "dst")
 
 @dataclass(frozen=True)
 class Graph:
-    """``vertices`` has a unique ``id``, and the ``src`` and ``dst`` of every row of ``edges`` are among those ids.
+    """``vertices`` has a unique ``id`` and ``edges`` has ``src`` and ``dst``. All other columns are attributes.
 
-    All other columns are attributes. Self-loops and parallel edges are allowed. If ``multiplicity`` names an edge
-    column, a row stands for that many parallel edges.
+    Self-loops and parallel edges are allowed. If ``multiplicity`` names an edge column, a row stands for that many
+    parallel edges. An edge end that ``vertices`` does not list has null attributes, and no row in per-vertex results
+    until :meth:`with_all_ends` or :meth:`with_degrees` adds one.
     """
 
     vertices: DataFrame
     edges: DataFrame
     multiplicity: str | None = None
 
-    @classmethod
-    def from_tables(cls, vertices: DataFrame, edges: DataFrame) -> "Graph":
-        """Build a graph with a vertex for every listed id and every edge end.
-
-        Rows that repeat an id must be copies. An id that only edges mention has null attributes and ``known`` false.
-        """
-        mentioned = edges.select(F.explode(F.array(*ENDS)).alias("id")).distinct()
-        listed = vertices.distinct().withColumn("known", F.lit(True))
-        return cls(listed.join(mentioned, "id", "full").fillna({"known": False}), edges)
-
     @property
     def edge_count(self) -> Column:
         """The number of edges that a row of ``edges`` stands for."""
@@ -53,8 +44,14 @@ class Graph:
         joined = replace(self, vertices=self.vertices.join(values, "id", "left"))
         return joined.map_vertices({name: F.coalesce(name, F.lit(value)) for name, value in (defaults or {}).items()})
 
+    def with_all_ends(self) -> "Graph":
+        """Add a vertex for every unlisted edge end, and ``known`` to tell the listed vertices from those."""
+        ends = self.edges.select(F.explode(F.array(*ENDS)).alias("id")).distinct()
+        listed = self.vertices.withColumn("known", F.lit(True))
+        return replace(self, vertices=listed.join(ends, "id", "full").fillna({"known": False}))
+
     def with_degrees(self) -> "Graph":
-        """Add ``in_deg``, ``out_deg`` and ``self_loops``, from one pass over the edges. A self-loop adds to all three."""
+        """Add ``in_deg``, ``out_deg`` and ``self_loops``, and any unlisted edge end, from one pass over the edges."""
         ends = self.edges.select(
             F.posexplode(F.array(*ENDS)).alias("incoming", "id"),
             self.edge_count.alias("n"),
@@ -66,7 +63,7 @@ class Graph:
             F.sum(F.when(~incoming, n)).alias("out_deg"),
             F.sum(F.when(incoming & F.col("loop"), n)).alias("self_loops"),
         )
-        return self.join_vertices(degrees, {"in_deg": 0, "out_deg": 0, "self_loops": 0})
+        return replace(self, vertices=self.vertices.join(degrees, "id", "full").fillna(0, degrees.columns[1:]))
 
     def filter_edges(self, keep: Column) -> "Graph":
         """Keep the matching edges and all vertices."""
@@ -77,7 +74,7 @@ class Graph:
         vertices = self.vertices.where(keep)
         edges = self.edges
         for end in ENDS:
-            edges = HotKeys.find(self.edges, end).join(edges, vertices.select(F.col("id").alias(end)), "left_semi")
+            edges = lookup(edges, vertices.select(F.col("id").alias(end)), end, "left_semi", keys_from=self.edges)
         return replace(self, vertices=vertices, edges=edges.select(*self.edges.columns))
 
     def triplets(self, attributes: Sequence[str], ends: Sequence[str] = ENDS) -> DataFrame:
@@ -86,7 +83,7 @@ class Graph:
         for end in ends:
             renamed = (F.col(name).alias(f"{end}_{name}") for name in attributes)
             values = self.vertices.select(F.col("id").alias(end), *renamed)
-            edges = HotKeys.find(self.edges, end).join(edges, values, "left")
+            edges = lookup(edges, values, end, "left", keys_from=self.edges)
         return edges
 
     def aggregate_neighbors(self, attributes: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -5,6 +5,9 @@ thin stretches, and shortcuts of doubling length are added across them so that a
 iterations. A shortcut is a real walk and the plain edges stay in use, so the distances are exact either way.
 """
 
+import itertools
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from clickloom.storage.scratch import Snapshot
 
 PLAIN_LEVELS = 8
 
-# Only vertices with at most this many steps of a given length get longer ones, which keeps the shortcuts linear in size.
+# Only vertices with at most this many steps of one length get longer ones, which keeps the shortcuts few.
 _THIN_DEGREE = 4
 
 
@@ -22,19 +25,14 @@ def hops_to(graph: Graph, target: int | str) -> DataFrame:
     """Return the vertices with ``hops``, the fewest edges on a directed path to ``target``; null if there is none."""
     proper = graph.edges.where(F.col("src") != F.col("dst"))
     steps = Snapshot(proper.select("src", "dst").distinct().withColumn("length", F.lit(1)))
-    hot = HotKeys.find(steps.rows, "dst", steps.count)
-    reached = _store(graph.vertices.where(F.col("id") == target).select("id", F.lit(0), F.lit(True)))
-    for _ in range(PLAIN_LEVELS):
-        if reached.measures["fresh"]:
-            reached = _relax(reached, steps.rows, hot)
-
+    start = _store(graph.vertices.where(F.col("id") == target).select("id", F.lit(0), F.lit(True)))
+    reached = _search(start, steps, range(PLAIN_LEVELS))
     if reached.measures["fresh"]:
         # Level-by-level distances are final, so only the steps out of unreached vertices still matter.
         settled = reached.rows.select(F.col("id").alias("src"))
-        steps = _with_shortcuts(Snapshot(lookup(steps.rows, settled, "src", "left_anti", steps.count)))
-        hot = HotKeys.find(steps.rows, "dst", steps.count)
-        while reached.measures["fresh"]:
-            reached = _relax(reached, steps.rows, hot)
+        remaining = Snapshot(lookup(steps.rows, settled, "src", "left_anti", max_rows=steps.count))
+        reached = _search(reached, _with_shortcuts(remaining), itertools.count())
+    steps.discard()
     return graph.join_vertices(reached.rows.drop("fresh")).vertices
 
 
@@ -42,16 +40,21 @@ def _store(distances: DataFrame) -> Snapshot:
     return Snapshot(distances.toDF("id", "hops", "fresh"), fresh=F.count_if("fresh"))
 
 
-def _relax(reached: Snapshot, steps: DataFrame, hot: HotKeys) -> Snapshot:
-    """Extend the distances that changed last time by one step, and mark those that change now as ``fresh``."""
-    frontier = reached.rows.where("fresh").select(F.col("id").alias("dst"), "hops")
-    offers = hot.join(steps, frontier).select(F.col("src").alias("id"), (F.col("hops") + F.col("length")).alias("offer"))
-    both = reached.rows.select("id", "hops").unionByName(offers, allowMissingColumns=True)
-    best = both.groupBy("id").agg(F.min("hops").alias("hops"), F.min("offer").alias("offer"))
-    shortest = F.least("hops", "offer")
-    relaxed = _store(best.select("id", shortest, ~shortest.eqNullSafe(F.col("hops"))))
-    reached.discard()
-    return relaxed
+def _search(reached: Snapshot, steps: Snapshot, iterations: Iterable[int]) -> Snapshot:
+    """Extend the ``fresh`` distances, those that changed last time, by one step per iteration until none is left."""
+    hot = HotKeys.find(steps.rows, "dst", steps.count)
+    offer = F.col("src").alias("id"), (F.col("hops") + F.col("length")).alias("offer")
+    shortest = F.least(F.min("hops"), F.min("offer"))
+    with hot.pinned(hot.salt(steps.rows)) as cached:
+        for _ in iterations:
+            if not reached.measures["fresh"]:
+                break
+            frontier = reached.rows.where("fresh").withColumnRenamed("id", "dst")
+            both = reached.rows.unionByName(hot.join(cached, frontier).select(*offer), allowMissingColumns=True)
+            best = both.groupBy("id").agg(shortest, ~shortest.eqNullSafe(F.min("hops")))
+            previous, reached = reached, _store(best)
+            previous.discard()
+    return reached
 
 
 def _with_shortcuts(steps: Snapshot) -> Snapshot:
@@ -72,4 +75,4 @@ def _with_shortcuts(steps: Snapshot) -> Snapshot:
 
 def _thin(walks: Snapshot) -> Snapshot:
     thin = walks.rows.groupBy("src").count().where(F.col("count") <= _THIN_DEGREE).select("src")
-    return Snapshot(lookup(walks.rows, thin, "src", "left_semi", walks.count))
+    return Snapshot(lookup(walks.rows, thin, "src", "left_semi", max_rows=walks.count))

@@ -8,7 +8,7 @@ already found, as in Ram and Gray, "Maximum inner-product search using cone tree
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import direction, length
@@ -101,7 +101,7 @@ def _plan_visits(seekers: DataFrame, first_matches: DataFrame, cones: DataFrame,
     return materialize(bounded.mapInArrow(lambda batches: promising_cones(batches, shared.value), schema))
 
 
-def _own_lane(lane: str):
+def _own_lane(lane: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(f"{lane}s")).alias(lane)
 
 

@@ -20,7 +20,7 @@ def two_hop_audience(edges: DataFrame, precision: int = 11) -> DataFrame:
     # With a loop at every followed vertex, "within two steps" becomes "in exactly two steps".
     steps = Snapshot(proper.select(F.explode(F.array("src", "dst")).alias("src"), "dst").distinct())
     circles = steps.rows.groupBy("dst").agg(distinct_sketch(F.col("src"), precision)).toDF("src", "circle")
-    reached = lookup(steps.rows, circles, "src", "left", steps.count)
+    reached = lookup(steps.rows, circles, "src", "left", max_rows=steps.count)
     return reached.groupBy(F.col("dst").alias("id")).agg(
         (F.count("*") - 1).alias("n_followers"),
         F.hll_sketch_estimate(F.hll_union_agg("circle")).alias("approx_audience"),

@@ -1,7 +1,8 @@
 """PageRank without normalisation.
 
 Every iteration sets ``rank = reset + (1 - reset) * sum(source rank / source out-degree)`` over a vertex's incoming
-edges. Parallel edges each carry a share, and vertices without outgoing edges pass nothing on.
+edges. Parallel edges each carry a share, and vertices without outgoing edges pass nothing on. The edges are read up to
+three times before the first iteration, so they should be a stored table.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,7 @@ from clickloom.errors import NotConvergedError
 from clickloom.operators.graph import Graph
 from clickloom.operators.skew import HotKeys
 from clickloom.storage.outputs import write_once
-from clickloom.storage.scratch import Snapshot, materialize
+from clickloom.storage.scratch import materialize
 
 RESET_PROBABILITY = 0.15
 
@@ -27,7 +28,10 @@ ITERATIONS_PER_BLOCK = 6
 def pagerank(
     graph: Graph, iterations: int = 5, reset: float = RESET_PROBABILITY, initial_rank: float | None = None
 ) -> DataFrame:
-    """Return the vertices with their ``pagerank`` after a fixed number of iterations. Ranks start at ``reset``."""
+    """Return the vertices with their ``pagerank`` after a fixed number of iterations.
+
+    Ranks start at ``initial_rank``, which defaults to ``reset``.
+    """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
     with _transitions(graph, reset) as transitions:
@@ -41,39 +45,40 @@ def converged_pagerank(
     graph: Graph,
     progress_folder: str,
     tolerance: float = 0.001,
-    max_iterations: int = 500,
+    max_iterations: int = 600,
     reset: float = RESET_PROBABILITY,
 ) -> DataFrame:
     """Return the vertices with a ``pagerank`` that is within ``tolerance``, relatively, of the fixed point.
 
     The ranks are saved in ``progress_folder`` after each block of iterations. A later call with the same folder and
-    graph resumes there and ends with the same result. Raises :class:`NotConvergedError` at ``max_iterations``.
+    graph reads the saved blocks instead of computing them, and so ends with the same result. Raises
+    :class:`NotConvergedError` at ``max_iterations``.
 
     A block maps ranks ``x`` to ``b + Mx``, where ``b`` is the result of the first block and ``M`` has no negative
     entry. So if a block moves no rank by more than ``tolerance * b``, none is further than that share from its limit.
     """
+    folder = f"{progress_folder}/graph-{_fingerprint(graph)}-reset-{reset}"
     with _transitions(graph, reset) as transitions:
-        folder = f"{progress_folder}/graph-{transitions.fingerprint}"
         first_block = transitions.advance(transitions.first_ranks(reset), ITERATIONS_PER_BLOCK - 1)
         first = write_once(first_block, folder, "block-0001")
         recent = [first]
         for block in range(2, max_iterations // ITERATIONS_PER_BLOCK + 1):
-            recent.append(write_once(transitions.advance(recent[-1], ITERATIONS_PER_BLOCK), folder, f"block-{block:04d}"))
+            name = f"block-{block:04d}"
+            recent.append(write_once(transitions.advance(recent[-1], ITERATIONS_PER_BLOCK), folder, name))
             if _largest_move(recent[-2], recent[-1], first) <= tolerance:
                 return graph.join_vertices(recent[-1], {"pagerank": reset}).vertices
             if len(recent) == 3:
-                recent = [write_once(_extrapolate(recent, reset), folder, f"block-{block:04d}-extrapolated")]
+                recent = [write_once(_extrapolate(recent, reset), folder, f"{name}-extrapolated")]
     raise NotConvergedError(f"the ranks have not settled within {max_iterations} iterations")
 
 
 class _Transitions:
-    """One row per linked pair, with the ``share`` of the source's rank that flows along it.
+    """The edges, each with the ``share`` of its source's rank that flows along it.
 
     Rank tables list only the vertices with incoming edges. After the first iteration all others rank ``reset``.
     """
 
-    def __init__(self, shares: DataFrame, hot_sources: HotKeys, reset: float, fingerprint: str):
-        self.fingerprint = fingerprint
+    def __init__(self, shares: DataFrame, hot_sources: HotKeys, reset: float):
         self._shares = shares
         self._hot = hot_sources
         self._target = F.col("dst").alias("id")
@@ -81,13 +86,14 @@ class _Transitions:
         self._new_rank = (reset + (1 - reset) * inflow).alias("pagerank")
 
     def first_ranks(self, initial_rank: float) -> DataFrame:
+        """Run the first iteration, which needs no join because all ranks are equal."""
         return self._gather(self._shares.withColumn("pagerank", F.lit(initial_rank)))
 
     def advance(self, ranks: DataFrame, iterations: int) -> DataFrame:
+        """Run further iterations. Each leaves the ranks partitioned like the edges, ready for a merge join."""
+        shares = self._shares.hint("merge")
         for _ in range(iterations):
-            # The ranks come out of the last iteration already partitioned like the edges, so merging needs no shuffle.
-            sources = self._hot.replicate(ranks.withColumnRenamed("id", "src")).hint("merge")
-            ranks = self._gather(self._shares.join(sources, self._hot.join_columns, "left"))
+            ranks = self._gather(self._hot.join(shares, ranks.withColumnRenamed("id", "src"), "left"))
         return ranks
 
     def _gather(self, flows: DataFrame) -> DataFrame:
@@ -96,25 +102,18 @@ class _Transitions:
 
 @contextmanager
 def _transitions(graph: Graph, reset: float) -> Iterator[_Transitions]:
-    """Keep the edges cached, partitioned and sorted by source, so that each iteration shuffles only ranks."""
-    pairs = Snapshot(
-        graph.edges.groupBy("src", "dst").agg(F.sum(graph.edge_count).alias("n")),
-        fingerprint=F.hex(F.bit_xor(F.xxhash64("src", "dst", "n", F.lit(reset)))),
-    )
-    hot = HotKeys.find(pairs.rows, "src", pairs.count)
-    out_degrees = hot.replicate(pairs.rows.groupBy("src").agg(F.sum("n").alias("out_deg")))
-    shares = (
-        hot.salt(pairs.rows)
-        .repartition(*hot.join_columns)
-        .join(out_degrees, hot.join_columns, "left")
-        .select(*hot.join_columns, "dst", (F.col("n") / F.col("out_deg")).alias("share"))
-        .sortWithinPartitions(*hot.join_columns)
-        .persist()
-    )
-    try:
-        yield _Transitions(shares, hot, reset, pairs.measures["fingerprint"] or "empty")
-    finally:
-        shares.unpersist()
+    edges = graph.edges.select("src", "dst", graph.edge_count.alias("n"))
+    hot = HotKeys.find(edges, "src")
+    with_degrees = hot.join(hot.salt(edges), edges.groupBy("src").agg(F.sum("n").alias("out_deg")), "left")
+    shares = with_degrees.select(*hot.join_columns, "dst", (F.col("n") / F.col("out_deg")).alias("share"))
+    with hot.pinned(shares) as cached:
+        yield _Transitions(cached, hot, reset)
+
+
+def _fingerprint(graph: Graph) -> str:
+    """Name the edges by their content, whatever their order, so that progress on another graph is never resumed."""
+    total = graph.edges.agg(F.sum(F.xxhash64("src", "dst", graph.edge_count).cast("decimal(28, 0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
 
 
 def _side_by_side(**ranks: DataFrame) -> DataFrame:
@@ -133,7 +132,8 @@ def _extrapolate(recent: Sequence[DataFrame], reset: float) -> DataFrame:
     a wrong jump can lose, so the iteration still converges. Otherwise no jump is made.
     """
     slowest = (1 - reset) ** ITERATIONS_PER_BLOCK
+    highest_rate = slowest if slowest < 0.5 else 0.0
     earlier_move, last_move = F.col("middle") - F.col("oldest"), F.col("newest") - F.col("middle")
-    rate = F.least(F.greatest(F.try_divide(last_move, earlier_move), F.lit(0.0)), F.lit(slowest if slowest < 0.5 else 0.0))
+    rate = F.least(F.greatest(F.try_divide(last_move, earlier_move), F.lit(0.0)), F.lit(highest_rate))
     joined = _side_by_side(oldest=recent[0], middle=recent[1], newest=recent[2])
     return joined.select("id", (F.col("newest") + last_move * rate / (1 - rate)).alias("pagerank"))

@@ -53,4 +53,5 @@ def number_rows_per_group(rows: DataFrame, group: str, order: Order) -> DataFram
     """Add ``position``, which numbers the rows of each non-null ``group`` from 0. A group may span many tasks."""
     numbered = number_rows(rows, [group, *order])
     firsts = materialize(numbered.groupBy(group).agg(F.min("position").alias("_first")))
-    return lookup(numbered, firsts, group).select(*rows.columns, (F.col("position") - F.col("_first")).alias("position"))
+    position = (F.col("position") - F.col("_first")).alias("position")
+    return lookup(numbered, firsts, group).select(*rows.columns, position)

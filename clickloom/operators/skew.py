@@ -1,5 +1,7 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,36 @@ MAX_HOT_KEYS = 10_000
 MAX_PIECES = 20_000
 
 _SAMPLED_ROWS_PER_PIECE = 100
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
+
+def lookup(
+    rows: DataFrame,
+    values: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Join ``rows`` to ``values``, which has one row per ``key``; ``how`` is inner, left, left_semi or left_anti.
+
+    Small ``values`` are broadcast. Otherwise the keys that are hot in ``rows`` are salted. Finding them reads the key
+    column once more: from ``keys_from``, if that is a cheaper table with the same hot keys, and not at all if
+    ``max_rows``, a known bound on the rows, rules them out.
+    """
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"a {how} join would repeat the values of hot keys")
+    if fits_broadcast(values):
+        return rows.join(values, key, how)
+    hot = HotKeys.find(rows if keys_from is None else keys_from, key, max_rows)
+    return hot.join(hot.salt(rows), values, how).drop("_piece")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Tell whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark broadcasts it."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def piece_of_row(rows: DataFrame, pieces: Column) -> Column:
@@ -49,7 +81,7 @@ class HotKeys:
 
     @property
     def join_columns(self) -> list[str]:
-        """The columns on which salted rows meet replicated ones."""
+        """The columns on which salted rows meet their values."""
         return [self.key] if self.pieces is None else [self.key, "_piece"]
 
     def salt(self, rows: DataFrame) -> DataFrame:
@@ -58,27 +90,21 @@ class HotKeys:
             return rows
         return self._with_pieces(rows).withColumn("_piece", piece_of_row(rows, F.col("_pieces"))).drop("_pieces")
 
-    def replicate(self, values: DataFrame) -> DataFrame:
-        """Copy the row of each hot key to all of that key's pieces."""
-        if self.pieces is None:
-            return values
-        every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        return self._with_pieces(values).withColumn("_piece", every_piece).drop("_pieces")
-
-    def join(self, rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to ``values`` on the key; ``how`` is inner, left, left_semi or left_anti."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join would repeat the replicated rows")
-        return self.salt(rows).join(self.replicate(values), self.join_columns, how).drop("_piece")
+    def join(self, salted: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Join salted rows to ``values``, copying the value of each hot key to all of that key's pieces."""
+        if self.pieces is not None:
+            every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+            values = self._with_pieces(values).withColumn("_piece", every_piece).drop("_pieces")
+        return salted.join(values, self.join_columns, how)
+
+    @contextmanager
+    def pinned(self, salted: DataFrame) -> Iterator[DataFrame]:
+        """Cache salted rows partitioned and sorted for :meth:`join`, so that a loop shuffles only the values."""
+        cached = salted.repartition(*self.join_columns).sortWithinPartitions(*self.join_columns).persist()
+        try:
+            yield cached
+        finally:
+            cached.unpersist()
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.pieces, self.key, "left").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
-
-
-def lookup(rows: DataFrame, values: DataFrame, key: str, how: str = "inner", max_rows: int | None = None) -> DataFrame:
-    """Join ``rows`` to ``values``, which has one row per ``key``, salting the keys that are hot in ``rows``.
-
-    Finding those keys reads the key column once, so ``rows`` should be cheap to read. Spark broadcasts ``values`` by
-    itself when its measured size allows.
-    """
-    return HotKeys.find(rows, key, max_rows).join(rows, values, how)

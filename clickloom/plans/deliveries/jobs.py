@@ -11,7 +11,7 @@ PREVIEW_LINE = "%s:%s:%s"
 
 
 def preview_files(files: TextFiles, output: str) -> JobResult:
-    """Read the files to their end, so that a damaged block fails here, and write their first two lines to ``preview``."""
+    """Write each file's first two lines to ``preview``. The files are read to the end, so damage shows here."""
     preview = materialize(first_lines(files))
     folder = new_run_folder(files.spark, output)
     write_lines(preview.orderBy("file_name", "position"), f"{folder}/preview", PREVIEW_LINE, *preview.columns)

@@ -29,7 +29,7 @@ def text_scan_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two lines of every log, rating and dump file."""
     previews = (
-        first_lines(_files(spark, data_dir, source)).select(F.lit(source).alias("source"), "*")
+        first_lines(_files(spark, data_dir, source, keep_order=True)).select(F.lit(source).alias("source"), "*")
         for source in ("pagecount_lines", "rating_lines", "article_lines")
     )
     return reduce(DataFrame.unionByName, previews)
@@ -44,9 +44,9 @@ def job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
         written = cli.run(cli.parse_arguments(arguments), spark)
         for folder in outputs:
             lines = TextFiles(spark, f"{written}/{folder}", lf_only=True).lines()
-            counts.append(lines.agg(F.lit(job).alias("job"), F.lit(folder).alias("folder"), F.count("*").alias("n_lines")))
+            counts.append(lines.agg(F.lit(job), F.lit(folder), F.count("*")).toDF("job", "folder", "n_lines"))
     return reduce(DataFrame.unionByName, counts)
 
 
-def _files(spark: SparkSession, data_dir: str, table: str) -> TextFiles:
-    return restore_files(read_table(spark, data_dir, table))
+def _files(spark: SparkSession, data_dir: str, table: str, keep_order: bool = False) -> TextFiles:
+    return restore_files(read_table(spark, data_dir, table), keep_order)

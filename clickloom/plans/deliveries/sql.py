@@ -1,4 +1,4 @@
-"""The file checks in DuckDB SQL, over views named after the tables. Tests compare the Spark results with them."""
+"""The file checks in DuckDB SQL, over views named after the tables, for cross-checking."""
 
 from clickloom.plans.links.sql import PAGES
 from clickloom.plans.traffic.sql import PAGE_VIEW_TOTALS, RANKED_PAGES
@@ -22,5 +22,6 @@ OUTPUT_LINE_COUNTS = f"""
     SELECT 'page_view_totals_job' AS job, 'totals' AS folder, count(*) AS n_lines FROM ({PAGE_VIEW_TOTALS})
     UNION ALL SELECT 'ranked_pages_sql_job', 'ranking', count(*) FROM ({RANKED_PAGES})
     UNION ALL SELECT 'article_pagerank_job', 'all', count(*) FROM wiki_pages
-    UNION ALL SELECT 'article_pagerank_job', 'keyword', count(*) FROM wiki_pages WHERE contains(lower(title), 'berkeley')
+    UNION ALL SELECT 'article_pagerank_job', 'keyword', count(*)
+    FROM wiki_pages WHERE contains(lower(title), 'berkeley')
 """

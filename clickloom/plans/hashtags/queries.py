@@ -61,7 +61,8 @@ def hashtag_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, folder = _replay(spark, data_dir), scratch_folder(spark, "event-time-windows")
     table = trends.windows_table(spark, f"{folder}/windows")
     counting = trends.event_time_windows_job(replay.stream, [table.upsert], f"{folder}/checkpoints/windows")
-    replay.feed(counting, trends.untimely_rows_job(replay.stream, f"{folder}/untimely", f"{folder}/checkpoints/untimely"))
+    setting_aside = trends.untimely_rows_job(replay.stream, f"{folder}/untimely", f"{folder}/checkpoints/untimely")
+    replay.feed(counting, setting_aside)
     counting.flush()
     return table.read()
 

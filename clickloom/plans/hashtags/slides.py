@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -49,13 +50,15 @@ class SlideFiles:
     def __call__(self, counts: DataFrame, label: str) -> None:
         spark = counts.sparkSession
         target = f"{self.folder}/open_slides/{label}" if is_provisional(label) else f"{self.folder}/slides"
-        ordered = counts.withColumn("window_end", utc_stamp(F.col("window_end"))).orderBy("window_end", F.desc("n"), "tag")
+        stamped = counts.withColumn("window_end", utc_stamp(F.col("window_end")))
+        ordered = stamped.orderBy("window_end", F.desc("n"), "tag")
+        lines = ordered.select("window_end", F.format_string(COUNT_LINE, "n", "tag"))
         with folders.staging_folder(spark, target) as staging:
-            written = f"{staging}/slides"
-            ordered.select("window_end", F.format_string(COUNT_LINE, "n", "tag")).write.partitionBy("window_end").text(written)
-            for slide in folders.children(spark, written):
-                if not folders.exists(spark, f"{target}/{slide}"):
-                    folders.move(spark, f"{written}/{slide}", f"{target}/{slide}")
+            lines.write.partitionBy("window_end").text(f"{staging}/slides")
+            for slide in folders.children(spark, f"{staging}/slides"):
+                # A replayed batch finds the slides that its first attempt has published.
+                with suppress(FileExistsError):
+                    folders.move(spark, f"{staging}/slides/{slide}", f"{target}/{slide}")
 
 
 @dataclass(frozen=True)

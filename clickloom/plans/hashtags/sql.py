@@ -1,4 +1,4 @@
-"""The hashtag results in DuckDB SQL, over views named after the tables. Tests compare the Spark results with them.
+"""The hashtag results in DuckDB SQL, over views named after the tables, for cross-checking.
 
 Timestamps come out as UTC wall-clock times.
 """

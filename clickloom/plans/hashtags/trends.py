@@ -91,8 +91,9 @@ def growth_job(
     middle = add_seconds(F.col("window.start"), window.length)
     halves = doubled.select("window", "tag", (F.col("received_at") >= middle).alias("recent")).groupBy("window", "tag")
     counts = halves.agg(F.count_if("recent").alias("n"), F.count_if(~F.col("recent")).alias("previous_n"))
-    rows = counts.select(middle.alias("window_start"), F.col("window.end").alias("window_end"), "tag", "n", "previous_n")
-    return UpsertJob.of(rows.where(F.col("n") >= min_uses), ["window_start", "tag"], folder)
+    bounds = middle.alias("window_start"), F.col("window.end").alias("window_end")
+    rows = counts.select(*bounds, "tag", "n", "previous_n").where(F.col("n") >= min_uses)
+    return UpsertJob.of(rows, ["window_start", "tag"], folder)
 
 
 def surges(growth: DataFrame, factor: int = 3) -> DataFrame:

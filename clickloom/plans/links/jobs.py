@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from clickloom.operators.pagerank import pagerank
-from clickloom.plans.links.pages import LinkIndex
+from clickloom.plans.links.pages import link_graph
 from clickloom.sources.articles import parse_articles
 from clickloom.sources.text_files import TextFiles
 from clickloom.storage.folders import new_run_folder
@@ -16,14 +16,14 @@ DEFAULT_KEYWORD = "berkeley"
 
 
 def rank_articles(dump: TextFiles, output: str, keyword: str = DEFAULT_KEYWORD, iterations: int = 5) -> JobResult:
-    """Store the link ``graph`` and write two rankings as text, highest first.
+    """Write two rankings as text, highest first, and store the ``graph`` and ``keyword_graph`` behind them.
 
     ``all`` ranks every page. ``keyword`` ranks the pages whose title contains the keyword in any case, afresh and by
     the links among themselves alone.
     """
     folder = new_run_folder(dump.spark, output)
-    graph = LinkIndex(parse_articles(dump.lines().select("line"))).graph(f"{folder}/graph")
-    on_keyword = graph.subgraph(F.lower("title").contains(F.lower(F.lit(keyword))))
+    graph = link_graph(parse_articles(dump.lines().select("line")), f"{folder}/graph")
+    on_keyword = graph.subgraph(F.lower("title").contains(F.lower(F.lit(keyword)))).save(f"{folder}/keyword_graph")
     rankings = []
     for scope, pages in {"all": graph, "keyword": on_keyword}.items():
         ranks = pagerank(pages, iterations)

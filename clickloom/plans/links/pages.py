@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.titles import bracketed_links, link_target, page_key, title_id
 from clickloom.operators.graph import Graph
-from clickloom.operators.skew import HotKeys, lookup
-from clickloom.storage.scratch import Snapshot
+from clickloom.operators.skew import lookup
+from clickloom.storage.outputs import write_table
+from clickloom.storage.scratch import Snapshot, materialize
 
 
 def pages_of(articles: DataFrame) -> DataFrame:
@@ -46,29 +47,32 @@ def link_occurrences(articles: DataFrame) -> DataFrame:
     )
 
 
-class LinkIndex:
-    """The pages of a dump and the keys they link to, extracted in a single pass over the article text."""
+def link_graph(articles: DataFrame, path: str, title_ids: bool = False) -> Graph:
+    """Store the links between existing pages at ``path``, as one edge row per pair with its ``n_links``.
 
-    def __init__(self, articles: DataFrame):
-        targets = F.transform(bracketed_links(F.col("body")), lambda link: page_key(link_target(link)))
-        self._outlines = Snapshot(
-            _keyed(articles).select("page_key", "title", targets.alias("targets")), n_links=F.sum(F.size("targets"))
-        )
-        self._pages = _distinct_pages(self._outlines.rows).select(F.col("page_key").alias("id"), "title")
-        self._links = self._outlines.rows.select(F.col("page_key").alias("src"), F.explode("targets").alias("dst"))
+    With ``title_ids``, vertices are 32-bit title ids instead of keys, so pages and targets whose ids collide merge.
+    """
+    outlines = _outlines(articles)
+    if title_ids:
+        ids = {"page_key": title_id(F.col("page_key")), "targets": F.transform("targets", title_id)}
+        outlines = outlines.withColumns(ids)
+    stored = Snapshot(outlines, n_links=F.sum(F.size("targets")))
+    pages = _distinct_pages(stored.rows).select(F.col("page_key").alias("id"), "title")
+    vertices = write_table(pages, f"{path}/vertices")
 
-    def graph(self, path: str) -> Graph:
-        """Store the links between existing pages at ``path``, one edge row per pair with its ``n_links``."""
-        pairs = self._links.groupBy("src", "dst").agg(F.count("*").alias("n_links"))
-        hot_targets = HotKeys.find(self._links, "dst", self._outlines.measures["n_links"])
-        edges = hot_targets.join(pairs, self._pages.select(F.col("id").alias("dst")), "left_semi")
-        return Graph(self._pages, edges.select("src", "dst", "n_links"), multiplicity="n_links").save(path)
+    links = _links(stored.rows)
+    pairs = links.groupBy("src", "dst").agg(F.count("*").alias("n_links"))
+    targets = vertices.select(F.col("id").alias("dst"))
+    edges = lookup(pairs, targets, "dst", "left_semi", keys_from=links, max_rows=stored.measures["n_links"])
+    return Graph(vertices, write_table(edges.select(*pairs.columns), f"{path}/edges"), multiplicity="n_links")
 
-    def missing_targets(self) -> DataFrame:
-        """List each non-empty ``dst_key`` that is no page, with its links and the pages that hold them."""
-        named = self._links.where(F.col("dst") != "").groupBy(F.col("dst").alias("id"))
-        wanted = named.agg(F.count("*").alias("n_links"), F.count_distinct("src").alias("n_pages"))
-        return wanted.join(self._pages, "id", "left_anti").withColumnRenamed("id", "dst_key")
+
+def missing_targets(articles: DataFrame) -> DataFrame:
+    """List each non-empty ``dst_key`` that is no page, with its links and the pages that hold them."""
+    outlines = materialize(_outlines(articles).drop("title"))
+    named = _links(outlines).where(F.col("dst") != "").groupBy(F.col("dst").alias("dst_key"))
+    wanted = named.agg(F.count("*").alias("n_links"), F.count_distinct("src").alias("n_pages"))
+    return wanted.join(outlines.select(F.col("page_key").alias("dst_key")).distinct(), "dst_key", "left_anti")
 
 
 def link_degrees(graph: Graph) -> DataFrame:
@@ -89,3 +93,13 @@ def _keyed(articles: DataFrame) -> DataFrame:
 
 def _distinct_pages(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy("page_key").agg(F.min("title").alias("title"), F.count("*").alias("n_articles"))
+
+
+def _outlines(articles: DataFrame) -> DataFrame:
+    """Reduce each article to its page and the keys it links to, so that the text need be read only once."""
+    targets = F.transform(bracketed_links(F.col("body")), lambda link: page_key(link_target(link)))
+    return _keyed(articles).select("page_key", "title", targets.alias("targets"))
+
+
+def _links(outlines: DataFrame) -> DataFrame:
+    return outlines.select(F.col("page_key").alias("src"), F.explode("targets").alias("dst"))

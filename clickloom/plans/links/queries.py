@@ -51,7 +51,7 @@ def link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link targets that have no article."""
-    return pages.LinkIndex(read_articles(spark, data_dir)).missing_targets()
+    return pages.missing_targets(read_articles(spark, data_dir))
 
 
 def page_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,11 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.withColumnRenamed("id", "page_key")
 
 
+def pagerank_by_title_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank after five iterations on 32-bit title ids, to compare with systems that key pages by that hash."""
+    return pagerank(_graph(spark, data_dir, title_ids=True)).withColumnRenamed("id", "title_id")
+
+
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's island of linked pages and its size."""
     return connected_components(_graph(spark, data_dir)).withColumnRenamed("id", "page_key")
@@ -82,5 +87,5 @@ def viewed_pages_without_article(spark: SparkSession, data_dir: str) -> DataFram
     return readership.viewed_without_article(existing, read_table(spark, data_dir, "pagecounts"))
 
 
-def _graph(spark: SparkSession, data_dir: str) -> Graph:
-    return pages.LinkIndex(read_articles(spark, data_dir)).graph(scratch_folder(spark, "link-graph"))
+def _graph(spark: SparkSession, data_dir: str, title_ids: bool = False) -> Graph:
+    return pages.link_graph(read_articles(spark, data_dir), scratch_folder(spark, "link-graph"), title_ids)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.text import once
+from clickloom.functions.columns import once
 from clickloom.functions.titles import requested_page_key
 from clickloom.plans.traffic.totals import views_per_page
 

@@ -1,4 +1,4 @@
-"""The encyclopedia results in DuckDB SQL, over views named after the tables. Tests compare Spark's results with them."""
+"""The encyclopedia results in DuckDB SQL, over views named after the tables, for cross-checking."""
 
 from clickloom.operators.graph_sql import components_sql, pagerank_sql
 
@@ -28,16 +28,17 @@ _LINKS = rf"""{PAGES},
         SELECT src_key AS src, dst_key AS dst FROM links WHERE src_key <> '' AND dst_key IN (SELECT id FROM wiki_pages))
 """
 
-_TITLE_IDS = f"""{PAGES},
+_TITLE_IDS = f"""{_LINKS},
     code_units AS (
-        SELECT *, flatten([CASE WHEN point < 65536 THEN [point]
-                                ELSE [55296 + (point - 65536) // 1024, 56320 + point % 1024] END
-                           FOR point IN [unicode(letter)::BIGINT FOR letter IN string_split(page_key, '')]]) AS units
-        FROM wiki_pages),
-    title_ids AS (
-        SELECT *, (list_reduce(units, lambda total, unit: (total * 31 + unit) % 4294967296) + 2147483648) % 4294967296
-                      - 2147483648 AS title_id
-        FROM code_units)
+        SELECT id, flatten([CASE WHEN point < 65536 THEN [point]
+                                 ELSE [55296 + (point - 65536) // 1024, 56320 + point % 1024] END
+                            FOR point IN [unicode(c)::BIGINT FOR c IN regexp_extract_all(id, '(?s).')]]) AS units
+        FROM (SELECT id FROM wiki_pages UNION SELECT dst_key FROM links)),
+    key_ids AS (
+        SELECT id, (list_reduce([0] || units, lambda total, unit: (total * 31 + unit) % 4294967296) + 2147483648)
+                       % 4294967296 - 2147483648 AS title_id
+        FROM code_units),
+    title_ids AS (FROM wiki_pages JOIN key_ids USING (id))
 """
 
 _REQUESTS = """
@@ -96,6 +97,17 @@ ARTICLE_RANKS = f"""
     UNION ALL SELECT 'keyword', page_key, title, pagerank FROM on_keyword JOIN wiki_pages USING (id)
 """
 
+RANKS_BY_TITLE_ID = f"""
+    WITH {_TITLE_IDS},
+    merged_pages AS (SELECT title_id AS id, min(title) AS title FROM title_ids GROUP BY title_id),
+    merged_edges AS (
+        SELECT a.title_id AS src, b.title_id AS dst
+        FROM links JOIN title_ids a ON a.id = src_key JOIN key_ids b ON b.id = dst_key
+        WHERE b.title_id IN (SELECT id FROM merged_pages)),
+    {pagerank_sql("ranks", "merged_pages", "merged_edges")}
+    SELECT id AS title_id, title, pagerank FROM ranks JOIN merged_pages USING (id)
+"""
+
 RANKS_WITH_VIEWS = f"""
     WITH {_LINKS}, {_REQUESTS}, {pagerank_sql("ranks", "wiki_pages", "edges")}
     SELECT id AS page_key, pagerank,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.factors import SIDES, FactorModel, ModelSettings, Trainer
-from clickloom.operators.skew import HotKeys
+from clickloom.operators.skew import lookup
 from clickloom.plans.movies.splits import TEST, TRAIN, VALIDATION, in_split
 from clickloom.storage.scratch import Snapshot
 
@@ -116,5 +116,5 @@ def _with_training_means(ratings: DataFrame) -> DataFrame:
     held_out = joined = in_split(ratings, TEST, VALIDATION)
     for side in SIDES:
         means = in_split(ratings, TRAIN).groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
-        joined = HotKeys.find(held_out, f"{side}_id").join(joined, means, "left")
+        joined = lookup(joined, means, f"{side}_id", "left", keys_from=held_out)
     return joined

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.sketches import distinct_sketch
 from clickloom.operators.ranking import top_k
 from clickloom.operators.sampling import drawn_positions
-from clickloom.operators.skew import lookup
+from clickloom.operators.skew import fits_broadcast, lookup
 from clickloom.plans.movies.splits import is_usable, rating_measures
 from clickloom.sources.ratings import RATING_COLUMNS
 from clickloom.storage.scratch import materialize
@@ -16,8 +16,12 @@ TOP_MOVIES = 50
 
 def with_titles(rows: DataFrame, movies: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Put the catalogue's ``title`` after ``item_id``. It is null for an item that the catalogue lacks."""
+    titles = movies.select("item_id", "title")
+    if max_rows is None and not fits_broadcast(titles):
+        # Looking for popular movies would otherwise compute the rows a second time.
+        rows = materialize(rows)
+    titled = lookup(rows, titles, "item_id", "left", max_rows=max_rows)
     after_id = rows.columns.index("item_id") + 1
-    titled = lookup(rows, movies.select("item_id", "title"), "item_id", "left", max_rows)
     return titled.select(*rows.columns[:after_id], "title", *rows.columns[after_id:])
 
 

@@ -16,8 +16,9 @@ from clickloom.streaming.replay import Replay
 
 def movie_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty movies for the new user, from the best of eight models trained on the raw rating files."""
-    rating_files = restore_files(read_table(spark, data_dir, "rating_lines"))
-    movie_file = restore_files(read_table(spark, data_dir, "movie_lines").withColumn("file_name", F.lit("movies.dat")))
+    rating_files = restore_files(read_table(spark, data_dir, "rating_lines"), keep_order=True)
+    movie_lines = read_table(spark, data_dir, "movie_lines").withColumn("file_name", F.lit("movies.dat"))
+    movie_file = restore_files(movie_lines, keep_order=True)
     answers = read_table(spark, data_dir, "personal_ratings")
     return jobs.recommend_for_new_user(rating_files, movie_file, answers, scratch_folder(spark, "recommender")).rows
 
@@ -119,7 +120,7 @@ def factor_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training user's 50 highest-scoring movies, rated ones included."""
     model = _model(spark, data_dir)
-    lists = materialize(recommend.top_items(model, model.vectors("user")))
+    lists = recommend.top_items(model, model.vectors("user"))
     return popularity.with_titles(lists, read_table(spark, data_dir, "movies"))
 
 
@@ -127,7 +128,7 @@ def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training user's ten highest-scoring movies among those they never rated."""
     model = _model(spark, data_dir)
     lists = recommend.top_items(model, model.vectors("user"), 10, seen=read_table(spark, data_dir, "ratings"))
-    return popularity.with_titles(materialize(lists), read_table(spark, data_dir, "movies"))
+    return popularity.with_titles(lists, read_table(spark, data_dir, "movies"))
 
 
 def new_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:

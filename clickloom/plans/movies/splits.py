@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.text import all_present
+from clickloom.functions.columns import all_present
 from clickloom.sources.ratings import RATING_COLUMNS
 
 TRAIN, TEST, VALIDATION = "train", "test", "validation"

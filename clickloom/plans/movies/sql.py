@@ -1,4 +1,4 @@
-"""The rating results in DuckDB SQL, over views named after the tables. Tests compare the Spark results with them."""
+"""The rating results in DuckDB SQL, over views named after the tables, for cross-checking."""
 
 _USABLE = """
     usable AS (
@@ -29,7 +29,8 @@ USABLE_RATINGS = f"WITH {_USABLE} FROM usable"
 VALID_RATING_LINES = f"""
     SELECT *, (ts % 10)::INT AS split_bucket
     FROM (SELECT file_name, line_no, {_integer("f[1]")} AS user_id, {_integer("f[2]")} AS item_id,
-                 CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+([.][0-9]+)?') THEN try_cast(f[3] AS DOUBLE) END AS rating,
+                 CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+([.][0-9]+)?')
+                      THEN try_cast(f[3] AS DOUBLE) END AS rating,
                  {_integer("f[4]")} AS ts
           FROM (SELECT *, string_split(line, '::') AS f FROM rating_lines))
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL

@@ -1,7 +1,5 @@
 """Degrees, followers and communities in the graph of people and likes."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +16,8 @@ OLDER_AGE = 30
 
 
 def social_graph(people: DataFrame, likes: DataFrame) -> Graph:
-    """Build the graph with every like as an edge. The vertices are computed once, since most analyses reread them."""
-    graph = Graph.from_tables(people, likes)
-    return replace(graph, vertices=materialize(graph.vertices))
+    """Build the graph with every like as an edge. Rows of ``people`` that repeat an id are copies and count once."""
+    return Graph(people.dropDuplicates(["id"]), likes)
 
 
 def older_subgraph(graph: Graph, min_age: int = OLDER_AGE) -> Graph:
@@ -47,9 +44,8 @@ def follower_stats(graph: Graph) -> DataFrame:
     null if no follower has an age.
     """
     age = F.col("src_age")
-    follower = F.struct(
-        (-age.cast("bigint")).alias("youth"), F.col("src").alias("id"), F.col("src_name").alias("name"), age.alias("age")
-    )
+    youth = (-age.cast("bigint")).alias("youth")
+    follower = F.struct(youth, F.col("src").alias("id"), F.col("src_name").alias("name"), age.alias("age"))
     return graph.aggregate_neighbors(
         ["name", "age"],
         F.count("*").alias("n_edges"),
@@ -63,7 +59,7 @@ def follower_stats(graph: Graph) -> DataFrame:
 
 def oldest_followers(graph: Graph) -> DataFrame:
     """Name every person's oldest follower, with nulls for people who have none."""
-    people = graph.join_vertices(follower_stats(graph).select("id", "oldest")).vertices
+    people = graph.with_all_ends().join_vertices(follower_stats(graph).select("id", "oldest")).vertices
     follower = (F.col("oldest")[name].alias(f"follower_{name}") for name in ("id", "name", "age"))
     return people.select("id", "name", *follower)
 
@@ -100,9 +96,11 @@ def strong_communities(graph: Graph) -> DataFrame:
 
 def hops_to_most_liked(graph: Graph) -> DataFrame:
     """Count the follow steps from every person to ``hub_id``, the most liked one. The smallest id wins a tie."""
-    hub = graph.with_degrees().vertices.orderBy(F.desc("in_deg"), "id").select("id").first()
+    people = materialize(graph.with_degrees().vertices.select("id", "in_deg"))
+    hub = people.orderBy(F.desc("in_deg"), "id").first()
     hub_id = hub.id if hub else None
-    return hops_to(graph, hub_id).select("id", F.lit(hub_id).cast("bigint").alias("hub_id"), "hops")
+    distances = hops_to(Graph(people, graph.edges), hub_id)
+    return distances.select("id", F.lit(hub_id).cast("bigint").alias("hub_id"), "hops")
 
 
 def _is_strong() -> Column:

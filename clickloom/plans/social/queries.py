@@ -18,7 +18,7 @@ def social_graph_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_social_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices of the stored social graph."""
-    return Graph.from_tables(*_tables(spark, data_dir)).save(scratch_folder(spark, "social-graph")).vertices
+    return _graph(spark, data_dir).with_all_ends().save(scratch_folder(spark, "social-graph")).vertices
 
 
 def like_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def mutual_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def social_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's connected component and its size."""
-    return connected_components(_graph(spark, data_dir))
+    return connected_components(_graph(spark, data_dir).with_all_ends())
 
 
 def strong_like_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def strong_like_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def social_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's PageRank after five iterations."""
-    return pagerank(_graph(spark, data_dir)).select("id", "name", "pagerank")
+    return pagerank(_graph(spark, data_dir).with_all_ends()).select("id", "name", "pagerank")
 
 
 def follower_hops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The social-graph results in DuckDB SQL, over views named after the tables. Tests compare Spark's results with them."""
+"""The social-graph results in DuckDB SQL, over views named after the tables, for cross-checking."""
 
 from clickloom.operators.graph_sql import components_sql, pagerank_sql
 
@@ -64,7 +64,8 @@ FOLLOWER_AGES = f"""
 OLDER_LIKES = f"WITH {_GRAPH} FROM older_likes"
 
 MUTUAL_LIKES = """
-    WITH directed AS (SELECT src, dst, count(*) AS n, max(weight) > 5 AS strong FROM likes WHERE weight > 0 GROUP BY ALL)
+    WITH directed AS (
+        SELECT src, dst, count(*) AS n, max(weight) > 5 AS strong FROM likes WHERE weight > 0 GROUP BY ALL)
     SELECT a.src AS id_a, a.dst AS id_b, a.n AS n_ab, b.n AS n_ba, a.strong AND b.strong AS both_strong
     FROM directed a JOIN directed b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
 """

@@ -27,9 +27,10 @@ def distinct_pages(pagecounts: DataFrame) -> DataFrame:
 def heavy_pages(
     pagecounts: DataFrame, project: str = ENGLISH, share: float = 0.001, error: float = 0.00025
 ) -> DataFrame:
-    """Find the pages with at least ``share`` of a project's positive views, each count within ``error`` of the total."""
+    """Find the pages with at least ``share`` of a project's positive views, to within the share ``error``."""
     viewed = of_project(pagecounts, project).where(F.col("page_name").isNotNull() & (F.col("page_views") > 0))
-    return heavy_hitters(viewed, "page_name", "page_views", share, error).toDF("page_name", "approx_views", "total_views")
+    heavy = heavy_hitters(viewed, "page_name", "page_views", share, error)
+    return heavy.toDF("page_name", "approx_views", "total_views")
 
 
 def page_total_quantiles(pagecounts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -39,4 +40,4 @@ def page_total_quantiles(pagecounts: DataFrame, percents: Sequence[int] = (50, 9
     quantiles = F.percentile_approx("views", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     projects = totals.groupBy("project_code").agg(F.count("*").alias("n_pages"), quantiles.alias("quantiles"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")).alias("pct", "approx_views")
-    return projects.select("project_code", "n_pages", by_percent).select("project_code", "pct", "n_pages", "approx_views")
+    return projects.select("*", by_percent).select("project_code", "pct", "n_pages", "approx_views")

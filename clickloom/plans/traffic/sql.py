@@ -1,4 +1,4 @@
-"""The page-view results in DuckDB SQL, over views named after the tables. Tests compare the Spark results with them."""
+"""The page-view results in DuckDB SQL, over views named after the tables, for cross-checking."""
 
 _LOG_LINES = """
     split_lines AS (SELECT *, string_split(line, ' ') AS f FROM pagecount_lines),

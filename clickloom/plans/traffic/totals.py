@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.text import once
+from clickloom.functions.columns import once
 from clickloom.functions.times import log_day, parse_compact_date
 from clickloom.operators.ranking import number_rows, top_k_per_group
 from clickloom.sources.pagecounts import ENGLISH

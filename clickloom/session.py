@@ -33,4 +33,5 @@ def is_single_machine(master: str) -> bool:
 def build_session(master: str, app_name: str = "clickloom", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``master``; ``options`` override the defaults above."""
     defaults = DEFAULTS | (SINGLE_MACHINE_DEFAULTS if is_single_machine(master) else CLUSTER_DEFAULTS)
-    return SparkSession.builder.master(master).appName(app_name).config(map=defaults | dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.master(master).appName(app_name)
+    return builder.config(map=defaults | dict(options or {})).getOrCreate()

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.text import all_present, has_second_field, once, parse_decimal, parse_integer, split_fields
+from clickloom.functions.columns import all_present, once
+from clickloom.functions.text import has_second_field, parse_decimal, parse_integer, split_fields
 
 SEPARATOR = "::"
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")

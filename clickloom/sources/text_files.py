@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.storage import folders
-from clickloom.storage.scratch import materialize, scratch_folder
+from clickloom.storage.scratch import materialize, temporary_folder
 
 _PIECES_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
 
@@ -73,14 +73,15 @@ class TextFiles:
         return text.select(_file_name(), F.col("value").alias("line"))
 
 
-def restore_files(lines: DataFrame, path: str | None = None) -> TextFiles:
-    """Turn a table of ``file_name``, ``line_no`` and ``line`` back into the text files that it holds.
+def restore_files(lines: DataFrame, keep_order: bool = False) -> TextFiles:
+    """Turn a table of ``file_name``, ``line_no`` and ``line`` back into the text files it holds, in a temporary folder.
 
-    The files go to ``path``, or to a fresh scratch folder. A large file is written by many tasks, in ordered pieces.
+    A large file is written by many tasks, in pieces. ``keep_order`` puts its lines in order at the price of a shuffle.
     """
     spark = lines.sparkSession
-    path = path or scratch_folder(spark, "files")
-    lines.orderBy("file_name", "line_no").select("file_name", "line").write.partitionBy("file_name").text(path)
+    path = f"{temporary_folder(spark, 'restored')}/files"
+    arranged = lines.orderBy("file_name", "line_no") if keep_order else lines
+    arranged.select("file_name", "line").write.partitionBy("file_name").text(path)
     return TextFiles(spark, path, lf_only=True)
 
 

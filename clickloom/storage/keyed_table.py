@@ -64,7 +64,10 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*newest)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one version in key order. Reads then skip all older versions."""
+        """Rewrite the current rows as one version in key order.
+
+        Reads then skip all older versions. They are left for the owner to expire once no reader or replay needs them.
+        """
         if len(self._live_versions()) > 1:
             newest = self._versions()[-1].partition("-")[0]
             self.upsert(self.read().repartitionByRange(*self.key), f"{_COMPACTED}-{newest}")

@@ -30,10 +30,18 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder inside the shared checkpoint folder."""
+    """Name a fresh folder inside the shared checkpoint folder. What is written there stays."""
     return f"{ensure_checkpoint_folder(spark).rstrip('/')}/clickloom/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Create a fresh scratch folder that is removed when the application ends."""
+    folder = folders.create(spark, scratch_folder(spark, label))
+    file_system, location = folders.resolve(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 class Snapshot:
     """A DataFrame computed once and kept as a table until it is discarded or the application ends.
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +12,10 @@ from clickloom.settings import ROWS_PER_DELIVERY
 from clickloom.sources.statuses import status_stream
 from clickloom.sources.text_files import TextFiles
 from clickloom.storage import folders
-from clickloom.storage.scratch import scratch_folder
+from clickloom.storage.scratch import temporary_folder
 from clickloom.streaming.job import StreamJob
 
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ERROR = 0.0001
 
 
 @dataclass(frozen=True)
@@ -32,11 +33,11 @@ class Replay:
         spark = statuses.sparkSession
         pending, inbox = _new_folders(spark)
         count = _delivery_count(statuses, min_deliveries)
-        arrival = F.unix_micros("received_at")
-        shares = [index / count for index in range(1, count + 1)]
-        cuts = statuses.agg(F.percentile_approx(arrival, shares, _QUANTILE_ACCURACY)).first()[0] or [0]
-        delivery = F.size(F.filter(F.lit(cuts), lambda cut: cut < arrival))
-        statuses.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending)
+        timed = statuses.withColumn("arrival", F.col("received_at").cast("double"))
+        cuts = timed.approxQuantile("arrival", [index / count for index in range(count)], _QUANTILE_ERROR)
+        periods = Bucketizer(splits=[-inf, *sorted(set(cuts) or {0.0}), inf], inputCol="arrival", outputCol="delivery")
+        divided = periods.transform(timed).select(*statuses.columns, F.col("delivery").cast("int"))
+        divided.write.partitionBy("delivery").parquet(pending)
         return cls(spark, pending, inbox, status_stream(spark, inbox))
 
     @classmethod
@@ -45,8 +46,7 @@ class Replay:
         spark = lines.sparkSession
         pending, inbox = _new_folders(spark)
         delivery = F.pmod(F.xxhash64("file_name"), F.lit(_delivery_count(lines, min_deliveries))).alias("delivery")
-        pieces = lines.select(delivery, "file_name", "line").hint("rebalance", "delivery", "file_name")
-        pieces.write.partitionBy("delivery", "file_name").text(pending)
+        lines.select(delivery, "file_name", "line").write.partitionBy("delivery", "file_name").text(pending)
         return cls(spark, pending, inbox, TextFiles(spark, inbox, lf_only=True).stream())
 
     def deliveries(self) -> Iterator[str]:
@@ -63,7 +63,7 @@ class Replay:
 
 
 def _new_folders(spark: SparkSession) -> tuple[str, str]:
-    folder = scratch_folder(spark, "replay")
+    folder = temporary_folder(spark, "replay")
     return f"{folder}/pending", folders.create(spark, f"{folder}/inbox")
 
 

@@ -74,7 +74,7 @@ STATUSES = [
     (1, at(-20), at(-20), 1, "#a #a #b"),
     (1, at(-20), at(-20), 1, "#a #a #b"),
     (2, at(0), at(-300), 2, "#A x#no  # #UCBerkeley"),
-    (3, at(29.999999), at(329.999999), None, "#a #b, #a\t#c #d\n#e #f #g"),
+    (3, at(29.999999), at(329.999999), None, "#a #b, #a\t#c #d\n#e #f\u00a0#g"),
     (4, at(30), at(-270.000001), 3, "#late #Sink ##sink"),
     (5, at(31), at(7200), 3, "#future #a"),
     (6, at(31), None, 4, "#undated #～ #\U0001f600"),
@@ -91,7 +91,7 @@ STATUSES = [
 ]
 
 RATINGS = [
-    *((user, item, float(1 + user * item % 5), 1000 + user + 3 * item) for user in range(1, 7) for item in range(1, 16)),
+    *((user, item, 1.0 + user * item % 5, 1000 + user + 3 * item) for user in range(1, 7) for item in range(1, 16)),
     *((BIG, item, 4.5, 1000) for item in range(1, 61)),
     (1, 1, 2.0, 1004),
     (1, 1, 5.0, 1004),
@@ -205,7 +205,7 @@ ARTICLE_FILES = {
         "\t[[Berkeley]] from no title",
         " \x1f\t[[Untitled target]]",
         "\x01 uc  berkeley\x0b\t\0 [[ Sink ]]\r",
-        " Sink\t#redirect [[Sink]]",
+        "\u00a0Sink\t#redirect [[Sink]]",
         "a~\t[[]] ]] [[ ]] [[[b_]]] [[x [[b_]] y]] [[b _]] [[][[]]] [[b_]] [[unclosed [[again",
         "b_\t[[]]",
         "b_\t[[]]",

@@ -87,7 +87,8 @@ def write_files(folder: Path, files: dict[str, list[str]]) -> str:
 def text_lines(folder: str | Path) -> list[str]:
     """The lines of a text output, in part order."""
     assert Path(folder).is_dir()
-    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+    text = b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*")))
+    return text.decode().split("\n")[:-1]
 
 
 def file_contents(folder: str | Path) -> dict[Path, bytes]:
@@ -114,7 +115,8 @@ def tuples(result) -> list[tuple]:
 def assert_same_table(actual, expected) -> None:
     """Require equal column names, types and rows, whatever the row order. Floats may differ by rounding."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(tuples(actual), tuples(expected)):
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"

@@ -76,6 +76,7 @@ SQL_BY_QUERY = {
     links.link_graph: links_sql.LINKED_PAIRS,
     links.missing_link_targets: links_sql.MISSING_TARGETS,
     links.page_link_degrees: links_sql.LINK_DEGREES,
+    links.pagerank_by_title_id: links_sql.RANKS_BY_TITLE_ID,
     links.link_components: links_sql.LINK_COMPONENTS,
     links.pagerank_with_traffic: links_sql.RANKS_WITH_VIEWS,
     links.viewed_pages_without_article: links_sql.VIEWED_WITHOUT_ARTICLE,

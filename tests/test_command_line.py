@@ -61,8 +61,8 @@ def test_a_faulty_command_prints_the_usage_and_writes_nothing(arguments, capsys,
 def test_the_module_runs_a_job_in_its_own_process_on_a_uri(tmp_path):
     write_files(tmp_path / "in", {"a": ["first", "", "third"], "b": ["only"]})
     arguments = ["local[2]", "file_preview_job", (tmp_path / "in").as_uri(), str(tmp_path / "out")]
-    project = Path(clickloom.__file__).parents[1]
-    ended = subprocess.run([sys.executable, "-m", "clickloom", *arguments], cwd=project, capture_output=True, timeout=600)
+    command = [sys.executable, "-m", "clickloom", *arguments]
+    ended = subprocess.run(command, cwd=Path(clickloom.__file__).parents[1], capture_output=True, timeout=600)
     assert ended.returncode == 0, ended.stderr
     assert text_lines(Path(ended.stdout.decode().splitlines()[-1]) / "preview") == ["a:0:first", "a:1:", "b:0:only"]
 
@@ -79,7 +79,8 @@ def test_strict_page_totals_fail_on_a_bad_line_only(run, tmp_path):
     with pytest.raises(BadLineError, match="en Bad x"):
         run("page_view_totals_job", source, "--strict")
     assert not (tmp_path / "out").exists()
-    assert text_lines(run("page_view_totals_job", source, "--strict", "--project", "de") / "totals") == ["(Main_Page,4)"]
+    german = run("page_view_totals_job", source, "--strict", "--project", "de")
+    assert text_lines(german / "totals") == ["(Main_Page,4)"]
 
 
 def test_the_sql_ranking_can_be_run_again_and_leaves_its_input_and_table_in_place(spark, run, tmp_path):
@@ -117,7 +118,7 @@ def test_the_seven_social_reports(run, tmp_path):
     people = [(1, "Ana", 29), (2, "Ben", 30), (3, "Cleo", 65), (4, "Dev", 41)]
     likes = [(2, 1, 6), (3, 1, 5), (3, 2, 0), (9, 3, 1)]
     folder = run("social_graph_report_job", write_tables(tmp_path, people=people, likes=likes))
-    assert {path.name.removeprefix("report="): sorted(text_lines(path)) for path in folder.glob("reports/report=*")} == {
+    assert {path.name.partition("=")[2]: sorted(text_lines(path)) for path in folder.glob("reports/report=*")} == {
         "age": ["Cleo is 65 years old", "Dev is 41 years old"],
         "likes": ["Ben likes Ana !", "Cleo likes Ana", "null likes Cleo"],
         "liked": [
@@ -144,7 +145,7 @@ def test_the_seven_social_reports(run, tmp_path):
 
 
 def test_trending_prints_each_slide(run, tmp_path, capsys):
-    messages = [{"status_id": 1, "received_at": f"2024-01-01T00:0{minute}:00Z", "text": "#b #a #b"} for minute in (0, 3)]
+    messages = [{"received_at": f"2024-01-01T00:0{minute}:00Z", "text": "#b #a #b"} for minute in (0, 3)]
     source = write_files(tmp_path / "in", {"feed": list(map(json.dumps, messages))})
     folder = run("trending_hashtags_job", source, "--format", "json")
     assert "Top hashtags until 2024-01-01 00:00:30 UTC:\n(2,#b)\n(1,#a)\n" in capsys.readouterr().out
@@ -166,7 +167,8 @@ def test_the_recommender_reports_its_steps_and_repeats_itself(spark, run, tmp_pa
     assert tuples(spark.read.parquet(str(folder / "quarantine/movies"))) == [("movies.dat", 2, "no id")]
     [profile] = records(folder / "reports/profile")
     assert (profile["n_ratings"], profile["n_users"], profile["n_items"]) == (len(ratings), 20, 14)
-    assert sorted(row["title"] for row in records(folder / "reports/candidates")) == ["Movie 12", "Movie 13", "Movie 14"]
+    candidates = records(folder / "reports/candidates")
+    assert sorted(row["title"] for row in candidates) == ["Movie 12", "Movie 13", "Movie 14"]
     assert sum(row["n_ratings"] for row in records(folder / "reports/splits")) == len(ratings)
     assert len([row["validation_rmse"] for row in records(folder / "reports/models")]) == 8
     model = FactorModel.load(spark, str(folder / "model"))
@@ -179,7 +181,7 @@ def test_the_recommender_reports_its_steps_and_repeats_itself(spark, run, tmp_pa
 
 
 def test_the_recommender_beats_the_training_mean(spark, sample_dir):
-    ratings = [(user, item, rating, bucket) for *_, user, item, rating, _, bucket in tuples(run_sql(VALID_RATING_LINES, sample_dir))]
+    ratings = tuples(run_sql(f"SELECT user_id, item_id, rating, split_bucket FROM ({VALID_RATING_LINES})", sample_dir))
     users, items, stars = zip(*(row[:3] for row in ratings if row[3] < 6))
     tested = [rating for user, item, rating, bucket in ratings if bucket in (6, 7) and user in users and item in items]
     mean = sum(stars) / len(stars)

@@ -40,7 +40,8 @@ def test_window_reach(spark, data_dir):
     estimates, exact = tuples(approx_window_tag_reach(spark, data_dir)), tuples(run_sql(EXACT_WINDOW_REACH, data_dir))
     assert len(estimates) == len(exact)
     for column in (3, 4):
-        assert_estimates({row[:3]: row[column] for row in estimates}, {row[:3]: row[column] for row in exact}, 0.05, 0.15)
+        found, wanted = ({row[:3]: row[column] for row in rows} for rows in (estimates, exact))
+        assert_estimates(found, wanted, 0.05, 0.15)
 
 
 def test_heavy_pages(spark, data_dir):

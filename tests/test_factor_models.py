@@ -73,7 +73,7 @@ def trained(spark, data_dir) -> Trained:
 
 
 def test_training_gives_every_id_a_vector_that_fits(trained):
-    counts = Counter(("user", row[0]) for row in trained.training) + Counter(("item", row[1]) for row in trained.training)
+    counts = Counter(end for user, item, _ in trained.training for end in (("user", user), ("item", item)))
     rows = tuples(trained.factors)
     assert [row[:3] for row in rows] == sorted((*key, count) for key, count in counts.items())
     assert all(len(row[3]) == 8 and np.isfinite(row[3]).all() for row in rows)

@@ -72,7 +72,8 @@ def exact_ranks(ids: list, edges: list[tuple], reset: float = 0.15) -> np.ndarra
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1))
 def test_one_batch_of_links_is_resolved_completely(edges):
     sources, targets = map(list, zip(*edges))
-    [found] = local_leaders([pa.record_batch({"src": sources, "dst": targets, "src_hash": sources, "dst_hash": targets})])
+    batch = pa.record_batch({"src": sources, "dst": targets, "src_hash": sources, "dst_hash": targets})
+    [found] = local_leaders([batch])
     assert dict(zip(found["id"].to_pylist(), found["leader"].to_pylist())) == smallest_connected(edges)
 
 

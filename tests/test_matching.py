@@ -17,7 +17,7 @@ def test_matches_equal_brute_force(spark, block_size):
     # Small whole numbers make many exact ties, zero vectors and seekers whose scores are all negative.
     draw = np.random.default_rng(3)
     seekers = dict(enumerate([[0, 0, 0], [-1, 0, 0], *draw.integers(-3, 4, (28, 3)).tolist()]))
-    targets = {2**40 - 7 * index: vector for index, vector in enumerate(draw.integers([1, -3, -3], 4, (260, 3)).tolist())}
+    targets = dict(zip(range(2**40, 0, -7), draw.integers([1, -3, -3], 4, (260, 3)).tolist()))
     targets[-5] = [0, 0, 0]
     excluded = [(2, target) for target in targets] + [(3, target) for target in list(targets)[2:]]
     excluded += [(4, target) for target in list(targets)[::2]] * 2 + [(1, -5), (5, 12345), (999, -5)]

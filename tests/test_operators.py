@@ -17,7 +17,7 @@ from tests.support import SPLIT_EVERYTHING, assert_same_table, session_options,
 @pytest.fixture
 def skewed(spark):
     """30,000 rows, of which every third is a copy of the same row."""
-    return spark.range(30_000, numPartitions=24).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    return spark.range(30_000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS key")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -32,7 +32,7 @@ def test_copies_of_one_row_are_spread_over_the_join_tasks(spark, skewed):
     values = spark.range(30_000).select(F.col("id").alias("key"), F.col("id").alias("value"))
     limits = {settings.ROWS_PER_JOIN_KEY.option: 200, "spark.sql.shuffle.partitions": 12}
     with session_options(spark, SPLIT_EVERYTHING | limits):
-        sizes = [row["count"] for row in lookup(skewed, values, "key").groupBy(F.spark_partition_id()).count().collect()]
+        sizes = [n for _, n in tuples(lookup(skewed, values, "key").groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 30_000
     assert max(sizes) < 5_000
 
@@ -67,7 +67,8 @@ def test_pair_counts_equal_brute_force_on_both_sides_of_the_run_length(spark):
     singles = Counter(item for basket in baskets for item in set(basket))
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     rows = spark.createDataFrame([(basket,) for basket in [*baskets, None]], "basket ARRAY<INT>")
-    assert tuples(cooccurrences(rows, "basket")) == sorted((a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items())
+    expected = sorted((a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items())
+    assert tuples(cooccurrences(rows, "basket")) == expected
 
 
 def test_seeded_draws():

@@ -108,7 +108,8 @@ def test_upserting_ratings_again_changes_nothing(spark, tmp_path):
     before = file_contents(tmp_path)
     latest.upsert_ratings(table, delivered, latest.DELIVERED)
     assert file_contents(tmp_path) == before
-    assert tuples(table.read()) == [(1, 1, 1.0, 10, "delivered"), (1, 2, 5.0, 10, "stored"), (1, 3, 3.0, 5, "delivered")]
+    winners = [(1, 1, 1.0, 10, "delivered"), (1, 2, 5.0, 10, "stored"), (1, 3, 3.0, 5, "delivered")]
+    assert tuples(table.read()) == winners
 
 
 def test_one_project_is_read_without_the_files_of_the_others(spark, tmp_path):

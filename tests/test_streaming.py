@@ -20,8 +20,18 @@ from clickloom.sources.statuses import message_feed, status_stream
 from clickloom.sources.text_files import TextFiles
 from clickloom.streaming.job import StreamJob
 from clickloom.streaming.windows import SlidingWindow, window_counts
-from tests.support import arrow_table, assert_same_table, at, file_contents, frame, run_sql, session_options
-from tests.support import text_lines, tuples, write_files
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    at,
+    file_contents,
+    frame,
+    run_sql,
+    session_options,
+    text_lines,
+    tuples,
+    write_files,
+)
 
 
 def status(id: int, received: float, text: str, created: float | None = None) -> tuple:
@@ -78,7 +88,8 @@ def test_windows_span_a_restart_and_each_slide_is_published_once(spark, inbox, o
     trending.job.flush()
 
     assert_same_table(trending.table.read(), batch_counts(spark, BEFORE_STOP + AFTER_STOP))
-    assert [(slide.window_end, slide.final) for slide in slides] == [(at(end), end <= 120) for end in range(30, 241, 30)]
+    assert [slide.window_end for slide in slides] == [at(end) for end in range(30, 241, 30)]
+    assert [slide.final for slide in slides] == [True] * 4 + [False] * 4
     assert slides[3] == Slide(at(120), [(3, "#a"), (2, "#b,"), (1, "#"), (1, "#A"), (1, "#b")], True)
     assert len(list(output.glob("slides/*"))) == len(list(output.glob("open_slides/*/*"))) == 4
     lines = text_lines(output / "slides/window_end=20240101T000200Z")

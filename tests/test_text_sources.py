@@ -44,7 +44,7 @@ def log_fields(line: str) -> list[str | None]:
     return [value or None for value in (line.split(" ") + [""] * 5)[:5]]
 
 
-LOG_LINES = random_lines([" ", " ", " ", "en", "7", "-", "+", "9" * 10, '"', "\\", "\t", "\0", "#", ",", "\r", "٣"], 14)
+LOG_LINES = random_lines(["en", "9" * 10, *'   7-+"\\\t\0#,\r٣'], 14)
 
 
 def test_log_parser_on_random_lines(spark):
@@ -79,9 +79,12 @@ def test_rating_and_movie_parsers_on_random_lines(spark):
 
 
 def test_article_parser_on_random_lines(spark):
-    lines = random_lines(["\t", "\t", " ", "\x1f", "\0", " ", "a", "é", "REDIRECT", "redirect"], 8)
-    split = ((number, fields_of(line, "\t")) for number, line in enumerate(lines))
-    expected = [(n, f[0].strip(PADDING), f[1].strip(PADDING)) for n, f in split if len(f) > 1 and "REDIRECT" not in f[1]]
+    lines = random_lines(["\t", "\t", " ", "\x1f", "\0", "\u00a0", "a", "é", "REDIRECT", "redirect"], 8)
+    expected = [
+        (number, fields[0].strip(PADDING), fields[1].strip(PADDING))
+        for number, fields in enumerate(fields_of(line, "\t") for line in lines)
+        if len(fields) > 1 and "REDIRECT" not in fields[1]
+    ]
     assert tuples(parse_articles(line_table(spark, lines))) == expected
 
 
@@ -102,7 +105,7 @@ def test_title_ids(spark):
 
 
 def test_keys_use_full_unicode_lower_case(spark):
-    titles = ["İstanbul", "ΟΔΟΣ Α", "I I", "A_b C", "ẞ"]
+    titles = ["İstanbul", "ΟΔΟΣ Α", "I I", "A_b\u00a0C", "ẞ"]
     keys = tuples(line_table(spark, titles).select("line_no", page_key(F.col("line"))))
     assert [key for _, key in keys] == [title.lower().replace(" ", "") for title in titles]
 
@@ -117,11 +120,11 @@ def test_lines_are_numbered_across_the_blocks_of_plain_and_compressed_files(spar
         assert tuples(first_lines(text)) == [(name, number - 1, line) for name, number, line in expected if number <= 2]
 
 
-def test_restored_files_give_back_the_table_even_when_written_in_pieces(spark, tmp_path):
+def test_restored_files_give_back_the_table_even_when_written_in_pieces(spark):
     rows = numbered(PAGECOUNT_FILES | {"large": [str(number) for number in range(500)]})
     with session_options(spark, SPLIT_EVERYTHING):
-        files = restore_files(frame(spark, "pagecount_lines", rows[::-1]), str(tmp_path / "files"))
-    assert len(list(tmp_path.glob("files/file_name=large/part-*"))) > 1
+        files = restore_files(frame(spark, "pagecount_lines", rows[::-1]), keep_order=True)
+    assert sum("file_name=large" in path for path in files.lines().inputFiles()) > 1
     assert tuples(files.numbered_lines()) == sorted(rows)
 
 
