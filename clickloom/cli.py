@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from clickloom.errors import BadLineError
 from clickloom.plans.deliveries.jobs import preview_files
-from clickloom.plans.hashtags.jobs import Trending, follow_live_feed
+from clickloom.plans.hashtags.jobs import Trending, live_trending
 from clickloom.plans.hashtags.slides import COUNT_LINE, Slide
 from clickloom.plans.hashtags.trends import IN_ORDER
 from clickloom.plans.links.jobs import DEFAULT_KEYWORD, rank_articles
@@ -19,7 +19,7 @@ from clickloom.plans.traffic.jobs import LOG_TABLE, rank_pages_by_sql, total_pag
 from clickloom.session import build_session
 from clickloom.sources.pagecounts import ENGLISH
 from clickloom.sources.ratings import parse_answers
-from clickloom.sources.statuses import message_feed, status_stream
+from clickloom.sources.statuses import message_feed, status_stream, with_heartbeat
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import TextFiles
 
@@ -45,7 +45,7 @@ def _trending_hashtags(spark: SparkSession, args: argparse.Namespace) -> str:
 def _live_feed_trending(spark: SparkSession, args: argparse.Namespace) -> str:
     """sliding hashtag counts without end, from any streaming source (INPUT is - if it has no path)"""
     feed = message_feed(spark, args.format, None if args.input == "-" else args.input, dict(args.source_option))
-    follow_live_feed(feed, args.output, _print_slide).awaitTermination()
+    live_trending(with_heartbeat(feed), args.output, _print_slide).job.start().awaitTermination()
     return args.output
 
 
@@ -140,4 +140,4 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _print_slide(slide: Slide) -> None:
     heading = f"Top hashtags until {slide.window_end:%Y-%m-%d %H:%M:%S} UTC{'' if slide.final else ' (still open)'}:"
-    print(heading, *(COUNT_LINE % entry for entry in slide.tags), sep="\n", end="\n\n")
+    print(heading, *(COUNT_LINE % entry for entry in slide.tags), sep="\n", end="\n\n", flush=True)

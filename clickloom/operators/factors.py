@@ -6,7 +6,7 @@ from math import ceil
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import dot
@@ -24,6 +24,9 @@ FACTOR_SCHEMA = "side STRING, id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>"
 _SMALL_BLOCKS = 8
 _SMALL_BLOCK_SIZE = 50_000
 
+# Every ALS task keeps a buffer per pair of blocks, so beyond this many the blocks grow instead.
+_MAX_BLOCKS = 1_024
+
 
 class ModelSettings(NamedTuple):
     """The settings of one alternating-least-squares fit."""
@@ -116,7 +119,8 @@ class Trainer:
         if ids.measures["n_wide"] or self._has_heavy_ids:
             self._numbers, self._numbered_ratings = self._renumber(ids.rows)
         else:
-            self._numbers, self._numbered_ratings = ids.rows.withColumn("number", F.col("id")), self._ratings
+            self._numbers = ids.rows.withColumn("number", _scrambled("id"))
+            self._numbered_ratings = self._ratings.withColumns({key: _scrambled(key) for key in ("user_id", "item_id")})
 
     def fit(self, settings: ModelSettings = ModelSettings(), path: str | None = None) -> FactorModel:
         """Fit a model, and store it if a ``path`` is given. Equal ratings and settings give equal models."""
@@ -145,7 +149,7 @@ class Trainer:
         ensure_checkpoint_folder(self._spark)
         # The blocks seed the starting vectors, so their number follows the data and not the size of the cluster.
         small_blocks = min(_SMALL_BLOCKS, ceil(self._n_ratings / _SMALL_BLOCK_SIZE))
-        blocks = max(small_blocks, ceil(self._n_ratings / self._block_size))
+        blocks = max(small_blocks, min(_MAX_BLOCKS, ceil(self._n_ratings / self._block_size)))
         model = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -166,3 +170,11 @@ class Trainer:
         heavy_ids = model.factors.where(is_heavy).select(F.col("id").alias(f"{side}_id"))
         solved = model.fold_in(materialize(lookup(self._ratings, heavy_ids, f"{side}_id", "left_semi")), side)
         return model.factors.where(~is_heavy).unionByName(solved.withColumn("side", F.lit(side)))
+
+
+def _scrambled(id_column: str) -> Column:
+    """Permute 32-bit ids, since ALS picks a block by remainder and ids in even steps would crowd into a few.
+
+    Murmur3 is invertible on a single 32-bit word, so no two ids get the same number.
+    """
+    return F.hash(F.col(id_column).cast("int"))

@@ -1,11 +1,13 @@
 """Results about the text files that the ``*_lines`` tables of a data folder hold."""
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import cli
+from clickloom.concurrency import map_concurrently
 from clickloom.plans.deliveries.inspection import file_sizes, first_lines
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import TextFiles, restore_files
@@ -28,24 +30,27 @@ def text_scan_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two lines of every log, rating and dump file."""
-    previews = (
-        first_lines(_files(spark, data_dir, source, keep_order=True)).select(F.lit(source).alias("source"), "*")
-        for source in ("pagecount_lines", "rating_lines", "article_lines")
-    )
+
+    def preview(source: str) -> DataFrame:
+        return first_lines(_files(spark, data_dir, source, keep_order=True)).select(F.lit(source).alias("source"), "*")
+
+    previews = map_concurrently(spark, preview, ["pagecount_lines", "rating_lines", "article_lines"])
     return reduce(DataFrame.unionByName, previews)
 
 
 def job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines in each output folder after the text jobs have been started through the command line."""
     inputs = {table: _files(spark, data_dir, table) for table in ("pagecount_lines", "article_lines")}
-    counts = []
-    for job, (table, outputs) in _TEXT_JOBS.items():
-        arguments = [spark.sparkContext.master, job, inputs[table].path, scratch_folder(spark, job), "--lf-only"]
-        written = cli.run(cli.parse_arguments(arguments), spark)
-        for folder in outputs:
-            lines = TextFiles(spark, f"{written}/{folder}", lf_only=True).lines()
-            counts.append(lines.agg(F.lit(job), F.lit(folder), F.count("*")).toDF("job", "folder", "n_lines"))
-    return reduce(DataFrame.unionByName, counts)
+
+    def run_and_count(job: str) -> list[DataFrame]:
+        table, outputs = _TEXT_JOBS[job]
+        arguments = [spark.sparkContext.master, job, inputs[table].path, scratch_folder(spark, job)]
+        written = cli.run(cli.parse_arguments([*arguments, "--lf-only", "--table", "delivered_log"]), spark)
+        lines = {folder: TextFiles(spark, f"{written}/{folder}", lf_only=True).lines() for folder in outputs}
+        return [text.agg(F.lit(job), F.lit(folder), F.count("*")) for folder, text in lines.items()]
+
+    counts = chain.from_iterable(map_concurrently(spark, run_and_count, _TEXT_JOBS))
+    return reduce(DataFrame.union, counts).toDF("job", "folder", "n_lines")
 
 
 def _files(spark: SparkSession, data_dir: str, table: str, keep_order: bool = False) -> TextFiles:

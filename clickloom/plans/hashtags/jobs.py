@@ -3,11 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.plans.hashtags.slides import Slide, SlideFiles, TopTags, log_slide
 from clickloom.plans.hashtags.trends import IN_ORDER, TREND_WINDOW, arrival_windows_job, windows_table
-from clickloom.sources.statuses import stamp_arrival, with_heartbeat
+from clickloom.sources.statuses import stamp_arrival
 from clickloom.streaming.windows import SlidingWindow
 
 
@@ -31,8 +30,12 @@ class Trending:
         self.job = arrival_windows_job(statuses, sinks, f"{output}/checkpoint", window, disorder)
 
 
-def follow_live_feed(
+def live_trending(
     feed: DataFrame, output: str, on_slide: Callable[[Slide], None] = log_slide, window: SlidingWindow = TREND_WINDOW
-) -> StreamingQuery:
-    """Run :class:`Trending` without end on any stream with a ``text`` column, timing each message on arrival."""
-    return Trending(stamp_arrival(with_heartbeat(feed)), output, on_slide, window).job.start()
+) -> Trending:
+    """Set up :class:`Trending` on any stream with a ``text`` column, timing each message by the clock on arrival.
+
+    ``job.start()`` then runs it without end. Time moves on only with the rows, so a feed that can fall silent should
+    come through :func:`clickloom.sources.statuses.with_heartbeat`.
+    """
+    return Trending(stamp_arrival(feed.select("text")), output, on_slide, window)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans.hashtags import archive, trends
-from clickloom.plans.hashtags.jobs import Trending
+from clickloom.plans.hashtags.jobs import Trending, live_trending
 from clickloom.plans.hashtags.slides import TOP_TAG_COLUMNS, TopTags
 from clickloom.plans.links.pages import pages_of
 from clickloom.sources.articles import parse_articles
-from clickloom.sources.statuses import stamp_arrival
 from clickloom.sources.tables import read_table
 from clickloom.storage.scratch import materialize, scratch_folder
 from clickloom.streaming.replay import Replay
@@ -35,7 +34,7 @@ def trending_hashtags_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_feed_trending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts by the wall clock, from an endless job that is stopped once it has taken in every message."""
     replay = _replay(spark, data_dir)
-    trending = Trending(stamp_arrival(replay.stream.select("text")), scratch_folder(spark, "live-trending"))
+    trending = live_trending(replay.stream, scratch_folder(spark, "live-trending"))
     query = trending.job.start()
     try:
         for _ in replay.deliveries():

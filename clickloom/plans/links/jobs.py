@@ -1,7 +1,9 @@
 """From a raw article dump to text files of page ranks."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import map_concurrently
 from clickloom.operators.pagerank import pagerank
 from clickloom.plans.links.pages import link_graph
 from clickloom.sources.articles import parse_articles
@@ -23,10 +25,13 @@ def rank_articles(dump: TextFiles, output: str, keyword: str = DEFAULT_KEYWORD,
     """
     folder = new_run_folder(dump.spark, output)
     graph = link_graph(parse_articles(dump.lines().select("line")), f"{folder}/graph")
-    on_keyword = graph.subgraph(F.lower("title").contains(F.lower(F.lit(keyword)))).save(f"{folder}/keyword_graph")
-    rankings = []
-    for scope, pages in {"all": graph, "keyword": on_keyword}.items():
+    on_keyword = F.lower("title").contains(F.lower(F.lit(keyword)))
+
+    def rank(scope: str) -> DataFrame:
+        pages = graph if scope == "all" else graph.subgraph(on_keyword).save(f"{folder}/keyword_graph")
         ranks = pagerank(pages, iterations)
         write_lines(ranks.orderBy(F.desc("pagerank"), "id"), f"{folder}/{scope}", RANK_LINE, "pagerank", "title")
-        rankings.append(ranks.select(F.lit(scope).alias("scope"), F.col("id").alias("page_key"), "title", "pagerank"))
-    return JobResult(folder, rankings[0].unionByName(rankings[1]))
+        return ranks.select(F.lit(scope).alias("scope"), F.col("id").alias("page_key"), "title", "pagerank")
+
+    overall, within_keyword = map_concurrently(dump.spark, rank, ["all", "keyword"])
+    return JobResult(folder, overall.unionByName(within_keyword))

@@ -1,16 +1,15 @@
 """How well predictors do on ratings that they were not trained on."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
 from math import inf
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import map_concurrently
 from clickloom.operators.factors import SIDES, FactorModel, ModelSettings, Trainer
 from clickloom.operators.skew import lookup
 from clickloom.plans.movies.splits import TEST, TRAIN, VALIDATION, in_split
@@ -73,14 +72,12 @@ def search_models(
     trainer = Trainer(training)
     validation = Snapshot(in_split(held_out, VALIDATION).select("user_id", "item_id", "rating"))
 
-    @inheritable_thread_target(training.sparkSession)
     def attempt(settings: ModelSettings) -> tuple[FactorModel, Score]:
         model = trainer.fit(settings)
         return model, score_model(model, validation.rows, validation.count)
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        attempts = list(pool.map(attempt, grid))
-    best, _ = min(attempts, key=lambda attempt: inf if attempt[1].rmse is None else attempt[1].rmse)
+    attempts = map_concurrently(training.sparkSession, attempt, grid, parallelism)
+    best, _ = min(attempts, key=lambda scored: inf if scored[1].rmse is None else scored[1].rmse)
     scores = {model.settings: score for model, score in attempts}
     return ModelSearch(scores, best, score_model(best, in_split(held_out, TEST)))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import map_concurrently
 from clickloom.plans.movies import popularity, splits
-from clickloom.plans.movies.evaluation import GRID, search_models
+from clickloom.plans.movies.evaluation import GRID, ModelSearch, search_models
 from clickloom.plans.movies.recommend import LIST_LENGTH, top_items
 from clickloom.sources.ratings import latest_titles, parse_movies, parse_ratings
 from clickloom.sources.text_files import TextFiles
@@ -16,20 +17,6 @@ from clickloom.storage.scratch import materialize
 RECOMMENDATION_LINE = "%s: %s"
 
 
-def load_ratings(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Return the valid rating lines as typed rows, and write the others to ``quarantine``."""
-    parsed = parse_ratings(lines)
-    parsed.invalid.write.parquet(quarantine)
-    return parsed.valid
-
-
-def load_movies(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Return the catalogue lines as one title per ``item_id``, and write the invalid ones to ``quarantine``."""
-    parsed = parse_movies(lines)
-    parsed.invalid.write.parquet(quarantine)
-    return latest_titles(parsed.valid)
-
-
 def recommend_for_new_user(
     rating_files: TextFiles,
     movie_file: TextFiles,
@@ -45,23 +32,14 @@ def recommend_for_new_user(
     nothing to recommend, but the reports are still written.
     """
     folder = new_run_folder(answers.sparkSession, output)
-    parsed = load_ratings(rating_files.numbered_lines(), f"{folder}/quarantine/ratings")
-    ratings = materialize(splits.usable_ratings(parsed))
-    movies = materialize(load_movies(movie_file.numbered_lines(), f"{folder}/quarantine/movies"))
+    rating_lines = parse_ratings(rating_files.numbered_lines()).quarantine(f"{folder}/quarantine/ratings")
+    movie_lines = parse_movies(movie_file.numbered_lines()).quarantine(f"{folder}/quarantine/movies")
+    ratings, movies = splits.usable_ratings(rating_lines), latest_titles(movie_lines)
 
     grid = [settings._replace(seed=seed) for settings in GRID]
     search = search_models(splits.training_with_answers(ratings, answers, user_id), ratings, grid)
-    model = search.best.save(f"{folder}/model")
-    best_items = top_items(model, model.vectors("user").where(F.col("id") == user_id)).drop("user_id")
-    described = popularity.with_titles(best_items, movies, max_rows=LIST_LENGTH).withColumns(
-        {
-            "model_rank": F.lit(model.settings.rank),
-            "model_iterations": F.lit(model.settings.iterations),
-            "model_lambda": F.lit(model.settings.regularization),
-            "test_rmse": F.lit(search.test.rmse).cast("double"),
-        }
-    )
-    recommendations = write_table(described, f"{folder}/recommendations")
+    search.best.save(f"{folder}/model")
+    recommendations = write_table(_recommendations(search, user_id, movies), f"{folder}/recommendations")
 
     reports = {
         "profile": popularity.rating_profile(ratings).drop("n_skipped"),
@@ -69,8 +47,21 @@ def recommend_for_new_user(
         "splits": splits.split_sizes(ratings),
         "models": search.table(),
     }
-    for name, report in reports.items():
-        report.write.json(f"{folder}/reports/{name}")
+    map_concurrently(answers.sparkSession, lambda name: reports[name].write.json(f"{folder}/reports/{name}"), reports)
     in_order = recommendations.orderBy("position")
     write_lines(in_order, f"{folder}/reports/recommendations", RECOMMENDATION_LINE, "position", "title")
     return JobResult(folder, recommendations)
+
+
+def _recommendations(search: ModelSearch, user_id: int, movies: DataFrame) -> DataFrame:
+    """List the user's best movies with their titles, and with the winning model's settings and error on every row."""
+    model = search.best
+    best_items = top_items(model, model.vectors("user").where(F.col("id") == user_id)).drop("user_id")
+    return popularity.with_titles(best_items, movies, max_rows=LIST_LENGTH).withColumns(
+        {
+            "model_rank": F.lit(model.settings.rank),
+            "model_iterations": F.lit(model.settings.iterations),
+            "model_lambda": F.lit(model.settings.regularization),
+            "test_rmse": F.lit(search.test.rmse).cast("double"),
+        }
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.factors import FactorModel
-from clickloom.sources.ratings import with_rating_fields
+from clickloom.sources.ratings import parse_ratings
 from clickloom.storage import folders
 from clickloom.storage.outputs import write_once
 from clickloom.streaming.job import StreamJob
@@ -29,7 +29,7 @@ def scoring_job(lines: DataFrame, model: FactorModel, tallies: str, checkpoint:
         )
         write_once(sums, tallies, label)
 
-    return StreamJob(with_rating_fields(lines).drop("line", "ts"), "append", [tally], checkpoint)
+    return StreamJob(parse_ratings(lines).rows.drop("line", "ts"), "append", [tally], checkpoint)
 
 
 def errors_per_file(spark: SparkSession, tallies: str) -> DataFrame:

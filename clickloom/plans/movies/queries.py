@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.factors import FactorModel, Trainer
 from clickloom.plans.movies import evaluation, jobs, latest, monitoring, popularity, recommend, splits
 from clickloom.plans.movies.splits import TEST, TRAIN, VALIDATION, in_split
-from clickloom.sources.ratings import parse_ratings
+from clickloom.sources.ratings import latest_titles, parse_movies, parse_ratings
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import restore_files
 from clickloom.storage.outputs import write_table
@@ -25,13 +25,15 @@ def movie_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid raw rating lines as typed rows. The others are quarantined."""
-    ratings = jobs.load_ratings(read_table(spark, data_dir, "rating_lines"), scratch_folder(spark, "rating-quarantine"))
+    parsed = parse_ratings(read_table(spark, data_dir, "rating_lines"))
+    ratings = parsed.quarantine(scratch_folder(spark, "rating-quarantine"))
     return ratings.withColumn("split_bucket", splits.split_bucket())
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalogue as one title per id. Invalid lines are quarantined."""
-    return jobs.load_movies(read_table(spark, data_dir, "movie_lines"), scratch_folder(spark, "movie-quarantine"))
+    parsed = parse_movies(read_table(spark, data_dir, "movie_lines"))
+    return latest_titles(parsed.quarantine(scratch_folder(spark, "movie-quarantine")))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "latest-ratings")
     table = latest.latest_ratings_table(spark, f"{folder}/table")
     latest.upsert_ratings(table, _ratings(spark, data_dir), latest.STORED)
-    delivered = jobs.load_ratings(read_table(spark, data_dir, "rating_lines"), f"{folder}/quarantine")
+    delivered = parse_ratings(read_table(spark, data_dir, "rating_lines")).quarantine(f"{folder}/quarantine")
     latest.upsert_ratings(table, delivered, latest.DELIVERED)
     return table.read()
 

@@ -53,13 +53,15 @@ def rating_measures() -> list[Column]:
     ]
 
 
-def training_with_answers(ratings: DataFrame, answers: DataFrame, user_id: int = NEW_USER) -> DataFrame:
+def training_with_answers(
+    ratings: DataFrame, answers: DataFrame, user_id: int = NEW_USER, scale: tuple[float, float] = (1, 5)
+) -> DataFrame:
     """Append a user's answers (``item_id``, ``rating``) to the training split, marking each row's ``origin``.
 
-    Only answers from 1 to 5 are ratings; 0 means "not seen". Nothing is merged, so repeats stay repeated.
+    Only answers on the ``scale`` are ratings, which by default leaves out 0 for "not seen". Repeats stay repeated.
     """
     stored = in_split(ratings, TRAIN).select("user_id", "item_id", "rating", F.lit("stored").alias("origin"))
-    personal = answers.where(F.col("rating").between(1, 5)).select(
+    personal = answers.where(F.col("rating").between(*scale)).select(
         F.lit(user_id).cast("bigint").alias("user_id"), "item_id", "rating", F.lit("personal").alias("origin")
     )
     return stored.unionByName(personal)

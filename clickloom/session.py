@@ -22,6 +22,10 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     # Listing a local folder is quicker than starting a Spark job to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Without Hadoop's native library, the default checkpoint writer starts several processes for every local file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

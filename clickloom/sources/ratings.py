@@ -1,26 +1,45 @@
 """Rating, catalogue and answer files: fields separated by ``::``, never quoted or trimmed."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import all_present, once
 from clickloom.functions.text import has_second_field, parse_decimal, parse_integer, split_fields
+from clickloom.storage.scratch import materialize
 
 SEPARATOR = "::"
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
 
-class ParsedLines(NamedTuple):
-    """Every input line in exactly one of two tables. Both keep the input's other columns."""
+@dataclass(frozen=True)
+class ParsedLines:
+    """Every input line with its parsed fields and a flag ``valid``. ``input_columns`` are those it came with."""
 
-    valid: DataFrame
-    invalid: DataFrame
+    rows: DataFrame
+    input_columns: Sequence[str]
 
+    @property
+    def valid(self) -> DataFrame:
+        """The readable lines, with their fields in place of the text."""
+        return self.rows.where("valid").drop("line", "valid")
 
-def with_rating_fields(lines: DataFrame) -> DataFrame:
-    """Add the fields of ``user_id::item_id::rating::ts`` to every line, and ``valid`` where all four could be read."""
+    @property
+    def invalid(self) -> DataFrame:
+        """All other lines, as they came."""
+        return self.rows.where("NOT valid").select(*self.input_columns)
+
+    def quarantine(self, path: str) -> DataFrame:
+        """Write the invalid lines as a table to ``path`` and return the valid ones, parsing the text only once."""
+        parsed = replace(self, rows=materialize(self.rows.withColumn("line", F.when(~F.col("valid"), F.col("line")))))
+        parsed.invalid.write.parquet(path)
+        return parsed.valid
+
+
+def parse_ratings(lines: DataFrame) -> ParsedLines:
+    """Read ``user_id::item_id::rating::ts`` lines. Later fields are ignored and the rating's range is not checked."""
     fields = F.col("_fields")
     record = F.struct(
         parse_integer(F.get(fields, 0)).alias("user_id"),
@@ -28,13 +47,9 @@ def with_rating_fields(lines: DataFrame) -> DataFrame:
         parse_decimal(F.get(fields, 2)).alias("rating"),
         parse_integer(F.get(fields, 3)).alias("ts"),
     )
-    parsed = _split(lines, len(RATING_COLUMNS)).withColumn("_record", once(record))
-    return parsed.select(*lines.columns, "_record.*").withColumn("valid", all_present(*RATING_COLUMNS))
-
-
-def parse_ratings(lines: DataFrame) -> ParsedLines:
-    """Read rating lines. Later fields are ignored and the rating's range is not checked."""
-    return _separate(with_rating_fields(lines), lines.columns)
+    records = _split(lines, len(RATING_COLUMNS)).withColumn("_record", once(record))
+    parsed = records.select(*lines.columns, "_record.*")
+    return ParsedLines(parsed.withColumn("valid", all_present(*RATING_COLUMNS)), lines.columns)
 
 
 def parse_movies(lines: DataFrame) -> ParsedLines:
@@ -47,7 +62,7 @@ def parse_movies(lines: DataFrame) -> ParsedLines:
         F.get(fields, 1).alias("title"),
         (item_id.isNotNull() & has_second_field(F.col("line"), fields, SEPARATOR)).alias("valid"),
     )
-    return _separate(parsed, lines.columns)
+    return ParsedLines(parsed, lines.columns)
 
 
 def parse_answers(lines: DataFrame) -> ParsedLines:
@@ -58,7 +73,7 @@ def parse_answers(lines: DataFrame) -> ParsedLines:
         parse_integer(F.get(fields, 0)).alias("item_id"),
         parse_decimal(F.get(fields, 1)).alias("rating"),
     )
-    return _separate(parsed.withColumn("valid", all_present("item_id", "rating")), lines.columns)
+    return ParsedLines(parsed.withColumn("valid", all_present("item_id", "rating")), lines.columns)
 
 
 def latest_titles(movies: DataFrame) -> DataFrame:
@@ -68,8 +83,3 @@ def latest_titles(movies: DataFrame) -> DataFrame:
 
 def _split(lines: DataFrame, count: int) -> DataFrame:
     return lines.withColumn("_fields", split_fields(F.col("line"), SEPARATOR, count))
-
-
-def _separate(parsed: DataFrame, input_columns: list[str]) -> ParsedLines:
-    valid = F.col("valid")
-    return ParsedLines(parsed.where(valid).drop("line", "valid"), parsed.where(~valid).select(*input_columns))

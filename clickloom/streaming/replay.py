@@ -8,6 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import map_concurrently
 from clickloom.settings import ROWS_PER_DELIVERY
 from clickloom.sources.statuses import status_stream
 from clickloom.sources.text_files import TextFiles
@@ -58,8 +59,7 @@ class Replay:
     def feed(self, *jobs: StreamJob) -> None:
         """Run the jobs over the whole table. They stop after each delivery and resume from their checkpoints."""
         for _ in self.deliveries():
-            for job in jobs:
-                job.catch_up()
+            map_concurrently(self.spark, StreamJob.catch_up, jobs)
 
 
 def _new_folders(spark: SparkSession) -> tuple[str, str]:

@@ -7,16 +7,12 @@ import pytest
 
 from clickloom.session import build_session
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import SHORT_RUN, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    options = {
-        "spark.driver.memory": "4g",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
-    }
+    options = SHORT_RUN | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
     with build_session("local[*]", "clickloom-tests", options) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -20,6 +21,17 @@ _ARROW_TYPES = {
     "TIMESTAMP": pa.timestamp("us", "UTC"),
 }
 
+# Settings for a short-lived session on little data, where start-up and allocation cost more than the work itself.
+SHORT_RUN = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # Limits so low that a handful of rows takes the paths meant for huge, skewed tables.
 SPLIT_EVERYTHING = {
     settings.ROWS_PER_JOIN_KEY.option: 3,
@@ -47,6 +59,16 @@ def session_options(spark, options: dict):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def running(spark, queries, data_dir: str):
+    """Start queries a few at a time, and lend a future of each one's rows."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def at(seconds: float) -> datetime:
     """An instant, in seconds from the start of 2024."""
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(seconds=seconds)

@@ -14,7 +14,7 @@ from clickloom.plans.social import queries as social
 from clickloom.plans.social import sql as social_sql
 from clickloom.plans.traffic import queries as traffic
 from clickloom.plans.traffic import sql as traffic_sql
-from tests.support import SPLIT_EVERYTHING, assert_same_table, run_sql, session_options
+from tests.support import SPLIT_EVERYTHING, assert_same_table, run_sql, running, session_options
 
 SQL_BY_QUERY = {
     traffic.page_view_totals_job: traffic_sql.PAGE_VIEW_TOTALS,
@@ -85,21 +85,25 @@ SQL_BY_QUERY = {
     deliveries.job_entry_point: deliveries_sql.OUTPUT_LINE_COUNTS,
 }
 
-pytestmark = pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
-
-
-def check(spark, query, data_dir):
-    assert_same_table(query(spark, data_dir), run_sql(SQL_BY_QUERY[query], data_dir))
-
-
-def test_sample_tables(spark, query, sample_dir):
-    check(spark, query, sample_dir)
+# The awkward tables also go down the paths meant for skewed data, in a time zone that is not UTC.
+OPTIONS_BY_TABLES = {
+    "sample": {},
+    "awkward": SPLIT_EVERYTHING | {"spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty": {},
+}
 
 
-def test_awkward_tables_with_every_key_split_and_another_time_zone(spark, query, awkward_dir):
-    with session_options(spark, SPLIT_EVERYTHING | {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        check(spark, query, awkward_dir)
+@pytest.fixture(scope="module", params=OPTIONS_BY_TABLES)
+def started(request, spark):
+    """One set of tables, with the selected queries already under way on it."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["query"] for case in cases if case["started"] == request.param]
+    with session_options(spark, OPTIONS_BY_TABLES[request.param]), running(spark, selected, data_dir) as results:
+        yield data_dir, results
 
 
-def test_empty_tables(spark, query, empty_dir):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
+def test_same_rows(started, query):
+    data_dir, results = started
+    assert_same_table(results[query].result(), run_sql(SQL_BY_QUERY[query], data_dir))

@@ -10,7 +10,19 @@ from clickloom import settings
 from clickloom.operators.factors import FactorModel, ModelSettings, Trainer
 from clickloom.plans.movies import evaluation, queries
 from clickloom.plans.movies.sql import USABLE_RATINGS, VALID_RATING_LINES
-from tests.support import SPLIT_EVERYTHING, assert_same_table, run_sql, session_options, tuples
+from tests.support import SPLIT_EVERYTHING, assert_same_table, run_sql, running, session_options, tuples
+
+MODEL_QUERIES = (
+    queries.factor_model_train,
+    queries.factor_model_predict,
+    queries.recommend_all_users,
+    queries.recommend_unseen_movies,
+    queries.similar_movies,
+    queries.new_user_fold_in,
+    queries.recommendation_hit_rate,
+    queries.streaming_rating_scores,
+    queries.factor_model_grid_search,
+)
 
 
 def root_mean_square(errors) -> float:
@@ -45,9 +57,10 @@ def assert_best_lists(rows: list[tuple], scores: dict[int, dict[int, float]], k:
 class Trained:
     """The default model of a data folder, with its inputs, as plain Python values."""
 
-    def __init__(self, spark, data_dir: str):
+    def __init__(self, data_dir: str, results: dict):
         self.data_dir = data_dir
-        self.factors = queries.factor_model_train(spark, data_dir)
+        self._results = results
+        self.factors = results[queries.factor_model_train].result()
         self.users, self.items = vectors_by_side(self.factors)
         ratings = tuples(run_sql(USABLE_RATINGS, data_dir))
         self.training = [row[1:4] for row in ratings if row[0] == "train"]
@@ -57,6 +70,9 @@ class Trained:
         self.delivered = tuples(run_sql(VALID_RATING_LINES, data_dir))
         self.titles = dict(tuples(run_sql("SELECT item_id, title FROM movies", data_dir)))
 
+    def rows(self, query) -> list[tuple]:
+        return tuples(self._results[query].result())
+
     def knows(self, user: int, item: int) -> bool:
         return user in self.users and item in self.items
 
@@ -68,8 +84,9 @@ class Trained:
 
 
 @pytest.fixture(scope="module")
-def trained(spark, data_dir) -> Trained:
-    return Trained(spark, data_dir)
+def trained(spark, data_dir):
+    with running(spark, MODEL_QUERIES, data_dir) as results:
+        yield Trained(data_dir, results)
 
 
 def test_training_gives_every_id_a_vector_that_fits(trained):
@@ -82,8 +99,8 @@ def test_training_gives_every_id_a_vector_that_fits(trained):
         assert error <= 0.7 * root_mean_square(trained.mean - row[2] for row in trained.training)
 
 
-def test_predictions_are_dot_products_of_the_same_seeded_fit(spark, trained):
-    rows = tuples(queries.factor_model_predict(spark, trained.data_dir))
+def test_predictions_are_dot_products_of_the_same_seeded_fit(trained):
+    rows = trained.rows(queries.factor_model_predict)
     assert sorted(row[:5] for row in rows) == sorted(trained.warm)
     assert [row[5] for row in rows] == pytest.approx([trained.predict(*row[1:3]) for row in rows], abs=1e-4)
     if len(trained.training) >= 2000:
@@ -91,42 +108,42 @@ def test_predictions_are_dot_products_of_the_same_seeded_fit(spark, trained):
         assert root_mean_square(row[5] - row[3] for row in rows) <= 0.8 * baseline
 
 
-def test_lists_for_all_users(spark, trained):
-    rows = tuples(queries.recommend_all_users(spark, trained.data_dir))
+def test_lists_for_all_users(trained):
+    rows = trained.rows(queries.recommend_all_users)
     assert all(row[3] == trained.titles.get(row[2]) for row in rows)
     assert_best_lists([(*row[:3], row[4]) for row in rows], trained.scores(trained.users), 50)
 
 
-def test_lists_leave_out_every_movie_that_a_row_pairs_with_the_user(spark, trained):
+def test_lists_leave_out_every_movie_that_a_row_pairs_with_the_user(trained):
     scores = trained.scores(trained.users)
     for user, item in tuples(run_sql("SELECT user_id, item_id FROM ratings", trained.data_dir)):
         scores.get(user, {}).pop(item, None)
-    rows = tuples(queries.recommend_unseen_movies(spark, trained.data_dir))
+    rows = trained.rows(queries.recommend_unseen_movies)
     assert all(row[3] == trained.titles.get(row[2]) for row in rows)
     assert_best_lists([(*row[:3], row[4]) for row in rows], scores, 10)
 
 
-def test_similar_movies(spark, trained):
+def test_similar_movies(trained):
     units = {item: vector / (np.linalg.norm(vector) or 1) for item, vector in trained.items.items()}
     cosines = {item: {other: units[item] @ units[other] for other in units if other != item} for item in units}
-    rows = tuples(queries.similar_movies(spark, trained.data_dir))
+    rows = trained.rows(queries.similar_movies)
     assert_best_lists(rows, cosines, 10)
     listed = {(item, other): cosine for item, _, other, cosine in rows}
     assert all(-1 <= cosine <= 1 and listed.get(pair[::-1], cosine) == cosine for pair, cosine in listed.items())
 
 
-def test_new_users_get_their_least_squares_vector(spark, trained):
+def test_new_users_get_their_least_squares_vector(trained):
     lines = defaultdict(list)
     for _, _, user, item, rating, *_ in trained.delivered:
         if user not in trained.users and item in trained.items:
             lines[user].append((trained.items[item], rating))
     vectors = {user: least_squares_vector(*zip(*known)) for user, known in lines.items()}
-    rows = tuples(queries.new_user_fold_in(spark, trained.data_dir))
+    rows = trained.rows(queries.new_user_fold_in)
     assert all(row[2] == len(lines[row[0]]) for row in rows)
     assert_best_lists([(*row[:2], *row[3:]) for row in rows], trained.scores(vectors), 10)
 
 
-def test_hit_rates(spark, trained):
+def test_hit_rates(trained):
     liked = defaultdict(set)
     for split, user, item, rating, _ in trained.warm:
         if split == "test" and rating >= 4:
@@ -135,12 +152,12 @@ def test_hit_rates(spark, trained):
     for user, scores in sorted(trained.scores({user: trained.users[user] for user in liked}).items()):
         hits = len(liked[user].intersection(sorted(scores, key=lambda item: (-round(scores[item], 12), item))[:50]))
         expected.append((user, len(liked[user]), hits, hits / len(liked[user])))
-    assert tuples(queries.recommendation_hit_rate(spark, trained.data_dir)) == expected
+    assert trained.rows(queries.recommendation_hit_rate) == expected
 
 
-def test_streamed_files_are_scored_once_each(spark, trained):
+def test_streamed_files_are_scored_once_each(trained):
     n_lines = tuples(run_sql("SELECT file_name, count(*) FROM rating_lines GROUP BY ALL", trained.data_dir))
-    rows = tuples(queries.streaming_rating_scores(spark, trained.data_dir))
+    rows = trained.rows(queries.streaming_rating_scores)
     assert [row[:2] for row in rows] == n_lines
     for name, _, n_valid, n_scored, error in rows:
         valid = [row[2:5] for row in trained.delivered if row[0] == name]
@@ -149,8 +166,8 @@ def test_streamed_files_are_scored_once_each(spark, trained):
         assert error == (pytest.approx(root_mean_square(errors), abs=1e-4) if errors else None)
 
 
-def test_grid_search_tests_only_the_best_of_eight(spark, trained):
-    rows = tuples(queries.factor_model_grid_search(spark, trained.data_dir))
+def test_grid_search_tests_only_the_best_of_eight(trained):
+    rows = trained.rows(queries.factor_model_grid_search)
     rows.sort(key=lambda row: row[:3])
     assert [row[:3] for row in rows] == [(r, i, penalty) for r in (8, 12) for i in (10, 20) for penalty in (0.1, 10)]
     scored = [row for row in trained.warm if row[0] == "validation"]

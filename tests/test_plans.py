@@ -9,6 +9,8 @@ from clickloom.plans.links import queries as links
 from clickloom.plans.movies import queries as movies
 from clickloom.plans.social import queries as social
 from clickloom.plans.traffic import queries as traffic
+from clickloom.sources.ratings import parse_ratings
+from clickloom.sources.tables import read_table
 from tests.support import session_options
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -64,7 +66,11 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of, query):
     assert "row_number(), 10, Partial" in plan_of(query)
 
 
-@pytest.mark.parametrize("query", [links.article_vertices, traffic.pagecount_strict_check, movies.read_ratings])
+def valid_rating_lines(spark, data_dir):
+    return parse_ratings(read_table(spark, data_dir, "rating_lines")).valid
+
+
+@pytest.mark.parametrize("query", [links.article_vertices, traffic.pagecount_strict_check, valid_rating_lines])
 def test_each_line_is_split_once(plan_of, query):
     assert plan_of(query).count("split(") == 1
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import LateRowsError
 from clickloom.plans.hashtags import archive, trends
-from clickloom.plans.hashtags.jobs import Trending, follow_live_feed
+from clickloom.plans.hashtags.jobs import Trending, live_trending
 from clickloom.plans.hashtags.queries import live_feed_trending_job
 from clickloom.plans.hashtags.slides import Slide
 from clickloom.plans.hashtags.sql import RUNNING_TAG_TOTALS
 from clickloom.plans.traffic.incremental import running_totals_job
-from clickloom.sources.statuses import message_feed, status_stream
+from clickloom.sources.statuses import message_feed, status_stream, with_heartbeat
 from clickloom.sources.text_files import TextFiles
 from clickloom.streaming.job import StreamJob
 from clickloom.streaming.windows import SlidingWindow, window_counts
@@ -195,7 +195,8 @@ def test_page_totals_follow_each_new_file_and_count_none_twice(spark, tmp_path):
 def test_a_live_feed_closes_its_windows_by_the_clock_after_falling_silent(spark, tmp_path, output):
     folder = write_files(tmp_path / "feed", {"messages": [json.dumps({"text": "#a #b #a"})]})
     slides = queue.Queue()
-    query = follow_live_feed(message_feed(spark, "json", folder, {}), str(output), slides.put, SlidingWindow(2, 1))
+    feed = with_heartbeat(message_feed(spark, "json", folder, {}))
+    query = live_trending(feed, str(output), slides.put, SlidingWindow(2, 1)).job.start()
     try:
         first, second = slides.get(timeout=120), slides.get(timeout=120)
         assert query.isActive
