@@ -21,7 +21,7 @@ OUTPUT_LINE_COUNTS = f"""
     WITH {PAGES}
     SELECT 'page_view_totals_job' AS job, 'totals' AS folder, count(*) AS n_lines FROM ({PAGE_VIEW_TOTALS})
     UNION ALL SELECT 'ranked_pages_sql_job', 'ranking', count(*) FROM ({RANKED_PAGES})
-    UNION ALL SELECT 'article_pagerank_job', 'all', count(*) FROM wiki_pages
+    UNION ALL SELECT 'article_pagerank_job', 'all', count(*) FROM dump_pages
     UNION ALL SELECT 'article_pagerank_job', 'keyword', count(*)
-    FROM wiki_pages WHERE contains(lower(title), 'berkeley')
+    FROM dump_pages WHERE contains(lower(title), 'berkeley')
 """

@@ -62,7 +62,7 @@ RUNNING_TAG_TOTALS = f"""
 PAGE_MENTIONS = f"""
     WITH {PAGES}
     SELECT page_key, title, count(*) AS n_mentions, make_timestamp(max(epoch_us(received_at))) AS last_seen
-    FROM {_uses("statuses")} JOIN wiki_pages ON page_key = lower(tag)[2:] GROUP BY ALL
+    FROM {_uses("statuses")} JOIN dump_pages ON page_key = lower(tag)[2:] GROUP BY ALL
 """
 
 STATUS_ARCHIVE = f"""

@@ -12,7 +12,7 @@ _DUMP = r"""
 """
 
 PAGES = f"""{_DUMP},
-    wiki_pages AS (
+    dump_pages AS (
         SELECT page_key, page_key AS id, min(title) AS title, count(*) AS n_articles
         FROM articles WHERE page_key <> '' GROUP BY page_key)
 """
@@ -25,7 +25,7 @@ _LINKS = rf"""{PAGES},
         FROM bracketed),
     links AS (SELECT *, replace(lower(target), ' ', '') AS dst_key FROM targets),
     edges AS (
-        SELECT src_key AS src, dst_key AS dst FROM links WHERE src_key <> '' AND dst_key IN (SELECT id FROM wiki_pages))
+        SELECT src_key AS src, dst_key AS dst FROM links WHERE src_key <> '' AND dst_key IN (SELECT id FROM dump_pages))
 """
 
 _TITLE_IDS = f"""{_LINKS},
@@ -33,12 +33,12 @@ _TITLE_IDS = f"""{_LINKS},
         SELECT id, flatten([CASE WHEN point < 65536 THEN [point]
                                  ELSE [55296 + (point - 65536) // 1024, 56320 + point % 1024] END
                             FOR point IN [unicode(c)::BIGINT FOR c IN regexp_extract_all(id, '(?s).')]]) AS units
-        FROM (SELECT id FROM wiki_pages UNION SELECT dst_key FROM links)),
+        FROM (SELECT id FROM dump_pages UNION SELECT dst_key FROM links)),
     key_ids AS (
         SELECT id, (list_reduce([0] || units, lambda total, unit: (total * 31 + unit) % 4294967296) + 2147483648)
                        % 4294967296 - 2147483648 AS title_id
         FROM code_units),
-    title_ids AS (FROM wiki_pages JOIN key_ids USING (id))
+    title_ids AS (FROM dump_pages JOIN key_ids USING (id))
 """
 
 _REQUESTS = """
@@ -70,7 +70,7 @@ LINKED_PAIRS = f"WITH {_LINKS} SELECT src AS src_key, dst AS dst_key, count(*) A
 MISSING_TARGETS = f"""
     WITH {_LINKS}
     SELECT dst_key, count(*) AS n_links, count(DISTINCT src_key) AS n_pages
-    FROM links WHERE src_key <> '' AND dst_key <> '' AND dst_key NOT IN (SELECT id FROM wiki_pages) GROUP BY dst_key
+    FROM links WHERE src_key <> '' AND dst_key <> '' AND dst_key NOT IN (SELECT id FROM dump_pages) GROUP BY dst_key
 """
 
 LINK_DEGREES = f"""
@@ -79,22 +79,22 @@ LINK_DEGREES = f"""
            (SELECT count(*) FROM edges WHERE src = id) AS out_deg,
            NOT EXISTS (FROM edges WHERE dst = id AND src <> dst) AS orphan,
            NOT EXISTS (FROM edges WHERE src = id AND src <> dst) AS dead_end
-    FROM wiki_pages
+    FROM dump_pages
 """
 
 LINK_COMPONENTS = f"""
-    WITH RECURSIVE {_LINKS}, {components_sql("islands", "wiki_pages", "edges")}
+    WITH RECURSIVE {_LINKS}, {components_sql("islands", "dump_pages", "edges")}
     SELECT id AS page_key, component, count(*) OVER (PARTITION BY component) AS component_size FROM islands
 """
 
 ARTICLE_RANKS = f"""
     WITH {_LINKS},
-    keyword_pages AS (FROM wiki_pages WHERE contains(lower(title), 'berkeley')),
+    keyword_pages AS (FROM dump_pages WHERE contains(lower(title), 'berkeley')),
     keyword_edges AS (FROM edges WHERE src IN (SELECT id FROM keyword_pages) AND dst IN (SELECT id FROM keyword_pages)),
-    {pagerank_sql("overall", "wiki_pages", "edges")},
+    {pagerank_sql("overall", "dump_pages", "edges")},
     {pagerank_sql("on_keyword", "keyword_pages", "keyword_edges")}
-    SELECT 'all' AS scope, page_key, title, pagerank FROM overall JOIN wiki_pages USING (id)
-    UNION ALL SELECT 'keyword', page_key, title, pagerank FROM on_keyword JOIN wiki_pages USING (id)
+    SELECT 'all' AS scope, page_key, title, pagerank FROM overall JOIN dump_pages USING (id)
+    UNION ALL SELECT 'keyword', page_key, title, pagerank FROM on_keyword JOIN dump_pages USING (id)
 """
 
 RANKS_BY_TITLE_ID = f"""
@@ -109,7 +109,7 @@ RANKS_BY_TITLE_ID = f"""
 """
 
 RANKS_WITH_VIEWS = f"""
-    WITH {_LINKS}, {_REQUESTS}, {pagerank_sql("ranks", "wiki_pages", "edges")}
+    WITH {_LINKS}, {_REQUESTS}, {pagerank_sql("ranks", "dump_pages", "edges")}
     SELECT id AS page_key, pagerank,
            coalesce((SELECT sum(page_views) FROM requests WHERE requests.page_key = id), 0)::BIGINT AS views
     FROM ranks
@@ -119,5 +119,5 @@ VIEWED_WITHOUT_ARTICLE = f"""
     WITH {PAGES}, {_REQUESTS}
     SELECT page_key, min(page_name) AS page_name, count(DISTINCT page_name) AS n_spellings,
            sum(page_views)::BIGINT AS views
-    FROM requests WHERE page_key <> '' AND page_key NOT IN (SELECT id FROM wiki_pages) GROUP BY page_key
+    FROM requests WHERE page_key <> '' AND page_key NOT IN (SELECT id FROM dump_pages) GROUP BY page_key
 """
