@@ -52,7 +52,7 @@ def _live_feed_trending(spark: SparkSession, args: argparse.Namespace) -> str:
 def _movie_recommender(spark: SparkSession, args: argparse.Namespace) -> str:
     """50 movies for a new user, from a folder with ratings*, movies.dat and answers.dat"""
     files = _text_input(spark, args)
-    answers = parse_answers(files.matching("answers.dat").lines().select("line"))
+    answers = parse_answers(files.matching("answers.dat").lines())
     if unreadable := answers.invalid.where("line != ''").first():
         raise BadLineError(f"{unreadable.line!r} in answers.dat is not item_id::rating")
     ratings, movies = (files.matching(glob, optional=False) for glob in ("ratings*", "movies.dat"))

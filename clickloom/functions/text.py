@@ -41,3 +41,8 @@ def parse_decimal(text: Column) -> Column:
 def trim_padding(text: Column) -> Column:
     """Trim all characters up to U+0020 from both ends. No-break spaces stay."""
     return F.btrim(text, F.lit(_PADDING))
+
+
+def lower_case(text: Column) -> Column:
+    """Apply Unicode's own lower-casing. Plain ``lower`` follows the JVM's locale, and so can differ by machine."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")

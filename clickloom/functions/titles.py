@@ -3,16 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Group 1 is a link with its brackets. The second branch swallows the rest of a body after an unclosed "[[", which
-# would otherwise be searched again from every later "[[".
-_LINK_PATTERN = r"(?s)(\[\[.+?\]\])|\[\[.*"
+from clickloom.functions.text import lower_case
+
+# Group 1 is a link after its opening brackets. The second branch swallows the rest of a body after an unclosed "[[",
+# which would otherwise be searched again from every later "[[".
+_LINK_PATTERN = r"(?s)\[\[(?:(.+?\]\])|.*)"
 
 _HASH_MULTIPLIER = 31
 
 
 def page_key(title: Column) -> Column:
     """Return the key of a title or link target: lower case, without spaces."""
-    return F.replace(F.lower(title), F.lit(" "))
+    return F.replace(lower_case(title), F.lit(" "))
 
 
 def requested_page_key(page_name: Column) -> Column:
@@ -31,8 +33,8 @@ def title_id(key: Column) -> Column:
     )
 
 
-def bracketed_links(body: Column) -> Column:
-    """Return every ``[[...]]`` of a body, left to right and without overlap, in time linear in its length."""
+def raw_links(body: Column) -> Column:
+    """Return what follows each ``[[`` of a body through the nearest ``]]``, left to right and without overlap."""
     return F.array_remove(F.regexp_extract_all(body, F.lit(_LINK_PATTERN), 1), "")
 
 

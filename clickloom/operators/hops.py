@@ -45,12 +45,12 @@ def _search(reached: Snapshot, steps: Snapshot, iterations: Iterable[int]) -> Sn
     hot = HotKeys.find(steps.rows, "dst", steps.count)
     offer = F.col("src").alias("id"), (F.col("hops") + F.col("length")).alias("offer")
     shortest = F.least(F.min("hops"), F.min("offer"))
-    with hot.pinned(hot.salt(steps.rows)) as cached:
+    with hot.pinned(hot.salt(steps.rows)) as pinned:
         for _ in iterations:
             if not reached.measures["fresh"]:
                 break
             frontier = reached.rows.where("fresh").withColumnRenamed("id", "dst")
-            both = reached.rows.unionByName(hot.join(cached, frontier).select(*offer), allowMissingColumns=True)
+            both = reached.rows.unionByName(hot.join(pinned, frontier).select(*offer), allowMissingColumns=True)
             best = both.groupBy("id").agg(shortest, ~shortest.eqNullSafe(F.min("hops")))
             previous, reached = reached, _store(best)
             previous.discard()

@@ -14,13 +14,13 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Scores held in memory at a time.
-_SCORES_PER_CHUNK = 1_000_000
+_SCORES_PER_CHUNK = 2_000_000
 
 # Scores are rounded so that equal vectors tie exactly, wherever they stand in a matrix.
 _SCORE_DECIMALS = 12
 
-# Added to an angle's bound to cover rounding in ``arccos``.
-_ANGLE_SLACK = 1e-6
+# Bounds on scores and angles are widened by this much, so that floating-point error never rules out a true match.
+_SLACK = 1e-6
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -29,47 +29,38 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def top_products(seekers: Iterable[pa.RecordBatch], targets: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    """Yield each seeker's ``k`` best targets by dot product, leaving out the ids in its ``excluded`` list, if any.
+    """Yield each seeker's ``k`` best targets by dot product. The smaller id wins a tie.
 
-    Every excluded id must be one of ``targets``. The smaller id wins a tie.
+    Seekers may have a list ``excluded`` of target ids to leave out, and a ``floor`` below which scores are of no use.
     """
     if not targets.num_rows:
         return
     targets = targets.sort_by("id")
     target_ids, target_matrix = targets["id"].to_numpy(), matrix(targets["factors"]).T
     for chunk in _chunks(seekers, len(target_ids)):
-        scores = (matrix(chunk["factors"]) @ target_matrix).round(_SCORE_DECIMALS)
+        scores = matrix(chunk["factors"]) @ target_matrix
         if "excluded" in chunk.schema.names:
             excluded = chunk["excluded"]
             owners = np.repeat(np.arange(len(chunk)), pc.list_value_length(excluded).fill_null(0))
             scores[owners, np.searchsorted(target_ids, pc.list_flatten(excluded))] = -np.inf
-        last = -min(k, len(target_ids))
-        rows, columns = np.nonzero(scores >= np.partition(scores, last, axis=1)[:, [last]])
-        columns = columns[np.lexsort((columns, -scores[rows, columns], rows))]
-        positions = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        kept = (positions < k) & (scores[rows, columns] > -np.inf)
-        rows, columns = rows[kept], columns[kept]
+        floors = chunk["floor"].to_numpy() if "floor" in chunk.schema.names else -np.inf
+        rows, positions, columns, best = _largest_per_row(scores, k, floors)
         yield pa.record_batch(
-            {
-                "id": chunk["id"].take(rows),
-                "position": positions[kept].astype(np.int32),
-                "match_id": target_ids[columns],
-                "score": scores[rows, columns],
-            }
+            {"id": chunk["id"].take(rows), "position": positions, "match_id": target_ids[columns], "score": best}
         )
 
 
 def promising_cones(seekers: Iterable[pa.RecordBatch], cones: pa.Table) -> Iterator[pa.RecordBatch]:
     """Yield a seeker once for every cone in which some vector could reach the seeker's ``floor`` score."""
     cone_ids, axes, longest = cones["cone"].combine_chunks(), matrix(cones["factors"]).T, cones["longest"].to_numpy()
-    half_angles = np.arccos(cones["least_cosine"].to_numpy().clip(-1, 1)) + _ANGLE_SLACK
+    half_angles = np.arccos(cones["least_cosine"].to_numpy().clip(-1, 1)) + _SLACK
     for chunk in _chunks(seekers, len(longest)):
         vectors = matrix(chunk["factors"])
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
         angles = np.arccos((vectors / np.where(lengths > 0, lengths, 1) @ axes).clip(-1, 1))
         ceilings = lengths * longest * np.cos((angles - half_angles).clip(0, np.pi / 2))
-        rows, columns = np.nonzero(ceilings + _ANGLE_SLACK >= chunk["floor"].to_numpy()[:, None])
-        yield chunk.select(["id", "factors"]).take(rows).append_column("cone", cone_ids.take(columns))
+        rows, columns = np.nonzero(ceilings + _SLACK >= chunk["floor"].to_numpy()[:, None])
+        yield chunk.take(rows).append_column("cone", cone_ids.take(columns))
 
 
 def solve_linear_systems(systems: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +115,19 @@ def local_leaders(links: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": ids, "leader": ids.take(leaders), "hash": hashes[by_hash][leaders]})
 
 
+def _largest_per_row(scores: np.ndarray, k: int, floors: np.ndarray | float) -> tuple[np.ndarray, ...]:
+    """Return the row, position, column and rounded value of each row's ``k`` largest scores from its floor up."""
+    last = -min(k, scores.shape[1])
+    lowest = np.maximum(np.partition(scores, last, axis=1)[:, last], floors) - _SLACK
+    contenders = scores >= lowest.clip(np.finfo(np.float64).min)[:, None]
+    rows, columns = np.divmod(np.flatnonzero(contenders), scores.shape[1])
+    values = scores[rows, columns].round(_SCORE_DECIMALS)
+    order = np.lexsort((columns, -values, rows))
+    positions = (np.arange(len(rows)) - np.searchsorted(rows, rows)).astype(np.int32)
+    kept = positions < k
+    return rows[kept], positions[kept], columns[order][kept], values[order][kept]
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], scores_per_row: int) -> Iterator[pa.RecordBatch]:
     size = max(1, _SCORES_PER_CHUNK // scores_per_row)
     for batch in batches:

@@ -1,8 +1,9 @@
 """Exact top-k search by dot product between two tables of ``id`` and ``factors``.
 
-Targets that fit in one block are broadcast, and the seekers are never shuffled. More targets than that are grouped
-into cones of similar direction. A seeker then visits only the cones that could hold something better than what it has
-already found, as in Ram and Gray, "Maximum inner-product search using cone trees", KDD 2012.
+Targets that fit in one block are broadcast, and the seekers are never shuffled. Of more targets than that, the longest
+vectors form the broadcast block, since they tend to score highest. The rest are grouped into cones of similar
+direction, and a seeker visits only the cones that could hold something better than what it has already found. See Ram
+and Gray, "Maximum inner-product search using cone trees", KDD 2012.
 """
 
 from math import ceil
@@ -20,7 +21,9 @@ from clickloom.storage.scratch import materialize
 
 MAX_CONES = 8_192
 
-_TARGETS_PER_CONE = 64
+# Narrower cones rule out more targets, but every visit to a cone is a row to shuffle.
+_CONES_PER_BLOCK = 32
+
 _MATCH_SCHEMA = "id BIGINT, position INT, match_id BIGINT, score DOUBLE"
 _MATCH_FIELDS = pa.schema({"id": pa.int64(), "position": pa.int32(), "match_id": pa.int64(), "score": pa.float64()})
 
@@ -31,10 +34,16 @@ def best_matches(seekers: DataFrame, targets: DataFrame, k: int, excluded: DataF
     ``position`` counts from 0 and the smaller ``match_id`` wins a tie. ``excluded`` lists pairs of ``id`` and
     ``match_id`` that must not be matched; a seeker may have any number of them.
     """
-    n_targets = targets.count()
-    if n_targets <= VECTORS_PER_BLOCK.of(targets.sparkSession):
+    n_targets, block_size = targets.count(), VECTORS_PER_BLOCK.of(targets.sparkSession)
+    if n_targets <= block_size:
         return _match_block(seekers, targets, k, excluded)
-    return _match_cones(seekers, targets, n_targets, k, excluded)
+
+    longest = materialize(targets.orderBy(length(F.col("factors")).desc(), "id").limit(block_size))
+    first_matches = materialize(_match_block(seekers, longest, k, excluded))
+    n_cones = min(MAX_CONES, block_size, ceil(_CONES_PER_BLOCK * (n_targets - block_size) / block_size))
+    members, cones = _group_into_cones(targets.join(longest, "id", "left_anti"), n_cones)
+    further_matches = _match_cones(_plan_visits(seekers, first_matches, cones, k), members, cones, k, excluded)
+    return top_k_per_group(first_matches.unionByName(further_matches), ["id"], [F.desc("score"), "match_id"], k)
 
 
 def _match_block(seekers: DataFrame, block: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
@@ -48,14 +57,13 @@ def _match_block(seekers: DataFrame, block: DataFrame, k: int, excluded: DataFra
 
 
 def _match_cones(
-    seekers: DataFrame, targets: DataFrame, n_targets: int, k: int, excluded: DataFrame | None
+    visits: DataFrame, members: DataFrame, cones: DataFrame, k: int, excluded: DataFrame | None
 ) -> DataFrame:
-    block_size = VECTORS_PER_BLOCK.of(targets.sparkSession)
-    members, cones = _group_into_cones(targets, min(MAX_CONES, block_size, ceil(n_targets / _TARGETS_PER_CONE)))
-    longest = materialize(targets.orderBy(length(F.col("factors")).desc(), "id").limit(block_size))
-    visits = _plan_visits(seekers, _match_block(seekers, longest, k, excluded), cones, k)
+    """Score each cone's visitors against its members.
 
-    # A crowded cone is cut into a grid of tiles, each with about one block of seekers and one block of targets.
+    A crowded cone is cut into a grid of tiles, each with about one block of visitors and one block of members.
+    """
+    block_size = VECTORS_PER_BLOCK.of(visits.sparkSession)
     grid = F.broadcast(
         visits.groupBy("cone")
         .agg(F.ceil(F.count("*") / block_size).alias("rows"))
@@ -73,8 +81,7 @@ def _match_cones(
 
     tile = ("cone", "row", "column")
     tiles = visits.groupBy(*tile).cogroup(_spread(members, own="column", every="row").groupBy(*tile))
-    found = tiles.applyInArrow(score_tile, _MATCH_SCHEMA)
-    return top_k_per_group(found, ["id"], [F.desc("score"), "match_id"], k)
+    return tiles.applyInArrow(score_tile, _MATCH_SCHEMA)
 
 
 def _group_into_cones(targets: DataFrame, n_cones: int) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +104,7 @@ def _plan_visits(seekers: DataFrame, first_matches: DataFrame, cones: DataFrame,
     floor = F.coalesce("score", F.lit(float("-inf"))).alias("floor")
     shared = seekers.sparkSession.sparkContext.broadcast(cones.toArrow())
     bounded = seekers.join(floors, "id", "left").select("id", F.col("factors").cast("array<double>"), floor)
-    schema = "id BIGINT, factors ARRAY<DOUBLE>, cone BIGINT"
+    schema = "id BIGINT, factors ARRAY<DOUBLE>, floor DOUBLE, cone BIGINT"
     return materialize(bounded.mapInArrow(lambda batches: promising_cones(batches, shared.value), schema))
 
 
@@ -108,4 +115,4 @@ def _own_lane(lane: str) -> Column:
 def _spread(vectors: DataFrame, own: str, every: str) -> DataFrame:
     """Put each vector in one row or column of its cone's grid, and copy it to all tiles along it."""
     along = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{every}s") - 1)).alias(every)
-    return vectors.select("id", "factors", "cone", _own_lane(own), along)
+    return vectors.select("*", _own_lane(own), along).drop("rows", "columns")

@@ -106,8 +106,8 @@ def _transitions(graph: Graph, reset: float) -> Iterator[_Transitions]:
     hot = HotKeys.find(edges, "src")
     with_degrees = hot.join(hot.salt(edges), edges.groupBy("src").agg(F.sum("n").alias("out_deg")), "left")
     shares = with_degrees.select(*hot.join_columns, "dst", (F.col("n") / F.col("out_deg")).alias("share"))
-    with hot.pinned(shares) as cached:
-        yield _Transitions(cached, hot, reset)
+    with hot.pinned(shares) as pinned:
+        yield _Transitions(pinned, hot, reset)
 
 
 def _fingerprint(graph: Graph) -> str:

@@ -1,13 +1,13 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.settings import ROWS_PER_JOIN_KEY
+from clickloom.storage.scratch import cached
 
 # Bounds the list of hot keys, which is broadcast. A key beyond it holds under 1/10,000 of the rows and joins whole.
 MAX_HOT_KEYS = 10_000
@@ -97,14 +97,9 @@ class HotKeys:
             values = self._with_pieces(values).withColumn("_piece", every_piece).drop("_pieces")
         return salted.join(values, self.join_columns, how)
 
-    @contextmanager
-    def pinned(self, salted: DataFrame) -> Iterator[DataFrame]:
+    def pinned(self, salted: DataFrame) -> AbstractContextManager[DataFrame]:
         """Cache salted rows partitioned and sorted for :meth:`join`, so that a loop shuffles only the values."""
-        cached = salted.repartition(*self.join_columns).sortWithinPartitions(*self.join_columns).persist()
-        try:
-            yield cached
-        finally:
-            cached.unpersist()
+        return cached(salted.repartition(*self.join_columns).sortWithinPartitions(*self.join_columns))
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.pieces, self.key, "left").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))

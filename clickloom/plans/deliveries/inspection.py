@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import top_k_per_group
-from clickloom.sources.text_files import TextFiles
+from clickloom.sources.text_files import TextFiles, file_name
 
 
 def file_sizes(files: TextFiles) -> DataFrame:
     """Count each file's lines, blank lines and characters, and measure its longest line."""
-    lengths = files.lines().select("file_name", F.length("line").cast("bigint").alias("chars"))
-    return lengths.groupBy("file_name").agg(
+    chars = F.length("line").cast("bigint")
+    pieces = files.lines().select("path", chars.alias("chars")).groupBy("path")
+    sizes = pieces.agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.col("chars") == 0).alias("n_blank"),
         F.sum("chars").alias("n_chars"),
         F.max("chars").alias("max_chars"),
     )
+    totals = (F.sum(name).alias(name) for name in ("n_lines", "n_blank", "n_chars"))
+    return sizes.groupBy(file_name()).agg(*totals, F.max("max_chars").alias("max_chars"))
 
 
 def first_lines(files: TextFiles, count: int = 2) -> DataFrame:
     """Return the first ``count`` lines of every file, unchanged, with their ``position`` from 0."""
-    return top_k_per_group(files.lines(), ["file_name"], ["place"], count).select("file_name", "position", "line")
+    heads = top_k_per_group(files.lines(), ["path"], ["block", "row"], count).select("*", file_name())
+    return top_k_per_group(heads, ["file_name"], ["path", "position"], count).select("file_name", "position", "line")

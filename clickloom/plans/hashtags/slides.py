@@ -1,10 +1,11 @@
 """Sinks for the tag counts of whole windows: a folder of text per slide, and a top list per slide."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from clickloom.functions.times import utc_stamp
 from clickloom.operators.ranking import top_k_per_group
 from clickloom.storage import folders
 from clickloom.storage.keyed_table import KeyedTable
+from clickloom.storage.scratch import cached
 from clickloom.streaming.windows import is_provisional
 
 # The layout of the text output: count, then tag.
@@ -21,6 +23,8 @@ COUNT_LINE = "(%s,%s)"
 
 TOP_TAG_COLUMNS = "position INT, tag STRING, n BIGINT"
 
+_ROWS_PER_FETCH = 100_000
+
 log = logging.getLogger(__name__)
 
 
@@ -76,11 +80,16 @@ class TopTags:
 
     def __call__(self, counts: DataFrame, label: str) -> None:
         order = [F.asc("n") if self.ascending else F.desc("n"), "tag"]
-        top = top_k_per_group(counts, ["window_end"], order, self.k)
-        if self.table is not None:
-            self.table.upsert(top, label)
-        entries = F.sort_array(F.collect_list(F.struct("position", "n", "tag")))
-        slides = top.groupBy("window_end").agg(entries.alias("entries")).orderBy("window_end")
-        for end, entries in slides.select(F.unix_seconds("window_end"), "entries").toLocalIterator():
-            tags = [(entry.n, entry.tag) for entry in entries]
-            self.on_slide(Slide(datetime.fromtimestamp(end, UTC), tags, final=not is_provisional(label)))
+        with cached(top_k_per_group(counts, ["window_end"], order, self.k)) as top:
+            if self.table is not None:
+                self.table.upsert(top, label)
+            for end, tags in _lists_by_slide(top):
+                self.on_slide(Slide(end, tags, final=not is_provisional(label)))
+
+
+def _lists_by_slide(top: DataFrame) -> Iterator[tuple[datetime, list[tuple[int, str]]]]:
+    """Fetch the top lists in time order, a bounded number of rows at a time."""
+    entries = top.select(F.unix_seconds("window_end").alias("end"), "position", "n", "tag")
+    portions = entries.repartitionByRange(1 + top.count() // _ROWS_PER_FETCH, "end")
+    for end, rows in groupby(portions.sortWithinPartitions("end", "position").toLocalIterator(), lambda row: row.end):
+        yield datetime.fromtimestamp(end, UTC), [(row.n, row.tag) for row in rows]

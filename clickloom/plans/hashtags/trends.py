@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.messages import is_hashtag, tokens
 from clickloom.functions.sketches import distinct_sketch
+from clickloom.functions.text import lower_case
 from clickloom.functions.times import add_seconds
 from clickloom.storage.keyed_table import KeyedTable
 from clickloom.storage.outputs import write_once
@@ -118,9 +119,9 @@ def reach_job(
 def page_mentions_job(statuses: DataFrame, pages: DataFrame, folder: str) -> UpsertJob:
     """Keep the mentions of each page: the tags that, lower-cased and without the ``#``, equal its ``page_key``.
 
-    Tags are counted before they meet the pages, so a tag in everyone's mouth is one row of the join.
+    Tags are counted before they meet the pages, so even the most used tag is one row of the join.
     """
-    key = F.substr(F.lower("tag"), F.lit(2)).alias("page_key")
+    key = F.substr(lower_case(F.col("tag")), F.lit(2)).alias("page_key")
     keys = tag_uses(statuses, "received_at").groupBy(key)
     mentions = keys.agg(F.count("*").alias("n_mentions"), F.max("received_at").alias("last_seen"))
     rows = mentions.join(pages, "page_key").select("page_key", "title", "n_mentions", "last_seen")

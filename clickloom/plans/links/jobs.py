@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import map_concurrently
+from clickloom.functions.text import lower_case
 from clickloom.operators.pagerank import pagerank
 from clickloom.plans.links.pages import link_graph
 from clickloom.sources.articles import parse_articles
@@ -24,8 +25,8 @@ def rank_articles(dump: TextFiles, output: str, keyword: str = DEFAULT_KEYWORD,
     the links among themselves alone.
     """
     folder = new_run_folder(dump.spark, output)
-    graph = link_graph(parse_articles(dump.lines().select("line")), f"{folder}/graph")
-    on_keyword = F.lower("title").contains(F.lower(F.lit(keyword)))
+    graph = link_graph(parse_articles(dump.lines()), f"{folder}/graph")
+    on_keyword = lower_case(F.col("title")).contains(lower_case(F.lit(keyword)))
 
     def rank(scope: str) -> DataFrame:
         pages = graph if scope == "all" else graph.subgraph(on_keyword).save(f"{folder}/keyword_graph")

@@ -7,8 +7,8 @@ id, because 32-bit title ids would merge unrelated pages in a dump of any size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.titles import bracketed_links, link_target, page_key, title_id
-from clickloom.operators.graph import Graph
+from clickloom.functions.titles import link_target, page_key, raw_links, title_id
+from clickloom.operators.graph import ENDS, Graph
 from clickloom.operators.skew import lookup
 from clickloom.storage.outputs import write_table
 from clickloom.storage.scratch import Snapshot, materialize
@@ -35,7 +35,7 @@ def link_occurrences(articles: DataFrame) -> DataFrame:
     """Return a row of weight 1 for every link in every article, whether or not its target exists."""
     origin = [name for name in articles.columns if name not in ("title", "body")]
     sources = articles.select(*origin, page_key(F.col("title")).alias("src_key"), "body")
-    links = sources.select(*origin, "src_key", F.posexplode(bracketed_links(F.col("body"))).alias("link_no", "link"))
+    links = sources.select(*origin, "src_key", F.posexplode(raw_links(F.col("body"))).alias("link_no", "link"))
     target = link_target(F.col("link"))
     return links.select(
         *origin,
@@ -52,19 +52,19 @@ def link_graph(articles: DataFrame, path: str, title_ids: bool = False) -> Graph
 
     With ``title_ids``, vertices are 32-bit title ids instead of keys, so pages and targets whose ids collide merge.
     """
-    outlines = _outlines(articles)
+    stored = Snapshot(_outlines(articles), n_links=F.sum(F.size("links")))
+    titles, links = stored.rows, _links(stored.rows)
     if title_ids:
-        ids = {"page_key": title_id(F.col("page_key")), "targets": F.transform("targets", title_id)}
-        outlines = outlines.withColumns(ids)
-    stored = Snapshot(outlines, n_links=F.sum(F.size("targets")))
-    pages = _distinct_pages(stored.rows).select(F.col("page_key").alias("id"), "title")
-    vertices = write_table(pages, f"{path}/vertices")
+        titles = titles.withColumn("page_key", title_id(F.col("page_key")))
+        links = links.withColumns({end: title_id(F.col(end)) for end in ENDS})
+    vertices = write_table(_distinct_pages(titles).select(F.col("page_key").alias("id"), "title"), f"{path}/vertices")
 
-    links = _links(stored.rows)
     pairs = links.groupBy("src", "dst").agg(F.count("*").alias("n_links"))
     targets = vertices.select(F.col("id").alias("dst"))
-    edges = lookup(pairs, targets, "dst", "left_semi", keys_from=links, max_rows=stored.measures["n_links"])
-    return Graph(vertices, write_table(edges.select(*pairs.columns), f"{path}/edges"), multiplicity="n_links")
+    resolved = lookup(pairs, targets, "dst", "left_semi", keys_from=links, max_rows=stored.measures["n_links"])
+    edges = write_table(resolved.select(*pairs.columns), f"{path}/edges")
+    stored.discard()
+    return Graph(vertices, edges, multiplicity="n_links")
 
 
 def missing_targets(articles: DataFrame) -> DataFrame:
@@ -96,10 +96,10 @@ def _distinct_pages(keyed: DataFrame) -> DataFrame:
 
 
 def _outlines(articles: DataFrame) -> DataFrame:
-    """Reduce each article to its page and the keys it links to, so that the text need be read only once."""
-    targets = F.transform(bracketed_links(F.col("body")), lambda link: page_key(link_target(link)))
-    return _keyed(articles).select("page_key", "title", targets.alias("targets"))
+    """Reduce each article to its page and its links, so that the text need be read only once."""
+    return _keyed(articles).select("page_key", "title", raw_links(F.col("body")).alias("links"))
 
 
 def _links(outlines: DataFrame) -> DataFrame:
-    return outlines.select(F.col("page_key").alias("src"), F.explode("targets").alias("dst"))
+    links = outlines.select(F.col("page_key").alias("src"), F.explode("links").alias("link"))
+    return links.select("src", page_key(link_target(F.col("link"))).alias("dst"))

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.factors import FactorModel
 from clickloom.sources.ratings import parse_ratings
+from clickloom.sources.text_files import file_name
 from clickloom.storage import folders
 from clickloom.storage.outputs import write_once
 from clickloom.streaming.job import StreamJob
 
-_TALLY_SCHEMA = "file_name STRING, n_lines BIGINT, n_valid BIGINT, n_scored BIGINT, squared_error DOUBLE"
+_TALLY_SCHEMA = "path STRING, n_lines BIGINT, n_valid BIGINT, n_scored BIGINT, squared_error DOUBLE"
 
 
 def scoring_job(lines: DataFrame, model: FactorModel, tallies: str, checkpoint: str) -> StreamJob:
-    """Score a stream of ``file_name`` and ``line``, and write each batch's sums per file once to ``tallies``.
+    """Score a stream of ``path`` and ``line``, and write each batch's sums per file once to ``tallies``.
 
     The factors are joined per batch instead of in the stream, where a popular movie could not be salted.
     """
@@ -21,7 +22,7 @@ def scoring_job(lines: DataFrame, model: FactorModel, tallies: str, checkpoint:
     def tally(batch: DataFrame, label: str) -> None:
         valid = F.col("valid")
         scored = model.predict(batch.where(valid)).unionByName(batch.where(~valid), allowMissingColumns=True)
-        sums = scored.groupBy("file_name").agg(
+        sums = scored.groupBy("path").agg(
             F.count("*").alias("n_lines"),
             F.count_if(valid).alias("n_valid"),
             F.count("prediction").alias("n_scored"),
@@ -35,6 +36,6 @@ def scoring_job(lines: DataFrame, model: FactorModel, tallies: str, checkpoint:
 def errors_per_file(spark: SparkSession, tallies: str) -> DataFrame:
     """Add up what :func:`scoring_job` has written: each file's lines, valid lines, scored lines and RMSE."""
     batches = (f"{tallies}/{name}" for name in folders.children(spark, tallies))
-    files = spark.read.schema(_TALLY_SCHEMA).parquet(*batches).groupBy("file_name")
+    files = spark.read.schema(_TALLY_SCHEMA).parquet(*batches).groupBy(file_name())
     counts = (F.sum(name).alias(name) for name in ("n_lines", "n_valid", "n_scored"))
     return files.agg(*counts, F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n_scored"))).alias("rmse"))

@@ -7,7 +7,7 @@ from clickloom.functions.text import INTEGER_PATTERN
 from clickloom.plans.traffic.totals import rank_pages, total_views
 from clickloom.plans.traffic.validation import line_problem
 from clickloom.sources.pagecounts import ENGLISH, declare_log_table, parse_pagecounts
-from clickloom.sources.text_files import TextFiles
+from clickloom.sources.text_files import TextFiles, file_name
 from clickloom.storage.folders import new_run_folder
 from clickloom.storage.outputs import JobResult, write_lines
 from clickloom.storage.scratch import Snapshot
@@ -34,10 +34,10 @@ def total_page_views(logs: TextFiles, output: str, project: str = ENGLISH, stric
     parsed = parse_pagecounts(logs.lines()).where(F.col("short") | (F.col("project_code") == project))
     is_bad = F.col("problem").isNotNull()
     # Every bad line forms a group of its own, so a single pass over the text yields both outputs.
-    keys = (F.when(is_bad, F.col(name)).alias(name.rpartition(".")[2]) for name in ("file_name", "place.row", "line"))
+    keys = (F.when(is_bad, F.col(name)).alias(name) for name in ("path", "row", "line"))
     groups = parsed.withColumn("problem", line_problem(project)).groupBy("page_name", "problem", *keys)
     tallies = Snapshot(groups.agg(total_views()), n_bad=F.count("problem"))
-    bad_lines = tallies.rows.where(is_bad).select("file_name", "line", "problem")
+    bad_lines = tallies.rows.where(is_bad).select(file_name(), "line", "problem")
     if strict and tallies.measures["n_bad"]:
         example = bad_lines.first()
         raise BadLineError(f"{tallies.measures['n_bad']} bad lines, such as {example.line!r} in {example.file_name}")

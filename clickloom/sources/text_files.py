@@ -41,36 +41,41 @@ class TextFiles:
         return replace(self, path=f"{self.path}/{{{glob},file_name={glob}}}", optional=optional)
 
     def lines(self) -> DataFrame:
-        """Return ``file_name``, ``line`` and ``place``, a value that sorts the lines of a file into file order."""
-        place = F.struct(
+        """Return every ``line`` with its ``path``, ``block`` and ``row``, which together sort it into file order."""
+        absent = self.optional and not folders.matches(self.spark, self.path)
+        text = self.spark.read.options(**self.options).text([] if absent else self.path)
+        return text.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line"),
         )
-        absent = self.optional and not folders.matches(self.spark, self.path)
-        text = self.spark.read.options(**self.options).text([] if absent else self.path)
-        return text.select(_file_name(), F.col("value").alias("line"), place.alias("place"))
 
     def numbered_lines(self) -> DataFrame:
         """Return ``file_name``, ``line_no`` (from 1) and ``line``.
 
         A first pass counts the lines of each block, so every block numbers its own lines and no file is gathered.
         """
-        lines = self.lines().select("file_name", "line", "place.*")
+        lines = self.lines()
+        blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
         earlier = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
-        first_line_no = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1
-        blocks = materialize(
-            lines.groupBy("file_name", "path", "block")
-            .agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
-            .select("file_name", "path", "block", (first_line_no - F.col("first_row")).alias("shift"))
-        )
-        located = lines.drop("file_name").join(blocks, ["path", "block"])
-        return located.select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+        shift = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first_row")
+        shifts = materialize(blocks.select("*", file_name()).withColumn("shift", shift))
+        line_no = (F.col("row") + F.col("shift")).alias("line_no")
+        return lines.join(shifts, ["path", "block"]).select("file_name", line_no, "line")
 
     def stream(self) -> DataFrame:
-        """Return ``file_name`` and ``line`` as a stream that picks up each new file once."""
+        """Return ``path`` and ``line`` as a stream that picks up each new file once."""
         text = self.spark.readStream.options(**self.options).text(self.path)
-        return text.select(_file_name(), F.col("value").alias("line"))
+        return text.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
+def file_name() -> Column:
+    """The ``file_name`` of the delivered file that ``path`` is, or is a piece of. Best applied after aggregating."""
+    # A folder of pieces has its name escaped twice: as a partition value, and again as part of a URI.
+    folder = _unescape(_unescape(F.regexp_extract("path", _PIECES_FOLDER, 1)))
+    plain = _unescape(F.substring_index("path", "/", -1))
+    return F.when(folder == "", plain).when(folder == _UNNAMED, "").otherwise(folder).alias("file_name")
 
 
 def restore_files(lines: DataFrame, keep_order: bool = False) -> TextFiles:
@@ -85,12 +90,5 @@ def restore_files(lines: DataFrame, keep_order: bool = False) -> TextFiles:
     return TextFiles(spark, path, lf_only=True)
 
 
-def _file_name() -> Column:
-    # A folder of pieces has its name escaped twice: as a partition value, and again as part of a URI.
-    folder = _unescape(_unescape(F.regexp_extract("_metadata.file_path", _PIECES_FOLDER, 1)))
-    name = F.when(folder == "", _unescape(F.col("_metadata.file_name"))).when(folder == _UNNAMED, "").otherwise(folder)
-    return name.alias("file_name")
-
-
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

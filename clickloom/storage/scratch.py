@@ -5,6 +5,8 @@ are broadcast only when it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -70,3 +72,13 @@ class Snapshot:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times."""
     return Snapshot(rows).rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

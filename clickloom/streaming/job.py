@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.errors import LateRowsError
 from clickloom.storage.keyed_table import KeyedTable
+from clickloom.storage.scratch import cached
 
 # Receives a micro-batch and its label. After a failure the same batch may come again under the same label.
 Sink = Callable[[DataFrame, str], None]
@@ -39,14 +40,11 @@ class StreamJob:
 
     def deliver(self, batch: DataFrame, label: str) -> None:
         """Hand one batch to the sinks."""
-        batch.persist()
-        try:
+        with cached(batch):
             # Counting runs every partition, which Spark needs in order to commit the batch's state.
             if batch.count():
                 for sink in self.sinks:
                     sink(batch, label)
-        finally:
-            batch.unpersist()
 
     def _writer(self) -> DataStreamWriter:
         writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from clickloom.storage import folders
 from clickloom.streaming.job import Sink, StreamJob
 
+_PROVISIONAL = "open-after-batch-"
+
 
 @dataclass(frozen=True)
 class SlidingWindow:
@@ -61,6 +63,7 @@ class WindowCountJob(StreamJob):
 
         The last windows of a finite input never close, because no later row moves the watermark. They are read from
         the stopped job's checkpoint, which stays as it is, so if input resumes they are delivered again once final.
+        Spark cannot read state from a checkpoint whose path needs escaping in a URI, such as one with spaces.
         """
         spark = self.rows.sparkSession
         finished_batches = folders.children(spark, f"{self.checkpoint}/commits")
@@ -70,9 +73,6 @@ class WindowCountJob(StreamJob):
             self.deliver(counts, f"{_PROVISIONAL}{max(map(int, finished_batches))}")
 
 
-_PROVISIONAL = "open-after-batch-"
-
-
 def is_provisional(label: str) -> bool:
     """Tell whether a batch holds windows that were flushed while still open."""
     return label.startswith(_PROVISIONAL)

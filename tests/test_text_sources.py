@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clickloom.functions.titles import bracketed_links, page_key, title_id
+from clickloom.functions.titles import link_target, page_key, raw_links, title_id
 from clickloom.plans.deliveries.inspection import first_lines
 from clickloom.sources.articles import parse_articles
 from clickloom.sources.pagecounts import declare_log_table, parse_pagecounts
 from clickloom.sources.ratings import parse_movies, parse_ratings
-from clickloom.sources.text_files import TextFiles, restore_files
+from clickloom.sources.text_files import TextFiles, file_name, restore_files
 from tests.awkward_tables import PAGECOUNT_FILES
 from tests.support import SPLIT_EVERYTHING, frame, numbered, session_options, tuples, write_files
 
@@ -90,13 +90,17 @@ def test_article_parser_on_random_lines(spark):
 
 def test_links_on_random_bodies(spark):
     bodies = random_lines(["[[", "]]", "[", "]", "a", " ", "\r"], 14)
-    found = tuples(line_table(spark, bodies).select("line_no", bracketed_links(F.col("line"))))
-    assert [links for _, links in found] == [re.findall(r"(?s)\[\[.+?\]\]", body) for body in bodies]
+    links = raw_links(F.col("line"))
+    found = tuples(line_table(spark, bodies).select("line_no", links, F.transform(links, link_target)))
+    for body, (_, raw, targets) in zip(bodies, found, strict=True):
+        expected = re.findall(r"(?s)\[\[.+?\]\]", body)
+        assert [f"[[{link}" for link in raw] == expected
+        assert targets == [link.replace("[[", "").replace("]]", "") for link in expected]
 
 
 def test_a_million_unclosed_links_are_passed_over_in_one_go(spark):
     body = F.concat(F.lit("[[a]]"), F.repeat(F.lit("[["), 1_000_000))
-    assert spark.range(1).select(bracketed_links(body)).first()[0] == ["[[a]]"]
+    assert spark.range(1).select(raw_links(body)).first()[0] == ["a]]"]
 
 
 def test_title_ids(spark):
@@ -104,8 +108,18 @@ def test_title_ids(spark):
     assert dict(tuples(line_table(spark, list(ids)).select("line", title_id(page_key(F.col("line")))))) == ids
 
 
-def test_keys_use_full_unicode_lower_case(spark):
-    titles = ["İstanbul", "ΟΔΟΣ Α", "I I", "A_b\u00a0C", "ẞ"]
+@pytest.fixture
+def turkish_locale(spark):
+    """A JVM locale in which the lower case of I has no dot."""
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    yield
+    locales.setDefault(usual)
+
+
+def test_keys_use_full_unicode_lower_case_in_any_locale(spark, turkish_locale):
+    titles = ["İstanbul", "ΟΔΟΣ Α", "I É", "A_b\u00a0C", "ẞ"]
     keys = tuples(line_table(spark, titles).select("line_no", page_key(F.col("line"))))
     assert [key for _, key in keys] == [title.lower().replace(" ", "") for title in titles]
 
@@ -131,7 +145,7 @@ def test_restored_files_give_back_the_table_even_when_written_in_pieces(spark):
 def test_a_glob_leaves_other_files_unread(spark, tmp_path):
     # The file that claims to be compressed is deliberately not, so reading it would fail.
     files = TextFiles(spark, write_files(tmp_path, {"part-01": ["a"], "Part-11": ["b"], "part-1.gz": ["not gzip"]}))
-    assert tuples(files.matching("part*1").lines().drop("place")) == [("part-01", "a")]
+    assert tuples(files.matching("part*1").lines().select(file_name(), "line")) == [("part-01", "a")]
     assert files.matching("nothing*").lines().count() == 0
     with pytest.raises(AnalysisException):
         files.matching("nothing*", optional=False).lines()
