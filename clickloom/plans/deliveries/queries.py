@@ -13,6 +13,7 @@ from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import TextFiles, restore_files
 from clickloom.storage.scratch import scratch_folder
 
+# The numbered dump parts whose number ends in 1.
 DUMP_GLOB = "part*1"
 
 # The jobs that write text from text: the table that each reads and the folders that it fills.

@@ -8,7 +8,7 @@ from clickloom.functions.times import utc_date
 from clickloom.operators.cooccurrence import cooccurrences
 from clickloom.operators.ranking import number_rows_per_group
 from clickloom.plans.hashtags.trends import TREND_WINDOW, tag_uses
-from clickloom.sources.tables import SCHEMAS
+from clickloom.sources.tables import SCHEMAS, read_parts
 from clickloom.storage import folders
 from clickloom.storage.keyed_table import KeyedTable
 from clickloom.streaming.job import StreamJob
@@ -24,7 +24,7 @@ def first_deliveries(statuses: DataFrame, *columns: str) -> DataFrame:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the table that :func:`archive_job` fills. It is empty before the first batch."""
     paths = [path] if folders.exists(spark, path) else []
-    return spark.read.schema(f"{SCHEMAS['statuses']}, received_day DATE").parquet(*paths)
+    return read_parts(spark, f"{SCHEMAS['statuses']}, received_day DATE", paths)
 
 
 def archive_job(statuses: DataFrame, path: str, checkpoint: str) -> StreamJob:

@@ -18,7 +18,9 @@ from clickloom.storage.outputs import write_once
 from clickloom.streaming.job import Sink, StreamJob, UpsertJob
 from clickloom.streaming.windows import SlidingWindow, WindowCountJob, window_bounds
 
+# Trends cover the last two minutes and are renewed every half minute.
 TREND_WINDOW = SlidingWindow(length=120, slide=30)
+
 IN_ORDER = "0 seconds"
 
 # A sender's clock is trusted if it is at most this many seconds from the time of arrival.
@@ -124,8 +126,11 @@ def page_mentions_job(statuses: DataFrame, pages: DataFrame, folder: str) -> Ups
     key = F.substr(lower_case(F.col("tag")), F.lit(2)).alias("page_key")
     keys = tag_uses(statuses, "received_at").groupBy(key)
     mentions = keys.agg(F.count("*").alias("n_mentions"), F.max("received_at").alias("last_seen"))
-    rows = mentions.join(pages, "page_key").select("page_key", "title", "n_mentions", "last_seen")
-    return UpsertJob.of(rows, ["page_key"], folder)
+
+    def of_pages(changed: DataFrame) -> DataFrame:
+        return changed.join(pages, "page_key").select("page_key", "title", "n_mentions", "last_seen")
+
+    return UpsertJob.of(mentions, ["page_key"], folder, finish=of_pages)
 
 
 def _is_timely(tolerance: int) -> Column:

@@ -15,6 +15,7 @@ from clickloom.storage.outputs import JobResult, write_lines
 # The layout of the text output: rank, then title.
 RANK_LINE = "(%s,%s)"
 
+# The subject that gets a ranking of its own unless another is named.
 DEFAULT_KEYWORD = "berkeley"
 
 

@@ -11,7 +11,6 @@ from clickloom.sources.ratings import latest_titles, parse_movies, parse_ratings
 from clickloom.sources.text_files import TextFiles
 from clickloom.storage.folders import new_run_folder
 from clickloom.storage.outputs import JobResult, write_lines, write_table
-from clickloom.storage.scratch import materialize
 
 # The layout of the text output: position, then title.
 RECOMMENDATION_LINE = "%s: %s"

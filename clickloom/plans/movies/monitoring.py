@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.factors import FactorModel
 from clickloom.sources.ratings import parse_ratings
+from clickloom.sources.tables import read_parts
 from clickloom.sources.text_files import file_name
 from clickloom.storage import folders
 from clickloom.storage.outputs import write_once
@@ -35,7 +36,7 @@ def scoring_job(lines: DataFrame, model: FactorModel, tallies: str, checkpoint:
 
 def errors_per_file(spark: SparkSession, tallies: str) -> DataFrame:
     """Add up what :func:`scoring_job` has written: each file's lines, valid lines, scored lines and RMSE."""
-    batches = (f"{tallies}/{name}" for name in folders.children(spark, tallies))
-    files = spark.read.schema(_TALLY_SCHEMA).parquet(*batches).groupBy(file_name())
+    batches = [f"{tallies}/{name}" for name in folders.children(spark, tallies)]
+    files = read_parts(spark, _TALLY_SCHEMA, batches).groupBy(file_name())
     counts = (F.sum(name).alias(name) for name in ("n_lines", "n_valid", "n_scored"))
     return files.agg(*counts, F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n_scored"))).alias("rmse"))

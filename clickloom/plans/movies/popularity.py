@@ -11,6 +11,7 @@ from clickloom.plans.movies.splits import is_usable, rating_measures
 from clickloom.sources.ratings import RATING_COLUMNS
 from clickloom.storage.scratch import materialize
 
+# The length of the top lists.
 TOP_MOVIES = 50
 
 

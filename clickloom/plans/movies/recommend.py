@@ -9,6 +9,7 @@ from clickloom.operators.matching import best_matches
 from clickloom.operators.skew import lookup
 from clickloom.storage.scratch import materialize
 
+# The number of movies recommended to a user.
 LIST_LENGTH = 50
 
 # A held-out rating of this many stars or more shows that the user liked the movie.

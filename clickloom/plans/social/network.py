@@ -12,6 +12,7 @@ from clickloom.storage.scratch import materialize
 LIKE_ABOVE = 0
 STRONG_ABOVE = 5
 
+# The older subgraph starts at this age. The age report starts above it.
 OLDER_AGE = 30
 
 

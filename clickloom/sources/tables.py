@@ -1,6 +1,9 @@
 """The stored tables, each kept as ``<name>.parquet`` (a file or a folder) inside one data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
@@ -22,3 +25,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in :data:`SCHEMAS` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_parts(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """Read any number of Parquet folders as one table, which is empty if there are none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.sources.tables import read_parts
 from clickloom.storage import folders
 
 _COMPACTED = "compacted"
@@ -61,7 +62,7 @@ class KeyedTable:
         """Return the newest side table of that name, which is empty if none was ever written."""
         paths = (f"{self.path}/{version}/{name}" for version in reversed(self._versions()))
         newest = next(([path] for path in paths if folders.exists(self.spark, path)), [])
-        return self.spark.read.schema(schema).parquet(*newest)
+        return read_parts(self.spark, schema, newest)
 
     def compact(self) -> None:
         """Rewrite the current rows as one version in key order.
@@ -81,7 +82,7 @@ class KeyedTable:
         return versions[max(compactions, default=0) :]
 
     def _scan(self, versions: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{version}/rows" for version in versions))
+        return read_parts(self.spark, self.schema, [f"{self.path}/{version}/rows" for version in versions])
 
 
 def _label(version: str) -> str:

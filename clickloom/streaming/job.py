@@ -58,7 +58,18 @@ class UpsertJob(StreamJob):
     table: KeyedTable
 
     @classmethod
-    def of(cls, aggregate: DataFrame, key: Sequence[str], folder: str) -> "UpsertJob":
-        """Keep the ``table`` and the ``checkpoint`` of ``aggregate``, which is grouped by ``key``, in ``folder``."""
-        table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
-        return cls(aggregate, "update", [table.upsert], f"{folder}/checkpoint", table)
+    def of(
+        cls,
+        aggregate: DataFrame,
+        key: Sequence[str],
+        folder: str,
+        finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    ) -> "UpsertJob":
+        """Keep the ``table`` and the ``checkpoint`` of ``aggregate``, which is grouped by ``key``, in ``folder``.
+
+        ``finish`` turns a batch's changed rows into the rows to store. Their size is known by then, so Spark can
+        broadcast a small batch in a join instead of shuffling a large table.
+        """
+        table = KeyedTable(aggregate.sparkSession, f"{folder}/table", finish(aggregate).schema, key)
+        sinks = [lambda changed, label: table.upsert(finish(changed), label)]
+        return cls(aggregate, "update", sinks, f"{folder}/checkpoint", table)

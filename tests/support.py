@@ -69,6 +69,11 @@ def running(spark, queries, data_dir: str):
         pool.shutdown(cancel_futures=True)
 
 
+def fail(*_):
+    """Stand in for a sink or callback that crashes."""
+    raise RuntimeError("failure made up for the test")
+
+
 def at(seconds: float) -> datetime:
     """An instant, in seconds from the start of 2024."""
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(seconds=seconds)

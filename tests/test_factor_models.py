@@ -2,15 +2,27 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clickloom import settings
-from clickloom.operators.factors import FactorModel, ModelSettings, Trainer
-from clickloom.plans.movies import evaluation, queries
+from clickloom.operators.factors import FACTOR_SCHEMA, FactorModel, ModelSettings, Trainer
+from clickloom.plans.movies import evaluation, monitoring, queries
 from clickloom.plans.movies.sql import USABLE_RATINGS, VALID_RATING_LINES
-from tests.support import SPLIT_EVERYTHING, assert_same_table, run_sql, running, session_options, tuples
+from clickloom.sources.text_files import TextFiles
+from tests.support import (
+    SPLIT_EVERYTHING,
+    assert_same_table,
+    fail,
+    run_sql,
+    running,
+    session_options,
+    tuples,
+    write_files,
+)
 
 MODEL_QUERIES = (
     queries.factor_model_train,
@@ -206,6 +218,17 @@ def test_a_stored_model_predicts_the_same_after_loading(spark, lopsided_ratings,
     assert_same_table(loaded.predict(lopsided_ratings), model.predict(lopsided_ratings))
 
 
+def test_a_replayed_batch_of_rating_lines_is_scored_once(spark, tmp_path):
+    factors = spark.createDataFrame([("user", 1, 1, [2.0]), ("item", 7, 1, [1.5])], FACTOR_SCHEMA)
+    lines = TextFiles(spark, write_files(tmp_path / "in", {"new": ["1::7::5::0", "2::7::5::0", "1::7"]})).stream()
+    tallies, checkpoint = str(tmp_path / "tallies"), str(tmp_path / "checkpoint")
+    job = monitoring.scoring_job(lines, FactorModel(factors, ModelSettings(rank=1)), tallies, checkpoint)
+    with pytest.raises(StreamingQueryException):
+        replace(job, sinks=[*job.sinks, fail]).catch_up()
+    job.catch_up()
+    assert tuples(monitoring.errors_per_file(spark, tallies)) == [("new", 3, 2, 1, 2.0)]
+
+
 def test_ids_with_too_many_ratings_for_a_block_still_get_one_exact_vector(spark, lopsided_ratings):
     limits = {settings.RATINGS_PER_BLOCK.option: 200, settings.ROWS_PER_JOIN_KEY.option: 50}
     with session_options(spark, SPLIT_EVERYTHING | limits):

@@ -2,6 +2,7 @@
 
 import json
 import queue
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,12 +19,12 @@ from clickloom.plans.hashtags.sql import RUNNING_TAG_TOTALS
 from clickloom.plans.traffic.incremental import running_totals_job
 from clickloom.sources.statuses import message_feed, status_stream, with_heartbeat
 from clickloom.sources.text_files import TextFiles
-from clickloom.streaming.job import StreamJob
 from clickloom.streaming.windows import SlidingWindow, window_counts
 from tests.support import (
     arrow_table,
     assert_same_table,
     at,
+    fail,
     file_contents,
     frame,
     run_sql,
@@ -75,10 +76,6 @@ def batch_counts(spark, rows: list[tuple]):
     return window_counts(uses, "received_at", "tag", trends.TREND_WINDOW)
 
 
-def fail(*_):
-    raise RuntimeError("failure made up for the test")
-
-
 def test_windows_span_a_restart_and_each_slide_is_published_once(spark, inbox, output):
     slides = []
     for delivery in (BEFORE_STOP, AFTER_STOP):
@@ -159,11 +156,30 @@ def test_event_time_windows_close_once_and_untimely_rows_are_set_aside(spark, in
     assert tuples(spark.read.parquet(f"{output}/untimely/*")) == untimely
 
 
+@pytest.mark.parametrize("build", [trends.growth_job, trends.reach_job])
+def test_windows_that_have_passed_leave_the_state_and_stay_in_the_table(spark, inbox, output, build):
+    inbox.deliver([status(1, 0, "#a " * 5), status(2, 1000, "#a " * 5)])
+    job = build(inbox.stream, str(output))
+    job.catch_up()
+    state = spark.read.format("statestore").load(job.checkpoint)
+    assert tuples(state.select(F.min("key.window.end"))) == [(at(1020),)]
+    assert job.table.read().count() == 8
+
+
+def test_mentions_are_counted_before_their_page_exists(spark, inbox, output):
+    for number, pages in enumerate([[], [("sink", "Sink")]]):
+        inbox.deliver([status(number, number, "#SINK #other")])
+        known = spark.createDataFrame(pages, "page_key STRING, title STRING")
+        job = trends.page_mentions_job(inbox.stream, known, str(output))
+        job.catch_up()
+    assert tuples(job.table.read()) == [("sink", "Sink", 2, at(1))]
+
+
 def test_the_archive_holds_a_status_once_despite_a_replayed_batch_and_a_late_redelivery(spark, inbox, output):
     job = archive.archive_job(inbox.stream, str(output / "table"), str(output / "checkpoint"))
     inbox.deliver([status(1, -1, "second"), status(1, -2, "first")])
     with pytest.raises(StreamingQueryException):
-        StreamJob(job.rows, job.output_mode, [*job.sinks, fail], job.checkpoint).catch_up()
+        replace(job, sinks=[*job.sinks, fail]).catch_up()
     job.catch_up()
     inbox.deliver([status(1, 10**7, "third"), status(2, 10**7, "first")])
     job.catch_up()
