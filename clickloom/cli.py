@@ -3,9 +3,11 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from importlib import import_module
 from typing import NoReturn
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.errors import BadLineError
 from clickloom.plans.deliveries.jobs import preview_files
@@ -22,6 +24,7 @@ from clickloom.sources.ratings import parse_answers
 from clickloom.sources.statuses import message_feed, status_stream, with_heartbeat
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import TextFiles
+from clickloom.storage.folders import new_run_folder
 
 
 def _page_view_totals(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -75,6 +78,14 @@ def _file_preview(spark: SparkSession, args: argparse.Namespace) -> str:
     return preview_files(_text_input(spark, args), args.output).folder
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> str:
+    """the ready-made result named by --query, as a Parquet table, from a data folder"""
+    result = args.query(spark, args.input)
+    folder = new_run_folder(spark, args.output)
+    result.write.parquet(f"{folder}/{args.query.__name__}")
+    return folder
+
+
 JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], str]] = {
     "page_view_totals_job": _page_view_totals,
     "ranked_pages_sql_job": _ranked_pages,
@@ -84,6 +95,7 @@ JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], str]] = {
     "social_graph_report_job": _social_graph_report,
     "article_pagerank_job": _article_pagerank,
     "file_preview_job": _file_preview,
+    "query_job": _query,
 }
 
 
@@ -112,7 +124,11 @@ def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
     add("--format", default="parquet", help="format of the message stream (default: %(default)s)")
     add("--source-option", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="live source option")
     add("--disorder", default=IN_ORDER, help="how far status files may be out of arrival order (default: %(default)s)")
-    return parser.parse_args(arguments)
+    add("--query", type=_ready_made_query, metavar="SUBJECT.NAME", help="such as traffic.views_per_day")
+    args = parser.parse_args(arguments)
+    if args.job == "query_job" and args.query is None:
+        parser.error("query_job needs --query")
+    return args
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> str:
@@ -138,6 +154,15 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _ready_made_query(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    subject, _, name = text.partition(".")
+    with suppress(ModuleNotFoundError, AttributeError):
+        queries = import_module(f"clickloom.plans.{subject}.queries")
+        if not name.startswith("_") and getattr(queries, name).__module__ == queries.__name__:
+            return getattr(queries, name)
+    raise argparse.ArgumentTypeError(f"{text!r} is not a ready-made query")
+
+
 def _print_slide(slide: Slide) -> None:
     heading = f"Top hashtags until {slide.window_end:%Y-%m-%d %H:%M:%S} UTC{'' if slide.final else ' (still open)'}:"
     print(heading, *(COUNT_LINE % entry for entry in slide.tags), sep="\n", end="\n\n", flush=True)

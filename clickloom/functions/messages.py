@@ -12,3 +12,8 @@ def tokens(text: Column) -> Column:
 def is_hashtag(token: Column) -> Column:
     """Tell whether a token starts with ``#``. A bare ``#`` counts."""
     return token.startswith("#")
+
+
+def hashtags(text: Column) -> Column:
+    """Return the hashtags of a text in order, repeats included."""
+    return F.filter(tokens(text), is_hashtag)

@@ -25,12 +25,18 @@ _TEXT_JOBS = {
 
 
 def text_scan_glob(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the dump files whose name matches ``part*1``."""
+    """The sizes of the dump files whose name matches ``part*1``.
+
+    A cheap look at a delivery, since files that do not match are never opened.
+    """
     return file_sizes(_files(spark, data_dir, "article_lines").matching(DUMP_GLOB))
 
 
 def file_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first two lines of every log, rating and dump file."""
+    """The first two lines of every log, rating and dump file.
+
+    Proves that the files can be read where they lie, and shows their format.
+    """
 
     def preview(source: str) -> DataFrame:
         return first_lines(_files(spark, data_dir, source, keep_order=True)).select(F.lit(source).alias("source"), "*")
@@ -40,7 +46,10 @@ def file_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines in each output folder after the text jobs have been started through the command line."""
+    """The lines in each output folder after the text jobs have been started through the command line.
+
+    An end-to-end check that each job can be reached by name and writes a line for every row.
+    """
     inputs = {table: _files(spark, data_dir, table) for table in ("pagecount_lines", "article_lines")}
 
     def run_and_count(job: str) -> list[DataFrame]:

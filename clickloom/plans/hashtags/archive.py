@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.messages import is_hashtag, tokens
+from clickloom.functions.messages import hashtags, is_hashtag, tokens
 from clickloom.functions.times import utc_date
 from clickloom.operators.cooccurrence import cooccurrences
 from clickloom.operators.ranking import number_rows_per_group
-from clickloom.plans.hashtags.trends import TREND_WINDOW, tag_uses
+from clickloom.plans.hashtags.trends import TREND_WINDOW
 from clickloom.sources.tables import SCHEMAS, read_parts
 from clickloom.storage import folders
 from clickloom.storage.keyed_table import KeyedTable
@@ -55,7 +55,7 @@ def token_counts(statuses: DataFrame) -> DataFrame:
 
 def tag_pairs(statuses: DataFrame) -> DataFrame:
     """Count the statuses that hold both of two tags, and those that hold each. Redeliveries count once."""
-    tagged = statuses.withColumn("tags", F.filter(tokens(F.col("text")), is_hashtag))
+    tagged = statuses.withColumn("tags", hashtags(F.col("text")))
     return cooccurrences(first_deliveries(tagged, "tags"), "tags").withColumnsRenamed({"a": "tag_a", "b": "tag_b"})
 
 
@@ -65,6 +65,6 @@ def backfill_windows(statuses: DataFrame, table: KeyedTable, window: SlidingWind
     Unlike the stream, this counts each status once and however late it came. Every tag gets a ``position`` in its
     window. Stored windows that ``statuses`` do not reach are left alone.
     """
-    written = first_deliveries(statuses, "created_at", "text")
-    counts = window_counts(tag_uses(written, "created_at"), "created_at", "tag", window)
+    tagged = first_deliveries(statuses.withColumn("tags", hashtags(F.col("text"))), "created_at", "tags")
+    counts = window_counts(tagged.select("created_at", F.explode("tags").alias("tag")), "created_at", "tag", window)
     table.upsert(number_rows_per_group(counts, "window_start", [F.desc("n"), "tag"]))

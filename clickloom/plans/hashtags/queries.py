@@ -13,7 +13,10 @@ from clickloom.streaming.replay import Replay
 
 
 def trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag counts in two-minute windows that slide every 30 seconds, also written as a text folder per slide."""
+    """Tag counts in two-minute windows that slide every 30 seconds, also written as a text folder per slide.
+
+    Shows what is being talked about at any moment. Each slide's ten most frequent tags are logged as it finishes.
+    """
     replay = _replay(spark, data_dir)
     trending = Trending(replay.stream, scratch_folder(spark, "trending"))
     replay.feed(trending.job)
@@ -22,7 +25,10 @@ def trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_hashtags_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored window counts of a stream that is stopped with windows open and resumed from its checkpoint."""
+    """The stored window counts of a stream that is stopped with windows open and resumed from its checkpoint.
+
+    They equal those of an uninterrupted run, so the job can be stopped for a deployment at any time.
+    """
     replay, folder = _replay(spark, data_dir), scratch_folder(spark, "restarted-windows")
     table = trends.windows_table(spark, f"{folder}/windows")
     job = trends.arrival_windows_job(replay.stream, [table.upsert], f"{folder}/checkpoint")
@@ -32,7 +38,11 @@ def trending_hashtags_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_feed_trending_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window counts by the wall clock, from an endless job that is stopped once it has taken in every message."""
+    """Window counts by the wall clock, from an endless job that is stopped once it has taken in every message.
+
+    This is how a feed without trustworthy timestamps is counted. The windows depend on when the job runs; each tag's
+    total does not.
+    """
     replay = _replay(spark, data_dir)
     trending = live_trending(replay.stream, scratch_folder(spark, "live-trending"))
     query = trending.job.start()
@@ -46,17 +56,26 @@ def live_feed_trending_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent tags of every slide."""
+    """The ten most frequent tags of every slide.
+
+    Each list is handed to a callback as its slide finishes, which is where a dashboard would attach.
+    """
     return _ten_tags(spark, data_dir, ascending=False)
 
 
 def hashtag_rarest_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten least frequent tags of every slide."""
+    """The ten least frequent tags of every slide.
+
+    A look at the long tail, where misspellings and spam tags are.
+    """
     return _ten_tags(spark, data_dir, ascending=True)
 
 
 def hashtag_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag counts in windows of the time of writing. Messages with an untrustworthy time are set aside."""
+    """Tag counts in windows of the time of writing. Messages with an untrustworthy time are set aside.
+
+    Puts delayed messages in the window they belong to, and keeps one wrong clock from closing windows for everybody.
+    """
     replay, folder = _replay(spark, data_dir), scratch_folder(spark, "event-time-windows")
     table = trends.windows_table(spark, f"{folder}/windows")
     counting = trends.event_time_windows_job(replay.stream, [table.upsert], f"{folder}/checkpoints/windows")
@@ -67,7 +86,10 @@ def hashtag_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tag's all-time count and its first and last sighting."""
+    """Every tag's all-time count and its first and last sighting.
+
+    Tells a new tag from an old one that has come back. Tags never expire.
+    """
     replay = _replay(spark, data_dir, min_deliveries=3)
     job = trends.running_totals_job(replay.stream, scratch_folder(spark, "tag-totals"))
     replay.feed(job)
@@ -75,7 +97,10 @@ def hashtag_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags used at least five times in a window, and three times as often as in the two minutes before."""
+    """The tags used at least five times in a window, and three times as often as in the two minutes before.
+
+    An alert on sudden growth, which tags that are always popular do not set off.
+    """
     replay = _replay(spark, data_dir)
     job = trends.growth_job(replay.stream, scratch_folder(spark, "tag-growth"))
     replay.feed(job)
@@ -83,7 +108,10 @@ def hashtag_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_window_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window's tag uses, with its estimated distinct tags and tagging authors."""
+    """Each window's tag uses, with its estimated distinct tags and tagging authors.
+
+    Many uses by few authors point to spam, not to a trend.
+    """
     replay = _replay(spark, data_dir)
     job = trends.reach_job(replay.stream, scratch_folder(spark, "tag-reach"))
     replay.feed(job)
@@ -91,7 +119,10 @@ def approx_window_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_page_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and when last, each encyclopedia page is named by a hashtag."""
+    """How often, and when last, each encyclopedia page is named by a hashtag.
+
+    Connects what people talk about with the article on it. A tag's case does not matter here.
+    """
     replay = _replay(spark, data_dir)
     pages = materialize(pages_of(parse_articles(read_table(spark, data_dir, "article_lines"))))
     job = trends.page_mentions_job(replay.stream, pages, scratch_folder(spark, "page-mentions"))
@@ -100,24 +131,36 @@ def hashtag_page_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive that the stream leaves behind, with each status once."""
+    """The archive that the stream leaves behind, with each status once.
+
+    Feeds redeliver. Keeping only the first delivery gives batch jobs a table that needs no deduplication.
+    """
     replay, folder = _replay(spark, data_dir, min_deliveries=3), scratch_folder(spark, "status-archive")
     replay.feed(archive.archive_job(replay.stream, f"{folder}/table", f"{folder}/checkpoint"))
     return archive.read_archive(spark, f"{folder}/table")
 
 
 def status_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token with its occurrences and the statuses that hold it."""
+    """Every token with its occurrences and the statuses that hold it.
+
+    The vocabulary of the feed. Far more occurrences than statuses mark a token that is being repeated.
+    """
     return archive.token_counts(read_table(spark, data_dir, "statuses"))
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often two tags are used in the same message."""
+    """How often two tags are used in the same message.
+
+    Finds related topics. With each tag's own count beside it, lift or overlap can be read off the row.
+    """
     return archive.tag_pairs(read_table(spark, data_dir, "statuses"))
 
 
 def hashtag_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored windows after a recount from the archive, with late messages in and redeliveries out."""
+    """The stored windows after a recount from the archive, with late messages in and redeliveries out.
+
+    The stream has to decide quickly; this batch job puts its windows right afterwards and ranks all their tags.
+    """
     table = trends.windows_table(spark, scratch_folder(spark, "backfill"), "tag STRING, n BIGINT, position BIGINT")
     archive.backfill_windows(read_table(spark, data_dir, "statuses"), table)
     return table.read()

@@ -1,7 +1,8 @@
 """Streaming jobs over hashtags. Every occurrence of a tag counts, also within one text and in redeliveries.
 
 Jobs that follow ``received_at`` expect the stream in that order, since it is the time of arrival. ``disorder`` says
-how far a source may stray from it; windows close that much later.
+how far a source may stray from it; windows close that much later. With ``ANY_ORDER`` no row can be late, at the price
+that all windows stay in the state.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ from clickloom.streaming.windows import SlidingWindow, WindowCountJob, window_bo
 TREND_WINDOW = SlidingWindow(length=120, slide=30)
 
 IN_ORDER = "0 seconds"
+ANY_ORDER = "36500 days"
 
 # A sender's clock is trusted if it is at most this many seconds from the time of arrival.
 CLOCK_TOLERANCE = 300

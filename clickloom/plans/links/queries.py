@@ -13,76 +13,119 @@ from clickloom.storage.scratch import scratch_folder
 
 
 def article_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranks of all pages and of the pages on the default keyword, also written as text."""
+    """The ranks of all pages and of the pages on the default keyword, also written as text.
+
+    Finds the central pages of the encyclopedia, and those that are central within one subject.
+    """
     dump = restore_files(read_table(spark, data_dir, "article_lines"))
     return jobs.rank_articles(dump, scratch_folder(spark, "article-ranks")).rows
 
 
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles of the dump, without redirects and lines that lack a body."""
+    """The articles of the dump, without redirects and lines that lack a body.
+
+    The cleaned input of every other result here.
+    """
     return parse_articles(read_table(spark, data_dir, "article_lines"))
 
 
 def read_articles_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the dump, with what cleaning would make of it."""
+    """Every line of the dump, with what cleaning would make of it.
+
+    Shows what the cleaning drops, and why.
+    """
     return classify_dump_lines(read_table(spark, data_dir, "article_lines"))
 
 
 def article_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page with its key, title and 32-bit title id."""
+    """Every page with its key, title and 32-bit title id.
+
+    Titles that differ only in case or spaces are one page, which is how links find them.
+    """
     vertices = pages.with_title_ids(pages.pages_of(read_articles(spark, data_dir)))
     return vertices.select("page_key", "title", "title_id", "n_articles")
 
 
 def title_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unrelated pages that 32-bit title ids would merge."""
+    """The unrelated pages that 32-bit title ids would merge.
+
+    Shows what it would cost to key pages by that id, and why this library does not.
+    """
     return pages.title_id_collisions(pages.pages_of(read_articles(spark, data_dir)))
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link in the article bodies, whether or not its target exists."""
+    """Every link in the article bodies, whether or not its target exists.
+
+    Each link keeps its file, line and place, so an editor can find it.
+    """
     return pages.link_occurrences(read_articles(spark, data_dir))
 
 
 def link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges of the stored graph of links between existing pages."""
+    """The edges of the stored graph of links between existing pages.
+
+    Extracting links is the costly step; the stored graph can be ranked and searched many times.
+    """
     return _graph(spark, data_dir).edges.toDF("src_key", "dst_key", "n_links")
 
 
 def missing_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link targets that have no article."""
+    """The link targets that have no article.
+
+    A list of the articles that authors most want written.
+    """
     return pages.missing_targets(read_articles(spark, data_dir))
 
 
 def page_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's incoming and outgoing links, with orphans and dead ends marked."""
+    """Each page's incoming and outgoing links, with orphans and dead ends marked.
+
+    Readers cannot browse to an orphan or away from a dead end, so both need an editor.
+    """
     return pages.link_degrees(_graph(spark, data_dir))
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's PageRank to within 0.1% of its limit."""
+    """Every page's PageRank to within 0.1% of its limit.
+
+    Five iterations give a rough order; this gives values that can be compared. Progress is saved in a folder from which
+    ``converged_pagerank`` can resume.
+    """
     ranks = converged_pagerank(_graph(spark, data_dir), scratch_folder(spark, "pagerank-progress"))
     return ranks.withColumnRenamed("id", "page_key")
 
 
 def pagerank_by_title_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank after five iterations on 32-bit title ids, to compare with systems that key pages by that hash."""
+    """PageRank after five iterations on 32-bit title ids, to compare with systems that key pages by that hash.
+
+    Pages whose ids collide are one vertex here, under the smallest of their titles.
+    """
     return pagerank(_graph(spark, data_dir, title_ids=True)).withColumnRenamed("id", "title_id")
 
 
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's island of linked pages and its size."""
+    """Every page's island of linked pages and its size.
+
+    Small islands are topics that the rest of the encyclopedia never refers to.
+    """
     return connected_components(_graph(spark, data_dir)).withColumnRenamed("id", "page_key")
 
 
 def pagerank_with_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's PageRank after five iterations, beside its English views."""
+    """Each page's PageRank after five iterations, beside its English views.
+
+    Brings out pages that are much read but little linked, and the reverse.
+    """
     ranks = pagerank(_graph(spark, data_dir)).select("id", "pagerank").withColumnRenamed("id", "page_key")
     return readership.with_views(ranks, read_table(spark, data_dir, "pagecounts"))
 
 
 def viewed_pages_without_article(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The English page names that readers ask for but that have no article."""
+    """The English page names that readers ask for but that have no article.
+
+    A list of the articles that readers most want written.
+    """
     existing = pages.pages_of(read_articles(spark, data_dir))
     return readership.viewed_without_article(existing, read_table(spark, data_dir, "pagecounts"))
 

@@ -15,7 +15,11 @@ from clickloom.streaming.replay import Replay
 
 
 def movie_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifty movies for the new user, from the best of eight models trained on the raw rating files."""
+    """Fifty movies for the new user, from the best of eight models trained on the raw rating files.
+
+    The whole path from delivered files and a handful of answers to a personal list, with the winning model's settings
+    and test error on every row.
+    """
     rating_files = restore_files(read_table(spark, data_dir, "rating_lines"), keep_order=True)
     movie_lines = read_table(spark, data_dir, "movie_lines").withColumn("file_name", F.lit("movies.dat"))
     movie_file = restore_files(movie_lines, keep_order=True)
@@ -24,20 +28,29 @@ def movie_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid raw rating lines as typed rows. The others are quarantined."""
+    """The valid raw rating lines as typed rows. The others are quarantined.
+
+    Every line ends up in one of the two, with its file and line number, so a sender can be told what to fix.
+    """
     parsed = parse_ratings(read_table(spark, data_dir, "rating_lines"))
     ratings = parsed.quarantine(scratch_folder(spark, "rating-quarantine"))
     return ratings.withColumn("split_bucket", splits.split_bucket())
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw catalogue as one title per id. Invalid lines are quarantined."""
+    """The raw catalogue as one title per id. Invalid lines are quarantined.
+
+    An id that is listed again has been retitled, so its last line wins.
+    """
     parsed = parse_movies(read_table(spark, data_dir, "movie_lines"))
     return latest_titles(parsed.quarantine(scratch_folder(spark, "movie-quarantine")))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of latest ratings after the raw rating files have been upserted."""
+    """The stored table of latest ratings after the raw rating files have been upserted.
+
+    People change their minds; this keeps one current opinion per user and movie, which a late line cannot undo.
+    """
     folder = scratch_folder(spark, "latest-ratings")
     table = latest.latest_ratings_table(spark, f"{folder}/table")
     latest.upsert_ratings(table, _ratings(spark, data_dir), latest.STORED)
@@ -47,94 +60,145 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of ratings, raters and rated movies, and the mean rating."""
+    """The numbers of ratings, raters and rated movies, and the mean rating.
+
+    A first look at the table, including how many rows are unusable.
+    """
     return popularity.rating_profile(read_table(spark, data_dir, "ratings"))
 
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed or rated movie with its number of ratings and their mean."""
+    """Every listed or rated movie with its number of ratings and their mean.
+
+    Also exposes the gaps on both sides: movies that nobody rated and ratings of unknown movies.
+    """
     return popularity.ratings_per_movie(_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated movie with its estimated number of different raters."""
+    """Every rated movie with its estimated number of different raters.
+
+    Separates a wide audience from a few people who rate again and again.
+    """
     return popularity.raters_per_movie(_ratings(spark, data_dir))
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 movies with the most ratings."""
+    """The 50 movies with the most ratings.
+
+    These are the movies that a newcomer is most likely to have seen.
+    """
     return popularity.most_rated(_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def top_by_rating_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 movies with the largest sum of ratings."""
+    """The 50 movies with the largest sum of ratings.
+
+    The sum rewards being both widely seen and well liked.
+    """
     return popularity.highest_rating_sums(_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def rating_candidates_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable fifth of the 50 most rated movies, for a new user to rate."""
+    """A repeatable fifth of the 50 most rated movies, for a new user to rate.
+
+    Keeps the questionnaire short, and the same from one run to the next.
+    """
     return popularity.rating_candidates(_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def popular_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every user, the ten most rated movies that they have not rated."""
+    """For every user, the ten most rated movies that they have not rated.
+
+    A fallback that needs no model. It draws on the 50 most rated movies.
+    """
     return popularity.popular_unseen(_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the three splits, each of which is stored in a folder of its own."""
+    """The sizes of the three splits, each of which is stored in a folder of its own.
+
+    The last digit of a rating's time decides its split, so every run divides the ratings in the same way.
+    """
     stored = write_table(_ratings(spark, data_dir), scratch_folder(spark, "rating-splits"), ["split_name"])
     return splits.split_sizes(stored)
 
 
 def training_set_with_new_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training split with the new user's answers appended."""
+    """The training split with the new user's answers appended.
+
+    The answers join only this split, so they teach the model without touching its evaluation.
+    """
     return splits.training_with_answers(_ratings(spark, data_dir), read_table(spark, data_dir, "personal_ratings"))
 
 
 def cold_start_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out ratings whose user or movie is missing from training."""
+    """The held-out ratings whose user or movie is missing from training.
+
+    No factor model can score them, so they show how much an error figure leaves out.
+    """
     return evaluation.cold_start_ratings(_ratings(spark, data_dir))
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of three mean predictors, which a learned model must beat."""
+    """The errors of three mean predictors, which a learned model must beat.
+
+    They are measured on the same ratings that a factor model can score, so the figures compare directly.
+    """
     return evaluation.baseline_errors(_ratings(spark, data_dir))
 
 
 def factor_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored user and movie vectors of a model with the default settings."""
+    """The stored user and movie vectors of a model with the default settings.
+
+    Training is the costly step; storing the model lets later jobs load it instead.
+    """
     return _model(spark, data_dir).factors
 
 
 def factor_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's prediction for every held-out rating whose user and movie it knows."""
+    """The model's prediction for every held-out rating whose user and movie it knows.
+
+    Puts each prediction beside the true rating, for studying where the model errs.
+    """
     held_out = in_split(_ratings(spark, data_dir), TEST, VALIDATION)
     return _model(spark, data_dir).predict(held_out).where(F.col("prediction").isNotNull())
 
 
 def factor_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation errors of eight models, and the test error of the best."""
+    """The validation errors of eight models, and the test error of the best.
+
+    Only the winner sees the test split, so its test error is not flattered by the choice.
+    """
     ratings = _ratings(spark, data_dir)
     return evaluation.search_models(in_split(ratings, TRAIN), ratings).table()
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training user's 50 highest-scoring movies, rated ones included."""
+    """Every training user's 50 highest-scoring movies, rated ones included.
+
+    Computes all lists ahead of time, so that serving one is a lookup.
+    """
     model = _model(spark, data_dir)
     lists = recommend.top_items(model, model.vectors("user"))
     return popularity.with_titles(lists, read_table(spark, data_dir, "movies"))
 
 
 def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training user's ten highest-scoring movies among those they never rated."""
+    """Every training user's ten highest-scoring movies among those they never rated.
+
+    The list to show a user: anything that they have rated, in any split, is left out.
+    """
     model = _model(spark, data_dir)
     lists = recommend.top_items(model, model.vectors("user"), 10, seen=read_table(spark, data_dir, "ratings"))
     return popularity.with_titles(lists, read_table(spark, data_dir, "movies"))
 
 
 def new_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten movies for each user who first appears in the raw rating files, without fitting the model again."""
+    """Ten movies for each user who first appears in the raw rating files, without fitting the model again.
+
+    Newcomers need not wait for the next training run. Their vectors are stored, as is the model.
+    """
     model = _model(spark, data_dir)
     delivered = splits.usable_ratings(parse_ratings(read_table(spark, data_dir, "rating_lines")).valid)
     vectors = write_table(recommend.newcomer_vectors(model, delivered), scratch_folder(spark, "new-user-vectors"))
@@ -144,12 +208,18 @@ def new_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's ten nearest movies in the factor space."""
+    """Each movie's ten nearest movies in the factor space.
+
+    The basis of "more like this": movies are near when the same tastes explain their ratings.
+    """
     return recommend.similar_items(_model(spark, data_dir))
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each user's well-liked test movies their 50 recommendations hold. The lists are stored."""
+    """How many of each user's well-liked test movies their 50 recommendations hold. The lists are stored.
+
+    A low error does not prove that the top of a list is good; this measures the lists themselves.
+    """
     model = _model(spark, data_dir)
     liked = materialize(recommend.liked_items(model, in_split(_ratings(spark, data_dir), TEST)))
     users = model.vectors("user").join(liked.select(F.col("user_id").alias("id")).distinct(), "id")
@@ -158,7 +228,10 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_rating_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored model's error on each raw rating file, scored as the files arrive."""
+    """A stored model's error on each raw rating file, scored as the files arrive.
+
+    A rising error, or a falling share of scored lines, says that it is time to train again.
+    """
     folder = scratch_folder(spark, "rating-scores")
     _model(spark, data_dir, f"{folder}/model")
     model = FactorModel.load(spark, f"{folder}/model")

@@ -12,75 +12,117 @@ from clickloom.storage.scratch import materialize, scratch_folder
 
 
 def social_graph_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person's degrees, follower statistics and component among those aged 30 or more, also written as text."""
+    """Every person's degrees, follower statistics and component among those aged 30 or more, also written as text.
+
+    The whole picture of the network in one run, as a table for programs and as sentences for people.
+    """
     return jobs.report_social_graph(*_tables(spark, data_dir), scratch_folder(spark, "social-report")).rows
 
 
 def build_social_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertices of the stored social graph."""
+    """The vertices of the stored social graph.
+
+    Ids that only likes mention get a vertex too, marked as not ``known``, so no edge is left hanging.
+    """
     return _graph(spark, data_dir).with_all_ends().save(scratch_folder(spark, "social-graph")).vertices
 
 
 def like_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who likes whom, with both people's names and ages."""
+    """Who likes whom, with both people's names and ages.
+
+    Makes the edges readable without further joins. Likes without a positive weight are left out.
+    """
     return network.like_triplets(_graph(spark, data_dir))
 
 
 def person_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likes that each person gets and gives."""
+    """The likes that each person gets and gives.
+
+    Tells the popular from the generous, and marks those who are ``balanced``.
+    """
     people = network.with_balance(_graph(spark, data_dir)).vertices
     return people.select("id", "name", "in_deg", "out_deg", "balanced")
 
 
 def social_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age, popularity and balance reports as sentences, also written as text."""
+    """The age, popularity and balance reports as sentences, also written as text.
+
+    For readers who want prose instead of a table.
+    """
     lines = reports.degree_reports(materialize(network.with_balance(_graph(spark, data_dir)).vertices))
     reports.write_reports(lines, scratch_folder(spark, "social-report-lines"))
     return lines
 
 
 def oldest_follower_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person's oldest follower, if any."""
+    """Every person's oldest follower, if any.
+
+    People without a follower of known age keep their row, so the result joins to any list of people.
+    """
     return network.oldest_followers(_graph(spark, data_dir))
 
 
 def follower_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ages of each liked person's followers."""
+    """The ages of each liked person's followers.
+
+    Describes whom a person appeals to.
+    """
     return network.follower_stats(_graph(spark, data_dir)).drop("oldest")
 
 
 def older_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges of the stored graph among people aged 30 or more."""
+    """The edges of the stored graph among people aged 30 or more.
+
+    Stored once, it can be analysed like any other graph.
+    """
     return network.older_subgraph(_graph(spark, data_dir)).save(scratch_folder(spark, "older-subgraph")).edges
 
 
 def mutual_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of people who like each other."""
+    """The pairs of people who like each other.
+
+    A like that is returned is the nearest thing to a friendship in this data.
+    """
     return network.mutual_likes(read_table(spark, data_dir, "likes"))
 
 
 def social_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person's connected component and its size."""
+    """Every person's connected component and its size.
+
+    Separates the main crowd from closed circles and people on their own.
+    """
     return connected_components(_graph(spark, data_dir).with_all_ends())
 
 
 def strong_like_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that strong likes hold together."""
+    """The groups that strong likes hold together.
+
+    Casual likes join almost everybody; without them the close-knit groups stand out.
+    """
     return network.strong_communities(_graph(spark, data_dir))
 
 
 def social_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person's PageRank after five iterations."""
+    """Every person's PageRank after five iterations.
+
+    Measures influence: a like counts for more when its giver is liked and gives few.
+    """
     return pagerank(_graph(spark, data_dir).with_all_ends()).select("id", "name", "pagerank")
 
 
 def follower_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The follow steps from every person to the most liked one."""
+    """The follow steps from every person to the most liked one.
+
+    Shows how far word from the hub would have to travel, and whom it cannot reach at all.
+    """
     return network.hops_to_most_liked(_graph(spark, data_dir))
 
 
 def approx_two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each followed person's exact followers and estimated audience within two steps."""
+    """Each followed person's exact followers and estimated audience within two steps.
+
+    The reach of a message that every follower passes on, to within a few percent.
+    """
     return two_hop_audience(read_table(spark, data_dir, "likes"))
 
 

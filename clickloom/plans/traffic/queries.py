@@ -11,35 +11,56 @@ from clickloom.streaming.replay import Replay
 
 
 def page_view_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views per English page in the raw log files, also written as text."""
+    """Views per English page in the raw log files, also written as text.
+
+    Shows what is read, straight from a delivery. Lines without a usable count go to a quarantine table, so one damaged
+    line does not cost the whole run.
+    """
     logs = restore_files(read_table(spark, data_dir, "pagecount_lines"))
     return jobs.total_page_views(logs, scratch_folder(spark, "page-view-totals")).rows
 
 
 def ranked_pages_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All English pages in the raw log files by views, through an external SQL table, also written as text."""
+    """All English pages in the raw log files by views, through an external SQL table, also written as text.
+
+    Lets analysts query the logs by name without loading them first. A page with no readable count ranks last, with null
+    views.
+    """
     logs = restore_files(read_table(spark, data_dir, "pagecount_lines"))
     return jobs.rank_pages_by_sql(logs, scratch_folder(spark, "ranked-pages")).rows
 
 
 def stored_page_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All English pages in the stored log, numbered by views."""
+    """All English pages in the stored log, numbered by views.
+
+    Gives every page, however obscure, its place in the popularity order.
+    """
     return totals.rank_pages(totals.views_per_page(read_table(spark, data_dir, "pagecounts")))
 
 
 def read_pagecounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw log line as a typed row, stored as a table."""
+    """Every raw log line as a typed row, stored as a table.
+
+    Nothing is dropped, so later jobs can decide what to do with the rows that are not ``complete``.
+    """
     typed = validation.typed_lines(read_table(spark, data_dir, "pagecount_lines"))
     return write_table(typed, scratch_folder(spark, "typed-pagecounts"))
 
 
 def pagecount_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw log files a strict load would refuse, and where."""
+    """Which raw log files a strict load would refuse, and where.
+
+    Run it before a strict load to learn about all damaged files at once instead of one failure at a time.
+    """
     return validation.strict_check(read_table(spark, data_dir, "pagecount_lines"))
 
 
 def page_totals_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily English page totals after the raw log files have been merged in."""
+    """The stored daily English page totals after the raw log files have been merged in.
+
+    Only the rows that a delivery touches are written again. Late lines add to their own day, and a file that comes
+    twice counts once.
+    """
     table = incremental.daily_totals_table(spark, scratch_folder(spark, "daily-page-totals"))
     table.upsert(totals.views_per_day_and_page(read_table(spark, data_dir, "pagecounts")))
     incremental.merge_log_files(table, read_table(spark, data_dir, "pagecount_lines"))
@@ -47,7 +68,10 @@ def page_totals_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_page_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored English page totals after the raw log files have arrived as a stream."""
+    """The stored English page totals after the raw log files have arrived as a stream.
+
+    Keeps the totals fresh without rereading old logs. The job stops between deliveries and resumes from its checkpoint.
+    """
     replay = Replay.of_files(read_table(spark, data_dir, "pagecount_lines"), min_deliveries=3)
     job = incremental.running_totals_job(replay.stream, scratch_folder(spark, "running-page-totals"))
     replay.feed(job)
@@ -55,41 +79,66 @@ def streaming_page_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def views_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """English views per day."""
+    """English views per day.
+
+    The day is taken from the log's stamp unchecked, so malformed stamps show up as days of their own instead of
+    vanishing.
+    """
     return totals.views_per_day(read_table(spark, data_dir, "pagecounts"))
 
 
 def views_per_project_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, views and bytes of every page of every project, stored by project."""
+    """Rows, views and bytes of every page of every project, stored by project.
+
+    One pass serves all projects, and each can then read its own folder alone.
+    """
     pages = totals.views_per_project_page(read_table(spark, data_dir, "pagecounts"))
     return totals.write_project_totals(pages, scratch_folder(spark, "project-totals"))
 
 
 def project_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Projects compared by rows, pages, views and share of all traffic."""
+    """Projects compared by rows, pages, views and share of all traffic.
+
+    Codes are compared exactly, so misspelt and missing ones get their own rows and can be spotted.
+    """
     return totals.project_summary(read_table(spark, data_dir, "pagecounts"))
 
 
 def top_pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's ten most viewed pages of each day."""
+    """Each project's ten most viewed pages of each day.
+
+    The daily chart of each site.
+    """
     return totals.top_pages_per_day(read_table(spark, data_dir, "pagecounts"))
 
 
 def rising_pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten English pages that gained the most views on each day."""
+    """The ten English pages that gained the most views on each day.
+
+    Brings out what is newly of interest, which the steady leaders hide in a plain top list.
+    """
     return totals.rising_pages_per_day(read_table(spark, data_dir, "pagecounts"))
 
 
 def approx_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated different pages of each project, per day and overall."""
+    """Estimated different pages of each project, per day and overall.
+
+    Measures the breadth of reading to within about 1%, without shuffling any page name.
+    """
     return estimates.distinct_pages(read_table(spark, data_dir, "pagecounts"))
 
 
 def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The English pages with at least a thousandth of all views."""
+    """The English pages with at least a thousandth of all views.
+
+    Finds the pages worth caching without totalling the long tail. A count is low by at most 0.025% of all views.
+    """
     return estimates.heavy_pages(read_table(spark, data_dir, "pagecounts"))
 
 
 def approx_page_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated 50th, 90th and 99th percentiles of views per page, for each project."""
+    """Estimated 50th, 90th and 99th percentiles of views per page, for each project.
+
+    Describes the typical page, which a mean dominated by a few giants cannot.
+    """
     return estimates.page_total_quantiles(read_table(spark, data_dir, "pagecounts"))

@@ -48,7 +48,17 @@ def records(folder: Path) -> list[dict]:
     return [json.loads(line) for line in text_lines(folder)]
 
 
-@pytest.mark.parametrize("arguments", [[], ["local", "file_preview_job", "in"], ["local", "no_such_job", "in", "out"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        [],
+        ["local", "file_preview_job", "in"],
+        ["local", "no_such_job", "in", "out"],
+        ["local", "query_job", "in", "out"],
+        ["local", "query_job", "in", "out", "--query", "traffic.read_table"],
+        ["local", "query_job", "in", "out", "--query", "views_per_day"],
+    ],
+)
 def test_a_faulty_command_prints_the_usage_and_writes_nothing(arguments, capsys, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
     with pytest.raises(SystemExit) as ending:
@@ -67,6 +77,12 @@ def test_the_module_runs_a_job_in_its_own_process_on_a_uri(tmp_path):
     assert text_lines(Path(ended.stdout.decode().splitlines()[-1]) / "preview") == ["a:0:first", "a:1:", "b:0:only"]
 
 
+def test_a_ready_made_query_is_written_as_a_table(spark, run, tmp_path):
+    data_dir = write_tables(tmp_path, pagecounts=[("20240101-000000", "en", "A", 3, 0)] * 2)
+    folder = run("query_job", data_dir, "--query", "traffic.views_per_day")
+    assert tuples(spark.read.parquet(str(folder / "views_per_day"))) == [("20240101", 6)]
+
+
 def test_page_totals_are_written_and_bad_lines_quarantined(spark, run, tmp_path):
     folder = run("page_view_totals_job", write_files(tmp_path / "in", {"good": LOG, "bad": BAD_LINES}))
     assert sorted(text_lines(folder / "totals")) == ['("Quoted,2)', "(,2)", "(A,B,2)", "(Main_Page,12)"]

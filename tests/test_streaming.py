@@ -135,6 +135,16 @@ def test_rows_out_of_order_count_within_the_allowed_disorder_and_are_reported_be
         job.catch_up()
 
 
+def test_batches_may_come_in_any_order_if_all_windows_stay_open(spark, inbox, output):
+    deliveries = [[status(6, 10**8, "#a")], AFTER_STOP, BEFORE_STOP]
+    trending = Trending(inbox.stream, str(output), disorder=trends.ANY_ORDER)
+    for delivery in deliveries:
+        inbox.deliver(delivery)
+        trending.job.catch_up()
+    trending.job.flush()
+    assert_same_table(trending.table.read(), batch_counts(spark, sum(deliveries, [])))
+
+
 def test_event_time_windows_close_once_and_untimely_rows_are_set_aside(spark, inbox, output):
     emitted = []
     counting = trends.event_time_windows_job(
