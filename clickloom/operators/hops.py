@@ -1,6 +1,6 @@
 """Shortest path lengths from every vertex to one target.
 
-The search runs backwards from the target, level by level. If it is still going after a few levels, the graph has long
+The search runs backwards from the target, level by level. If it is still going after many levels, the graph has long
 thin stretches, and shortcuts of doubling length are added across them so that a chain takes a logarithmic number of
 iterations. A shortcut is a real walk and the plain edges stay in use, so the distances are exact either way.
 """
@@ -15,7 +15,8 @@ from clickloom.operators.graph import Graph
 from clickloom.operators.skew import HotKeys, lookup
 from clickloom.storage.scratch import Snapshot
 
-PLAIN_LEVELS = 8
+# Building the shortcuts costs about as much as this many levels, so they are not built any sooner.
+PLAIN_LEVELS = 16
 
 # Only vertices with at most this many steps of one length get longer ones, which keeps the shortcuts few.
 _THIN_DEGREE = 4

@@ -1,9 +1,13 @@
 """Small tables that gather the edge cases. All rows, messages and damaged lines here are made up for the tests."""
 
+from clickloom.operators.hops import PLAIN_LEVELS
 from tests.support import at, numbered
 
 BIG = 5_000_000_000
 
+# A chain of followers too long for the level-by-level search alone.
+CHAIN_LENGTH = PLAIN_LEVELS + 5
+
 PAGECOUNTS = [
     ("20240228-000000", "en", "Main_Page", 7, 100),
     ("20240228-000000", "en", "Main_Page", 7, 100),
@@ -168,7 +172,7 @@ PEOPLE = [
     (7, None, None),
     (8, "Low", -(2**31)),
     (BIG, "Big", 200),
-    *((100 + step, f"Link {step}", 40) for step in range(14)),
+    *((100 + step, f"Link {step}", 40) for step in range(CHAIN_LENGTH + 1)),
 ]
 
 LIKES = [
@@ -187,7 +191,7 @@ LIKES = [
     (BIG, 99, 2),
     (-3, -3, 9),
     (100, 2, 1),
-    *((101 + step, 100 + step, 6) for step in range(13)),
+    *((101 + step, 100 + step, 6) for step in range(CHAIN_LENGTH)),
 ]
 
 ARTICLE_FILES = {
