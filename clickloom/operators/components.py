@@ -9,6 +9,9 @@ of iterations is logarithmic even on long chains and later iterations read ever
 the shuffle is the counterpart of a partial aggregate.
 """
 
+from functools import partial
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from clickloom.errors import NotConvergedError
 from clickloom.operators.graph import ENDS, Graph
 from clickloom.operators.kernels import local_leaders
 from clickloom.operators.skew import lookup
+from clickloom.settings import LINKS_PER_TASK
 from clickloom.storage.scratch import Snapshot, materialize
 
 # Pointer chains under random hashes are short: nearly all end within this many further steps.
@@ -27,31 +31,32 @@ def connected_components(graph: Graph, max_iterations: int = 100) -> DataFrame:
 
     Raises :class:`NotConvergedError` rather than return unfinished labels.
     """
-    roots = _find_roots(graph.edges, max_iterations)
-    members = graph.vertices.select("id", F.col("id").alias("leader"))
-    if roots is not None:
-        merged = graph.vertices.select("id").join(roots, "id", "left")
-        members = merged.withColumn("leader", F.coalesce("leader", "id"))
-    stored = Snapshot(members)
+    merged = graph.vertices.select("id").join(find_leaders(graph.edges, max_iterations).rows, "id", "left")
+    stored = Snapshot(merged.withColumn("leader", F.coalesce("leader", "id")))
     components = stored.rows.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
     return lookup(stored.rows, materialize(components), "leader", max_rows=stored.count).drop("leader")
 
 
-def _find_roots(edges: DataFrame, max_iterations: int) -> DataFrame | None:
-    """Map every ``id`` that has a neighbour to the ``leader`` its component contracts to; ``None`` if no id has one."""
+def find_leaders(edges: DataFrame, max_iterations: int = 100) -> Snapshot:
+    """Map every ``id`` that has a neighbour to a ``leader``, one arbitrary id that stands for its whole component."""
+    per_task = LINKS_PER_TASK.of(edges.sparkSession)
     links = Snapshot(_undirected(edges))
     merges: list[Snapshot] = []
-    while links.count:
+    while links.count > per_task:
         if len(merges) == max_iterations:
             raise NotConvergedError(f"{links.count} links are left after {max_iterations} contractions")
-        merges.append(_choose_leaders(links.rows, seed=len(merges)))
+        merges.append(_choose_leaders(_offers(links, per_task, seed=len(merges))))
         previous, links = links, Snapshot(_contract(links, merges[-1].rows))
         previous.discard()
 
-    roots = None
+    # What is left fits one batch, whose offers are therefore final.
+    roots = _offers(links, per_task, seed=len(merges)).drop("hash")
     for merge in reversed(merges):
-        roots = merge.rows if roots is None else _follow(merge.rows, roots, merge.count)
-    return roots
+        roots = _follow(merge.rows, roots, merge.count)
+    leaders = Snapshot(roots)
+    for used in (links, *merges):
+        used.discard()
+    return leaders
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -59,10 +64,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return proper.select(F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")).distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> Snapshot:
-    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ENDS})
-    id_type = links.schema["src"].dataType.simpleString()
-    offers = hashed.mapInArrow(local_leaders, f"id {id_type}, leader {id_type}, hash BIGINT")
+def _offers(links: Snapshot, per_task: int, seed: int) -> DataFrame:
+    hashed = links.rows.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ENDS})
+    id_type = hashed.schema["src"].dataType.simpleString()
+    batched = hashed.coalesce(max(ceil(links.count / per_task), 1))
+    return batched.mapInArrow(partial(local_leaders, size=per_task), f"id {id_type}, leader {id_type}, hash BIGINT")
+
+
+def _choose_leaders(offers: DataFrame) -> Snapshot:
     pointers = Snapshot(offers.groupBy("id").agg(F.min_by("leader", "hash").alias("leader")))
     leaders = pointers.rows
     for _ in range(_POINTER_JUMPS):

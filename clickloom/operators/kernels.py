@@ -94,12 +94,13 @@ def frequent_item_summary(rows: Iterable[pa.RecordBatch], counters: int) -> Iter
         yield pa.record_batch({"item": [None], "weight": [total]}, schema=summary.schema)
 
 
-def local_leaders(links: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def local_leaders(links: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """For each ``id`` in a batch of links, find the ``leader`` with the lowest ``hash`` that the batch connects it to.
 
-    The links have ``src``, ``dst``, ``src_hash`` and ``dst_hash``. Batches are independent of each other.
+    The links have ``src``, ``dst``, ``src_hash`` and ``dst_hash``. They are gathered into batches of about ``size``,
+    which are independent of each other.
     """
-    for batch in filter(len, links):
+    for batch in _gathered(links, size):
         ends = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
         hashes = np.empty(len(ends.dictionary), np.int64)
         hashes[ends.indices] = np.concatenate([batch["src_hash"], batch["dst_hash"]])
@@ -133,3 +134,16 @@ def _chunks(batches: Iterable[pa.RecordBatch], scores_per_row: int) -> Iterator[
     for batch in batches:
         for start in range(0, len(batch), size):
             yield batch.slice(start, size)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``size`` rows."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.concat_batches(waiting)

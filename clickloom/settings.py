@@ -23,6 +23,9 @@ class Limit:
 # A join key with more rows than this is salted into pieces of about this size.
 ROWS_PER_JOIN_KEY = Limit("spark.clickloom.rowsPerJoinKey", 100_000)
 
+# Links that one task merges into components at a time.
+LINKS_PER_TASK = Limit("spark.clickloom.linksPerTask", 500_000)
+
 # Ratings per training block. A user or movie with more ratings than this is trained in pieces.
 RATINGS_PER_BLOCK = Limit("spark.clickloom.ratingsPerBlock", 2_000_000)
 

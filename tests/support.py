@@ -35,6 +35,7 @@ SHORT_RUN = {
 # Limits so low that a handful of rows takes the paths meant for huge, skewed tables.
 SPLIT_EVERYTHING = {
     settings.ROWS_PER_JOIN_KEY.option: 3,
+    settings.LINKS_PER_TASK.option: 5,
     settings.VECTORS_PER_BLOCK.option: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
