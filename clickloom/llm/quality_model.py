@@ -73,10 +73,12 @@ class QualityModel:
     def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
         """Keep the rows that score ``threshold`` or more, with all their columns and without a shuffle."""
 
-        def filter_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (portion.filter(self.judge(portion["text"])[0] >= threshold) for portion in portions(batches, "text"))
+        @F.arrow_udf("double")
+        def score(texts: pa.Array) -> pa.Array:
+            parts = portions([pa.record_batch({"text": texts})], "text")
+            return pa.array(np.concatenate([[], *(self.judge(part["text"])[0] for part in parts)]))
 
-        return docs.mapInArrow(filter_batches, docs.schema)
+        return docs.where(score("text") >= threshold)
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """Return the scores of some texts, and of their lines."""

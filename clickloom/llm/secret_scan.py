@@ -86,4 +86,5 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
         proposed = F.col(name).bitwiseAND(F.col("bit")) != 0 if name in selective else F.lit(True)
         return F.when(proposed, rule.spans(text_or_empty("row.text"))).otherwise(F.array())
 
-    return rows.select("row.*", once(sort_spans(F.concat(*map(verified, queries, rules)))).alias("spans"))
+    spans = sort_spans(F.concat(*map(verified, queries, rules)))
+    return rows.withColumn("spans", once(spans)).select("row.*", "spans")
