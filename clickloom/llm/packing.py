@@ -2,7 +2,8 @@
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language Modeling", 2024). The
 pieces are dealt by hash into shards of a fixed size, so a large source or cluster spreads over all of them, and each
-shard is packed on its own, longest piece first.
+shard is packed on its own, longest piece first. Only large clusters go before that: each of their pieces needs another
+sequence, and placed last they would find all sequences full.
 """
 
 from bisect import bisect_left, insort
@@ -24,6 +25,9 @@ from clickloom.storage.scratch import Snapshot
 _ITEM = ("doc_id", "source", "cluster", "doc_tokens")
 _PIECE = (*_ITEM, "copy", "token_start")
 
+# A cluster is large if a shard has more of its pieces than this.
+_LARGE_CLUSTER = 16
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -127,6 +131,9 @@ def _pack_shard(shard: pa.Table, rules: PackingRules) -> pa.Table:
     first_id = shard["shard"][0].as_py() << 32
     order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)]
     pieces = shard.drop_columns("shard").sort_by(order)
+    clusters = pieces["cluster"].to_pylist()
+    large = {cluster for cluster, count in Counter(clusters).items() if count > _LARGE_CLUSTER} - {None}
+    pieces = pieces.take(sorted(range(len(clusters)), key=lambda row: clusters[row] not in large))
     places = best_fit(*(pieces[name].to_pylist() for name in ("n_tokens", "source", "cluster")), rules)
     numbers, offsets = zip(*places)
     sequence_ids = pa.array([first_id + number for number in numbers])
