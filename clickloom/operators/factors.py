@@ -1,31 +1,35 @@
 """Matrix factorisation of explicit ratings: training, storage, prediction and folding in."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import product
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import dot
 from clickloom.operators.kernels import solve_linear_systems
-from clickloom.operators.ranking import number_rows
-from clickloom.operators.skew import lookup, piece_of_row
+from clickloom.operators.least_squares import STEP_SCHEMA, HalfStep, Track
+from clickloom.operators.skew import lookup
 from clickloom.settings import RATINGS_PER_BLOCK
+from clickloom.sources.tables import read_parts
 from clickloom.storage.outputs import write_table
-from clickloom.storage.scratch import Snapshot, ensure_checkpoint_folder, materialize
+from clickloom.storage.scratch import Snapshot, cached
 
 SIDES = ("user", "item")
 FACTOR_SCHEMA = "side STRING, id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>"
 
-# Ratings too few to fill this many blocks are still spread over them, down to this many ratings each.
-_SMALL_BLOCKS = 8
-_SMALL_BLOCK_SIZE = 50_000
+# Ratings too few to fill a block on every core are still spread, down to this many ratings per block.
+_SMALL_BLOCK_SIZE = 25_000
 
-# Every ALS task keeps a buffer per pair of blocks, so beyond this many the blocks grow instead.
-_MAX_BLOCKS = 1_024
+# One id fills at most about this share of a block.
+_PIECES_PER_BLOCK = 8
+
+# Iterations that run as one Spark query before the vectors are written out.
+_ITERATIONS_PER_QUERY = 5
 
 
 class ModelSettings(NamedTuple):
@@ -36,6 +40,11 @@ class ModelSettings(NamedTuple):
     regularization: float = 0.1
     seed: int = 0
 
+    @property
+    def track(self) -> Track:
+        """The settings apart from the number of iterations."""
+        return Track(self.rank, self.regularization, self.seed)
+
 
 _SETTINGS_SCHEMA = "rank INT, iterations INT, regularization DOUBLE, seed BIGINT"
 
@@ -78,7 +87,7 @@ class FactorModel:
         Returns ``id``, ``n_ratings`` and ``factors``, using the ratings whose other side the model knows. The normal
         equations are sums, so Spark adds them up across tasks and only one small system per id reaches NumPy.
         """
-        fixed = SIDES[1 - SIDES.index(side)]
+        fixed = _other(side)
         known = lookup(ratings, self.vectors(fixed).withColumnRenamed("id", f"{fixed}_id"), f"{fixed}_id")
         axes = range(self.settings.rank)
         penalty = f" + {self.settings.regularization}D * count(*)"
@@ -96,85 +105,103 @@ class FactorModel:
 
 
 class Trainer:
-    """Ratings of ``user_id``, ``item_id`` and ``rating``, prepared once for any number of fits with Spark's ALS.
+    """Fits ratings of ``user_id``, ``item_id`` and ``rating`` by alternating least squares (Zhou et al., 2008).
 
-    That solver takes 32-bit ids and holds all ratings of an id in one task. Where the ratings need it, ids are
-    therefore renumbered, and an id with too many ratings takes several numbers that share them. Its one vector is then
-    solved from all its ratings after the fit.
+    Each side's ratings are dealt into blocks once and stay there. In a half-step, every block receives the other side's
+    vectors that it needs and solves its own ids. The ratings of a very frequent id are spread over several blocks,
+    whose shares of its normal equations are added up before solving. Blocks therefore decide only where sums are taken:
+    the model depends on the ratings and the settings, and not on sizes, limits or partitioning.
     """
 
     def __init__(self, ratings: DataFrame):
-        self._spark = ratings.sparkSession
-        self._block_size = RATINGS_PER_BLOCK.of(self._spark)
-        self._ratings = ratings.select("user_id", "item_id", "rating")
-        ends = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES))
-        ids = Snapshot(
-            ratings.select(F.inline(ends)).groupBy("side", "id").agg(F.count("*").alias("n_ratings")),
-            n_ratings=F.sum(F.when(F.col("side") == "user", F.col("n_ratings"))),
-            n_wide=F.count_if(F.col("id").try_cast("int").isNull()),
-            n_heavy=F.count_if(F.col("n_ratings") > self._block_size),
-        )
-        self._n_ratings = ids.measures["n_ratings"] or 0
-        self._has_heavy_ids = ids.measures["n_heavy"] > 0
-        if ids.measures["n_wide"] or self._has_heavy_ids:
-            self._numbers, self._numbered_ratings = self._renumber(ids.rows)
-        else:
-            self._numbers = ids.rows.withColumn("number", _scrambled("id"))
-            self._numbered_ratings = self._ratings.withColumns({key: _scrambled(key) for key in ("user_id", "item_id")})
+        spark = ratings.sparkSession
+        typed = ratings.select(*(F.col(f"{side}_id").cast("bigint") for side in SIDES), "rating").dropna()
+        pairs = typed.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
+        self._pairs = Snapshot(pairs)
+        block_size, count = RATINGS_PER_BLOCK.of(spark), self._pairs.count
+        spread = min(spark.sparkContext.defaultParallelism, ceil(count / _SMALL_BLOCK_SIZE))
+        self._n_blocks = max(spread, ceil(count / block_size))
+        self._split_ids = {side: self._frequent_ids(side, ceil(block_size / _PIECES_PER_BLOCK)) for side in SIDES}
 
     def fit(self, settings: ModelSettings = ModelSettings(), path: str | None = None) -> FactorModel:
-        """Fit a model, and store it if a ``path`` is given. Equal ratings and settings give equal models."""
-        factors = self._solve(settings) if self._n_ratings else self._spark.createDataFrame([], FACTOR_SCHEMA)
-        if self._has_heavy_ids:
-            for side in SIDES:
-                factors = self._solve_heavy_ids(FactorModel(materialize(factors), settings), side)
-        return FactorModel(factors, settings).save(path) if path else FactorModel(materialize(factors), settings)
-
-    def _renumber(self, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give each id one consecutive number per block of its ratings. Return the first numbers and the ratings."""
-        sized = ids.withColumn("pieces", F.ceil(F.col("n_ratings") / self._block_size))
-        pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        numbered = number_rows(pieces, ["side", "id", "piece"]).withColumnRenamed("position", "number")
-        firsts = numbered.where(F.col("piece") == 0)
-        ratings = self._ratings
-        for side in SIDES:
-            key = f"{side}_id"
-            numbers = firsts.where(F.col("side") == side).select(F.col("id").alias(key), "number", "pieces")
-            joined = lookup(ratings, numbers, key, keys_from=self._ratings, max_rows=self._n_ratings)
-            number = F.col("number") + piece_of_row(ratings, F.col("pieces"))
-            ratings = joined.withColumn(key, number).select(*ratings.columns)
-        return firsts.select("side", "id", "n_ratings", "number"), materialize(ratings)
-
-    def _solve(self, settings: ModelSettings) -> DataFrame:
-        ensure_checkpoint_folder(self._spark)
-        # The blocks seed the starting vectors, so their number follows the data and not the size of the cluster.
-        small_blocks = min(_SMALL_BLOCKS, ceil(self._n_ratings / _SMALL_BLOCK_SIZE))
-        blocks = max(small_blocks, min(_MAX_BLOCKS, ceil(self._n_ratings / self._block_size)))
-        model = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            seed=settings.seed,
-            userCol="user_id",
-            itemCol="item_id",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._numbered_ratings)
-        users = model.userFactors.select(F.lit("user"), "id", "features")
-        items = model.itemFactors.select(F.lit("item"), "id", "features")
-        vectors = users.union(items).toDF("side", "number", "factors")
-        return vectors.join(self._numbers, ["side", "number"]).select("side", "id", "n_ratings", "factors")
-
-    def _solve_heavy_ids(self, model: FactorModel, side: str) -> DataFrame:
-        is_heavy = (F.col("side") == side) & (F.col("n_ratings") > self._block_size)
-        heavy_ids = model.factors.where(is_heavy).select(F.col("id").alias(f"{side}_id"))
-        solved = model.fold_in(materialize(lookup(self._ratings, heavy_ids, f"{side}_id", "left_semi")), side)
-        return model.factors.where(~is_heavy).unionByName(solved.withColumn("side", F.lit(side)))
-
-
-def _scrambled(id_column: str) -> Column:
-    """Permute 32-bit ids, since ALS picks a block by remainder and ids in even steps would crowd into a few.
-
-    Murmur3 is invertible on a single 32-bit word, so no two ids get the same number.
-    """
-    return F.hash(F.col(id_column).cast("int"))
+        """Fit a model, and store it if a ``path`` is given."""
+        [model] = self.fit_all([settings])
+        return model.save(path) if path else model
+
+    def fit_all(self, grid: Sequence[ModelSettings]) -> list[FactorModel]:
+        """Fit several models in the same passes. One with fewer iterations is taken from a longer run on its way."""
+        if not all(min(settings.rank, settings.iterations, settings.regularization) > 0 for settings in grid):
+            raise ValueError("rank, iterations and regularization must be positive")
+        if not self._pairs.count:
+            return [FactorModel(read_parts(self._pairs.rows.sparkSession, FACTOR_SCHEMA, []), each) for each in grid]
+        step = HalfStep(list(dict.fromkeys(settings.track for settings in grid)))
+        reached = dict(self._iterate(step, {settings.iterations for settings in grid}))
+
+        def model(settings: ModelSettings) -> FactorModel:
+            own = F.slice("factors", step.starts[step.tracks.index(settings.track)] + 1, settings.rank).alias("factors")
+            return FactorModel(reached[settings.iterations].select("side", "id", "n_ratings", own), settings)
+
+        return list(map(model, grid))
+
+    def _iterate(self, step: HalfStep, stops: set[int]) -> Iterator[tuple[int, DataFrame]]:
+        """Yield the stored vectors of both sides after each of the given numbers of iterations."""
+        with ExitStack() as stack:
+            blocks = {side: stack.enter_context(cached(self._blocks(side))) for side in SIDES}
+            users = None
+            for iteration in range(1, max(stops) + 1):
+                items = self._solve(step, "item", blocks["item"], users)
+                if iteration in stops:
+                    items = Snapshot(items).rows
+                users = self._solve(step, "user", blocks["user"], items)
+                if iteration in stops:
+                    users = Snapshot(users).rows
+                    yield iteration, users.withColumn("side", F.lit("user")).union(items.withColumn("side", F.lit("item")))
+                elif iteration % _ITERATIONS_PER_QUERY == 1:
+                    passing = Snapshot(users)
+                    stack.callback(passing.discard)
+                    users = passing.rows
+
+    def _solve(self, step: HalfStep, side: str, blocks: DataFrame, fixed: DataFrame | None) -> DataFrame:
+        if fixed is None:
+            solved = blocks.groupBy("block").applyInArrow(lambda own: step.solve_block(own, None), STEP_SCHEMA)
+        else:
+            sent = self._by_block(fixed.select(F.explode("needed_by").alias("block"), "id", "factors"))
+            paired = blocks.groupBy("block").cogroup(sent.groupBy("block"))
+            solved = paired.applyInArrow(lambda own, other: step.solve_block(own, other), STEP_SCHEMA)
+        if self._split_ids[side] is None:
+            return solved
+        gathered = solved.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(self._n_blocks))).groupBy("block")
+        return gathered.applyInArrow(lambda rows: step.finish(rows.drop_columns("block")), STEP_SCHEMA)
+
+    def _frequent_ids(self, side: str, piece_size: int) -> DataFrame | None:
+        """List the ids with more partners than ``piece_size``, and the number of pieces that each is cut into."""
+        if self._pairs.count <= piece_size:
+            return None
+        sized = self._pairs.rows.groupBy(f"{side}_id").agg(F.ceil(F.count("*") / piece_size).alias(f"{side}_pieces"))
+        frequent = Snapshot(sized.where(F.col(f"{side}_pieces") > 1))
+        return frequent.rows if frequent.count else None
+
+    def _blocks(self, side: str) -> DataFrame:
+        """Return a row per id and block: its ``ratings`` there, and the other side's blocks that it is ``needed_by``."""
+        pairs = self._pairs.rows
+        for end, frequent in self._split_ids.items():
+            pieces = F.lit(1)
+            if frequent is not None:
+                pairs = lookup(pairs, frequent, f"{end}_id", "left", keys_from=self._pairs.rows)
+                pieces = F.coalesce(f"{end}_pieces", pieces)
+            place = F.xxhash64(f"{end}_id", F.pmod(F.xxhash64(f"{_other(end)}_id"), pieces))
+            block = F.pmod(place, F.lit(self._n_blocks)).cast("int")
+            pairs = pairs.withColumns({f"{end}_block": block, f"{end}_whole": pieces == 1})
+        own = pairs.withColumnsRenamed({f"{side}_{name}": name for name in ("block", "id", "whole")})
+        return self._by_block(own).groupBy("block", "id", "whole").agg(
+            F.sum("n").alias("n_ratings"),
+            F.collect_set(f"{_other(side)}_block").alias("needed_by"),
+            F.sort_array(F.collect_list(F.struct(f"{_other(side)}_id", "n", "mean"))).alias("ratings"),
+        ).sortWithinPartitions("block", "id")
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block")
+
+
+def _other(side: str) -> str:
+    return SIDES[1 - SIDES.index(side)]

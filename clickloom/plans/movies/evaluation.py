@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from math import inf
 from typing import NamedTuple
@@ -62,24 +63,17 @@ class ModelSearch:
         return self.best.factors.sparkSession.createDataFrame(rows, _GRID_SCHEMA)
 
 
-def search_models(
-    training: DataFrame, held_out: DataFrame, grid: Sequence[ModelSettings] = GRID, parallelism: int = 4
-) -> ModelSearch:
-    """Fit every setting, ``parallelism`` at a time, and pick the lowest RMSE on the validation split of ``held_out``.
+def search_models(training: DataFrame, held_out: DataFrame, grid: Sequence[ModelSettings] = GRID) -> ModelSearch:
+    """Fit all settings in the same passes, and pick the lowest RMSE on the validation split of ``held_out``.
 
     The first setting wins a tie. Only the winner sees the test split, and it is not fitted again.
     """
-    trainer = Trainer(training)
+    models = Trainer(training).fit_all(grid)
     validation = Snapshot(in_split(held_out, VALIDATION).select("user_id", "item_id", "rating"))
-
-    def attempt(settings: ModelSettings) -> tuple[FactorModel, Score]:
-        model = trainer.fit(settings)
-        return model, score_model(model, validation.rows, validation.count)
-
-    attempts = map_concurrently(training.sparkSession, attempt, grid, parallelism)
-    best, _ = min(attempts, key=lambda scored: inf if scored[1].rmse is None else scored[1].rmse)
-    scores = {model.settings: score for model, score in attempts}
-    return ModelSearch(scores, best, score_model(best, in_split(held_out, TEST)))
+    measure = partial(score_model, ratings=validation.rows, max_rows=validation.count)
+    scores = map_concurrently(training.sparkSession, measure, models)
+    best, _ = min(zip(models, scores), key=lambda scored: inf if scored[1].rmse is None else scored[1].rmse)
+    return ModelSearch(dict(zip(grid, scores)), best, score_model(best, in_split(held_out, TEST)))
 
 
 def cold_start_ratings(ratings: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ ROWS_PER_JOIN_KEY = Limit("spark.clickloom.rowsPerJoinKey", 100_000)
 # Links that one task merges into components at a time.
 LINKS_PER_TASK = Limit("spark.clickloom.linksPerTask", 500_000)
 
-# Ratings per training block. A user or movie with more ratings than this is trained in pieces.
+# Ratings per training block. The sums of a user or movie with over an eighth of that are split over several blocks.
 RATINGS_PER_BLOCK = Limit("spark.clickloom.ratingsPerBlock", 2_000_000)
 
 # The most factor vectors that are broadcast, or held by one side of a scoring task.
@@ -34,3 +34,9 @@ VECTORS_PER_BLOCK = Limit("spark.clickloom.vectorsPerBlock", 100_000)
 
 # Rows per delivery, and so per micro-batch, when a stored table is replayed as a stream.
 ROWS_PER_DELIVERY = Limit("spark.clickloom.rowsPerDelivery", 500_000_000)
+
+# The most input that a file stream takes into one micro-batch. A backlog is worked off in several.
+BYTES_PER_BATCH = Limit("spark.clickloom.bytesPerBatch", 64 * 2**30)
+
+# The most versions of an upsert table that a read has to open.
+LIVE_VERSIONS = Limit("spark.clickloom.liveVersions", 16)

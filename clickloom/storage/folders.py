@@ -1,7 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -45,6 +45,20 @@ def create(spark: SparkSession, path: str) -> str:
     return path
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder. The target's parent must exist and the target must not."""
     file_system, destination = resolve(spark, target)

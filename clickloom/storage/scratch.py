@@ -4,6 +4,8 @@ A written table outlives the executors that computed it. It also gives Spark the
 are broadcast only when it really is small.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,13 +21,17 @@ CHECKPOINT_OPTION = "spark.checkpoint.dir"
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder. Only a single-machine session may fall back to a local one."""
+    """Return the session's shared checkpoint folder.
+
+    Only a single-machine session may fall back to a new local one, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_OPTION, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(context.master):
             raise RuntimeError(f"set {CHECKPOINT_OPTION} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="clickloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -36,6 +42,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_folder(spark).rstrip('/')}/clickloom/{label}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
+    """Name the folder ``label`` inside ``output``, or a fresh scratch folder if the caller has named no output."""
+    return f"{output}/{label}" if output else scratch_folder(spark, label)
+
+
 def temporary_folder(spark: SparkSession, label: str) -> str:
     """Create a fresh scratch folder that is removed when the application ends."""
     folder = folders.create(spark, scratch_folder(spark, label))
@@ -53,7 +64,7 @@ class Snapshot:
 
     def __init__(self, rows: DataFrame, **measures: Column):
         spark = rows.sparkSession
-        folder = scratch_folder(spark, "snapshot")
+        self.folder = folder = scratch_folder(spark, "snapshot")
         observation = Observation()
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         rows.observe(observation, F.count("*").alias("count"), *aggregates).write.parquet(folder)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom import settings
 from clickloom.operators.factors import FACTOR_SCHEMA, FactorModel, ModelSettings, Trainer
+from clickloom.operators.least_squares import starting_vectors
 from clickloom.plans.movies import evaluation, monitoring, queries
 from clickloom.plans.movies.sql import USABLE_RATINGS, VALID_RATING_LINES
 from clickloom.sources.text_files import TextFiles
@@ -229,15 +230,42 @@ def test_a_replayed_batch_of_rating_lines_is_scored_once(spark, tmp_path):
     assert tuples(monitoring.errors_per_file(spark, tallies)) == [("new", 3, 2, 1, 2.0)]
 
 
-def test_ids_with_too_many_ratings_for_a_block_still_get_one_exact_vector(spark, lopsided_ratings):
-    limits = {settings.RATINGS_PER_BLOCK.option: 200, settings.ROWS_PER_JOIN_KEY.option: 50}
-    with session_options(spark, SPLIT_EVERYTHING | limits):
-        model = Trainer(lopsided_ratings).fit(ModelSettings(rank=3, iterations=6))
+def plain_alternating_least_squares(ratings: list[tuple], chosen: ModelSettings) -> tuple[dict, dict]:
+    by_user, by_item = defaultdict(list), defaultdict(list)
+    for user, item, rating in ratings:
+        by_user[user].append((item, rating))
+        by_item[item].append((user, rating))
+
+    def solve(groups: dict, fixed: dict) -> dict:
+        return {id: least_squares_vector(*zip(*((fixed[other], r) for other, r in own))) for id, own in groups.items()}
+
+    users = dict(zip(by_user, starting_vectors(np.array(list(by_user)), chosen.track)))
+    for _ in range(chosen.iterations):
+        items = solve(by_item, users)
+        users = solve(by_user, items)
+    return users, items
+
+
+@pytest.mark.parametrize(("partitions", "block_size"), [(1, 2_000_000), (3, 100)])
+def test_the_model_is_the_plain_fit_whatever_the_partitions_and_limits(spark, lopsided_ratings, partitions, block_size):
+    """With blocks of 100, the sums of the hot movie and of a hot user whose id needs 64 bits are split."""
+    hot_user = [(2**40, item, float(1 + item % 3)) for item in range(20)]
+    ratings, chosen = tuples(lopsided_ratings) + hot_user, ModelSettings(rank=3, iterations=6, seed=-3)
+    table = spark.createDataFrame(ratings, lopsided_ratings.schema).repartition(partitions)
+    with session_options(spark, SPLIT_EVERYTHING | {settings.RATINGS_PER_BLOCK.option: block_size}):
+        model = Trainer(table).fit(chosen)
     users, items = vectors_by_side(model.factors)
-    ratings = tuples(lopsided_ratings)
-    assert model.factors.count() == len(users) + len(items) == 80
-    for heavy in (0, 1):
-        known = [(users[user], rating) for user, item, rating in ratings if item == heavy]
-        assert items[heavy] == pytest.approx(least_squares_vector(*zip(*known)), abs=1e-4)
+    assert model.factors.count() == len(users) + len(items) == 81
+    assert tuples(model.factors.groupBy("side").sum("n_ratings")) == [("item", len(ratings)), ("user", len(ratings))]
+    for found, wanted in zip((users, items), plain_alternating_least_squares(ratings, chosen)):
+        assert all(found[id] == pytest.approx(vector, abs=1e-5) for id, vector in wanted.items())
     error = root_mean_square(users[user] @ items[item] - rating for user, item, rating in ratings)
     assert error <= 0.4 * np.std([row[2] for row in ratings])
+
+
+def test_models_that_share_their_passes_equal_separate_fits(lopsided_ratings):
+    grid = [ModelSettings(2, 1), ModelSettings(3, 2), ModelSettings(3, 1, seed=1)]
+    for chosen, model in zip(grid, Trainer(lopsided_ratings).fit_all(grid), strict=True):
+        expected = plain_alternating_least_squares(tuples(lopsided_ratings), chosen)
+        for found, wanted in zip(vectors_by_side(model.factors), expected):
+            assert all(found[id] == pytest.approx(vector, abs=1e-5) for id, vector in wanted.items())
