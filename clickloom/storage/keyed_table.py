@@ -1,25 +1,58 @@
-"""A Parquet table that takes upserts by appending the changed rows."""
+"""A Parquet table that takes upserts and deletes by appending the changes."""
 
+import json
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.settings import LIVE_VERSIONS
 from clickloom.sources.tables import read_parts
 from clickloom.storage import folders
 
-_COMPACTED = "compacted"
-_VERSION_IN_PATH = r"/([0-9]+)-[^/]+/rows/[^/]+\z"
+_VERSION_IN_PATH = r"/([0-9]+)/[a-z]+/[^/]+\z"
+
+# Up to about this many changed keys are broadcast on read, so that the stored rows need no shuffle.
+_BROADCAST_KEYS = 100_000
+
+
+class _Version(NamedTuple):
+    number: int
+    n_rows: int
+    n_keys: int
+    n_deleted: int
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """All that a reader or writer must know: the ``live`` versions, the ``labels`` seen, and where ``extras`` lie.
+
+    Labels that end in a number form a rising series, of which only the highest is kept.
+    """
+
+    number: int = 0
+    live: Sequence[_Version] = ()
+    labels: Mapping[str, int] = field(default_factory=dict)
+    extras: Mapping[str, int] = field(default_factory=dict)
+
+    def has_seen(self, label: str) -> bool:
+        series, number = _split_label(label)
+        return self.labels.get(series, -1) >= number
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered versions, in which the newest version that holds a key supplies all rows of that key.
+    """A folder of numbered versions, in which the newest version that names a key supplies all rows of that key.
 
-    An upsert costs as much as its own rows, whatever the size of the table. It becomes visible through one folder
+    A change costs about as much as its own rows, whatever the size of the table. It becomes visible through one folder
     rename, so a failed write leaves the table as it was. There must be only one writer at a time.
+
+    Small versions are merged as they pile up, so a read opens at most ``spark.clickloom.liveVersions`` of them. Merged
+    versions are left for the owner to expire once no reader needs them.
     """
 
     spark: SparkSession
@@ -29,61 +62,127 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        versions = self._live_versions()
-        if len(versions) < 2:
-            return self._scan(versions)
-        version = F.regexp_extract("_metadata.file_path", _VERSION_IN_PATH, 1).cast("bigint")
-        changes = self._scan(versions[1:]).withColumn("_version", version)
-        stored = self._scan(versions[:1]).withColumn("_version", F.lit(0)).unionByName(changes).alias("stored")
-        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest")).alias("newest")
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.key]
-        return stored.join(newest, [*same_key, F.col("_version") < F.col("_newest")], "left_anti").drop("_version")
+        return self._combine(self._manifest().live)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, extras: Mapping[str, DataFrame] | None = None) -> None:
-        """Replace the stored rows of every key in ``rows`` and insert the keys that are new.
+    def upsert(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        extras: Mapping[str, DataFrame] | None = None,
+        deleted: DataFrame | None = None,
+    ) -> None:
+        """Remove the stored rows of every key in ``rows`` or in ``deleted``, and insert ``rows``.
 
         A write whose ``label`` the table has seen before is skipped, which makes a replayed micro-batch harmless.
         ``extras`` are side tables that must appear together with the rows or not at all.
         """
-        versions = self._versions()
-        if label in map(_label, versions):
-            return
-        number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
-        with folders.staging_folder(self.spark, self.path) as staging:
-            written = Observation()
-            ordered = rows.sortWithinPartitions(*self.key)
-            ordered.observe(written, F.count("*").alias("count")).write.parquet(f"{staging}/next/rows")
-            for name, extra in (extras or {}).items():
-                extra.write.parquet(f"{staging}/next/{name}")
-            if written.get["count"] or extras:
-                folders.move(self.spark, f"{staging}/next", f"{self.path}/{number:010d}-{label or 'upsert'}")
+        manifest = self._manifest()
+        if label is not None:
+            if manifest.has_seen(label):
+                return
+            manifest = replace(manifest, labels={**manifest.labels, **dict([_split_label(label)])})
+        manifest = self._commit(manifest, len(manifest.live), rows, deleted, extras or {})
+        limit = LIVE_VERSIONS.of(self.spark)
+        if len(manifest.live) > limit:
+            self._merge(manifest, _versions_to_spare(manifest.live, limit))
+
+    def delete(self, keys: DataFrame, label: str | None = None) -> None:
+        """Remove all rows of the given keys."""
+        self.upsert(self._scan([], "rows"), label, deleted=keys)
 
     def extra(self, name: str, schema: str) -> DataFrame:
         """Return the newest side table of that name, which is empty if none was ever written."""
-        paths = (f"{self.path}/{version}/{name}" for version in reversed(self._versions()))
-        newest = next(([path] for path in paths if folders.exists(self.spark, path)), [])
-        return read_parts(self.spark, schema, newest)
+        number = self._manifest().extras.get(name)
+        return read_parts(self.spark, schema, [f"{self._folder(number)}/extras/{name}"] if number else [])
 
     def compact(self) -> None:
-        """Rewrite the current rows as one version in key order.
-
-        Reads then skip all older versions. They are left for the owner to expire once no reader or replay needs them.
-        """
-        if len(self._live_versions()) > 1:
-            newest = self._versions()[-1].partition("-")[0]
-            self.upsert(self.read().repartitionByRange(*self.key), f"{_COMPACTED}-{newest}")
-
-    def _versions(self) -> list[str]:
-        return folders.children(self.spark, self.path)
-
-    def _live_versions(self) -> list[str]:
-        versions = self._versions()
-        compactions = (index for index, version in enumerate(versions) if _label(version).startswith(_COMPACTED))
-        return versions[max(compactions, default=0) :]
-
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        return read_parts(self.spark, self.schema, [f"{self.path}/{version}/rows" for version in versions])
+        """Rewrite the current rows as one version in key order."""
+        manifest = self._manifest()
+        if len(manifest.live) > 1:
+            self._merge(manifest, 0)
 
+    def _combine(self, versions: Sequence[_Version]) -> DataFrame:
+        if len(versions) < 2:
+            return self._scan(versions, "rows")
+        changes, deletions = versions[1:], [version for version in versions[1:] if version.n_deleted]
+        named = self._numbered(changes, "rows")
+        if deletions:
+            named = named.unionByName(self._numbered(deletions, "deleted"))
+        newest = named.groupBy(*self.key).agg(F.max("_version").alias("_newest")).alias("newest")
+        if sum(version.n_keys + version.n_deleted for version in changes) <= _BROADCAST_KEYS:
+            newest = F.broadcast(newest)
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.key]
+        stored = self._numbered(versions, "rows").alias("stored")
+        return stored.join(newest, [*same_key, F.col("_version") < F.col("_newest")], "left_anti").drop("_version")
 
-def _label(version: str) -> str:
-    return version.partition("-")[2]
+    def _merge(self, manifest: _Manifest, spared: int) -> None:
+        """Replace all but the ``spared`` oldest versions by one. Their deletes must go on hiding the spared rows."""
+        merged = manifest.live[spared:]
+        deletions = [version for version in merged if version.n_deleted and spared]
+        rows = self._combine(merged).repartitionByRange(*self.key)
+        self._commit(manifest, spared, rows, self._scan(deletions, "deleted") if deletions else None, {})
+
+    def _commit(
+        self,
+        manifest: _Manifest,
+        spared: int,
+        rows: DataFrame,
+        deleted: DataFrame | None,
+        extras: Mapping[str, DataFrame],
+    ) -> _Manifest:
+        number = manifest.number + 1
+        with folders.staging_folder(self.spark, self.path) as staging:
+            n_rows, n_keys = self._write(rows, f"{staging}/next/rows")
+            n_deleted = 0
+            if deleted is not None:
+                n_deleted, _ = self._write(deleted.select(*self.key).distinct(), f"{staging}/next/deleted")
+            for name, extra in extras.items():
+                extra.write.parquet(f"{staging}/next/extras/{name}")
+            if not (n_rows or n_deleted or extras or spared < len(manifest.live)):
+                return manifest
+            live = [*manifest.live[:spared], _Version(number, n_rows, n_keys, n_deleted)]
+            manifest = _Manifest(number, live, manifest.labels, {**manifest.extras, **dict.fromkeys(extras, number)})
+            folders.write_text(self.spark, f"{staging}/next/manifest.json", json.dumps(asdict(manifest)))
+            folders.move(self.spark, f"{staging}/next", self._folder(number))
+        folders.write_text(self.spark, f"{self.path}/_newest", f"{number}\n")
+        return manifest
+
+    def _write(self, rows: DataFrame, path: str) -> tuple[int, int]:
+        """Write rows in key order, and return their number and the approximate number of their keys."""
+        written = Observation()
+        sizes = F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64(*self.key), 0.2).alias("keys")
+        rows.sortWithinPartitions(*self.key).observe(written, *sizes).write.parquet(path)
+        return written.get["rows"], written.get["keys"]
+
+    def _manifest(self) -> _Manifest:
+        """Find the newest version from the hint ``_newest``, which a failure can leave behind or cut short."""
+        hint_path = f"{self.path}/_newest"
+        hint = folders.read_text(self.spark, hint_path) if folders.exists(self.spark, hint_path) else ""
+        number = int(hint if hint.endswith("\n") else max(folders.children(self.spark, self.path), default=0))
+        while folders.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        if not number:
+            return _Manifest()
+        stored = json.loads(folders.read_text(self.spark, f"{self._folder(number)}/manifest.json"))
+        return _Manifest(**stored | {"live": [_Version(*version) for version in stored["live"]]})
+
+    def _numbered(self, versions: Sequence[_Version], part: str) -> DataFrame:
+        number = F.regexp_extract("_metadata.file_path", _VERSION_IN_PATH, 1).cast("bigint")
+        return self._scan(versions, part).withColumn("_version", number)
+
+    def _scan(self, versions: Sequence[_Version], part: str) -> DataFrame:
+        return read_parts(self.spark, self.schema, [f"{self._folder(version.number)}/{part}" for version in versions])
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
+
+def _versions_to_spare(versions: Sequence[_Version], limit: int) -> int:
+    """Count the oldest versions that a merge leaves alone: up to the last that outweighs all newer ones together."""
+    sizes = [version.n_rows + version.n_deleted for version in versions]
+    return max((count for count in range(1, limit) if sizes[count - 1] > sum(sizes[count:])), default=0)
+
+
+def _split_label(label: str) -> tuple[str, int]:
+    series, number = re.fullmatch(r"(.*?)([0-9]*)", label, re.DOTALL).groups()
+    return (f"{series}#", int(number)) if number else (series, 0)

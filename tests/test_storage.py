@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clickloom import settings
 from clickloom.plans.movies import latest
 from clickloom.plans.traffic import incremental, totals
+from clickloom.storage import folders
 from clickloom.storage.keyed_table import KeyedTable
 from clickloom.storage.outputs import write_once
 from clickloom.storage.scratch import CHECKPOINT_OPTION, Snapshot, ensure_checkpoint_folder
 from tests.awkward_tables import PAGECOUNTS
-from tests.support import file_contents, frame, numbered, tuples
+from tests.support import file_contents, frame, numbered, session_options, tuples
 
 SCHEMA = "key STRING, value INT"
 
@@ -28,6 +30,10 @@ def put(table: KeyedTable, rows: list[tuple], label: str | None = None) -> None:
     table.upsert(table.spark.createDataFrame(rows, SCHEMA), label)
 
 
+def versions_read(table: KeyedTable) -> set[str]:
+    return {path.split("/")[-3] for path in table.read().inputFiles()}
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(table):
     assert tuples(table.read()) == []
     put(table, [("a", 1), ("a", 2), ("b", 3), (None, 4)])
@@ -41,11 +47,38 @@ def test_a_label_is_written_once_also_across_a_compaction(table):
     put(table, [("a", 2)], "batch-1")
     table.compact()
     put(table, [("a", 1), ("b", 1)], "batch-0")
-    assert all("compacted" in path for path in table.read().inputFiles())
+    assert versions_read(table) == {"0000000003"}
     put(table, [("b", 3)], "batch-2")
     assert tuples(table.read()) == [("a", 2), ("b", 3)]
 
 
+def test_deleted_keys_stay_deleted_when_newer_versions_are_merged_and_can_come_back(spark, table):
+    put(table, [("a", 1), (None, 2), *[("large", 0)] * 20])
+    with session_options(spark, {settings.LIVE_VERSIONS.option: 2}):
+        table.delete(spark.createDataFrame([("a",), (None,), ("absent",)], "key STRING"))
+        put(table, [("a", 3)])
+    assert versions_read(table) == {"0000000001", "0000000004"}
+    assert tuples(table.read().distinct()) == [("a", 3), ("large", 0)]
+
+
+def test_after_200_upserts_a_read_opens_few_versions_and_old_labels_are_still_skipped(spark, table):
+    def write(batch: int) -> None:
+        table.upsert(spark.sql(f"SELECT '{batch % 50}' AS key, {batch} AS value"), f"batch-{batch}")
+
+    for batch in [*range(200), 0, 120]:
+        write(batch)
+    assert len(versions_read(table)) <= settings.LIVE_VERSIONS.default
+    assert tuples(table.read().select("value")) == [(batch,) for batch in range(150, 200)]
+
+
+@pytest.mark.parametrize("hint", ["1\n", ""])
+def test_the_newest_version_is_found_despite_a_stale_or_cut_hint(spark, table, hint):
+    for value in range(3):
+        put(table, [("a", value)])
+    folders.write_text(spark, f"{table.path}/_newest", hint)
+    assert tuples(table.read()) == [("a", 2)]
+
+
 def test_a_failed_upsert_leaves_no_trace(spark, table):
     put(table, [("a", 1)])
     before = file_contents(table.path)
