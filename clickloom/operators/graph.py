@@ -10,6 +10,7 @@ from clickloom.operators.skew import lookup
 from clickloom.storage.outputs import write_table
 
 ENDS = ("src", "dst")
+_DEGREES = {"src": "out_deg", "dst": "in_deg"}
 
 
 @dataclass(frozen=True)
@@ -78,12 +79,16 @@ class Graph:
         return replace(self, vertices=vertices, edges=edges.select(*self.edges.columns))
 
     def triplets(self, attributes: Sequence[str], ends: Sequence[str] = ENDS) -> DataFrame:
-        """Return the edges with vertex attributes attached, as ``src_<attribute>`` and ``dst_<attribute>``."""
+        """Return the edges with vertex attributes attached, as ``src_<attribute>`` and ``dst_<attribute>``.
+
+        Vertices that have their degrees show which ends are hot, which spares sampling the edges.
+        """
         edges = self.edges
         for end in ends:
             renamed = (F.col(name).alias(f"{end}_{name}") for name in attributes)
             values = self.vertices.select(F.col("id").alias(end), *renamed)
-            edges = lookup(edges, values, end, "left", keys_from=self.edges)
+            degrees = self.vertices.select("id", _DEGREES[end]) if _DEGREES[end] in self.vertices.columns else None
+            edges = lookup(edges, values, end, "left", keys_from=self.edges, counts=degrees)
         return edges
 
     def aggregate_neighbors(self, attributes: Sequence[str], *aggregates: Column) -> DataFrame:

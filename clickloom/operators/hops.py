@@ -1,8 +1,9 @@
 """Shortest path lengths from every vertex to one target.
 
-The search runs backwards from the target, level by level. If it is still going after many levels, the graph has long
-thin stretches, and shortcuts of doubling length are added across them so that a chain takes a logarithmic number of
-iterations. A shortcut is a real walk and the plain edges stay in use, so the distances are exact either way.
+The search runs backwards from the target, level by level, and stores only the distances that a level finds or improves.
+If it is still going after many levels, shortcuts of doubling length are added, as many as a budget of rows allows, so
+that long stretches take a logarithmic number of iterations. A shortcut is a real walk and the plain edges stay in use,
+so the distances are exact either way.
 """
 
 import itertools
@@ -12,56 +13,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.graph import Graph
-from clickloom.operators.skew import HotKeys, lookup
-from clickloom.storage.scratch import Snapshot
+from clickloom.operators.skew import HotKeys, fits_broadcast, lookup
+from clickloom.sources.tables import read_parts
+from clickloom.storage.scratch import Snapshot, materialize
 
 # Building the shortcuts costs about as much as this many levels, so they are not built any sooner.
 PLAIN_LEVELS = 16
 
-# Only vertices with at most this many steps of one length get longer ones, which keeps the shortcuts few.
-_THIN_DEGREE = 4
+# One doubling may produce this many rows per remaining step, and at least the second number in all.
+_BUDGET_PER_STEP = 16
+_LEAST_BUDGET = 1_000_000
 
 
 def hops_to(graph: Graph, target: int | str) -> DataFrame:
     """Return the vertices with ``hops``, the fewest edges on a directed path to ``target``; null if there is none."""
     proper = graph.edges.where(F.col("src") != F.col("dst"))
     steps = Snapshot(proper.select("src", "dst").distinct().withColumn("length", F.lit(1)))
-    start = _store(graph.vertices.where(F.col("id") == target).select("id", F.lit(0), F.lit(True)))
-    reached = _search(start, steps, range(PLAIN_LEVELS))
-    if reached.measures["fresh"]:
+    levels = [Snapshot(graph.vertices.where(F.col("id") == target).select("id", F.lit(0).alias("hops")))]
+    _search(levels, steps, range(PLAIN_LEVELS))
+    if levels[-1].count:
         # Level-by-level distances are final, so only the steps out of unreached vertices still matter.
-        settled = reached.rows.select(F.col("id").alias("src"))
+        settled = _reached(levels).select(F.col("id").alias("src"))
         remaining = Snapshot(lookup(steps.rows, settled, "src", "left_anti", max_rows=steps.count))
-        reached = _search(reached, _with_shortcuts(remaining), itertools.count())
+        _search(levels, _with_shortcuts(remaining), itertools.count())
     steps.discard()
-    return graph.join_vertices(reached.rows.drop("fresh")).vertices
+    return graph.join_vertices(_reached(levels).groupBy("id").agg(F.min("hops").alias("hops"))).vertices
 
 
-def _store(distances: DataFrame) -> Snapshot:
-    return Snapshot(distances.toDF("id", "hops", "fresh"), fresh=F.count_if("fresh"))
+def _reached(levels: list[Snapshot]) -> DataFrame:
+    first = levels[0].rows
+    return read_parts(first.sparkSession, first.schema, [level.folder for level in levels])
 
 
-def _search(reached: Snapshot, steps: Snapshot, iterations: Iterable[int]) -> Snapshot:
-    """Extend the ``fresh`` distances, those that changed last time, by one step per iteration until none is left."""
+def _search(levels: list[Snapshot], steps: Snapshot, iterations: Iterable[int]) -> None:
+    """Append a level per iteration: the distances, one step beyond the last level, that beat all known ones."""
     hot = HotKeys.find(steps.rows, "dst", steps.count)
-    offer = F.col("src").alias("id"), (F.col("hops") + F.col("length")).alias("offer")
-    shortest = F.least(F.min("hops"), F.min("offer"))
     with hot.pinned(hot.salt(steps.rows)) as pinned:
-        for _ in iterations:
-            if not reached.measures["fresh"]:
-                break
-            frontier = reached.rows.where("fresh").withColumnRenamed("id", "dst")
-            both = reached.rows.unionByName(hot.join(pinned, frontier).select(*offer), allowMissingColumns=True)
-            best = both.groupBy("id").agg(shortest, ~shortest.eqNullSafe(F.min("hops")))
-            previous, reached = reached, _store(best)
-            previous.discard()
-    return reached
+        for _ in itertools.takewhile(lambda _: levels[-1].count, iterations):
+            walks = hot.join(pinned, levels[-1].rows.withColumnRenamed("id", "dst"))
+            offers = walks.groupBy(F.col("src").alias("id")).agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+            known = _reached(levels)
+            if not fits_broadcast(known):
+                # Once stored, few offers can be broadcast to pick out their vertices, and the rest are not shuffled.
+                offers = materialize(offers)
+                known = known.join(offers, "id", "left_semi")
+            beaten = [F.col("id") == F.col("known_id"), F.col("hops") >= F.col("known_hops")]
+            levels.append(Snapshot(offers.join(known.toDF("known_id", "known_hops"), beaten, "left_anti")))
 
 
 def _with_shortcuts(steps: Snapshot) -> Snapshot:
-    """Add walks of 2, 4, 8, ... edges through thin vertices, up to the longest path that the steps could form."""
+    """Add walks of 2, 4, 8, ... edges, up to the longest path that the steps could form."""
+    budget = max(_BUDGET_PER_STEP * steps.count, _LEAST_BUDGET)
     combined = steps.rows
-    walks = _thin(steps)
+    walks = _thin(steps, budget)
     for _ in range(steps.count.bit_length() - 1):
         if not walks.count:
             break
@@ -69,11 +73,15 @@ def _with_shortcuts(steps: Snapshot) -> Snapshot:
         doubled = lookup(walks.rows, onward, "dst", max_rows=walks.count).select(
             "src", F.explode("ends").alias("dst"), (2 * F.col("length")).alias("length")
         )
-        walks = _thin(Snapshot(doubled.where(F.col("src") != F.col("dst")).distinct()))
+        walks = _thin(Snapshot(doubled.where(F.col("src") != F.col("dst")).distinct()), budget)
         combined = combined.unionByName(walks.rows)
     return Snapshot(combined.groupBy("src", "dst").agg(F.min("length").alias("length")))
 
 
-def _thin(walks: Snapshot) -> Snapshot:
-    thin = walks.rows.groupBy("src").count().where(F.col("count") <= _THIN_DEGREE).select("src")
+def _thin(walks: Snapshot, budget: int) -> Snapshot:
+    """Keep the walks of the vertices that have so few that joining them end to end stays within ``budget`` rows."""
+    most = budget // max(walks.count, 1)
+    if most >= walks.count:
+        return walks
+    thin = walks.rows.groupBy("src").count().where(F.col("count") <= most).select("src")
     return Snapshot(lookup(walks.rows, thin, "src", "left_semi", max_rows=walks.count))

@@ -51,7 +51,7 @@ def top_products(seekers: Iterable[pa.RecordBatch], targets: pa.Table, k: int) -
 
 
 def promising_cones(seekers: Iterable[pa.RecordBatch], cones: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Yield a seeker once for every cone in which some vector could reach the seeker's ``floor`` score."""
+    """Add ``cones``, the list of cones in which some vector could reach the seeker's ``floor`` score."""
     cone_ids, axes, longest = cones["cone"].combine_chunks(), matrix(cones["factors"]).T, cones["longest"].to_numpy()
     half_angles = np.arccos(cones["least_cosine"].to_numpy().clip(-1, 1)) + _SLACK
     for chunk in _chunks(seekers, len(longest)):
@@ -60,7 +60,8 @@ def promising_cones(seekers: Iterable[pa.RecordBatch], cones: pa.Table) -> Itera
         angles = np.arccos((vectors / np.where(lengths > 0, lengths, 1) @ axes).clip(-1, 1))
         ceilings = lengths * longest * np.cos((angles - half_angles).clip(0, np.pi / 2))
         rows, columns = np.nonzero(ceilings + _SLACK >= chunk["floor"].to_numpy()[:, None])
-        yield chunk.take(rows).append_column("cone", cone_ids.take(columns))
+        offsets = np.searchsorted(rows, np.arange(len(chunk) + 1)).astype(np.int32)
+        yield chunk.append_column("cones", pa.ListArray.from_arrays(offsets, cone_ids.take(columns)))
 
 
 def solve_linear_systems(systems: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,13 @@
 """Exact top-k search by dot product between two tables of ``id`` and ``factors``.
 
-Targets that fit in one block are broadcast, and the seekers are never shuffled. Of more targets than that, the longest
-vectors form the broadcast block, since they tend to score highest. The rest are grouped into cones of similar
-direction, and a seeker visits only the cones that could hold something better than what it has already found. See Ram
-and Gray, "Maximum inner-product search using cone trees", KDD 2012.
+Targets that fit in one block are broadcast, and the seekers are never shuffled. Of more targets than that, only a few
+of the longest vectors are broadcast, since they tend to score highest. The rest are grouped into cones of similar
+direction. A seeker first searches the cone nearest to it, and then visits only the cones that could hold something
+better than what it has found. See Ram and Gray, "Maximum inner-product search using cone trees", KDD 2012.
 """
 
-from math import ceil
+import logging
+from math import ceil, sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,18 @@ from clickloom.operators.kernels import promising_cones, top_products
 from clickloom.operators.ranking import top_k_per_group
 from clickloom.operators.skew import lookup
 from clickloom.settings import VECTORS_PER_BLOCK
-from clickloom.storage.scratch import materialize
+from clickloom.storage.scratch import Snapshot, materialize
 
 MAX_CONES = 8_192
 
-# Narrower cones rule out more targets, but every visit to a cone is a row to shuffle.
-_CONES_PER_BLOCK = 32
+# Narrower cones rule out more targets, but every visit to a cone is a row to shuffle. There are this many cones per
+# square root of the targets.
+_CONE_DENSITY = 4
+
+# This share of a block is filled with the longest vectors.
+_LONGEST_SHARE = 1 / 64
+
+log = logging.getLogger(__name__)
 
 _MATCH_SCHEMA = "id BIGINT, position INT, match_id BIGINT, score DOUBLE"
 _MATCH_FIELDS = pa.schema({"id": pa.int64(), "position": pa.int32(), "match_id": pa.int64(), "score": pa.float64()})
@@ -38,12 +45,24 @@ def best_matches(seekers: DataFrame, targets: DataFrame, k: int, excluded: DataF
     if n_targets <= block_size:
         return _match_block(seekers, targets, k, excluded)
 
-    longest = materialize(targets.orderBy(length(F.col("factors")).desc(), "id").limit(block_size))
-    first_matches = materialize(_match_block(seekers, longest, k, excluded))
-    n_cones = min(MAX_CONES, block_size, ceil(_CONES_PER_BLOCK * (n_targets - block_size) / block_size))
+    def best(*matches: DataFrame) -> DataFrame:
+        return top_k_per_group(DataFrame.unionByName(*matches), ["id"], [F.desc("score"), "match_id"], k)
+
+    seekers = seekers.select("id", F.col("factors").cast("array<double>"))
+    n_longest = ceil(_LONGEST_SHARE * block_size)
+    longest = materialize(targets.orderBy(length(F.col("factors")).desc(), "id").limit(n_longest))
+    n_cones = min(MAX_CONES, block_size, ceil(_CONE_DENSITY * sqrt(n_targets)))
     members, cones = _group_into_cones(targets.join(longest, "id", "left_anti"), n_cones)
-    further_matches = _match_cones(_plan_visits(seekers, first_matches, cones, k), members, cones, k, excluded)
-    return top_k_per_group(first_matches.unionByName(further_matches), ["id"], [F.desc("score"), "match_id"], k)
+    nearest = _match_block(seekers, cones.withColumnRenamed("cone", "id"), 1)
+    at_home = Snapshot(seekers.join(nearest.select("id", F.col("match_id").alias("cone")), "id"))
+    home_matches = _match_cones(at_home.rows, members, cones, k, excluded)
+    first_matches = materialize(best(_match_block(seekers, longest, k, excluded), home_matches))
+    visits = _plan_visits(at_home.rows, first_matches, cones, k)
+    if log.isEnabledFor(logging.INFO):
+        visited = visits.select("cone").union(at_home.rows.select("cone")).join(F.broadcast(cones), "cone")
+        scored = (visited.agg(F.sum("size")).first()[0] or 0) + at_home.count * n_longest
+        log.info("scoring %d of %d pairs", scored, at_home.count * n_targets)
+    return best(first_matches, _match_cones(visits, members, cones, k, excluded))
 
 
 def _match_block(seekers: DataFrame, block: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
@@ -99,13 +118,14 @@ def _group_into_cones(targets: DataFrame, n_cones: int) -> tuple[DataFrame, Data
 
 
 def _plan_visits(seekers: DataFrame, first_matches: DataFrame, cones: DataFrame, k: int) -> DataFrame:
-    """Pair each seeker with the cones that could equal or beat the last of its first ``k`` matches."""
+    """Pair each seeker with the cones, other than its own ``cone``, that could equal or beat its ``k``-th match."""
     floors = first_matches.where(F.col("position") == k - 1).select("id", "score")
     floor = F.coalesce("score", F.lit(float("-inf"))).alias("floor")
     shared = seekers.sparkSession.sparkContext.broadcast(cones.toArrow())
-    bounded = seekers.join(floors, "id", "left").select("id", F.col("factors").cast("array<double>"), floor)
-    schema = "id BIGINT, factors ARRAY<DOUBLE>, floor DOUBLE, cone BIGINT"
-    return materialize(bounded.mapInArrow(lambda batches: promising_cones(batches, shared.value), schema))
+    bounded = seekers.join(floors, "id", "left").select("id", "factors", floor, F.col("cone").alias("home"))
+    schema = "id BIGINT, factors ARRAY<DOUBLE>, floor DOUBLE, home BIGINT, cones ARRAY<BIGINT>"
+    routes = materialize(bounded.mapInArrow(lambda batches: promising_cones(batches, shared.value), schema))
+    return routes.select("id", "factors", "floor", F.explode(F.array_remove("cones", F.col("home"))).alias("cone"))
 
 
 def _own_lane(lane: str) -> Column:

@@ -25,18 +25,22 @@ def lookup(
     *,
     keys_from: DataFrame | None = None,
     max_rows: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``values``, which has one row per ``key``; ``how`` is inner, left, left_semi or left_anti.
 
     Small ``values`` are broadcast. Otherwise the keys that are hot in ``rows`` are salted. Finding them reads the key
     column once more: from ``keys_from``, if that is a cheaper table with the same hot keys, and not at all if
-    ``max_rows``, a known bound on the rows, rules them out.
+    ``max_rows``, a known bound on the rows, rules them out, or if ``counts`` lists each key's number of rows.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a {how} join would repeat the values of hot keys")
     if fits_broadcast(values):
         return rows.join(values, key, how)
-    hot = HotKeys.find(rows if keys_from is None else keys_from, key, max_rows)
+    if counts is None:
+        hot = HotKeys.find(rows if keys_from is None else keys_from, key, max_rows)
+    else:
+        hot = HotKeys.from_counts(counts, key)
     return hot.join(hot.salt(rows), values, how).drop("_piece")
 
 
@@ -73,8 +77,15 @@ class HotKeys:
         if max_rows is not None and max_rows <= rows_per_piece:
             return cls(key)
         fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / rows_per_piece)
-        pieces = F.least(F.ceil(F.count("*") / (fraction * rows_per_piece)), F.lit(MAX_PIECES)).cast("int")
-        counted = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).agg(pieces.alias("_pieces"))
+        sampled = rows.select(key).sample(fraction=fraction, seed=0)
+        return cls.from_counts(sampled.groupBy(key).agg(F.count("*") / fraction), key)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str) -> "HotKeys":
+        """Pick the hot values from a table of two columns: each value of ``key`` and its number of rows."""
+        spark = counts.sparkSession
+        pieces = F.least(F.ceil(F.col("_rows") / ROWS_PER_JOIN_KEY.of(spark)), F.lit(MAX_PIECES)).cast("int")
+        counted = counts.toDF(key, "_rows").select(key, pieces.alias("_pieces"))
         # Fixing the list here guarantees that both sides of the join see the same one.
         hot = counted.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces"), key).limit(MAX_HOT_KEYS).toArrow()
         return cls(key, F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None)
@@ -102,4 +113,6 @@ class HotKeys:
         return cached(salted.repartition(*self.join_columns).sortWithinPartitions(*self.join_columns))
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.pieces, self.key, "left").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+        pieces = self.pieces.withColumnRenamed(self.key, "_hot")
+        joined = rows.join(pieces, F.col(self.key).eqNullSafe(F.col("_hot")), "left").drop("_hot")
+        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))

@@ -53,13 +53,15 @@ def link_graph(articles: DataFrame, path: str, title_ids: bool = False) -> Graph
     With ``title_ids``, vertices are 32-bit title ids instead of keys, so pages and targets whose ids collide merge.
     """
     stored = Snapshot(_outlines(articles), n_links=F.sum(F.size("links")))
-    titles, links = stored.rows, _links(stored.rows)
+    titles = stored.rows.withColumn("page_key", title_id(F.col("page_key"))) if title_ids else stored.rows
+    links = _links(titles)
+    pairs = links.groupBy(*ENDS).agg(F.count("*").alias("n_links"))
     if title_ids:
-        titles = titles.withColumn("page_key", title_id(F.col("page_key")))
-        links = links.withColumns({end: title_id(F.col(end)) for end in ENDS})
+        # The id is costly, so a target gets it once per pair and not once per link.
+        merged = pairs.withColumn("dst", title_id(F.col("dst"))).groupBy(*ENDS)
+        pairs = links = materialize(merged.agg(F.sum("n_links").alias("n_links")))
     vertices = write_table(_distinct_pages(titles).select(F.col("page_key").alias("id"), "title"), f"{path}/vertices")
 
-    pairs = links.groupBy("src", "dst").agg(F.count("*").alias("n_links"))
     targets = vertices.select(F.col("id").alias("dst"))
     resolved = lookup(pairs, targets, "dst", "left_semi", keys_from=links, max_rows=stored.measures["n_links"])
     edges = write_table(resolved.select(*pairs.columns), f"{path}/edges")

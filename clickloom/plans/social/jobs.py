@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.graph import Graph
 from clickloom.plans.social import network, reports
 from clickloom.storage.folders import new_run_folder
 from clickloom.storage.outputs import JobResult, write_table
+from clickloom.storage.scratch import materialize
 
 
 def report_social_graph(people: DataFrame, likes: DataFrame, output: str) -> JobResult:
-    """Write a table ``profiles`` with a row per person, and the seven text ``reports``."""
-    graph = network.social_graph(people, likes)
+    """Write a table ``profiles`` with a row per person, and the seven text ``reports``.
+
+    ``people`` is read once and ``likes`` twice: for the degrees, and to attach the people to both ends.
+    """
+    vertices = materialize(network.with_balance(network.social_graph(people, likes)).vertices)
+    triplets = materialize(Graph(vertices, likes).triplets(["name", "age"]))
     folder = new_run_folder(people.sparkSession, output)
-    profiles = write_table(network.person_profiles(graph), f"{folder}/profiles")
-    lines = reports.profile_reports(profiles).unionByName(reports.like_report(network.like_triplets(graph)))
+    profiles = write_table(network.person_profiles(vertices, triplets), f"{folder}/profiles")
+    lines = reports.profile_reports(profiles).unionByName(reports.like_report(network.positive_likes(triplets)))
     reports.write_reports(lines, f"{folder}/reports")
     oldest = F.col("oldest.id").alias("oldest_follower_id")
     columns = ("id", "name", "age", "in_deg", "out_deg", "balanced", oldest, "mean_follower_age", "component")

@@ -28,9 +28,13 @@ def older_subgraph(graph: Graph, min_age: int = OLDER_AGE) -> Graph:
 
 def like_triplets(graph: Graph) -> DataFrame:
     """List the likes of positive weight with the name and age at both ends, marking the ``strong`` ones."""
-    triplets = graph.filter_edges(F.col("weight") > LIKE_ABOVE).triplets(["name", "age"])
-    strong = _is_strong().alias("strong")
-    return triplets.select("src", "src_name", "src_age", "dst", "dst_name", "dst_age", "weight", strong)
+    return positive_likes(graph.triplets(["name", "age"]))
+
+
+def positive_likes(triplets: DataFrame) -> DataFrame:
+    """Return :func:`like_triplets` from edges that already have the names and ages."""
+    positive, strong = triplets.where(F.col("weight") > LIKE_ABOVE), _is_strong().alias("strong")
+    return positive.select("src", "src_name", "src_age", "dst", "dst_name", "dst_age", "weight", strong)
 
 
 def with_balance(graph: Graph) -> Graph:
@@ -44,18 +48,7 @@ def follower_stats(graph: Graph) -> DataFrame:
     ``oldest`` holds the ``id``, ``name`` and ``age`` of the oldest follower. The smallest id wins a tie, and it is
     null if no follower has an age.
     """
-    age = F.col("src_age")
-    youth = (-age.cast("bigint")).alias("youth")
-    follower = F.struct(youth, F.col("src").alias("id"), F.col("src_name").alias("name"), age.alias("age"))
-    return graph.aggregate_neighbors(
-        ["name", "age"],
-        F.count("*").alias("n_edges"),
-        F.count(age).alias("n_aged"),
-        F.min(age).alias("min_age"),
-        F.max(age).alias("max_age"),
-        F.avg(age).alias("mean_age"),
-        F.min(F.when(age.isNotNull(), follower)).dropFields("youth").alias("oldest"),
-    )
+    return graph.aggregate_neighbors(["name", "age"], *_follower_measures())
 
 
 def oldest_followers(graph: Graph) -> DataFrame:
@@ -65,11 +58,13 @@ def oldest_followers(graph: Graph) -> DataFrame:
     return people.select("id", "name", *follower)
 
 
-def person_profiles(graph: Graph) -> DataFrame:
-    """Give every person their degrees, follower statistics and ``component`` among the older people."""
-    components = connected_components(older_subgraph(graph)).select("id", "component")
-    followers = follower_stats(graph).select("id", "oldest", F.col("mean_age").alias("mean_follower_age"))
-    return with_balance(graph).join_vertices(followers).join_vertices(components).vertices
+def person_profiles(people: DataFrame, triplets: DataFrame) -> DataFrame:
+    """Add follower statistics and the ``component`` among the older people, from edges with names and ages."""
+    among_older = (F.col("src_age") >= OLDER_AGE) & (F.col("dst_age") >= OLDER_AGE)
+    components = connected_components(Graph(people.where(F.col("age") >= OLDER_AGE), triplets.where(among_older)))
+    followers = triplets.groupBy(F.col("dst").alias("id")).agg(*_follower_measures())
+    summary = followers.select("id", "oldest", F.col("mean_age").alias("mean_follower_age"))
+    return Graph(people, triplets).join_vertices(summary).join_vertices(components.select("id", "component")).vertices
 
 
 def mutual_likes(likes: DataFrame) -> DataFrame:
@@ -104,5 +99,19 @@ def hops_to_most_liked(graph: Graph) -> DataFrame:
     return distances.select("id", F.lit(hub_id).cast("bigint").alias("hub_id"), "hops")
 
 
+def _follower_measures() -> list[Column]:
+    age = F.col("src_age")
+    youth = (-age.cast("bigint")).alias("youth")
+    follower = F.struct(youth, F.col("src").alias("id"), F.col("src_name").alias("name"), age.alias("age"))
+    return [
+        F.count("*").alias("n_edges"),
+        F.count(age).alias("n_aged"),
+        F.min(age).alias("min_age"),
+        F.max(age).alias("max_age"),
+        F.avg(age).alias("mean_age"),
+        F.min(F.when(age.isNotNull(), follower)).dropFields("youth").alias("oldest"),
+    ]
+
+
 def _is_strong() -> Column:
     return F.col("weight") > STRONG_ABOVE

@@ -9,7 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from clickloom import settings
 from clickloom.errors import NotConvergedError
+from clickloom.operators import hops
 from clickloom.operators.components import connected_components
 from clickloom.operators.graph import Graph
 from clickloom.operators.hops import hops_to
@@ -17,9 +19,10 @@ from clickloom.operators.kernels import local_leaders
 from clickloom.operators.pagerank import converged_pagerank, pagerank
 from clickloom.plans.links.queries import pagerank_converged
 from clickloom.plans.links.sql import LINKED_PAIRS, PAGE_VERTICES
+from clickloom.storage.scratch import Snapshot
 from tests.support import file_contents, run_sql, session_options, tuples
 
-TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1, settings.LINKS_PER_TASK.option: 1}
 
 # A hub, closed cycles of two, three and five pages, a self-loop, a dead end and parallel edges.
 SLOW_TO_SETTLE = [
@@ -73,7 +76,7 @@ def exact_ranks(ids: list, edges: list[tuple], reset: float = 0.15) -> np.ndarra
 def test_one_batch_of_links_is_resolved_completely(edges):
     sources, targets = map(list, zip(*edges))
     batch = pa.record_batch({"src": sources, "dst": targets, "src_hash": sources, "dst_hash": targets})
-    [found] = local_leaders([batch])
+    [found] = local_leaders([batch[:1], batch[1:]], size=len(edges))
     assert dict(zip(found["id"].to_pylist(), found["leader"].to_pylist())) == smallest_connected(edges)
 
 
@@ -104,6 +107,22 @@ def test_hops_along_one_way_and_two_way_chains_with_bypasses_and_cycles(spark):
     assert found == [(id, distances.get(id)) for id, _ in found]
 
 
+def test_a_wide_deep_graph_takes_shortcuts_and_settled_vertices_are_stored_once(spark, monkeypatch):
+    levels = []
+
+    def record(rows, **measures):
+        snapshot = Snapshot(rows, **measures)
+        levels.extend([snapshot.count] if rows.columns == ["id", "hops"] else [])
+        return snapshot
+
+    monkeypatch.setattr(hops, "Snapshot", record)
+    edges = [(vertex, vertex // 5 * 5 - step) for vertex in range(5, 305) for step in range(1, 6)]
+    distances = distances_to(edges, 0)
+    assert tuples(hops_to(graph_of(spark, edges), 0)) == [(id, distances.get(id)) for id in range(-1, 305)]
+    assert sum(levels) == len(distances)
+    assert len(levels) <= hops.PLAIN_LEVELS + 8
+
+
 @pytest.mark.parametrize(("iterations", "reset", "initial_rank"), [(1, 0.15, 1.0), (8, 0.3, None)])
 def test_fixed_iterations(spark, iterations, reset, initial_rank):
     ids, found = zip(*tuples(pagerank(graph_of(spark, SLOW_TO_SETTLE), iterations, reset, initial_rank)))

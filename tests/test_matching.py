@@ -7,6 +7,7 @@ import pytest
 from clickloom import settings
 from clickloom.operators.kernels import promising_cones
 from clickloom.operators.matching import best_matches
+from clickloom.storage.scratch import materialize
 from tests.support import session_options, tuples
 
 VECTORS = "id BIGINT, factors ARRAY<FLOAT>"
@@ -45,4 +46,16 @@ def test_cones_that_cannot_reach_the_floor_are_not_visited():
         }
     )
     seeker = pa.record_batch({"id": [0], "factors": [[2.0, 0.0]], "floor": [1.5]})
-    assert [batch["cone"].to_pylist() for batch in promising_cones([seeker], cones)] == [[1, 4]]
+    assert [batch["cones"][0].as_py() for batch in promising_cones([seeker], cones)] == [[1, 4]]
+
+
+def test_neighbours_among_many_unit_vectors_are_exact_and_few_pairs_are_scored(spark, caplog):
+    vectors = np.random.default_rng(0).normal(size=(120_000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    targets = materialize(spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "factors": list(vectors)})))
+    with caplog.at_level("INFO", "clickloom.operators.matching"):
+        found = tuples(best_matches(targets.where("id < 200"), targets, 10))
+    expected = [np.argsort(-vectors @ vector)[:10] for vector in vectors[:200]]
+    assert [row[2] for row in found] == np.ravel(expected).tolist()
+    scored, pairs = caplog.records[-1].args
+    assert pairs == 200 * len(vectors) and scored < 0.1 * pairs

@@ -28,11 +28,13 @@ def test_salted_joins_equal_plain_joins(spark, how):
         assert_same_table(lookup(rows, values, "key", how), rows.join(values, "key", how))
 
 
-def test_copies_of_one_row_are_spread_over_the_join_tasks(spark, skewed):
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_copies_of_one_row_are_spread_over_the_join_tasks(spark, skewed, hot_key):
     values = spark.range(30_000).select(F.col("id").alias("key"), F.col("id").alias("value"))
     limits = {settings.ROWS_PER_JOIN_KEY.option: 200, "spark.sql.shuffle.partitions": 12}
     with session_options(spark, SPLIT_EVERYTHING | limits):
-        sizes = [n for _, n in tuples(lookup(skewed, values, "key").groupBy(F.spark_partition_id()).count())]
+        joined = lookup(skewed.replace(0, hot_key), values, "key", "left")
+        sizes = [n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 30_000
     assert max(sizes) < 5_000
 
