@@ -5,6 +5,8 @@ import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from importlib import import_module
+from inspect import signature
+from itertools import chain
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +41,8 @@ def _ranked_pages(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _trending_hashtags(spark: SparkSession, args: argparse.Namespace) -> str:
     """sliding hashtag counts, from the status files that are new in a folder"""
-    job = Trending(status_stream(spark, args.input, args.format), args.output, _print_slide, disorder=args.disorder).job
+    statuses = status_stream(spark, args.input, args.format)
+    job = Trending(statuses, args.output, _print_slide, disorder=args.disorder, ascending=args.ascending).job
     job.catch_up()
     job.flush()
     return args.output
@@ -48,7 +51,8 @@ def _trending_hashtags(spark: SparkSession, args: argparse.Namespace) -> str:
 def _live_feed_trending(spark: SparkSession, args: argparse.Namespace) -> str:
     """sliding hashtag counts without end, from any streaming source (INPUT is - if it has no path)"""
     feed = message_feed(spark, args.format, None if args.input == "-" else args.input, dict(args.source_option))
-    live_trending(with_heartbeat(feed), args.output, _print_slide).job.start().awaitTermination()
+    job = live_trending(with_heartbeat(feed), args.output, _print_slide, ascending=args.ascending).job
+    job.start().awaitTermination()
     return args.output
 
 
@@ -59,7 +63,9 @@ def _movie_recommender(spark: SparkSession, args: argparse.Namespace) -> str:
     if unreadable := answers.invalid.where("line != ''").first():
         raise BadLineError(f"{unreadable.line!r} in answers.dat is not item_id::rating")
     ratings, movies = (files.matching(glob, optional=False) for glob in ("ratings*", "movies.dat"))
-    return recommend_for_new_user(ratings, movies, answers.valid, args.output, seed=args.seed).folder
+    result = recommend_for_new_user(ratings, movies, answers.valid, args.output, seed=args.seed)
+    print(*chain.from_iterable(result.summary.values()), sep="\n", flush=True)
+    return result.folder
 
 
 def _social_graph_report(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -80,9 +86,11 @@ def _file_preview(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> str:
     """the ready-made result named by --query, as a Parquet table, from a data folder"""
-    result = args.query(spark, args.input)
     folder = new_run_folder(spark, args.output)
-    result.write.parquet(f"{folder}/{args.query.__name__}")
+    # What the query stores goes beside its result. Saved progress is shared by all runs, so that a later one resumes.
+    places = {"output": folder, "progress": f"{args.output}/progress"}
+    wanted = {name: path for name, path in places.items() if name in signature(args.query).parameters}
+    args.query(spark, args.input, **wanted).write.parquet(f"{folder}/{args.query.__name__}")
     return folder
 
 
@@ -113,7 +121,7 @@ def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
     add("master", help="Spark master URL, such as local[4] or yarn")
     add("job", choices=JOBS, metavar="job", help="one of the jobs below")
     add("input", help="file, folder or glob on any file system that Spark can reach")
-    add("output", help="folder for the results; nothing in it is ever replaced")
+    add("output", help="folder for the results; nothing in it is ever deleted")
     add("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark option")
     add("--lf-only", action="store_true", help="treat a carriage return in text input as text, not as a line end")
     add("--project", default=ENGLISH, help="project code of the pages to count (default: %(default)s)")
@@ -123,7 +131,8 @@ def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
     add("--seed", default=0, type=int, help="seed of the models and the candidate sample (default: %(default)s)")
     add("--format", default="parquet", help="format of the message stream (default: %(default)s)")
     add("--source-option", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="live source option")
-    add("--disorder", default=IN_ORDER, help="how far status files may be out of arrival order (default: %(default)s)")
+    add("--disorder", default=IN_ORDER, help="how long windows stay open for late statuses (default: %(default)s)")
+    add("--ascending", action="store_true", help="list the rarest hashtags first")
     add("--query", type=_ready_made_query, metavar="SUBJECT.NAME", help="such as traffic.views_per_day")
     args = parser.parse_args(arguments)
     if args.job == "query_job" and args.query is None:

@@ -7,7 +7,3 @@ class BadLineError(ValueError):
 
 class NotConvergedError(RuntimeError):
     """An iterative algorithm reached its iteration limit before it had settled."""
-
-
-class LateRowsError(RuntimeError):
-    """A stream received rows for windows that it had already closed."""

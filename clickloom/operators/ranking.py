@@ -33,16 +33,18 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int)
 
 
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``position``, which numbers all rows from 0 in the given order.
+    """Add ``position``, which numbers all rows from 0 in the given order."""
+    return number_sorted(rows.orderBy(*order))
 
-    The rows are sorted into ranges and stored, which fixes the range boundaries. Each range then counts on from the
-    ranges before it, so only one count per range is collected.
+
+def number_sorted(ordered: DataFrame) -> DataFrame:
+    """Add ``position``, which numbers rows that are already sorted from 0.
+
+    The sorted ranges are stored, which fixes their boundaries. Each range then counts on from the ranges before it, so
+    only one count per range is collected.
     """
-    ranges = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "position": F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-        )
-    )
+    in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
+    ranges = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "position": in_range}))
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.get(F.lit(list(starts)), F.col("_range"))

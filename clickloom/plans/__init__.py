@@ -3,4 +3,7 @@
 In every package, ``queries`` holds the ready-made functions of ``(spark, data_dir)`` and ``sql`` states the same
 results in DuckDB SQL for cross-checking. ``jobs`` holds the whole file-to-file jobs. The other modules take and return
 DataFrames.
+
+A query that stores something, such as a model, a graph or quarantined lines, also takes ``output``, the folder for it.
+Without one it uses a fresh folder inside the shared checkpoint folder.
 """

@@ -11,7 +11,7 @@ PREVIEW_LINE = "%s:%s:%s"
 
 
 def preview_files(files: TextFiles, output: str) -> JobResult:
-    """Write each file's first two lines to ``preview``. The files are read to the end, so damage shows here."""
+    """Write each file's first two lines to ``preview``. Only the heads of the files are read."""
     preview = materialize(first_lines(files))
     folder = new_run_folder(files.spark, output)
     write_lines(preview.orderBy("file_name", "position"), f"{folder}/preview", PREVIEW_LINE, *preview.columns)

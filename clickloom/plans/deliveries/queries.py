@@ -11,7 +11,7 @@ from clickloom.concurrency import map_concurrently
 from clickloom.plans.deliveries.inspection import file_sizes, first_lines
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import TextFiles, restore_files
-from clickloom.storage.scratch import scratch_folder
+from clickloom.storage.scratch import output_folder
 
 # The numbered dump parts whose number ends in 1.
 DUMP_GLOB = "part*1"
@@ -45,7 +45,7 @@ def file_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, previews)
 
 
-def job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_entry_point(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines in each output folder after the text jobs have been started through the command line.
 
     An end-to-end check that each job can be reached by name and writes a line for every row.
@@ -54,7 +54,7 @@ def job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run_and_count(job: str) -> list[DataFrame]:
         table, outputs = _TEXT_JOBS[job]
-        arguments = [spark.sparkContext.master, job, inputs[table].path, scratch_folder(spark, job)]
+        arguments = [spark.sparkContext.master, job, inputs[table].path, output_folder(spark, output, job)]
         written = cli.run(cli.parse_arguments([*arguments, "--lf-only", "--table", "delivered_log"]), spark)
         lines = {folder: TextFiles(spark, f"{written}/{folder}", lf_only=True).lines() for folder in outputs}
         return [text.agg(F.lit(job), F.lit(folder), F.count("*")) for folder, text in lines.items()]

@@ -1,6 +1,6 @@
 """The message archive: landing the stream in it, and batch analyses over it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.messages import hashtags, is_hashtag, tokens
@@ -11,8 +11,14 @@ from clickloom.plans.hashtags.trends import TREND_WINDOW
 from clickloom.sources.tables import SCHEMAS, read_parts
 from clickloom.storage import folders
 from clickloom.storage.keyed_table import KeyedTable
+from clickloom.storage.scratch import Snapshot, materialize
 from clickloom.streaming.job import StreamJob
-from clickloom.streaming.windows import SlidingWindow, window_counts
+from clickloom.streaming.windows import SlidingWindow, window_bounds, window_counts
+
+# The index of archived ids keeps each run of 2 ** 20 ids together, in one of this many folders.
+_RANGE_BITS = 20
+_INDEX_FOLDERS = 1024
+_INDEX_SCHEMA = "status_id BIGINT, indexed_at TIMESTAMP"
 
 
 def first_deliveries(statuses: DataFrame, *columns: str) -> DataFrame:
@@ -30,19 +36,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def archive_job(statuses: DataFrame, path: str, checkpoint: str) -> StreamJob:
     """Append the first delivery of each status in a stream to a table divided by ``received_day``.
 
-    A redelivery may come any time later, so new ids are checked against the table instead of against stream state that
-    could never be released. The same check makes a replayed batch add only what is missing.
+    A redelivery may come any time later, so new ids are checked against an index in the table's folder instead of
+    against stream state that could never be released. A batch reads only the id ranges that it touches.
     """
-
-    def append_new(batch: DataFrame, _label: str) -> None:
-        lowest, highest = batch.agg(F.min("status_id"), F.max("status_id")).first()
-        # Ids tend to grow with time, so their range lets the scan skip most stored files.
-        stored = read_archive(batch.sparkSession, path).where(F.col("status_id").between(lowest, highest))
-        arrived = first_deliveries(batch, "received_at", "created_at", "author_id", "text")
-        new = arrived.join(stored, "status_id", "left_anti").withColumn("received_day", utc_date(F.col("received_at")))
-        new.write.mode("append").partitionBy("received_day").parquet(path)
-
-    return StreamJob(statuses, "append", [append_new], checkpoint)
+    return StreamJob(statuses, "append", [lambda batch, _: _append_new(batch, path)], checkpoint)
 
 
 def token_counts(statuses: DataFrame) -> DataFrame:
@@ -63,8 +60,46 @@ def backfill_windows(statuses: DataFrame, table: KeyedTable, window: SlidingWind
     """Recount the ``created_at`` windows that ``statuses`` fall in, and replace those windows in ``table``.
 
     Unlike the stream, this counts each status once and however late it came. Every tag gets a ``position`` in its
-    window. Stored windows that ``statuses`` do not reach are left alone.
+    window. A window left without tags is removed, and stored windows that ``statuses`` do not reach are left alone.
     """
+    ranked = number_rows_per_group(recount_windows(statuses, window), "window_start", [F.desc("n"), "tag"])
+    slides = statuses.select(F.window("created_at", f"{window.slide} seconds")["start"].alias("slide")).distinct()
+    table.upsert(ranked, deleted=slides.select(window.over("slide")).select(*window_bounds()))
+
+
+def recount_windows(statuses: DataFrame, window: SlidingWindow = TREND_WINDOW) -> DataFrame:
+    """Count tags in windows of ``created_at``, taking each status once, from its first delivery."""
     tagged = first_deliveries(statuses.withColumn("tags", hashtags(F.col("text"))), "created_at", "tags")
-    counts = window_counts(tagged.select("created_at", F.explode("tags").alias("tag")), "created_at", "tag", window)
-    table.upsert(number_rows_per_group(counts, "window_start", [F.desc("n"), "tag"]))
+    return window_counts(tagged.select("created_at", F.explode("tags").alias("tag")), "created_at", "tag", window)
+
+
+def _append_new(batch: DataFrame, path: str) -> None:
+    """Index the new statuses of a batch and then append them.
+
+    A failure can come between the two. So a delivery that the index already lists, at the same time of arrival, is
+    looked for in the table itself, on its own day.
+    """
+    spark = batch.sparkSession
+    touched = (f"{path}/_ids/id_range={row.id_range}" for row in batch.select(_id_range()).distinct().collect())
+    index = read_parts(spark, _INDEX_SCHEMA, [folder for folder in touched if folders.exists(spark, folder)])
+    arrived = first_deliveries(batch, "received_at", "created_at", "author_id", "text").join(index, "status_id", "left")
+    unknown, day = F.col("indexed_at").isNull(), utc_date(F.col("received_at"))
+    firsts = Snapshot(
+        arrived.where(unknown | (F.col("indexed_at") == F.col("received_at"))).withColumn("received_day", day),
+        first_day=F.min(F.when(~unknown, F.col("received_day"))).cast("string"),
+        last_day=F.max(F.when(~unknown, F.col("received_day"))).cast("string"),
+    )
+    entries = firsts.rows.where(unknown).select("status_id", F.col("received_at").alias("indexed_at"), _id_range())
+    entries.hint("rebalance", "id_range").write.mode("append").partitionBy("id_range").parquet(f"{path}/_ids")
+
+    new, days = firsts.rows.drop("indexed_at"), (firsts.measures["first_day"], firsts.measures["last_day"])
+    if all(days):
+        stored = read_archive(spark, path).where(F.col("received_day").between(*days))
+        doubtful = materialize(firsts.rows.where(~unknown).select("status_id"))
+        new = new.join(stored.join(doubtful, "status_id", "left_semi"), "status_id", "left_anti")
+    new.write.mode("append").partitionBy("received_day").parquet(path)
+    firsts.discard()
+
+
+def _id_range() -> Column:
+    return F.pmod(F.shiftright("status_id", _RANGE_BITS), F.lit(_INDEX_FOLDERS)).alias("id_range")

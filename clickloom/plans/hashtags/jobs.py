@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from clickloom.plans.hashtags.slides import Slide, SlideFiles, TopTags, log_slide
-from clickloom.plans.hashtags.trends import IN_ORDER, TREND_WINDOW, arrival_windows_job, windows_table
+from clickloom.plans.hashtags.trends import IN_ORDER, TREND_WINDOW, arrival_windows_job
 from clickloom.sources.statuses import stamp_arrival
 from clickloom.streaming.windows import SlidingWindow
 
@@ -14,7 +14,8 @@ class Trending:
     """The trending job over a stream of ``received_at`` and ``text``.
 
     ``output`` gets the table ``windows``, the text ``slides`` and the ``checkpoint``, and a job on the same ``output``
-    continues where the last one stopped. Each slide's ten most frequent tags go to ``on_slide``.
+    continues where the last one stopped. Each slide's ten most frequent tags go to ``on_slide``. With ``ascending``,
+    the slides and those lists start from the rarest tag instead.
     """
 
     def __init__(
@@ -24,18 +25,24 @@ class Trending:
         on_slide: Callable[[Slide], None] = log_slide,
         window: SlidingWindow = TREND_WINDOW,
         disorder: str = IN_ORDER,
+        ascending: bool = False,
     ):
-        self.table = windows_table(statuses.sparkSession, f"{output}/windows")
-        sinks = [self.table.upsert, SlideFiles(output), TopTags(on_slide)]
-        self.job = arrival_windows_job(statuses, sinks, f"{output}/checkpoint", window, disorder)
+        self.slides = SlideFiles(output, ascending)
+        sinks = [self.slides, TopTags(on_slide, ascending=ascending)]
+        self.job = arrival_windows_job(statuses, output, sinks, window, disorder)
+        self.table = self.job.table
 
 
 def live_trending(
-    feed: DataFrame, output: str, on_slide: Callable[[Slide], None] = log_slide, window: SlidingWindow = TREND_WINDOW
+    feed: DataFrame,
+    output: str,
+    on_slide: Callable[[Slide], None] = log_slide,
+    window: SlidingWindow = TREND_WINDOW,
+    ascending: bool = False,
 ) -> Trending:
     """Set up :class:`Trending` on any stream with a ``text`` column, timing each message by the clock on arrival.
 
     ``job.start()`` then runs it without end. Time moves on only with the rows, so a feed that can fall silent should
     come through :func:`clickloom.sources.statuses.with_heartbeat`.
     """
-    return Trending(stamp_arrival(feed.select("text")), output, on_slide, window)
+    return Trending(stamp_arrival(feed.select("text")), output, on_slide, window, ascending=ascending)

@@ -8,43 +8,42 @@ from clickloom.plans.hashtags.slides import TOP_TAG_COLUMNS, TopTags
 from clickloom.plans.links.pages import pages_of
 from clickloom.sources.articles import parse_articles
 from clickloom.sources.tables import read_table
-from clickloom.storage.scratch import materialize, scratch_folder
+from clickloom.storage.scratch import materialize, output_folder
 from clickloom.streaming.replay import Replay
 
 
-def trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_hashtags_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag counts in two-minute windows that slide every 30 seconds, also written as a text folder per slide.
 
     Shows what is being talked about at any moment. Each slide's ten most frequent tags are logged as it finishes.
     """
     replay = _replay(spark, data_dir)
-    trending = Trending(replay.stream, scratch_folder(spark, "trending"))
+    trending = Trending(replay.stream, output_folder(spark, output, "trending"))
     replay.feed(trending.job)
     trending.job.flush()
     return trending.table.read()
 
 
-def trending_hashtags_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_hashtags_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored window counts of a stream that is stopped with windows open and resumed from its checkpoint.
 
     They equal those of an uninterrupted run, so the job can be stopped for a deployment at any time.
     """
-    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "restarted-windows")
-    table = trends.windows_table(spark, f"{folder}/windows")
-    job = trends.arrival_windows_job(replay.stream, [table.upsert], f"{folder}/checkpoint")
+    replay = _replay(spark, data_dir)
+    job = trends.arrival_windows_job(replay.stream, output_folder(spark, output, "restarted-windows"))
     replay.feed(job)
     job.flush()
-    return table.read()
+    return job.table.read()
 
 
-def live_feed_trending_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_feed_trending_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Window counts by the wall clock, from an endless job that is stopped once it has taken in every message.
 
     This is how a feed without trustworthy timestamps is counted. The windows depend on when the job runs; each tag's
     total does not.
     """
     replay = _replay(spark, data_dir)
-    trending = live_trending(replay.stream, scratch_folder(spark, "live-trending"))
+    trending = live_trending(replay.stream, output_folder(spark, output, "live-trending"))
     query = trending.job.start()
     try:
         for _ in replay.deliveries():
@@ -55,87 +54,86 @@ def live_feed_trending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.table.read()
 
 
-def hashtag_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_top_ten(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ten most frequent tags of every slide.
 
     Each list is handed to a callback as its slide finishes, which is where a dashboard would attach.
     """
-    return _ten_tags(spark, data_dir, ascending=False)
+    return _ten_tags(spark, data_dir, output, ascending=False)
 
 
-def hashtag_rarest_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_rarest_ten(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ten least frequent tags of every slide.
 
     A look at the long tail, where misspellings and spam tags are.
     """
-    return _ten_tags(spark, data_dir, ascending=True)
+    return _ten_tags(spark, data_dir, output, ascending=True)
 
 
-def hashtag_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_event_time_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag counts in windows of the time of writing. Messages with an untrustworthy time are set aside.
 
     Puts delayed messages in the window they belong to, and keeps one wrong clock from closing windows for everybody.
     """
-    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "event-time-windows")
-    table = trends.windows_table(spark, f"{folder}/windows")
-    counting = trends.event_time_windows_job(replay.stream, [table.upsert], f"{folder}/checkpoints/windows")
-    setting_aside = trends.untimely_rows_job(replay.stream, f"{folder}/untimely", f"{folder}/checkpoints/untimely")
+    replay, folder = _replay(spark, data_dir), output_folder(spark, output, "event-time-windows")
+    counting = trends.event_time_windows_job(replay.stream, folder)
+    setting_aside = trends.untimely_rows_job(replay.stream, f"{folder}/untimely", f"{folder}/untimely-checkpoint")
     replay.feed(counting, setting_aside)
     counting.flush()
-    return table.read()
+    return counting.table.read()
 
 
-def hashtag_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_running_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every tag's all-time count and its first and last sighting.
 
     Tells a new tag from an old one that has come back. Tags never expire.
     """
     replay = _replay(spark, data_dir, min_deliveries=3)
-    job = trends.running_totals_job(replay.stream, scratch_folder(spark, "tag-totals"))
+    job = trends.running_totals_job(replay.stream, output_folder(spark, output, "tag-totals"))
     replay.feed(job)
     return job.table.read()
 
 
-def hashtag_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_surges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tags used at least five times in a window, and three times as often as in the two minutes before.
 
     An alert on sudden growth, which tags that are always popular do not set off.
     """
     replay = _replay(spark, data_dir)
-    job = trends.growth_job(replay.stream, scratch_folder(spark, "tag-growth"))
+    job = trends.growth_job(replay.stream, output_folder(spark, output, "tag-growth"))
     replay.feed(job)
     return trends.surges(job.table.read())
 
 
-def approx_window_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_window_tag_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each window's tag uses, with its estimated distinct tags and tagging authors.
 
     Many uses by few authors point to spam, not to a trend.
     """
     replay = _replay(spark, data_dir)
-    job = trends.reach_job(replay.stream, scratch_folder(spark, "tag-reach"))
+    job = trends.reach_job(replay.stream, output_folder(spark, output, "tag-reach"))
     replay.feed(job)
-    return job.table.read()
+    return trends.reach_estimates(job.table.read())
 
 
-def hashtag_page_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_page_mentions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How often, and when last, each encyclopedia page is named by a hashtag.
 
     Connects what people talk about with the article on it. A tag's case does not matter here.
     """
     replay = _replay(spark, data_dir)
     pages = materialize(pages_of(parse_articles(read_table(spark, data_dir, "article_lines"))))
-    job = trends.page_mentions_job(replay.stream, pages, scratch_folder(spark, "page-mentions"))
+    job = trends.page_mentions_job(replay.stream, pages, output_folder(spark, output, "page-mentions"))
     replay.feed(job)
     return job.table.read()
 
 
-def status_stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_stream_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The archive that the stream leaves behind, with each status once.
 
     Feeds redeliver. Keeping only the first delivery gives batch jobs a table that needs no deduplication.
     """
-    replay, folder = _replay(spark, data_dir, min_deliveries=3), scratch_folder(spark, "status-archive")
+    replay, folder = _replay(spark, data_dir, min_deliveries=3), output_folder(spark, output, "status-archive")
     replay.feed(archive.archive_job(replay.stream, f"{folder}/table", f"{folder}/checkpoint"))
     return archive.read_archive(spark, f"{folder}/table")
 
@@ -156,12 +154,12 @@ def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.tag_pairs(read_table(spark, data_dir, "statuses"))
 
 
-def hashtag_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_window_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored windows after a recount from the archive, with late messages in and redeliveries out.
 
     The stream has to decide quickly; this batch job puts its windows right afterwards and ranks all their tags.
     """
-    table = trends.windows_table(spark, scratch_folder(spark, "backfill"), "tag STRING, n BIGINT, position BIGINT")
+    table = trends.windows_table(spark, output_folder(spark, output, "backfill"), "tag STRING, n BIGINT, position BIGINT")
     archive.backfill_windows(read_table(spark, data_dir, "statuses"), table)
     return table.read()
 
@@ -170,10 +168,10 @@ def _replay(spark: SparkSession, data_dir: str, min_deliveries: int = 2) -> Repl
     return Replay.of_statuses(read_table(spark, data_dir, "statuses"), min_deliveries)
 
 
-def _ten_tags(spark: SparkSession, data_dir: str, ascending: bool) -> DataFrame:
-    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "top-tags")
+def _ten_tags(spark: SparkSession, data_dir: str, output: str | None, ascending: bool) -> DataFrame:
+    replay, folder = _replay(spark, data_dir), output_folder(spark, output, "top-tags")
     table = trends.windows_table(spark, f"{folder}/lists", TOP_TAG_COLUMNS)
-    job = trends.arrival_windows_job(replay.stream, [TopTags(ascending=ascending, table=table)], f"{folder}/checkpoint")
+    job = trends.arrival_windows_job(replay.stream, folder, [TopTags(ascending=ascending, table=table)])
     replay.feed(job)
     job.flush()
     return table.read()

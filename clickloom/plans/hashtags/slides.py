@@ -1,22 +1,22 @@
 """Sinks for the tag counts of whole windows: a folder of text per slide, and a top list per slide."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import map_concurrently
 from clickloom.functions.times import utc_stamp
 from clickloom.operators.ranking import top_k_per_group
 from clickloom.storage import folders
 from clickloom.storage.keyed_table import KeyedTable
 from clickloom.storage.scratch import cached
-from clickloom.streaming.windows import is_provisional
+from clickloom.streaming.windows import is_correction, is_provisional
 
 # The layout of the text output: count, then tag.
 COUNT_LINE = "(%s,%s)"
@@ -24,6 +24,7 @@ COUNT_LINE = "(%s,%s)"
 TOP_TAG_COLUMNS = "position INT, tag STRING, n BIGINT"
 
 _ROWS_PER_FETCH = 100_000
+_PARALLEL_MOVES = 16
 
 log = logging.getLogger(__name__)
 
@@ -43,34 +44,47 @@ def log_slide(slide: Slide) -> None:
 
 @dataclass(frozen=True)
 class SlideFiles:
-    """Writes each window to ``slides/window_end=<UTC time>`` as text lines, most frequent tag first.
+    """Writes each window to ``slides/window_end=<UTC time>`` as text lines, most frequent or else rarest tag first.
 
-    A slide's folder appears whole and never changes, so consumers can pick it up at once. Windows that are flushed
-    while still open may yet grow, and go to ``open_slides/<batch label>`` instead.
+    A slide's folder appears whole, so consumers can pick it up at once. A correction takes its place and moves it to
+    ``superseded/<label>``. Windows that are flushed while still open may yet grow, and go to ``open_slides/<label>``.
     """
 
     folder: str
+    ascending: bool = False
 
     def __call__(self, counts: DataFrame, label: str) -> None:
         spark = counts.sparkSession
         target = f"{self.folder}/open_slides/{label}" if is_provisional(label) else f"{self.folder}/slides"
         stamped = counts.withColumn("window_end", utc_stamp(F.col("window_end")))
-        ordered = stamped.orderBy("window_end", F.desc("n"), "tag")
+        ordered = stamped.orderBy("window_end", *_tag_order(self.ascending))
         lines = ordered.select("window_end", F.format_string(COUNT_LINE, "n", "tag"))
+
+        def publish(slide: str) -> None:
+            if is_correction(label):
+                self.withdraw(spark, [slide], label)
+            # A replayed batch finds the slides that its first attempt has published.
+            if not folders.exists(spark, f"{target}/{slide}"):
+                folders.move(spark, f"{staging}/slides/{slide}", f"{target}/{slide}")
+
         with folders.staging_folder(spark, target) as staging:
             lines.write.partitionBy("window_end").text(f"{staging}/slides")
-            for slide in folders.children(spark, f"{staging}/slides"):
-                # A replayed batch finds the slides that its first attempt has published.
-                with suppress(FileExistsError):
-                    folders.move(spark, f"{staging}/slides/{slide}", f"{target}/{slide}")
+            map_concurrently(spark, publish, folders.children(spark, f"{staging}/slides"), _PARALLEL_MOVES)
+
+    def withdraw(self, spark: SparkSession, slides: Iterable[str], label: str) -> None:
+        """Set the published slides with these folder names aside under ``superseded/<label>``, once per label."""
+        for slide in slides:
+            published, archive = f"{self.folder}/slides/{slide}", f"{self.folder}/superseded/{label}"
+            if folders.exists(spark, published) and not folders.exists(spark, f"{archive}/{slide}"):
+                folders.move(spark, published, f"{folders.create(spark, archive)}/{slide}")
 
 
 @dataclass(frozen=True)
 class TopTags:
     """Hands each window's first ``k`` tags to ``on_slide``, oldest window first, and stores them in ``table`` if given.
 
-    The most frequent tags lead, or with ``ascending`` the rarest; the smaller tag wins a tie. After a failure,
-    ``on_slide`` may see the slides of the last batch again.
+    The most frequent tags lead, or with ``ascending`` the rarest; the smaller tag wins a tie. ``on_slide`` sees a
+    slide again if late rows correct it, and may do so after a failure.
     """
 
     on_slide: Callable[[Slide], None] = log_slide
@@ -79,14 +93,17 @@ class TopTags:
     table: KeyedTable | None = None
 
     def __call__(self, counts: DataFrame, label: str) -> None:
-        order = [F.asc("n") if self.ascending else F.desc("n"), "tag"]
-        with cached(top_k_per_group(counts, ["window_end"], order, self.k)) as top:
+        with cached(top_k_per_group(counts, ["window_end"], _tag_order(self.ascending), self.k)) as top:
             if self.table is not None:
                 self.table.upsert(top, label)
             for end, tags in _lists_by_slide(top):
                 self.on_slide(Slide(end, tags, final=not is_provisional(label)))
 
 
+def _tag_order(ascending: bool) -> list[Column]:
+    return [F.asc("n") if ascending else F.desc("n"), F.asc("tag")]
+
+
 def _lists_by_slide(top: DataFrame) -> Iterator[tuple[datetime, list[tuple[int, str]]]]:
     """Fetch the top lists in time order, a bounded number of rows at a time."""
     entries = top.select(F.unix_seconds("window_end").alias("end"), "position", "n", "tag")

@@ -1,8 +1,7 @@
 """Streaming jobs over hashtags. Every occurrence of a tag counts, also within one text and in redeliveries.
 
-Jobs that follow ``received_at`` expect the stream in that order, since it is the time of arrival. ``disorder`` says
-how far a source may stray from it; windows close that much later. With ``ANY_ORDER`` no row can be late, at the price
-that all windows stay in the state.
+Rows may come in any order. A window closes once a row arrives from ``disorder`` beyond its end, and rows for it that
+come even later correct it afterwards. A longer ``disorder`` means more state and fewer corrections.
 """
 
 from collections.abc import Sequence
@@ -17,13 +16,12 @@ from clickloom.functions.times import add_seconds
 from clickloom.storage.keyed_table import KeyedTable
 from clickloom.storage.outputs import write_once
 from clickloom.streaming.job import Sink, StreamJob, UpsertJob
-from clickloom.streaming.windows import SlidingWindow, WindowCountJob, window_bounds
+from clickloom.streaming.windows import SlidingWindow, WindowAggregate, WindowCountJob, WindowJob
 
 # Trends cover the last two minutes and are renewed every half minute.
 TREND_WINDOW = SlidingWindow(length=120, slide=30)
 
 IN_ORDER = "0 seconds"
-ANY_ORDER = "36500 days"
 
 # A sender's clock is trusted if it is at most this many seconds from the time of arrival.
 CLOCK_TOLERANCE = 300
@@ -43,20 +41,20 @@ def windows_table(spark: SparkSession, path: str, columns: str = "tag STRING, n
 
 def arrival_windows_job(
     statuses: DataFrame,
-    sinks: Sequence[Sink],
-    checkpoint: str,
+    folder: str,
+    sinks: Sequence[Sink] = (),
     window: SlidingWindow = TREND_WINDOW,
     disorder: str = IN_ORDER,
 ) -> WindowCountJob:
     """Count tags in sliding windows of ``received_at``."""
-    uses = tag_uses(statuses.withWatermark("received_at", disorder), "received_at")
-    return WindowCountJob.over(uses, "received_at", "tag", window, sinks, checkpoint)
+    uses = tag_uses(statuses, "received_at")
+    return WindowCountJob.over(uses, "received_at", "tag", window, disorder, folder, sinks)
 
 
 def event_time_windows_job(
     statuses: DataFrame,
-    sinks: Sequence[Sink],
-    checkpoint: str,
+    folder: str,
+    sinks: Sequence[Sink] = (),
     window: SlidingWindow = TREND_WINDOW,
     tolerance: int = CLOCK_TOLERANCE,
 ) -> WindowCountJob:
@@ -65,8 +63,8 @@ def event_time_windows_job(
     Untimely rows are removed before the watermark sees them, so one wrong clock cannot close windows early. A timely
     row can trail another by twice the tolerance, which is therefore how long windows stay open.
     """
-    timely = statuses.where(_is_timely(tolerance)).withWatermark("created_at", f"{2 * tolerance} seconds")
-    return WindowCountJob.over(tag_uses(timely, "created_at"), "created_at", "tag", window, sinks, checkpoint)
+    uses = tag_uses(statuses.where(_is_timely(tolerance)), "created_at")
+    return WindowCountJob.over(uses, "created_at", "tag", window, f"{2 * tolerance} seconds", folder, sinks)
 
 
 def untimely_rows_job(statuses: DataFrame, folder: str, checkpoint: str, tolerance: int = CLOCK_TOLERANCE) -> StreamJob:
@@ -85,39 +83,39 @@ def running_totals_job(statuses: DataFrame, folder: str) -> UpsertJob:
 
 
 def growth_job(
-    statuses: DataFrame, folder: str, min_uses: int = 5, window: SlidingWindow = TREND_WINDOW, disorder: str = IN_ORDER
-) -> UpsertJob:
-    """Keep ``n`` and ``previous_n``, the uses one window length earlier, for tags with ``min_uses`` in a window.
+    statuses: DataFrame, folder: str, window: SlidingWindow = TREND_WINDOW, disorder: str = IN_ORDER
+) -> WindowJob:
+    """Keep each tag's uses in the later (``n``) and earlier (``previous_n``) half of windows of double length.
 
-    Both come from the two halves of one double-length window, so the stream is never joined with itself.
+    That way the stream is never joined with itself.
     """
-    uses = tag_uses(statuses.withWatermark("received_at", disorder), "received_at")
-    doubled = uses.select(SlidingWindow(2 * window.length, window.slide).over("received_at"), "received_at", "tag")
-    middle = add_seconds(F.col("window.start"), window.length)
-    halves = doubled.select("window", "tag", (F.col("received_at") >= middle).alias("recent")).groupBy("window", "tag")
-    counts = halves.agg(F.count_if("recent").alias("n"), F.count_if(~F.col("recent")).alias("previous_n"))
-    bounds = middle.alias("window_start"), F.col("window.end").alias("window_end")
-    rows = counts.select(*bounds, "tag", "n", "previous_n").where(F.col("n") >= min_uses)
-    return UpsertJob.of(rows, ["window_start", "tag"], folder)
+    recent = F.col("received_at") >= add_seconds(F.col("window.start"), window.length)
+    halves = {"n": F.count_if(recent), "previous_n": F.count_if(~recent)}
+    growth = WindowAggregate("received_at", SlidingWindow(2 * window.length, window.slide), ["tag"], halves)
+    return WindowJob.of(tag_uses(statuses, "received_at"), growth, disorder, folder)
 
 
-def surges(growth: DataFrame, factor: int = 3) -> DataFrame:
-    """Keep the rows of :func:`growth_job` whose use has grown at least ``factor`` times."""
-    return growth.where(F.col("n") >= factor * F.col("previous_n"))
+def surges(growth: DataFrame, factor: int = 3, min_uses: int = 5, window: SlidingWindow = TREND_WINDOW) -> DataFrame:
+    """From the table of :func:`growth_job`, list the windows in which a tag's use grew at least ``factor`` times."""
+    grown = growth.where((F.col("n") >= min_uses) & (F.col("n") >= factor * F.col("previous_n")))
+    return grown.withColumn("window_start", add_seconds(F.col("window_start"), window.length))
 
 
 def reach_job(
     statuses: DataFrame, folder: str, window: SlidingWindow = TREND_WINDOW, disorder: str = IN_ORDER
-) -> UpsertJob:
-    """Keep each window's exact tag uses and its estimated distinct tags and authors, in two sketches of state."""
-    uses = tag_uses(statuses.withWatermark("received_at", disorder), "received_at", "author_id")
-    reach = uses.groupBy(window.over("received_at")).agg(
-        F.count("*").alias("n_uses"),
-        F.hll_sketch_estimate(distinct_sketch(F.col("tag"), _REACH_PRECISION)).alias("approx_tags"),
-        F.hll_sketch_estimate(distinct_sketch(F.col("author_id"), _REACH_PRECISION)).alias("approx_authors"),
-    )
-    rows = reach.select(*window_bounds(), "n_uses", "approx_tags", "approx_authors")
-    return UpsertJob.of(rows, ["window_start"], folder)
+) -> WindowJob:
+    """Keep each window's exact tag uses, and sketches of its distinct ``tags`` and ``authors``."""
+    counted = {"tags": "tag", "authors": "author_id"}
+    sketches = {name: distinct_sketch(F.col(column), _REACH_PRECISION) for name, column in counted.items()}
+    unions = {name: F.hll_union_agg(name) for name in sketches}
+    reach = WindowAggregate("received_at", window, [], {"n_uses": F.count("*"), **sketches}, unions)
+    return WindowJob.of(tag_uses(statuses, "received_at", "author_id"), reach, disorder, folder)
+
+
+def reach_estimates(reach: DataFrame) -> DataFrame:
+    """Replace the sketches in the table of :func:`reach_job` by ``approx_tags`` and ``approx_authors``."""
+    sketches = ("tags", "authors")
+    return reach.withColumns({f"approx_{name}": F.hll_sketch_estimate(name) for name in sketches}).drop(*sketches)
 
 
 def page_mentions_job(statuses: DataFrame, pages: DataFrame, folder: str) -> UpsertJob:

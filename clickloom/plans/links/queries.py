@@ -9,16 +9,16 @@ from clickloom.plans.links import jobs, pages, readership
 from clickloom.sources.articles import classify_dump_lines, parse_articles
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import restore_files
-from clickloom.storage.scratch import scratch_folder
+from clickloom.storage.scratch import output_folder
 
 
-def article_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_pagerank_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ranks of all pages and of the pages on the default keyword, also written as text.
 
     Finds the central pages of the encyclopedia, and those that are central within one subject.
     """
     dump = restore_files(read_table(spark, data_dir, "article_lines"))
-    return jobs.rank_articles(dump, scratch_folder(spark, "article-ranks")).rows
+    return jobs.rank_articles(dump, output_folder(spark, output, "article-ranks")).rows
 
 
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.link_occurrences(read_articles(spark, data_dir))
 
 
-def link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The edges of the stored graph of links between existing pages.
 
     Extracting links is the costly step; the stored graph can be ranked and searched many times.
     """
-    return _graph(spark, data_dir).edges.toDF("src_key", "dst_key", "n_links")
+    return _graph(spark, data_dir, output).edges.toDF("src_key", "dst_key", "n_links")
 
 
 def missing_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,46 +78,48 @@ def missing_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.missing_targets(read_articles(spark, data_dir))
 
 
-def page_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_link_degrees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each page's incoming and outgoing links, with orphans and dead ends marked.
 
     Readers cannot browse to an orphan or away from a dead end, so both need an editor.
     """
-    return pages.link_degrees(_graph(spark, data_dir))
+    return pages.link_degrees(_graph(spark, data_dir, output))
 
 
-def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+def pagerank_converged(
+    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None
+) -> DataFrame:
     """Every page's PageRank to within 0.1% of its limit.
 
-    Five iterations give a rough order; this gives values that can be compared. Progress is saved in a folder from which
-    ``converged_pagerank`` can resume.
+    Five iterations give a rough order; this gives values that can be compared. A run that is given the ``progress``
+    folder of an earlier one resumes from it.
     """
-    ranks = converged_pagerank(_graph(spark, data_dir), scratch_folder(spark, "pagerank-progress"))
+    ranks = converged_pagerank(_graph(spark, data_dir, output), progress or output_folder(spark, output, "pagerank-progress"))
     return ranks.withColumnRenamed("id", "page_key")
 
 
-def pagerank_by_title_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def pagerank_by_title_id(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """PageRank after five iterations on 32-bit title ids, to compare with systems that key pages by that hash.
 
     Pages whose ids collide are one vertex here, under the smallest of their titles.
     """
-    return pagerank(_graph(spark, data_dir, title_ids=True)).withColumnRenamed("id", "title_id")
+    return pagerank(_graph(spark, data_dir, output, title_ids=True)).withColumnRenamed("id", "title_id")
 
 
-def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every page's island of linked pages and its size.
 
     Small islands are topics that the rest of the encyclopedia never refers to.
     """
-    return connected_components(_graph(spark, data_dir)).withColumnRenamed("id", "page_key")
+    return connected_components(_graph(spark, data_dir, output)).withColumnRenamed("id", "page_key")
 
 
-def pagerank_with_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def pagerank_with_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each page's PageRank after five iterations, beside its English views.
 
     Brings out pages that are much read but little linked, and the reverse.
     """
-    ranks = pagerank(_graph(spark, data_dir)).select("id", "pagerank").withColumnRenamed("id", "page_key")
+    ranks = pagerank(_graph(spark, data_dir, output)).select("id", "pagerank").withColumnRenamed("id", "page_key")
     return readership.with_views(ranks, read_table(spark, data_dir, "pagecounts"))
 
 
@@ -130,5 +132,5 @@ def viewed_pages_without_article(spark: SparkSession, data_dir: str) -> DataFram
     return readership.viewed_without_article(existing, read_table(spark, data_dir, "pagecounts"))
 
 
-def _graph(spark: SparkSession, data_dir: str, title_ids: bool = False) -> Graph:
-    return pages.link_graph(read_articles(spark, data_dir), scratch_folder(spark, "link-graph"), title_ids)
+def _graph(spark: SparkSession, data_dir: str, output: str | None, title_ids: bool = False) -> Graph:
+    return pages.link_graph(read_articles(spark, data_dir), output_folder(spark, output, "link-graph"), title_ids)

@@ -1,6 +1,8 @@
 """From raw rating and movie files and a new user's answers to that user's recommendations."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import map_concurrently
@@ -10,12 +12,25 @@ from clickloom.plans.movies.recommend import LIST_LENGTH, top_items
 from clickloom.sources.ratings import latest_titles, parse_movies, parse_ratings
 from clickloom.sources.text_files import TextFiles
 from clickloom.storage.folders import new_run_folder
-from clickloom.storage.outputs import JobResult, write_lines, write_table
+from clickloom.storage.outputs import write_lines, write_table
+from clickloom.storage.scratch import cached
 
-# The layout of the text output: position, then title.
+# The wording of the summary. The last line, a position and a title, is also the layout of the text output.
+COUNTS_LINE = "Got %s ratings from %s users on %s movies."
+SPLITS_LINE = "Training: %s , Validation: %s, Test: %s"
+GRID_LINE = "RMSE (validation) = %s for the model trained with rank = %s, lambda = %s, and numIter = %s."
+BEST_LINE = "The best model was trained using rank %s and lambda %s, and its RMSE on test is %s"
 RECOMMENDATION_LINE = "%s: %s"
 
 
+class Recommendations(NamedTuple):
+    """The folder that the job wrote, the recommended ``rows``, and a ``summary`` for people: lines by section."""
+
+    folder: str
+    rows: DataFrame
+    summary: dict[str, list[str]]
+
+
 def recommend_for_new_user(
     rating_files: TextFiles,
     movie_file: TextFiles,
@@ -23,7 +38,7 @@ def recommend_for_new_user(
     output: str,
     user_id: int = splits.NEW_USER,
     seed: int = 0,
-) -> JobResult:
+) -> Recommendations:
     """Choose the best of eight factor models and recommend 50 movies to the user who gave ``answers``.
 
     The run's folder gets the ``recommendations`` as a table, the winning ``model``, the bad lines in ``quarantine``,
@@ -31,25 +46,52 @@ def recommend_for_new_user(
     nothing to recommend, but the reports are still written.
     """
     folder = new_run_folder(answers.sparkSession, output)
-    rating_lines = parse_ratings(rating_files.numbered_lines()).quarantine(f"{folder}/quarantine/ratings")
-    movie_lines = parse_movies(movie_file.numbered_lines()).quarantine(f"{folder}/quarantine/movies")
-    ratings, movies = splits.usable_ratings(rating_lines), latest_titles(movie_lines)
+    rating_lines = parse_ratings(rating_files.lines()).stored()
+    movie_lines = parse_movies(movie_file.lines()).stored().numbered()
+    rating_lines.numbered().invalid.write.parquet(f"{folder}/quarantine/ratings")
+    movie_lines.invalid.write.parquet(f"{folder}/quarantine/movies")
+    ratings, movies = splits.usable_ratings(rating_lines.valid), latest_titles(movie_lines.valid)
 
-    grid = [settings._replace(seed=seed) for settings in GRID]
-    search = search_models(splits.training_with_answers(ratings, answers, user_id), ratings, grid)
+    training = splits.training_with_answers(ratings, answers, user_id).withColumn("split_name", F.lit(splits.TRAIN))
+    held_out = splits.in_split(ratings, splits.TEST, splits.VALIDATION)
+    search = search_models(training, held_out, [settings._replace(seed=seed) for settings in GRID])
     search.best.save(f"{folder}/model")
     recommendations = write_table(_recommendations(search, user_id, movies), f"{folder}/recommendations")
 
     reports = {
         "profile": popularity.rating_profile(ratings).drop("n_skipped"),
+        "splits": splits.split_sizes(training.unionByName(held_out, allowMissingColumns=True)),
         "candidates": popularity.rating_candidates(ratings, movies, seed=seed),
-        "splits": splits.split_sizes(ratings),
         "models": search.table(),
     }
-    map_concurrently(answers.sparkSession, lambda name: reports[name].write.json(f"{folder}/reports/{name}"), reports)
+
+    def write_report(name: str) -> list[Row]:
+        """Write one of the reports, none of which has more than 50 rows."""
+        with cached(reports[name]) as report:
+            report.write.json(f"{folder}/reports/{name}")
+            return report.collect()
+
+    [profile], sizes, *_ = map_concurrently(answers.sparkSession, write_report, reports)
     in_order = recommendations.orderBy("position")
     write_lines(in_order, f"{folder}/reports/recommendations", RECOMMENDATION_LINE, "position", "title")
-    return JobResult(folder, recommendations)
+    return Recommendations(folder, recommendations, _summary(profile, sizes, search, in_order.take(LIST_LENGTH)))
+
+
+def _summary(profile: Row, sizes: list[Row], search: ModelSearch, listed: list[Row]) -> dict[str, list[str]]:
+    def fill(template: str, *values: object) -> str:
+        return template % tuple("null" if value is None else value for value in values)
+
+    size, best = {row.split_name: row.n_ratings for row in sizes}, search.best.settings
+    return {
+        "counts": [fill(COUNTS_LINE, profile.n_ratings, profile.n_users, profile.n_items)],
+        "splits": [fill(SPLITS_LINE, size[splits.TRAIN], size[splits.VALIDATION], size[splits.TEST])],
+        "grid": [
+            fill(GRID_LINE, score.rmse, tried.rank, tried.regularization, tried.iterations)
+            for tried, score in search.validation.items()
+        ],
+        "best": [fill(BEST_LINE, best.rank, best.regularization, search.test.rmse)],
+        "movies": [fill(RECOMMENDATION_LINE, row.position, row.title) for row in listed],
+    }
 
 
 def _recommendations(search: ModelSearch, user_id: int, movies: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from clickloom.sources.ratings import latest_titles, parse_movies, parse_ratings
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import restore_files
 from clickloom.storage.outputs import write_table
-from clickloom.storage.scratch import materialize, scratch_folder
+from clickloom.storage.scratch import materialize, output_folder
 from clickloom.streaming.replay import Replay
 
 
-def movie_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_recommender_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fifty movies for the new user, from the best of eight models trained on the raw rating files.
 
     The whole path from delivered files and a handful of answers to a personal list, with the winning model's settings
@@ -24,34 +24,34 @@ def movie_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     movie_lines = read_table(spark, data_dir, "movie_lines").withColumn("file_name", F.lit("movies.dat"))
     movie_file = restore_files(movie_lines, keep_order=True)
     answers = read_table(spark, data_dir, "personal_ratings")
-    return jobs.recommend_for_new_user(rating_files, movie_file, answers, scratch_folder(spark, "recommender")).rows
+    return jobs.recommend_for_new_user(rating_files, movie_file, answers, output_folder(spark, output, "recommender")).rows
 
 
-def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The valid raw rating lines as typed rows. The others are quarantined.
 
     Every line ends up in one of the two, with its file and line number, so a sender can be told what to fix.
     """
     parsed = parse_ratings(read_table(spark, data_dir, "rating_lines"))
-    ratings = parsed.quarantine(scratch_folder(spark, "rating-quarantine"))
+    ratings = parsed.quarantine(output_folder(spark, output, "rating-quarantine"))
     return ratings.withColumn("split_bucket", splits.split_bucket())
 
 
-def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The raw catalogue as one title per id. Invalid lines are quarantined.
 
     An id that is listed again has been retitled, so its last line wins.
     """
     parsed = parse_movies(read_table(spark, data_dir, "movie_lines"))
-    return latest_titles(parsed.quarantine(scratch_folder(spark, "movie-quarantine")))
+    return latest_titles(parsed.quarantine(output_folder(spark, output, "movie-quarantine")))
 
 
-def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored table of latest ratings after the raw rating files have been upserted.
 
     People change their minds; this keeps one current opinion per user and movie, which a late line cannot undo.
     """
-    folder = scratch_folder(spark, "latest-ratings")
+    folder = output_folder(spark, output, "latest-ratings")
     table = latest.latest_ratings_table(spark, f"{folder}/table")
     latest.upsert_ratings(table, _ratings(spark, data_dir), latest.STORED)
     delivered = parse_ratings(read_table(spark, data_dir, "rating_lines")).quarantine(f"{folder}/quarantine")
@@ -115,12 +115,12 @@ def popular_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.popular_unseen(_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
-def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sizes of the three splits, each of which is stored in a folder of its own.
 
     The last digit of a rating's time decides its split, so every run divides the ratings in the same way.
     """
-    stored = write_table(_ratings(spark, data_dir), scratch_folder(spark, "rating-splits"), ["split_name"])
+    stored = write_table(_ratings(spark, data_dir), output_folder(spark, output, "rating-splits"), ["split_name"])
     return splits.split_sizes(stored)
 
 
@@ -148,21 +148,21 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.baseline_errors(_ratings(spark, data_dir))
 
 
-def factor_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_model_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored user and movie vectors of a model with the default settings.
 
     Training is the costly step; storing the model lets later jobs load it instead.
     """
-    return _model(spark, data_dir).factors
+    return _model(spark, data_dir, output).factors
 
 
-def factor_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_model_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The model's prediction for every held-out rating whose user and movie it knows.
 
     Puts each prediction beside the true rating, for studying where the model errs.
     """
     held_out = in_split(_ratings(spark, data_dir), TEST, VALIDATION)
-    return _model(spark, data_dir).predict(held_out).where(F.col("prediction").isNotNull())
+    return _model(spark, data_dir, output).predict(held_out).where(F.col("prediction").isNotNull())
 
 
 def factor_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,66 +174,66 @@ def factor_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.search_models(in_split(ratings, TRAIN), ratings).table()
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every training user's 50 highest-scoring movies, rated ones included.
 
     Computes all lists ahead of time, so that serving one is a lookup.
     """
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, output)
     lists = recommend.top_items(model, model.vectors("user"))
     return popularity.with_titles(lists, read_table(spark, data_dir, "movies"))
 
 
-def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_unseen_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every training user's ten highest-scoring movies among those they never rated.
 
     The list to show a user: anything that they have rated, in any split, is left out.
     """
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, output)
     lists = recommend.top_items(model, model.vectors("user"), 10, seen=read_table(spark, data_dir, "ratings"))
     return popularity.with_titles(lists, read_table(spark, data_dir, "movies"))
 
 
-def new_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_user_fold_in(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ten movies for each user who first appears in the raw rating files, without fitting the model again.
 
     Newcomers need not wait for the next training run. Their vectors are stored, as is the model.
     """
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, output)
     delivered = splits.usable_ratings(parse_ratings(read_table(spark, data_dir, "rating_lines")).valid)
-    vectors = write_table(recommend.newcomer_vectors(model, delivered), scratch_folder(spark, "new-user-vectors"))
+    vectors = write_table(recommend.newcomer_vectors(model, delivered), output_folder(spark, output, "new-user-vectors"))
     n_known = vectors.select(F.col("id").alias("user_id"), F.col("n_ratings").alias("n_known"))
     lists = recommend.top_items(model, vectors, 10).join(n_known, "user_id")
     return lists.select("user_id", "position", "n_known", "item_id", "score")
 
 
-def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each movie's ten nearest movies in the factor space.
 
     The basis of "more like this": movies are near when the same tastes explain their ratings.
     """
-    return recommend.similar_items(_model(spark, data_dir))
+    return recommend.similar_items(_model(spark, data_dir, output))
 
 
-def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many of each user's well-liked test movies their 50 recommendations hold. The lists are stored.
 
     A low error does not prove that the top of a list is good; this measures the lists themselves.
     """
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, output)
     liked = materialize(recommend.liked_items(model, in_split(_ratings(spark, data_dir), TEST)))
     users = model.vectors("user").join(liked.select(F.col("user_id").alias("id")).distinct(), "id")
-    lists = write_table(recommend.top_items(model, users), scratch_folder(spark, "measured-lists"))
+    lists = write_table(recommend.top_items(model, users), output_folder(spark, output, "measured-lists"))
     return recommend.hit_rates(lists, liked)
 
 
-def streaming_rating_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_rating_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A stored model's error on each raw rating file, scored as the files arrive.
 
     A rising error, or a falling share of scored lines, says that it is time to train again.
     """
-    folder = scratch_folder(spark, "rating-scores")
-    _model(spark, data_dir, f"{folder}/model")
+    folder = output_folder(spark, output, "rating-scores")
+    _model(spark, data_dir, folder)
     model = FactorModel.load(spark, f"{folder}/model")
     replay = Replay.of_files(read_table(spark, data_dir, "rating_lines"))
     replay.feed(monitoring.scoring_job(replay.stream, model, f"{folder}/tallies", f"{folder}/checkpoint"))
@@ -244,5 +244,5 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.usable_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def _model(spark: SparkSession, data_dir: str, path: str | None = None) -> FactorModel:
-    return Trainer(in_split(_ratings(spark, data_dir), TRAIN)).fit(path=path or scratch_folder(spark, "factor-model"))
+def _model(spark: SparkSession, data_dir: str, output: str | None) -> FactorModel:
+    return Trainer(in_split(_ratings(spark, data_dir), TRAIN)).fit(path=output_folder(spark, output, "model"))

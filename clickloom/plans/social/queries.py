@@ -8,23 +8,23 @@ from clickloom.operators.neighborhoods import two_hop_audience
 from clickloom.operators.pagerank import pagerank
 from clickloom.plans.social import jobs, network, reports
 from clickloom.sources.tables import read_table
-from clickloom.storage.scratch import materialize, scratch_folder
+from clickloom.storage.scratch import materialize, output_folder
 
 
-def social_graph_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def social_graph_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every person's degrees, follower statistics and component among those aged 30 or more, also written as text.
 
     The whole picture of the network in one run, as a table for programs and as sentences for people.
     """
-    return jobs.report_social_graph(*_tables(spark, data_dir), scratch_folder(spark, "social-report")).rows
+    return jobs.report_social_graph(*_tables(spark, data_dir), output_folder(spark, output, "social-report")).rows
 
 
-def build_social_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_social_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The vertices of the stored social graph.
 
     Ids that only likes mention get a vertex too, marked as not ``known``, so no edge is left hanging.
     """
-    return _graph(spark, data_dir).with_all_ends().save(scratch_folder(spark, "social-graph")).vertices
+    return _graph(spark, data_dir).with_all_ends().save(output_folder(spark, output, "social-graph")).vertices
 
 
 def like_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +44,13 @@ def person_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.select("id", "name", "in_deg", "out_deg", "balanced")
 
 
-def social_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def social_report_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The age, popularity and balance reports as sentences, also written as text.
 
     For readers who want prose instead of a table.
     """
     lines = reports.degree_reports(materialize(network.with_balance(_graph(spark, data_dir)).vertices))
-    reports.write_reports(lines, scratch_folder(spark, "social-report-lines"))
+    reports.write_reports(lines, output_folder(spark, output, "social-report-lines"))
     return lines
 
 
@@ -70,12 +70,12 @@ def follower_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.follower_stats(_graph(spark, data_dir)).drop("oldest")
 
 
-def older_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
+def older_subgraph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The edges of the stored graph among people aged 30 or more.
 
     Stored once, it can be analysed like any other graph.
     """
-    return network.older_subgraph(_graph(spark, data_dir)).save(scratch_folder(spark, "older-subgraph")).edges
+    return network.older_subgraph(_graph(spark, data_dir)).save(output_folder(spark, output, "older-subgraph")).edges
 
 
 def mutual_likes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,26 +3,29 @@
 from pyspark.sql import functions as F
 
 from clickloom.errors import BadLineError
-from clickloom.functions.text import INTEGER_PATTERN
-from clickloom.plans.traffic.totals import rank_pages, total_views
+from clickloom.operators.ranking import number_sorted
+from clickloom.plans.traffic.totals import total_views
 from clickloom.plans.traffic.validation import line_problem
-from clickloom.sources.pagecounts import ENGLISH, declare_log_table, parse_pagecounts
+from clickloom.sources.log_table import declare_log_table
+from clickloom.sources.pagecounts import ENGLISH, parse_pagecounts
 from clickloom.sources.text_files import TextFiles, file_name
-from clickloom.storage.folders import new_run_folder
+from clickloom.storage.folders import new_run_folder, write_text
 from clickloom.storage.outputs import JobResult, write_lines
-from clickloom.storage.scratch import Snapshot
+from clickloom.storage.scratch import Snapshot, cached
 
 # The layouts of the two text outputs: page name, then views.
 TOTALS_LINE = "(%s,%s)"
 RANKING_LINE = "[%s,%s]"
 
 LOG_TABLE = "page_view_log"
+DEFINITION_FILE = "table.sql"
 
-VIEWS_PER_PAGE_SQL = """
-    SELECT page_name, sum(CASE WHEN page_views RLIKE :integer THEN try_cast(page_views AS BIGINT) END) AS views
+RANKING_SQL = """
+    SELECT page_name, sum(page_views) AS views
     FROM IDENTIFIER(:table)
     WHERE project_code = :project
     GROUP BY page_name
+    ORDER BY views DESC, page_name
 """
 
 
@@ -52,11 +55,13 @@ def total_page_views(logs: TextFiles, output: str, project: str = ENGLISH, stric
 def rank_pages_by_sql(logs: TextFiles, output: str, project: str = ENGLISH, table: str = LOG_TABLE) -> JobResult:
     """Declare ``table`` over the logs, and write all of a project's pages as text to ``ranking``, most viewed first.
 
-    The table stays declared for further SQL. No line fails this job: an unreadable count is null.
+    The table stays declared for further SQL, and ``table.sql`` declares it again in any other session. No line fails
+    this job: an unreadable count is null.
     """
-    declare_log_table(logs, table)
-    totals = logs.spark.sql(VIEWS_PER_PAGE_SQL, {"table": table, "project": project, "integer": INTEGER_PATTERN})
-    ranking = rank_pages(totals)
-    folder = new_run_folder(logs.spark, output)
-    write_lines(ranking.orderBy("position"), f"{folder}/ranking", RANKING_LINE, "page_name", "views")
+    definition = declare_log_table(logs, table)
+    with cached(logs.spark.sql(RANKING_SQL, {"table": table, "project": project})) as ordered:
+        ranking = number_sorted(ordered).select("position", "page_name", "views")
+        folder = new_run_folder(logs.spark, output)
+        write_lines(ordered, f"{folder}/ranking", RANKING_LINE, "page_name", "views")
+    write_text(logs.spark, f"{folder}/{DEFINITION_FILE}", definition)
     return JobResult(folder, ranking)

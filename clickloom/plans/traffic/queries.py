@@ -6,28 +6,28 @@ from clickloom.plans.traffic import estimates, incremental, jobs, totals, valida
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import restore_files
 from clickloom.storage.outputs import write_table
-from clickloom.storage.scratch import scratch_folder
+from clickloom.storage.scratch import output_folder
 from clickloom.streaming.replay import Replay
 
 
-def page_view_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_view_totals_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Views per English page in the raw log files, also written as text.
 
     Shows what is read, straight from a delivery. Lines without a usable count go to a quarantine table, so one damaged
     line does not cost the whole run.
     """
     logs = restore_files(read_table(spark, data_dir, "pagecount_lines"))
-    return jobs.total_page_views(logs, scratch_folder(spark, "page-view-totals")).rows
+    return jobs.total_page_views(logs, output_folder(spark, output, "page-view-totals")).rows
 
 
-def ranked_pages_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_pages_sql_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All English pages in the raw log files by views, through an external SQL table, also written as text.
 
     Lets analysts query the logs by name without loading them first. A page with no readable count ranks last, with null
     views.
     """
     logs = restore_files(read_table(spark, data_dir, "pagecount_lines"))
-    return jobs.rank_pages_by_sql(logs, scratch_folder(spark, "ranked-pages")).rows
+    return jobs.rank_pages_by_sql(logs, output_folder(spark, output, "ranked-pages")).rows
 
 
 def stored_page_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +38,13 @@ def stored_page_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.rank_pages(totals.views_per_page(read_table(spark, data_dir, "pagecounts")))
 
 
-def read_pagecounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pagecounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw log line as a typed row, stored as a table.
 
     Nothing is dropped, so later jobs can decide what to do with the rows that are not ``complete``.
     """
     typed = validation.typed_lines(read_table(spark, data_dir, "pagecount_lines"))
-    return write_table(typed, scratch_folder(spark, "typed-pagecounts"))
+    return write_table(typed, output_folder(spark, output, "typed-pagecounts"))
 
 
 def pagecount_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,25 +55,25 @@ def pagecount_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.strict_check(read_table(spark, data_dir, "pagecount_lines"))
 
 
-def page_totals_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_totals_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored daily English page totals after the raw log files have been merged in.
 
     Only the rows that a delivery touches are written again. Late lines add to their own day, and a file that comes
     twice counts once.
     """
-    table = incremental.daily_totals_table(spark, scratch_folder(spark, "daily-page-totals"))
+    table = incremental.daily_totals_table(spark, output_folder(spark, output, "daily-page-totals"))
     table.upsert(totals.views_per_day_and_page(read_table(spark, data_dir, "pagecounts")))
     incremental.merge_log_files(table, read_table(spark, data_dir, "pagecount_lines"))
     return table.read()
 
 
-def streaming_page_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_page_view_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored English page totals after the raw log files have arrived as a stream.
 
     Keeps the totals fresh without rereading old logs. The job stops between deliveries and resumes from its checkpoint.
     """
     replay = Replay.of_files(read_table(spark, data_dir, "pagecount_lines"), min_deliveries=3)
-    job = incremental.running_totals_job(replay.stream, scratch_folder(spark, "running-page-totals"))
+    job = incremental.running_totals_job(replay.stream, output_folder(spark, output, "running-page-totals"))
     replay.feed(job)
     return job.table.read()
 
@@ -87,13 +87,13 @@ def views_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.views_per_day(read_table(spark, data_dir, "pagecounts"))
 
 
-def views_per_project_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_per_project_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rows, views and bytes of every page of every project, stored by project.
 
     One pass serves all projects, and each can then read its own folder alone.
     """
     pages = totals.views_per_project_page(read_table(spark, data_dir, "pagecounts"))
-    return totals.write_project_totals(pages, scratch_folder(spark, "project-totals"))
+    return totals.write_project_totals(pages, output_folder(spark, output, "project-totals"))
 
 
 def project_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:

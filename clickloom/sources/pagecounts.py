@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from clickloom.functions.text import field, has_second_field, parse_integer, split_fields
-from clickloom.sources.text_files import TextFiles
 
 SEPARATOR = " "
 COLUMNS = ("dt", "project_code", "page_name", "page_views", "bytes")
 ENGLISH = "en"
 
-# The CSV reader insists on a quote character, so it gets one that cannot occur inside a line.
-_CSV_OPTIONS = {"sep": SEPARATOR, "quote": "\n", "mode": "PERMISSIVE", "maxColumns": str(2**20)}
-
 
 def parse_pagecounts(lines: DataFrame) -> DataFrame:
     """Add the five typed log columns to every ``line``, and ``short`` for a line with under two fields.
@@ -30,18 +25,3 @@ def parse_pagecounts(lines: DataFrame) -> DataFrame:
         parse_integer(field(fields, 4)).alias("bytes"),
         (~has_second_field(line, fields, SEPARATOR)).alias("short"),
     )
-
-
-def declare_log_table(logs: TextFiles, name: str) -> None:
-    """Declare the five-column external table ``name`` over log files where they lie.
-
-    The columns are text, as in the files, because the CSV reader's own number parsing is laxer than the log format.
-    An earlier external table of that name is redeclared, which touches no file. A table that owns its data is refused.
-    """
-    catalog = logs.spark.catalog
-    if catalog.tableExists(name):
-        if catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists and is not an external table")
-        logs.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    schema = StructType([StructField(column, StringType()) for column in COLUMNS])
-    catalog.createTable(name, logs.path, "csv", schema, **_CSV_OPTIONS, **logs.options)

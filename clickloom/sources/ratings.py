@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import all_present, once
 from clickloom.functions.text import has_second_field, parse_decimal, parse_integer, split_fields
+from clickloom.sources.text_files import number_lines
 from clickloom.storage.scratch import materialize
 
 SEPARATOR = "::"
@@ -31,9 +32,17 @@ class ParsedLines:
         """All other lines, as they came."""
         return self.rows.where("NOT valid").select(*self.input_columns)
 
+    def stored(self) -> "ParsedLines":
+        """Parse the text now and once, keeping it only for the invalid lines."""
+        return replace(self, rows=materialize(self.rows.withColumn("line", F.when(~F.col("valid"), F.col("line")))))
+
+    def numbered(self) -> "ParsedLines":
+        """Give stored lines that were read from text files their ``file_name`` and ``line_no``."""
+        return ParsedLines(number_lines(self.rows), ["file_name", "line_no", "line"])
+
     def quarantine(self, path: str) -> DataFrame:
         """Write the invalid lines as a table to ``path`` and return the valid ones, parsing the text only once."""
-        parsed = replace(self, rows=materialize(self.rows.withColumn("line", F.when(~F.col("valid"), F.col("line")))))
+        parsed = self.stored()
         parsed.invalid.write.parquet(path)
         return parsed.valid
 

@@ -5,15 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.sources.tables import SCHEMAS
+from clickloom.sources.tables import SCHEMAS, stream_reader
 
 _RECORD_FILE_FORMATS = ("parquet", "orc", "json")
 
 
 def status_stream(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """Stream the status files that arrive anywhere under ``folder``, with the schema of the ``statuses`` table."""
-    reader = spark.readStream.format(file_format).schema(SCHEMAS["statuses"])
-    return reader.option("recursiveFileLookup", "true").load(folder)
+    reader = stream_reader(spark, {"recursiveFileLookup": "true"})
+    return reader.format(file_format).schema(SCHEMAS["statuses"]).load(folder)
 
 
 def message_feed(spark: SparkSession, source_format: str, path: str | None, options: Mapping[str, str]) -> DataFrame:
@@ -21,7 +21,7 @@ def message_feed(spark: SparkSession, source_format: str, path: str | None, opti
 
     Record files supply their ``text`` field. Other sources, such as ``text`` and ``kafka``, supply their ``value``.
     """
-    reader = spark.readStream.format(source_format).options(**options)
+    reader = stream_reader(spark, options).format(source_format)
     if source_format in _RECORD_FILE_FORMATS:
         reader = reader.schema("text STRING")
     feed = reader.load(path)

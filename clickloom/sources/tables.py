@@ -1,10 +1,13 @@
 """The stored tables, each kept as ``<name>.parquet`` (a file or a folder) inside one data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from clickloom.settings import BYTES_PER_BATCH
+
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 SCHEMAS = {
@@ -30,3 +33,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_parts(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
     """Read any number of Parquet folders as one table, which is empty if there are none."""
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+
+
+def stream_reader(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
+    """Start a reader that takes files in batches of bounded size and, unlike Spark's default, however old they are."""
+    counts_files = any(name.lower() == "maxfilespertrigger" for name in options)
+    bound = {} if counts_files else {"maxBytesPerTrigger": BYTES_PER_BATCH.of(spark)}
+    return spark.readStream.options(maxFileAge="36500d", **bound).options(**options)

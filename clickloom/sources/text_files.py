@@ -5,10 +5,12 @@ part files hold its lines in name order. Both read the same way.
 """
 
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.sources.tables import stream_reader
 from clickloom.storage import folders
 from clickloom.storage.scratch import materialize, temporary_folder
 
@@ -17,6 +19,9 @@ _PIECES_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
 # What Spark calls the partition folder of an empty value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
+# With splits of a terabyte, and as high a cost for opening a file, every file gets exactly one task.
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 2**40, "spark.sql.files.openCostInBytes": 2**40}
+
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -52,24 +57,40 @@ class TextFiles:
         )
 
     def numbered_lines(self) -> DataFrame:
-        """Return ``file_name``, ``line_no`` (from 1) and ``line``.
-
-        A first pass counts the lines of each block, so every block numbers its own lines and no file is gathered.
-        """
-        lines = self.lines()
-        blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
-        earlier = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
-        shift = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first_row")
-        shifts = materialize(blocks.select("*", file_name()).withColumn("shift", shift))
-        line_no = (F.col("row") + F.col("shift")).alias("line_no")
-        return lines.join(shifts, ["path", "block"]).select("file_name", line_no, "line")
+        """Return ``file_name``, ``line_no`` (from 1) and ``line``, from a single scan of the files."""
+        return number_lines(materialize(self.lines()))
+
+    def heads(self, count: int) -> DataFrame:
+        """Return the first ``count`` rows of :meth:`lines` for each path. A task stops reading once it has them."""
+        session = self.spark.newSession()
+        for option, value in _ONE_TASK_PER_FILE.items():
+            session.conf.set(option, value)
+        session.conf.unset("spark.sql.files.maxPartitionNum")
+        lines = replace(self, spark=session).lines()
+        # DataFrames have no limit per partition.
+        return self.spark.createDataFrame(lines.rdd.mapPartitions(lambda rows: islice(rows, count)), lines.schema)
 
     def stream(self) -> DataFrame:
         """Return ``path`` and ``line`` as a stream that picks up each new file once."""
-        text = self.spark.readStream.options(**self.options).text(self.path)
+        text = stream_reader(self.spark, self.options).text(self.path)
         return text.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Replace ``path``, ``block`` and ``row`` by ``file_name`` and ``line_no`` (from 1) in a table of all lines.
+
+    The table must be stored, because a second scan could cut the files into other blocks. Every block numbers its own
+    lines on from the blocks before it, so no file is gathered.
+    """
+    blocks = stored.groupBy("path", "block").agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
+    earlier = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first_row")
+    shifts = materialize(blocks.select("*", file_name()).withColumn("shift", shift))
+    line_no = (F.col("row") + F.col("shift")).alias("line_no")
+    others = stored.drop("path", "block", "row").columns
+    return stored.join(shifts, ["path", "block"]).select("file_name", line_no, *others)
+
+
 def file_name() -> Column:
     """The ``file_name`` of the delivered file that ``path`` is, or is a piece of. Best applied after aggregating."""
     # A folder of pieces has its name escaped twice: as a partition value, and again as part of a URI.

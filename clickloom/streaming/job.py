@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickloom.errors import LateRowsError
 from clickloom.storage.keyed_table import KeyedTable
 from clickloom.storage.scratch import cached
 
@@ -28,27 +27,28 @@ class StreamJob:
         return self._writer().trigger(processingTime=interval).start()
 
     def catch_up(self) -> None:
-        """Resume from the checkpoint, work through the input that is there now, and stop.
+        """Resume from the checkpoint, work through the input that is there now, and stop."""
+        self._writer().trigger(availableNow=True).start().awaitTermination()
 
-        Raises :class:`LateRowsError` if a watermark turned rows away, since the stored result then lacks them.
-        """
-        query = self._writer().trigger(availableNow=True).start()
-        query.awaitTermination()
-        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-        if any(operator.numRowsDroppedByWatermark for operator in operators):
-            raise LateRowsError(f"rows arrived for closed windows of {self.checkpoint}; recompute those windows")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take one micro-batch from Spark."""
+        self.deliver(batch, f"batch-{batch_id}")
 
     def deliver(self, batch: DataFrame, label: str) -> None:
-        """Hand one batch to the sinks."""
+        """Compute a batch, and hand it to the sinks unless it is empty."""
         with cached(batch):
             # Counting runs every partition, which Spark needs in order to commit the batch's state.
             if batch.count():
-                for sink in self.sinks:
-                    sink(batch, label)
+                self.hand_over(batch, label)
+
+    def hand_over(self, batch: DataFrame, label: str) -> None:
+        """Hand a computed batch to each sink in turn."""
+        for sink in self.sinks:
+            sink(batch, label)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(lambda batch, batch_id: self.deliver(batch, f"batch-{batch_id}"))
+        return writer.foreachBatch(self.process)
 
 
 @dataclass(frozen=True)

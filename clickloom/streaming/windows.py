@@ -1,15 +1,20 @@
-"""Counts per key over sliding windows, for tables and for streams."""
+"""Aggregates over sliding windows, for tables and for streams in any order."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.storage import folders
+from clickloom.storage.keyed_table import KeyedTable
+from clickloom.storage.outputs import write_once
+from clickloom.storage.scratch import cached
 from clickloom.streaming.job import Sink, StreamJob
 
 _PROVISIONAL = "open-after-batch-"
+CORRECTION = "correction-"
 
 
 @dataclass(frozen=True)
@@ -44,19 +49,105 @@ def window_counts(rows: DataFrame, time: str, key: str, window: SlidingWindow) -
 
 
 @dataclass(frozen=True)
-class WindowCountJob(StreamJob):
+class WindowAggregate:
+    """Named ``measures`` per window of ``time`` and per value of ``keys``.
+
+    Two partial results of a measure combine by their sum, or by the aggregate that ``merges`` names for it.
+    """
+
+    time: str
+    window: SlidingWindow
+    keys: Sequence[str]
+    measures: Mapping[str, Column]
+    merges: Mapping[str, Column] = field(default_factory=dict)
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """Aggregate a table or a stream."""
+        groups = rows.select(self.window.over(self.time), "*").groupBy("window", *self.keys)
+        totals = groups.agg(*(measure.alias(name) for name, measure in self.measures.items()))
+        return totals.select(*window_bounds(), *self.keys, *self.measures)
+
+    def merge(self, partial: DataFrame) -> DataFrame:
+        """Combine results of :meth:`of` that cover different rows of the same windows."""
+        merges = (self.merges.get(name, F.sum(name)).alias(name) for name in self.measures)
+        return partial.groupBy("window_start", "window_end", *self.keys).agg(*merges)
+
+
+@dataclass(frozen=True)
+class WindowJob(StreamJob):
+    """Keeps ``table`` equal to a windowed aggregate of a stream, however late its rows are.
+
+    A watermark releases the state of past windows, after which Spark turns their rows away. So the input also travels
+    beside the aggregate. Whatever falls in released windows is added to their stored rows, and the sinks get those rows
+    again, under a label for which :func:`is_correction` holds.
+    """
+
+    table: KeyedTable
+    aggregate: WindowAggregate
+
+    @classmethod
+    def of(
+        cls, stream: DataFrame, aggregate: WindowAggregate, delay: str, folder: str, sinks: Sequence[Sink] = ()
+    ) -> "WindowJob":
+        """Keep the table ``windows`` and the ``checkpoint`` in ``folder``. State lasts ``delay`` beyond a window."""
+        mode, key = cls._delivery(aggregate)
+        windows = aggregate.of(stream.withWatermark(aggregate.time, delay))
+        table = KeyedTable(stream.sparkSession, f"{folder}/windows", windows.schema.toNullable().toDDL(), key)
+        rows = windows.unionByName(stream.select(F.struct("*").alias("input")), allowMissingColumns=True)
+        return cls(rows, mode, [table.upsert, *sinks], f"{folder}/checkpoint", table, aggregate)
+
+    @staticmethod
+    def _delivery(aggregate: WindowAggregate) -> tuple[str, list[str]]:
+        """The output mode, and the key of the rows that are delivered together."""
+        return "update", ["window_start", *aggregate.keys]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Deliver the corrections that a micro-batch calls for, and then its own windows."""
+        released = self._released_until(batch_id)
+        is_window, is_late = F.col("input").isNull(), F.col("input")[self.aggregate.time] < released
+        with cached(batch.where(is_window | is_late)) as kept:
+            # Counting runs every partition, which Spark needs in order to commit the batch's state.
+            n_windows, n_late = kept.agg(F.count_if(is_window), F.count("input")).first()
+            if n_late:
+                missed = self.aggregate.of(kept.where(is_late).select("input.*")).where(F.col("window_end") <= released)
+                self._correct(missed, f"{CORRECTION}{batch_id}")
+            if n_windows:
+                self.hand_over(kept.where(is_window).drop("input"), f"batch-{batch_id}")
+
+    def _correct(self, missed: DataFrame, label: str) -> None:
+        start = F.unix_micros("window_start")
+        span = missed.agg(F.min(start), F.max(start)).first()
+        if span[0] is not None:
+            nearby = self.table.read().where(F.col("window_start").between(*map(F.timestamp_micros, map(F.lit, span))))
+            stored = nearby.join(missed.select(*self.table.key).distinct(), list(self.table.key), "left_semi")
+            # Written once, the sums are not added to again when the batch is replayed.
+            corrected = write_once(self.aggregate.merge(stored.unionByName(missed)), f"{self.checkpoint}/late", label)
+            self.hand_over(corrected, label)
+
+    def _released_until(self, batch_id: int) -> Column:
+        """Return the watermark that the batch before ran with, by which Spark judges this batch's rows late."""
+        if batch_id == 0:
+            return F.timestamp_millis(F.lit(0))
+        entry = folders.read_text(self.rows.sparkSession, f"{self.checkpoint}/offsets/{batch_id - 1}")
+        return F.timestamp_millis(F.lit(json.loads(entry.splitlines()[1])["batchWatermarkMs"]))
+
+
+class WindowCountJob(WindowJob):
     """Streams ``window_start``, ``window_end``, a key and ``n``.
 
-    A window reaches the sinks once and whole, when the watermark has passed its end, and its state is then released.
+    A window reaches the sinks whole when the watermark has passed its end, and again only to be corrected.
     """
 
     @classmethod
     def over(
-        cls, watermarked: DataFrame, time: str, key: str, window: SlidingWindow, sinks: Sequence[Sink], checkpoint: str
+        cls, stream: DataFrame, time: str, key: str, window: SlidingWindow, delay: str, folder: str, sinks: Sequence[Sink]
     ) -> "WindowCountJob":
-        """Count the rows of a stream that has a watermark on ``time``."""
-        counts = watermarked.groupBy(window.over(time), key).count()
-        return cls(counts.select(*window_bounds(), key, F.col("count").alias("n")), "append", sinks, checkpoint)
+        """Count the rows of a stream by ``key``."""
+        return cls.of(stream, WindowAggregate(time, window, [key], {"n": F.count("*")}), delay, folder, sinks)
+
+    @staticmethod
+    def _delivery(aggregate: WindowAggregate) -> tuple[str, list[str]]:
+        return "append", ["window_start"]
 
     def flush(self) -> None:
         """Hand the windows that are still open to the sinks, under a label for which :func:`is_provisional` holds.
@@ -69,10 +160,15 @@ class WindowCountJob(StreamJob):
         finished_batches = folders.children(spark, f"{self.checkpoint}/commits")
         if finished_batches:
             state = spark.read.format("statestore").load(self.checkpoint).select("key.*", "value.count")
-            counts = state.select(*window_bounds(), "*", F.col("count").alias("n")).select(*self.rows.columns)
+            counts = state.select(*window_bounds(), *self.aggregate.keys, F.col("count").alias("n"))
             self.deliver(counts, f"{_PROVISIONAL}{max(map(int, finished_batches))}")
 
 
 def is_provisional(label: str) -> bool:
     """Tell whether a batch holds windows that were flushed while still open."""
     return label.startswith(_PROVISIONAL)
+
+
+def is_correction(label: str) -> bool:
+    """Tell whether a batch holds closed windows that replace what was delivered for them before."""
+    return label.startswith(CORRECTION)

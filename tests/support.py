@@ -70,6 +70,18 @@ def running(spark, queries, data_dir: str):
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def bytes_read(spark):
+    """Lend a function that tells how many bytes Spark has read from local files since the block began."""
+
+    def total() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        return statistics.getLong("bytesRead") if statistics else 0
+
+    before = total()
+    yield lambda: total() - before
+
+
 def fail(*_):
     """Stand in for a sink or callback that crashes."""
     raise RuntimeError("failure made up for the test")

@@ -6,6 +6,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import clickloom
 from clickloom import cli
@@ -13,7 +14,10 @@ from clickloom.errors import BadLineError
 from clickloom.operators.factors import FactorModel
 from clickloom.plans.movies.queries import movie_recommender_job
 from clickloom.plans.movies.sql import MOVIE_TITLES, VALID_RATING_LINES
-from tests.support import file_contents, run_sql, text_lines, tuples, write_files, write_tables
+from clickloom.plans.social.jobs import report_social_graph
+from clickloom.sources.log_table import forget_log_table, run_script
+from tests import awkward_tables
+from tests.support import SPLIT_EVERYTHING, file_contents, frame, run_sql, session_options, text_lines, tuples, write_files, write_tables
 
 LOG = [
     "20090505-000000 en Main_Page 7 100",
@@ -83,6 +87,29 @@ def test_a_ready_made_query_is_written_as_a_table(spark, run, tmp_path):
     assert tuples(spark.read.parquet(str(folder / "views_per_day"))) == [("20240101", 6)]
 
 
+def test_what_a_query_stores_is_found_in_the_output(spark, run, awkward_dir):
+    def stored(query: str, table: str) -> list[tuple]:
+        return tuples(spark.read.parquet(str(run("query_job", awkward_dir, "--query", query) / table)))
+
+    assert stored("social.build_social_graph", "social-graph/edges") == tuples(frame(spark, "likes", awkward_tables.LIKES))
+    older = {person for person in awkward_tables.PEOPLE if (person[2] or 0) >= 30}
+    assert stored("social.older_subgraph", "older-subgraph/vertices") == sorted(older)
+    assert [row[0] for row in stored("movies.read_movies", "movie-quarantine")] == [4, 5, 10, 11, 12, 13]
+    folder = run("query_job", awkward_dir, "--query", "movies.factor_model_train")
+    model = FactorModel.load(spark, str(folder / "model"))
+    assert tuples(model.factors) == tuples(spark.read.parquet(str(folder / "factor_model_train")))
+
+
+def test_a_second_run_of_the_converged_ranks_reuses_the_saved_blocks(spark, run, tmp_path):
+    data_dir = write_tables(tmp_path, article_lines=[("dump", 1, "A\t[[B]]"), ("dump", 2, "B\tend")])
+    first = run("query_job", data_dir, "--query", "links.pagerank_converged")
+    saved = file_contents(tmp_path / "out/progress")
+    second = run("query_job", data_dir, "--query", "links.pagerank_converged")
+    assert saved and file_contents(tmp_path / "out/progress") == saved
+    ranks = [tuples(spark.read.parquet(str(folder / "pagerank_converged"))) for folder in (first, second)]
+    assert first != second and ranks[0] == ranks[1] == [("a", "A", 0.15), ("b", "B", pytest.approx(0.2775))]
+
+
 def test_page_totals_are_written_and_bad_lines_quarantined(spark, run, tmp_path):
     folder = run("page_view_totals_job", write_files(tmp_path / "in", {"good": LOG, "bad": BAD_LINES}))
     assert sorted(text_lines(folder / "totals")) == ['("Quoted,2)', "(,2)", "(A,B,2)", "(Main_Page,12)"]
@@ -106,8 +133,21 @@ def test_the_sql_ranking_can_be_run_again_and_leaves_its_input_and_table_in_plac
         lines = text_lines(run("ranked_pages_sql_job", source, "--table", "hourly_log") / "ranking")
         assert lines == ["[Main_Page,12]", "[null,2]", '["Quoted,2]', "[A,B,2]", "[Bad,null]"]
     assert file_contents(source) == before
-    assert spark.catalog.getTable("hourly_log").tableType == "EXTERNAL"
-    assert tuples(spark.sql("SELECT * FROM hourly_log WHERE project_code = 'de'")) == [tuple(LOG[-1].split())]
+    assert spark.catalog.getTable("hourly_log_lines").tableType == "EXTERNAL"
+    german = spark.sql("SELECT * FROM hourly_log WHERE project_code = 'de'")
+    assert tuples(german) == [("20090506-000000", "de", "Main_Page", 4, 10)]
+
+
+def test_the_saved_definition_gives_another_session_a_typed_table_that_no_line_can_fail(spark, run, tmp_path):
+    lines = ["t en A 9 1", "t en A 10 x", "t en A x 1", "t en B 1 1" + " " * 2_000_000]
+    folder = run("ranked_pages_sql_job", write_files(tmp_path / "in;$x", {"log": lines}), "--table", "saved_log")
+    forget_log_table(spark, "saved_log")
+    later = spark.newSession()
+    run_script(later, (folder / "table.sql").read_text())
+    assert [kind for _, kind in later.table("saved_log").dtypes] == ["string"] * 3 + ["bigint"] * 2
+    totals = later.sql("SELECT page_name, sum(page_views), max(page_views) FROM saved_log GROUP BY 1 ORDER BY 2 DESC")
+    assert totals.collect() == [("A", 19, 10), ("B", 1, 1)]
+    assert text_lines(folder / "ranking") == ["[A,19]", "[B,1]"]
 
 
 def test_a_table_that_owns_its_data_is_not_redeclared(spark, run, tmp_path):
@@ -160,15 +200,27 @@ def test_the_seven_social_reports(run, tmp_path):
     }
 
 
-def test_trending_prints_each_slide(run, tmp_path, capsys):
+def test_the_social_report_reads_people_once_and_likes_twice(spark, awkward_dir, tmp_path):
+    def counted(name: str):
+        table, rows_read = spark.read.parquet(f"{awkward_dir}/{name}.parquet"), spark.sparkContext.accumulator(0)
+        return table.where(F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()()), rows_read
+
+    (people, people_read), (likes, likes_read) = counted("people"), counted("likes")
+    with session_options(spark, SPLIT_EVERYTHING):
+        report_social_graph(people, likes, str(tmp_path))
+    assert (people_read.value, likes_read.value) == (len(awkward_tables.PEOPLE), 2 * len(awkward_tables.LIKES))
+
+
+@pytest.mark.parametrize(("options", "lines"), [([], ["(2,#b)", "(1,#a)"]), (["--ascending"], ["(1,#a)", "(2,#b)"])])
+def test_trending_prints_each_slide(run, tmp_path, capsys, options, lines):
     messages = [{"received_at": f"2024-01-01T00:0{minute}:00Z", "text": "#b #a #b"} for minute in (0, 3)]
     source = write_files(tmp_path / "in", {"feed": list(map(json.dumps, messages))})
-    folder = run("trending_hashtags_job", source, "--format", "json")
-    assert "Top hashtags until 2024-01-01 00:00:30 UTC:\n(2,#b)\n(1,#a)\n" in capsys.readouterr().out
-    assert text_lines(folder / "slides/window_end=20240101T000030Z") == ["(2,#b)", "(1,#a)"]
+    folder = run("trending_hashtags_job", source, "--format", "json", *options)
+    assert "\n".join(["Top hashtags until 2024-01-01 00:00:30 UTC:", *lines, ""]) in capsys.readouterr().out
+    assert text_lines(folder / "slides/window_end=20240101T000030Z") == lines
 
 
-def test_the_recommender_reports_its_steps_and_repeats_itself(spark, run, tmp_path):
+def test_the_recommender_reports_its_steps_and_repeats_itself(spark, run, tmp_path, capsys):
     ratings = [(user, item) for user in range(1, 21) for item in range(1, 15) if user + item < 31]
     lines = [f"{user}::{item}::{1 + (user % 3) * (item % 3)}::{user + 3 * item}" for user, item in ratings]
     files = {
@@ -185,7 +237,7 @@ def test_the_recommender_reports_its_steps_and_repeats_itself(spark, run, tmp_pa
     assert (profile["n_ratings"], profile["n_users"], profile["n_items"]) == (len(ratings), 20, 14)
     candidates = records(folder / "reports/candidates")
     assert sorted(row["title"] for row in candidates) == ["Movie 12", "Movie 13", "Movie 14"]
-    assert sum(row["n_ratings"] for row in records(folder / "reports/splits")) == len(ratings)
+    assert sum(row["n_ratings"] for row in records(folder / "reports/splits")) == len(ratings) + 2
     assert len([row["validation_rmse"] for row in records(folder / "reports/models")]) == 8
     model = FactorModel.load(spark, str(folder / "model"))
     assert model.factors.where("side = 'user' AND id = 0").first().n_ratings == 2
@@ -193,6 +245,12 @@ def test_the_recommender_reports_its_steps_and_repeats_itself(spark, run, tmp_pa
     listed = text_lines(folder / "reports/recommendations")
     assert [line.partition(": ")[0] for line in listed] == [str(position) for position in range(14)]
     assert {line.partition(": ")[2] for line in listed[:5]} == {f"Movie {item}" for item in (2, 5, 8, 11, 14)}
+    printed = capsys.readouterr().out.splitlines()
+    n_training = sum((user + 3 * item) % 10 < 6 for user, item in ratings) + 2
+    assert printed[0] == f"Got {len(ratings)} ratings from 20 users on 14 movies."
+    assert printed[1].startswith(f"Training: {n_training} , Validation: ")
+    assert printed[9].endswith("for the model trained with rank = 12, lambda = 10.0, and numIter = 20.")
+    assert "and lambda 0.1, and its RMSE on test is" in printed[10] and printed[11:] == listed
     assert text_lines(run("movie_recommender_job", source) / "reports/recommendations") == listed
 
 

@@ -1,7 +1,9 @@
 """Restarts, replays, late rows and the outputs of the streaming jobs. All messages are made up for the tests."""
 
 import json
+import os
 import queue
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickloom.errors import LateRowsError
+from clickloom import settings
 from clickloom.plans.hashtags import archive, trends
 from clickloom.plans.hashtags.jobs import Trending, live_trending
 from clickloom.plans.hashtags.queries import live_feed_trending_job
@@ -19,7 +21,7 @@ from clickloom.plans.hashtags.sql import RUNNING_TAG_TOTALS
 from clickloom.plans.traffic.incremental import running_totals_job
 from clickloom.sources.statuses import message_feed, status_stream, with_heartbeat
 from clickloom.sources.text_files import TextFiles
-from clickloom.streaming.windows import SlidingWindow, window_counts
+from clickloom.streaming.windows import SlidingWindow, is_correction, window_counts
 from tests.support import (
     arrow_table,
     assert_same_table,
@@ -121,34 +123,76 @@ def test_a_batch_that_fails_after_writing_is_stored_once_when_replayed(spark, in
     assert_same_table(trending.table.read(), batch_counts(spark, BEFORE_STOP + AFTER_STOP))
 
 
-def test_rows_out_of_order_count_within_the_allowed_disorder_and_are_reported_beyond_it(spark, inbox, output):
-    deliveries = [[status(1, 1000, "#a")], [status(2, 800, "#a")]]
-    table = trends.windows_table(spark, str(output / "windows"))
-    job = trends.arrival_windows_job(inbox.stream, [table.upsert], str(output / "checkpoint"), disorder="200 seconds")
-    for delivery in deliveries:
+def test_rows_out_of_order_count_within_the_allowed_disorder_and_correct_windows_beyond_it(spark, inbox, output):
+    deliveries, labels = [[status(1, 1000, "#a")], [status(2, 800, "#a")], [status(3, 750, "#a")]], []
+    job = trends.arrival_windows_job(inbox.stream, str(output), [lambda _, label: labels.append(label)], disorder="200 seconds")
+    for number, delivery in enumerate(deliveries, 1):
+        assert not any(map(is_correction, labels))
         inbox.deliver(delivery)
         job.catch_up()
-    job.flush()
-    assert_same_table(table.read(), batch_counts(spark, deliveries[0] + deliveries[1]))
-    inbox.deliver([status(3, 0, "#a")])
-    with pytest.raises(LateRowsError):
-        job.catch_up()
+        job.flush()
+        assert_same_table(job.table.read(), batch_counts(spark, sum(deliveries[:number], [])))
+    assert any(map(is_correction, labels))
 
 
-def test_batches_may_come_in_any_order_if_all_windows_stay_open(spark, inbox, output):
+def test_reversed_deliveries_give_the_batch_result_and_slides_even_if_a_correction_is_replayed(spark, inbox, output):
     deliveries = [[status(6, 10**8, "#a")], AFTER_STOP, BEFORE_STOP]
-    trending = Trending(inbox.stream, str(output), disorder=trends.ANY_ORDER)
+    trending = Trending(inbox.stream, str(output))
     for delivery in deliveries:
         inbox.deliver(delivery)
+        if delivery is BEFORE_STOP:
+            with pytest.raises(StreamingQueryException):
+                Trending(inbox.stream, str(output), on_slide=fail).job.catch_up()
         trending.job.catch_up()
     trending.job.flush()
     assert_same_table(trending.table.read(), batch_counts(spark, sum(deliveries, [])))
+    slide = "window_end=20240101T000200Z"
+    assert text_lines(output / "slides" / slide) == ["(3,#a)", "(2,#b,)", "(1,#)", "(1,#A)", "(1,#b)"]
+    assert list(map(text_lines, output.glob(f"superseded/*/{slide}"))) == [["(1,#b,)"]]
+    assert spark.read.format("statestore").load(trending.job.checkpoint).count() == 4
+
+
+def test_a_backlog_is_cut_into_bounded_batches_that_may_be_out_of_order(spark, inbox, tmp_path, output):
+    rows = [status(1, 1000, "#a"), status(2, 950, "#a"), status(3, 940, "#a #b")]
+    for row in rows:
+        inbox.deliver([row])
+    with session_options(spark, {settings.BYTES_PER_BATCH.option: 1}):
+        job = trends.arrival_windows_job(status_stream(spark, str(tmp_path / "inbox")), str(output))
+    job.catch_up()
+    job.flush()
+    assert len(list(output.glob("checkpoint/sources/0/[0-9]*"))) == len(rows)
+    assert_same_table(job.table.read(), batch_counts(spark, rows))
+
+
+@pytest.mark.parametrize(
+    ("build", "report", "values"),
+    [(trends.growth_job, trends.surges, ("#a", 5, 0)), (trends.reach_job, trends.reach_estimates, (6, 2, 1))],
+)
+def test_late_rows_are_added_to_surges_and_sketches(inbox, output, build, report, values):
+    job = build(inbox.stream, str(output))
+    for delivery in ([status(1, 0, "#a #a #a"), status(2, 1000, "#b")], [status(3, 1, "#a #a #b")]):
+        inbox.deliver(delivery)
+        job.catch_up()
+    assert [row[2:] for row in tuples(report(job.table.read())) if row[0] <= at(0)] == [values] * 4
+
+
+def test_files_a_month_older_than_the_newest_still_count(spark, inbox, tmp_path, output):
+    logs = TextFiles(spark, write_files(tmp_path / "logs", {})).stream()
+    jobs = [running_totals_job(logs, f"{output}/pages"), trends.running_totals_job(inbox.stream, f"{output}/tags")]
+    for number, modified in enumerate([time.time(), time.time() - 31 * 86_400]):
+        write_files(tmp_path / "logs", {f"{number}.log": ["x en A 1 0"]})
+        inbox.deliver([status(number, 0, "#a")])
+        for path in tmp_path.glob(f"*/{number}.*"):
+            os.utime(path, (modified, modified))
+        for job in jobs:
+            job.catch_up()
+    assert [job.table.read().first()[1] for job in jobs] == [2, 2]
 
 
 def test_event_time_windows_close_once_and_untimely_rows_are_set_aside(spark, inbox, output):
     emitted = []
     counting = trends.event_time_windows_job(
-        inbox.stream, [lambda batch, _: emitted.extend(tuples(batch))], str(output / "counting")
+        inbox.stream, str(output / "counting"), [lambda batch, _: emitted.extend(tuples(batch))]
     )
     aside = trends.untimely_rows_job(inbox.stream, str(output / "untimely"), str(output / "aside"))
     undated = (9, at(1000), None, 1, "#undated")
@@ -161,19 +205,21 @@ def test_event_time_windows_close_once_and_untimely_rows_are_set_aside(spark, in
         counting.catch_up()
         aside.catch_up()
     assert [(row[1], row[2]) for row in emitted] == [(at(end), "#behind") for end in (720, 750, 780, 810)]
-    state = spark.read.format("statestore").load(str(output / "counting"))
+    state = spark.read.format("statestore").load(counting.checkpoint)
     assert tuples(state.select("key.tag").distinct()) == [("#ahead",)]
     assert tuples(spark.read.parquet(f"{output}/untimely/*")) == untimely
 
 
-@pytest.mark.parametrize("build", [trends.growth_job, trends.reach_job])
-def test_windows_that_have_passed_leave_the_state_and_stay_in_the_table(spark, inbox, output, build):
+@pytest.mark.parametrize(
+    ("build", "report"), [(trends.growth_job, trends.surges), (trends.reach_job, trends.reach_estimates)]
+)
+def test_windows_that_have_passed_leave_the_state_and_stay_in_the_table(spark, inbox, output, build, report):
     inbox.deliver([status(1, 0, "#a " * 5), status(2, 1000, "#a " * 5)])
     job = build(inbox.stream, str(output))
     job.catch_up()
     state = spark.read.format("statestore").load(job.checkpoint)
     assert tuples(state.select(F.min("key.window.end"))) == [(at(1020),)]
-    assert job.table.read().count() == 8
+    assert report(job.table.read()).count() == 8
 
 
 def test_mentions_are_counted_before_their_page_exists(spark, inbox, output):
@@ -199,6 +245,36 @@ def test_the_archive_holds_a_status_once_despite_a_replayed_batch_and_a_late_red
     assert days == ["received_day=2023-12-31", "received_day=2024-04-25"]
 
 
+def test_an_old_redelivery_reads_only_its_own_range_of_ids(spark, inbox, output):
+    job = archive.archive_job(inbox.stream, str(output / "table"), str(output / "checkpoint"))
+    inbox.deliver([status(1, 0, "old"), status(5 << 20, 0, "between")])
+    job.catch_up()
+    # Deliberately damaged, so that reading these files would fail.
+    for part in [*output.glob("table/_ids/id_range=5/*.parquet"), *output.glob("table/received_day=*/*.parquet")]:
+        part.write_text("not parquet")
+    inbox.deliver([status(1, 86_400, "again"), status(9 << 20, 86_400, "new")])
+    job.catch_up()
+    assert tuples(spark.read.parquet(f"{output}/table/received_day=2024-01-02").select("text")) == [("new",)]
+
+
+def test_a_status_that_was_indexed_but_not_stored_is_stored_on_replay(spark, inbox, output):
+    job = archive.archive_job(inbox.stream, str(output / "table"), str(output / "checkpoint"))
+    inbox.deliver([status(1, 0, "first")])
+    indexed = spark.createDataFrame([(1, at(0))], "status_id BIGINT, indexed_at TIMESTAMP")
+    indexed.write.parquet(f"{output}/table/_ids/id_range=0")
+    job.catch_up()
+    assert tuples(archive.read_archive(spark, str(output / "table")).select("text")) == [("first",)]
+
+
+def test_a_window_that_recomputes_to_nothing_disappears(spark, output):
+    table = trends.windows_table(spark, str(output), "tag STRING, n BIGINT, position BIGINT")
+    redelivery = status(1, 700, "#added", created=600)
+    archive.backfill_windows(frame(spark, "statuses", [redelivery]), table)
+    assert table.read().count() == 4
+    archive.backfill_windows(frame(spark, "statuses", [status(1, 0, "no tags"), redelivery]), table)
+    assert table.read().count() == 0
+
+
 def test_a_backfill_replaces_its_windows_and_leaves_the_others(spark, output):
     table = trends.windows_table(spark, str(output), "tag STRING, n BIGINT, position BIGINT")
     archive.backfill_windows(frame(spark, "statuses", [status(1, 0, "#wrong"), status(2, 600, "#kept")]), table)

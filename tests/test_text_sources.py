@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from clickloom.functions.titles import link_target, page_key, raw_links, title_id
 from clickloom.plans.deliveries.inspection import first_lines
 from clickloom.sources.articles import parse_articles
-from clickloom.sources.pagecounts import declare_log_table, parse_pagecounts
+from clickloom.sources.log_table import declare_log_table
+from clickloom.sources.pagecounts import parse_pagecounts
 from clickloom.sources.ratings import parse_movies, parse_ratings
 from clickloom.sources.text_files import TextFiles, file_name, restore_files
 from tests.awkward_tables import PAGECOUNT_FILES
-from tests.support import SPLIT_EVERYTHING, frame, numbered, session_options, tuples, write_files
+from tests.support import SPLIT_EVERYTHING, bytes_read, frame, numbered, session_options, tuples, write_files
 
 PADDING = "".join(map(chr, range(33)))
 
@@ -57,8 +58,8 @@ def test_log_parser_on_random_lines(spark):
 
 def test_the_sql_table_splits_random_lines_like_the_parser(spark, tmp_path):
     declare_log_table(TextFiles(spark, write_files(tmp_path, {"log": LOG_LINES}), lf_only=True), "random_log")
-    found = tuples(spark.sql("SELECT * FROM random_log WHERE project_code = 'en'"))
-    expected = [tuple(log_fields(line)) for line in LOG_LINES if log_fields(line)[1] == "en"]
+    found = tuples(spark.sql("SELECT * FROM random_log"))
+    expected = [(*log_fields(line)[:3], *map(integer, log_fields(line)[3:])) for line in LOG_LINES]
     assert expected and sorted(found, key=repr) == sorted(expected, key=repr)
 
 
@@ -134,6 +135,24 @@ def test_lines_are_numbered_across_the_blocks_of_plain_and_compressed_files(spar
         assert tuples(first_lines(text)) == [(name, number - 1, line) for name, number, line in expected if number <= 2]
 
 
+def test_no_line_is_lost_when_the_files_would_be_split_differently_later(spark, tmp_path):
+    files = {"log": [f"line {number}" for number in range(1000)]}
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        lines = TextFiles(spark, write_files(tmp_path, files)).numbered_lines()
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": 1700}):
+        assert tuples(lines) == numbered(files)
+
+
+def test_the_bytes_that_a_preview_reads_do_not_grow_with_the_file(spark, tmp_path):
+    costs = []
+    for megabytes in (20, 80):
+        files = TextFiles(spark, write_files(tmp_path / str(megabytes), {"log": ["x" * 999] * 1000 * megabytes}))
+        with bytes_read(spark) as so_far:
+            assert first_lines(files).count() == 2
+            costs.append(so_far())
+    assert max(costs) < 15_000_000
+
+
 def test_restored_files_give_back_the_table_even_when_written_in_pieces(spark):
     rows = numbered(PAGECOUNT_FILES | {"large": [str(number) for number in range(500)]})
     with session_options(spark, SPLIT_EVERYTHING):
