@@ -43,7 +43,9 @@ class Sketcher:
         return F.size(sketch).cast("bigint") * self.scale
 
 
-def sketch_documents(docs: DataFrame, sketcher: Sketcher = Sketcher(), text: str = "text", to: str = "sketch") -> DataFrame:
+def sketch_documents(
+    docs: DataFrame, sketcher: Sketcher = Sketcher(), text: str = "text", to: str = "sketch"
+) -> DataFrame:
     """Add the sketch of the column ``text`` as ``to``, replacing any column of that name.
 
     This is one projection: every row stays, repeated or not, and other columns are neither read nor changed.
@@ -63,7 +65,7 @@ def resemblance(first: Column, second: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimate the share of the shingles of ``part`` that ``whole`` has. An empty ``part`` shows nothing and gives 0."""
+    """Estimate the share of the shingles of ``part`` that ``whole`` has. An empty ``part`` gives 0."""
     return ratio(F.size(F.array_intersect(part, whole)), F.size(part))
 
 

@@ -83,7 +83,8 @@ class Forest:
     def _neighbours(self, members: DataFrame) -> DataFrame:
         order = Window.partitionBy("region").orderBy("id")
         following = F.array(*(F.lead("own", step).over(order) for step in range(1, self.leaf_size)))
-        return members.withColumn("others", following).select("own", F.explode(F.array_compact("others")).alias("other"))
+        listed = members.withColumn("others", following)
+        return listed.select("own", F.explode(F.array_compact("others")).alias("other"))
 
 
 def _deepest(crowded: DataFrame) -> DataFrame:

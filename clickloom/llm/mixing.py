@@ -60,7 +60,8 @@ def source_rates(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     stored = Snapshot(weighted, size=F.sum("size"), weight=F.sum("weight"))
     share = ratio(F.col("weight"), F.lit(stored.measures["weight"] or 0.0))
     budget = float(mixture.epochs * (stored.measures["size"] or 0))
-    return stored.rows.select("source", "size", share.alias("share"), ratio(share * budget, F.col("size")).alias("rate"))
+    rate = ratio(share * budget, F.col("size"))
+    return stored.rows.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

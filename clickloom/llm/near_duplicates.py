@@ -37,9 +37,9 @@ class NearDuplicates:
     def components(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept`` for every row.
 
-        A null or blank text has no shingles and is linked with nothing. Each row is grouped by its own text, so repeated
-        rows get equal results. A row with a null id links like any other, but is kept only if its whole group lacks
-        ids. An empty table gives an empty result, and other columns are ignored.
+        A null or blank text has no shingles and is linked with nothing. Each row is grouped by its own text, so
+        repeated rows get equal results. A row with a null id links like any other, but is kept only if its whole group
+        lacks ids. An empty table gives an empty result, and other columns are ignored.
         """
         forest = Forest(self.threshold, self.miss_rate)
         shingler = Shingler(self.width, forest.digits, self.seed)

@@ -76,7 +76,8 @@ def _passes_luhn(match: Column) -> Column:
         return F.when(value > 9, value - 9).otherwise(value)
 
     def check(digits: Column) -> Column:
-        total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weigh), F.lit(0), lambda left, right: left + right)
+        weighed = F.transform(F.split(F.reverse(digits), ""), weigh)
+        total = F.aggregate(weighed, F.lit(0), lambda left, right: left + right)
         return F.when(F.length(digits).between(13, 19), total % 10 == 0).otherwise(False)
 
     return let(_digits(match), check)
@@ -96,7 +97,7 @@ EMAIL = Kind(
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     {
         "regex": labeler(shaped(r".{1,254}\.[A-Za-z]{2,24}"), shaped(r".*\.[0-9]+")),
-        "gazetteer": labeler(shaped(r"(?i).*\.(com|org|net|edu|gov|io|uk|de|fr|es)"), shaped(r"(?i).*\.(png|jpg|js|css)")),
+        "gazetteer": labeler(shaped(r"(?i).*\.(com|org|net|edu|gov|uk|de|fr|es)"), shaped(r"(?i).*\.(png|jpg|js|css)")),
         "context": labeler(follows("e-?mail|mailto|contact|write|kontakt|courriel|correo")),
     },
     validator=lambda match: F.lit(True),

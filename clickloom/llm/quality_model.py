@@ -154,7 +154,8 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
         features, _, lengths = line_features(portion["text"])
         offsets = offsets_of(lengths * len(FEATURES)).astype(np.int32)
-        yield portion.drop_columns(["text"]).append_column("features", pa.ListArray.from_arrays(offsets, features.ravel()))
+        lists = pa.ListArray.from_arrays(offsets, features.ravel())
+        yield portion.drop_columns(["text"]).append_column("features", lists)
 
 
 def _fit(sample: pa.Table) -> QualityModel:
@@ -167,7 +168,8 @@ def _fit(sample: pa.Table) -> QualityModel:
     # Fitting runs on standardised features. The first one is constant, and takes up the shift afterwards.
     centre, spread = features.mean(axis=0, dtype=np.float64), features.std(axis=0, dtype=np.float64).clip(0.05)
     centre[0], spread[0] = 0, 1
-    weights, transitions = fit_chains((features - centre) / spread, np.repeat(sample["label"].to_numpy(), lines), chains)
+    labels = np.repeat(sample["label"].to_numpy(), lines)
+    weights, transitions = fit_chains((features - centre) / spread, labels, chains)
     weights = weights / spread
     weights[0] -= weights @ centre
     return QualityModel(weights, transitions)

@@ -49,7 +49,8 @@ def sort_spans(spans: Column, key: Callable[[Column], Column] = lambda span: spa
 
 def format_spans(spans: Column) -> Column:
     """Write spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def redact(text: Column, spans: Column) -> Column:

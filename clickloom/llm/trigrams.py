@@ -80,7 +80,8 @@ def search_index(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame
     wanted = sorted(set().union(*(query.trigrams for query in queries.values())))
     lists = F.map_from_entries(F.collect_list(F.struct("trigram", "bitmap"))).alias("postings")
     blocks = postings.where(F.col("trigram").isin(wanted)).groupBy("block").agg(lists)
-    answers = blocks.select("block", *(query.evaluate(F.col("postings")).alias(name) for name, query in queries.items()))
+    bitmaps = (query.evaluate(F.col("postings")).alias(name) for name, query in queries.items())
+    answers = blocks.select("block", *bitmaps)
     return answers.where(reduce(lambda found, name: found | (F.col(name) != 0), queries, F.lit(False)))
 
 

@@ -50,7 +50,7 @@ ODD_ROWS = [
     (5, " \t\n\x0b\x0c\r ", "books"),
     (None, prose(4, 70), None),
     (None, None, None),
-    (-(2**62), "Ünï ΣΊΣΥΦΟΣ \U0001f600 中文 \0 é", "web"),
+    (-(2**62), "Ünï\u00a0ΣΊΣΥΦΟΣ \U0001f600\u2028中文 \0 é", "web"),
     (2**62, prose(5, 30_000), "books"),
 ]
 

@@ -8,18 +8,18 @@ from clickloom.llm.html_text import extract_text, render
 from tests.llm.corpus import ODD_ROWS, documents, records
 
 LAYOUTS = {
-    "<h1>Title</h1><p>One  <b>bold\n</b> word<p>Two<br>lines<br><br>apart": "Title\n\nOne bold word\n\nTwo\nlines\n\napart",
+    "<h1>Top</h1><p>One  <b>bold\n</b> word<p>Two<br>lines<br><br>apart": "Top\n\nOne bold word\n\nTwo\nlines\n\napart",
     "a<div><div>b</div></div>c<span>d</span>": "a\nb\ncd",
     "<b>one<p>two</b> still two</p>three</p>four": "one\n\ntwo still two\n\nthree\n\nfour",
     "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li><p>e</ul>f": "- a\n  9. b\n  10. c\n      d\n\n- e\n\nf",
     "<ol reversed><li>a<li>b<li value=7>c</ol>": "3. a\n2. b\n7. c",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said<br>twice": "term\n  meaning\nnext\n\n  said\n  twice",
     "x<pre>\n  a\n\n   <i>b</i></pre>y": "x\n\n  a\n\n   b\n\ny",
-    "&lt;p&gt; &amp &copy; &#x41;&nbsp;b 1 < 2 <a title='>'>c</a>": "<p> & © A b 1 < 2 c",
+    "&lt;p&gt; &amp &copy; &#x41;&nbsp;b 1 < 2 <a title='>'>c</a>": "<p> & © A\u00a0b 1 < 2 c",
     "<table><tr><th>Name<th>Size<tr><td>Longer name<td align=right>7</table>": "Name         Size\nLonger name     7",
     "<table><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide cell<td>d": "a  b  c\n   wide cell  d",
     "<table><tr><td>one<br>two<td>x<tr><td>中文<td>y</table>": "one   x\ntwo\n中文  y",
-    "<table><tfoot><tr><td>foot<tbody>stray<tr><td>body<caption>about</table>after": "stray\nabout\nbody\nfoot\n\nafter",
+    "<table><tfoot><tr><td>foot<tbody>stray<tr><td>body<caption>about</table>end": "stray\nabout\nbody\nfoot\n\nend",
     "<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": "a  b   c  f\n   dd  e",
 }
 

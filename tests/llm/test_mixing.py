@@ -25,7 +25,8 @@ def test_the_quantiles_are_those_of_the_poisson_distribution(spark):
                 return k
 
     cases = list(product([1e-9, 0.01, 0.3, 0.5, 0.9, 0.999999], [0.0, 0.001, 1.0, 7.5, 800.0, 50_000.0]))
-    found = spark.createDataFrame(cases, "p DOUBLE, mean DOUBLE").select("*", poisson_quantile(F.col("p"), F.col("mean")))
+    quantile = poisson_quantile(F.col("p"), F.col("mean"))
+    found = spark.createDataFrame(cases, "p DOUBLE, mean DOUBLE").withColumn("quantile", quantile)
     assert sorted(tuples(found)) == [(*case, invert(*case)) for case in cases]
 
 

@@ -35,7 +35,7 @@ def allowed(pieces: list[tuple], rules: PackingRules) -> bool:
 def test_each_piece_goes_where_trying_every_bin_puts_it(pieces, per_source):
     rules, bins, expected = PackingRules(10, per_source, [("a", "b")]), [[] for _ in pieces], []
     for piece in pieces:
-        fills = {number: sum(size for size, *_ in own) for number, own in enumerate(bins) if allowed([*own, piece], rules)}
+        fills = {i: sum(size for size, *_ in own) for i, own in enumerate(bins) if allowed([*own, piece], rules)}
         expected.append(max(fills.items(), key=lambda entry: entry[1]))
         bins[expected[-1][0]].append(piece)
     assert list(best_fit(*map(list, zip(*pieces)), rules)) == expected

@@ -18,7 +18,7 @@ REDACTIONS = {
     "her ssn is 123-45-6789": "her ssn is [NATIONAL_ID]",
     "ask Alice Smith or Dr. Zorblat Quux": "ask [NAME] or Dr. [NAME]",
 }
-HARMLESS = ["order 1234567890123", "version 300.1.2.3", "a rise of +12.5", "The Old Bridge", "Fresh Bread", "10 000 000"]
+HARMLESS = ["order 1234567890123", "version 300.1.2.3", "up by +12.5", "The Old Bridge", "Fresh Bread", "10 000 000"]
 
 
 @pytest.fixture(scope="module")
@@ -52,10 +52,11 @@ def test_personal_data_is_replaced_and_other_texts_are_left_alone(spark, classif
 
 
 def test_certain_spans_equal_brute_force(spark, classifiers):
-    pieces = ["a@b.c", "1.2.", "255.", "0256", "4111 1111 ", "1111-1111", "+1", "555", "0000000", *"@._- ()\n\U0001f600"]
+    pieces = ["a@b.c", "1.2.", "255.", "0256", "4111 1111 ", "1111-1111", "+1", "555", "0000000"]
+    pieces += "@._- ()\n\U0001f600"
     texts = [None, *random_texts(pieces, 12, 2500), "0" * 3000 + "1.2.3.4", "a@b.c " * 3000]
     found = records(find_personal_data(documents(spark, list(enumerate(texts))), classifiers))
-    certain = [[(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["certain"]] for row in found]
+    certain = [[tuple(span.values())[:3] for span in row["spans"] if span["certain"]] for row in found]
     assert certain == list(map(brute_force.certain_personal_data, texts))
     assert {span[0] for spans in certain for span in spans} == {"email", "ip", "card", "phone"}
 
@@ -68,8 +69,9 @@ def test_very_long_runs_neither_overflow_nor_stall(spark, classifiers):
 
 def test_overlapping_and_adjoining_spans_are_replaced_without_losing_other_text(spark):
     spans = [("c", 7, 8), ("a", 2, 6), ("inner", 3, 4), ("b", 5, 7)]
-    rows = spark.createDataFrame([("﻿\U0001f600234567﻿", spans)], "t STRING, s ARRAY<STRUCT<kind STRING, start INT, end INT>>")
-    assert rows.select(redact(rows.t, rows.s)).first()[0] == "﻿\U0001f600[A][C]﻿"
+    schema = "t STRING, s ARRAY<STRUCT<kind STRING, start INT, end INT>>"
+    rows = spark.createDataFrame([("\ufeff\U0001f600234567\ufeff", spans)], schema)
+    assert rows.select(redact(rows.t, rows.s)).first()[0] == "\ufeff\U0001f600[A][C]\ufeff"
 
 
 def test_an_empty_table_stays_empty(spark):

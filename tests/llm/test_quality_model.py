@@ -83,7 +83,8 @@ def test_unusable_labels_and_partitioning_do_not_change_the_model(spark, model):
 def test_every_row_gets_a_score_and_the_filter_follows_it(spark, model, rows):
     docs = documents(spark, rows)
     scores = [row["score"] for row in records(model.score(docs))]
-    assert all(0 < score <= 1 if (row[1] or "").strip() else score == 0 for row, score in zip(rows, scores, strict=True))
+    for (_, text, _), score in zip(rows, scores, strict=True):
+        assert 0 < score <= 1 if (text or "").strip() else score == 0
     assert records(model.keep_good(docs, 0.7)) == [row for row, score in zip(records(docs), scores) if score >= 0.7]
 
 

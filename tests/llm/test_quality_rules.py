@@ -23,7 +23,7 @@ SPOILT = {
 
 
 def test_counts_equal_brute_force(spark):
-    pieces = ["a ", "a ", "a ", "b ", "A\n", "\n", " \n", "\t", "\x0b", "\r", " ", "\U0001f600", "#", "|"]
+    pieces = ["a ", "a ", "a ", "b ", "A\n", "\n", " \n", "\t", "\x0b", "\r", "\u00a0", "\U0001f600", "#", "|"]
     rows = ODD_ROWS + list(enumerate(random_texts(pieces, 60, 500)))
     for row, found in zip(rows, records(apply_rules(documents(spark, rows))), strict=True):
         assert found["doc_id"] == row[0] and brute_force.rule_counts(row[1]).items() <= found.items()

@@ -80,14 +80,18 @@ def test_the_rules_count_exactly_and_agree_with_the_labels(result, texts, labels
 
 @pytest.mark.parametrize(
     ("query", "scan"),
-    [(queries.secret_report, brute_force.base_secrets), (queries.personal_data_report, brute_force.certain_personal_data)],
+    [
+        (queries.secret_report, brute_force.base_secrets),
+        (queries.personal_data_report, brute_force.certain_personal_data),
+    ],
 )
 def test_span_reports_count_and_digest_their_base_spans(result, texts, query, scan):
     assert result(query).num_rows == len(texts)
     for row in result(query).to_pylist():
         base = scan(texts[row["doc_id"]])
         assert row["base_sha256"] == sha256(brute_force.listed(base).encode()).hexdigest()
-        assert Counter({name[2:]: n for name, n in row.items() if name[:2] == "n_"}) == Counter(span[0] for span in base)
+        counts = Counter({name.removeprefix("n_"): n for name, n in row.items() if name.startswith("n_")})
+        assert counts == Counter(kind for kind, *_ in base)
         assert all(brute_force.listed([span]) in row["spans"].split(",") for span in base)
 
 

@@ -14,7 +14,7 @@ from clickloom.llm.tokenizer import Encoder, read_tokenizer
 from tests.llm.corpus import NO_SHORTCUTS, ODD_ROWS, documents, prose, records
 from tests.support import session_options
 
-PIECES = [*"   \n\t\r\x0b\x1c\x85  　a1.<é€\U0001f600\0", "'s", "the", "<|endoftext|>"]
+PIECES = [*"   \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000a1.<é€\U0001f600\0", "'s", "the", "<|endoftext|>"]
 SMALL = Layout(sequence_length=16, batch_sequences=3, shard_tokens=200, pad_id=7)
 
 
@@ -37,7 +37,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain, texts
 
 
 def test_a_tokenizer_that_rewrites_text_gets_whole_texts(plain):
-    definition = json.loads(read_tokenizer()) | {"normalizer": {"type": "Strip", "strip_left": True, "strip_right": True}}
+    strip = {"type": "Strip", "strip_left": True, "strip_right": True}
+    definition = json.loads(read_tokenizer()) | {"normalizer": strip}
     ids, lengths = Encoder(json.dumps(definition)).encode(pa.array([" two words ", None]))
     assert (ids.tolist(), lengths.tolist()) == (plain("two words"), [2, 0])
 
