@@ -5,7 +5,6 @@ part files hold its lines in name order. Both read the same way.
 """
 
 from dataclasses import dataclass, replace
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,9 +65,7 @@ class TextFiles:
         for option, value in _ONE_TASK_PER_FILE.items():
             session.conf.set(option, value)
         session.conf.unset("spark.sql.files.maxPartitionNum")
-        lines = replace(self, spark=session).lines()
-        # DataFrames have no limit per partition.
-        return self.spark.createDataFrame(lines.rdd.mapPartitions(lambda rows: islice(rows, count)), lines.schema)
+        return _limit_per_task(self.spark, replace(self, spark=session).lines(), count)
 
     def stream(self) -> DataFrame:
         """Return ``path`` and ``line`` as a stream that picks up each new file once."""
@@ -111,5 +108,12 @@ def restore_files(lines: DataFrame, keep_order: bool = False) -> TextFiles:
     return TextFiles(spark, path, lf_only=True)
 
 
+def _limit_per_task(spark: SparkSession, rows: DataFrame, count: int) -> DataFrame:
+    """Keep the first rows of every partition. That is the lower half of a ``limit``, for which there is no method."""
+    local_limit = rows.limit(count)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, local_limit), spark)
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

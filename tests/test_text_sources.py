@@ -145,12 +145,12 @@ def test_no_line_is_lost_when_the_files_would_be_split_differently_later(spark,
 
 def test_the_bytes_that_a_preview_reads_do_not_grow_with_the_file(spark, tmp_path):
     costs = []
-    for megabytes in (20, 80):
+    for megabytes in (2, 20):
         files = TextFiles(spark, write_files(tmp_path / str(megabytes), {"log": ["x" * 999] * 1000 * megabytes}))
         with bytes_read(spark) as so_far:
             assert first_lines(files).count() == 2
             costs.append(so_far())
-    assert max(costs) < 15_000_000
+    assert costs[0] == costs[1] < 500_000
 
 
 def test_restored_files_give_back_the_table_even_when_written_in_pieces(spark):
