@@ -2,7 +2,7 @@
 
 import argparse
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from importlib import import_module
 from inspect import signature
@@ -64,7 +64,7 @@ def _movie_recommender(spark: SparkSession, args: argparse.Namespace) -> str:
         raise BadLineError(f"{unreadable.line!r} in answers.dat is not item_id::rating")
     ratings, movies = (files.matching(glob, optional=False) for glob in ("ratings*", "movies.dat"))
     result = recommend_for_new_user(ratings, movies, answers.valid, args.output, seed=args.seed)
-    print(*chain.from_iterable(result.summary.values()), sep="\n", flush=True)
+    args.show_summary(result.summary)
     return result.folder
 
 
@@ -134,6 +134,7 @@ def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
     add("--disorder", default=IN_ORDER, help="how long windows stay open for late statuses (default: %(default)s)")
     add("--ascending", action="store_true", help="list the rarest hashtags first")
     add("--query", type=_ready_made_query, metavar="SUBJECT.NAME", help="such as traffic.views_per_day")
+    parser.set_defaults(show_summary=print_summary)
     args = parser.parse_args(arguments)
     if args.job == "query_job" and args.query is None:
         parser.error("query_job needs --query")
@@ -152,6 +153,11 @@ def main(arguments: Sequence[str]) -> None:
         print(run(args, spark))
 
 
+def print_summary(sections: Mapping[str, Sequence[str]]) -> None:
+    """Print a job's summary. A program that starts jobs can put its own function in ``args.show_summary``."""
+    print(*chain.from_iterable(sections.values()), sep="\n", flush=True)
+
+
 def _text_input(spark: SparkSession, args: argparse.Namespace) -> TextFiles:
     return TextFiles(spark, args.input, args.lf_only)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import NotConvergedError
-from clickloom.operators.graph import ENDS, Graph
+from clickloom.operators.graph import ENDS, Graph, undirected
 from clickloom.operators.kernels import local_leaders
 from clickloom.operators.skew import lookup
 from clickloom.settings import LINKS_PER_TASK
@@ -31,7 +31,12 @@ def connected_components(graph: Graph, max_iterations: int = 100) -> DataFrame:
 
     Raises :class:`NotConvergedError` rather than return unfinished labels.
     """
-    merged = graph.vertices.select("id").join(find_leaders(graph.edges, max_iterations).rows, "id", "left")
+    return name_components(graph.vertices, find_leaders(graph.edges, max_iterations).rows)
+
+
+def name_components(vertices: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Name and measure the groups of vertices that have the same ``leader``. One without a leader is on its own."""
+    merged = vertices.select("id").join(leaders, "id", "left")
     stored = Snapshot(merged.withColumn("leader", F.coalesce("leader", "id")))
     components = stored.rows.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
     return lookup(stored.rows, materialize(components), "leader", max_rows=stored.count).drop("leader")
@@ -40,7 +45,7 @@ def connected_components(graph: Graph, max_iterations: int = 100) -> DataFrame:
 def find_leaders(edges: DataFrame, max_iterations: int = 100) -> Snapshot:
     """Map every ``id`` that has a neighbour to a ``leader``, one arbitrary id that stands for its whole component."""
     per_task = LINKS_PER_TASK.of(edges.sparkSession)
-    links = Snapshot(_undirected(edges))
+    links = Snapshot(undirected(edges))
     merges: list[Snapshot] = []
     while links.count > per_task:
         if len(merges) == max_iterations:
@@ -59,11 +64,6 @@ def find_leaders(edges: DataFrame, max_iterations: int = 100) -> Snapshot:
     return leaders
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("src") != F.col("dst"))
-    return proper.select(F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")).distinct()
-
-
 def _offers(links: Snapshot, per_task: int, seed: int) -> DataFrame:
     hashed = links.rows.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ENDS})
     id_type = hashed.schema["src"].dataType.simpleString()
@@ -94,4 +94,4 @@ def _contract(links: Snapshot, leaders: DataFrame) -> DataFrame:
         values = leaders.withColumnRenamed("id", end)
         joined = lookup(moved, values, end, "left", keys_from=links.rows, max_rows=links.count)
         moved = joined.drop(end).withColumnRenamed("leader", end)
-    return _undirected(moved)
+    return undirected(moved)

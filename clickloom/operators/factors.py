@@ -155,7 +155,8 @@ class Trainer:
                 users = self._solve(step, "user", blocks["user"], items)
                 if iteration in stops:
                     users = Snapshot(users).rows
-                    yield iteration, users.withColumn("side", F.lit("user")).union(items.withColumn("side", F.lit("item")))
+                    sides = (vectors.withColumn("side", F.lit(side)) for side, vectors in zip(SIDES, (users, items)))
+                    yield iteration, DataFrame.union(*sides)
                 elif iteration % _ITERATIONS_PER_QUERY == 1:
                     passing = Snapshot(users)
                     stack.callback(passing.discard)
@@ -182,7 +183,7 @@ class Trainer:
         return frequent.rows if frequent.count else None
 
     def _blocks(self, side: str) -> DataFrame:
-        """Return a row per id and block: its ``ratings`` there, and the other side's blocks that it is ``needed_by``."""
+        """Return a row per id and block: its ``ratings`` there, and the other side's blocks it is ``needed_by``."""
         pairs = self._pairs.rows
         for end, frequent in self._split_ids.items():
             pieces = F.lit(1)

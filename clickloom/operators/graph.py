@@ -94,3 +94,9 @@ class Graph:
     def aggregate_neighbors(self, attributes: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate the ``src_<attribute>`` columns of incoming edges at each ``id`` that has any."""
         return self.triplets(attributes, ["src"]).groupBy(F.col("dst").alias("id")).agg(*aggregates)
+
+
+def undirected(edges: DataFrame) -> DataFrame:
+    """Return each pair of different vertices that an edge joins, once, with the smaller as ``src``."""
+    proper = edges.where(F.col("src") != F.col("dst"))
+    return proper.select(F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")).distinct()

@@ -125,7 +125,8 @@ def _padded_chunks(bounds: np.ndarray, whole: np.ndarray) -> Iterator[tuple[np.n
 def _with_solutions(rows: pa.Table, systems: list[np.ndarray], solve: bool) -> pa.Table:
     factors, sums = (pa.nulls(rows.num_rows, pa.list_(kind)) for kind in (pa.float32(), pa.float64()))
     if solve:
-        factors = _lists([np.linalg.solve(system[:, :, :-1], system[:, :, -1:]).astype(np.float32) for system in systems])
+        solutions = (np.linalg.solve(system[:, :, :-1], system[:, :, -1:]) for system in systems)
+        factors = _lists([solution.astype(np.float32) for solution in solutions])
     else:
         sums = _lists(systems)
     return rows.append_column("factors", factors).append_column("sums", sums)

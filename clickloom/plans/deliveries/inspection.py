@@ -24,4 +24,5 @@ def file_sizes(files: TextFiles) -> DataFrame:
 def first_lines(files: TextFiles, count: int = 2) -> DataFrame:
     """Return the first ``count`` lines of every file, with their ``position`` from 0. The rest is not read."""
     heads = files.heads(count).select("*", file_name())
-    return top_k_per_group(heads, ["file_name"], ["path", "block", "row"], count).select("file_name", "position", "line")
+    firsts = top_k_per_group(heads, ["file_name"], ["path", "block", "row"], count)
+    return firsts.select("file_name", "position", "line")

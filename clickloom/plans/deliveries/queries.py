@@ -63,5 +63,30 @@ def job_entry_point(spark: SparkSession, data_dir: str, output: str | None = Non
     return reduce(DataFrame.union, counts).toDF("job", "folder", "n_lines")
 
 
+def recommender_printed_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The lines that the recommender prints when it is started through the command line, by section.
+
+    What an operator sees: the counts, the split sizes, every model's error, the winner and the recommended titles.
+    """
+    name = F.concat(F.lit("ratings-"), "file_name")
+    ratings = read_table(spark, data_dir, "rating_lines").withColumn("file_name", name)
+    movies = read_table(spark, data_dir, "movie_lines").select(F.lit("movies.dat"), "*")
+    answer = F.format_string("%s::%.16f", "item_id", "rating")
+    answers = read_table(spark, data_dir, "personal_ratings").where(F.abs("rating") < float("inf"))
+    lines = ratings.union(movies).union(answers.select(F.lit("answers.dat"), "item_id", answer))
+    files = restore_files(lines, keep_order=True)
+
+    folder, printed = output_folder(spark, output, "recommender"), []
+    args = cli.parse_arguments([spark.sparkContext.master, "movie_recommender_job", files.path, folder, "--lf-only"])
+
+    def print_and_keep(sections: dict[str, list[str]]) -> None:
+        cli.print_summary(sections)
+        printed.extend((section, *line) for section, lines in sections.items() for line in enumerate(lines))
+
+    args.show_summary = print_and_keep
+    cli.run(args, spark)
+    return spark.createDataFrame(printed, "section STRING, position INT, line STRING")
+
+
 def _files(spark: SparkSession, data_dir: str, table: str, keep_order: bool = False) -> TextFiles:
     return restore_files(read_table(spark, data_dir, table), keep_order)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans.hashtags import archive, trends
 from clickloom.plans.hashtags.jobs import Trending, live_trending
+from clickloom.plans.hashtags.restatement import restate_windows
 from clickloom.plans.hashtags.slides import TOP_TAG_COLUMNS, TopTags
 from clickloom.plans.links.pages import pages_of
 from clickloom.sources.articles import parse_articles
@@ -159,11 +160,24 @@ def hashtag_window_backfill(spark: SparkSession, data_dir: str, output: str | No
 
     The stream has to decide quickly; this batch job puts its windows right afterwards and ranks all their tags.
     """
-    table = trends.windows_table(spark, output_folder(spark, output, "backfill"), "tag STRING, n BIGINT, position BIGINT")
+    folder = output_folder(spark, output, "backfill")
+    table = trends.windows_table(spark, folder, "tag STRING, n BIGINT, position BIGINT")
     archive.backfill_windows(read_table(spark, data_dir, "statuses"), table)
     return table.read()
 
 
+def hashtag_restatement_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The corrections that a recount by time of writing makes to the stream's slides, which list the rarest tags first.
+
+    Consumers who have copied the slides can apply these changes instead of fetching everything again.
+    """
+    replay = _replay(spark, data_dir)
+    trending = Trending(replay.stream, output_folder(spark, output, "restatement"), ascending=True)
+    replay.feed(trending.job)
+    trending.job.flush(final=True)
+    return restate_windows(read_table(spark, data_dir, "statuses"), trending.table, trending.slides)
+
+
 def _replay(spark: SparkSession, data_dir: str, min_deliveries: int = 2) -> Replay:
     return Replay.of_statuses(read_table(spark, data_dir, "statuses"), min_deliveries)
 

@@ -53,11 +53,16 @@ class SlideFiles:
     folder: str
     ascending: bool = False
 
+    @property
+    def order(self) -> list[Column]:
+        """The order of the lines in a slide."""
+        return _tag_order(self.ascending)
+
     def __call__(self, counts: DataFrame, label: str) -> None:
         spark = counts.sparkSession
         target = f"{self.folder}/open_slides/{label}" if is_provisional(label) else f"{self.folder}/slides"
         stamped = counts.withColumn("window_end", utc_stamp(F.col("window_end")))
-        ordered = stamped.orderBy("window_end", *_tag_order(self.ascending))
+        ordered = stamped.orderBy("window_end", *self.order)
         lines = ordered.select("window_end", F.format_string(COUNT_LINE, "n", "tag"))
 
         def publish(slide: str) -> None:

@@ -46,6 +46,18 @@ BACKFILLED_WINDOWS = f"""
     FROM ({_window_counts(_FIRST_DELIVERIES, "created_at")})
 """
 
+RESTATED_WINDOWS = f"""
+    WITH streamed AS (
+        SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n, tag) - 1 AS old_position
+        FROM ({ARRIVAL_WINDOW_COUNTS})),
+    recounted AS ({_window_counts(_FIRST_DELIVERIES, "created_at")})
+    SELECT window_start, window_end, tag,
+           CASE WHEN streamed.n IS NULL THEN 'insert' WHEN recounted.n IS NULL THEN 'delete'
+                ELSE 'update' END AS change,
+           coalesce(streamed.n, 0) AS old_n, coalesce(recounted.n, 0) AS new_n, old_position
+    FROM streamed FULL JOIN recounted USING (window_start, window_end, tag) WHERE old_n <> new_n
+"""
+
 SURGES = f"""
     WITH counts AS ({ARRIVAL_WINDOW_COUNTS})
     SELECT recent.*, coalesce(earlier.n, 0) AS previous_n

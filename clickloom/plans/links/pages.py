@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.titles import link_target, page_key, raw_links, title_id
 from clickloom.operators.graph import ENDS, Graph
+from clickloom.operators.hops import hops_to
 from clickloom.operators.skew import lookup
+from clickloom.operators.strong_components import strong_components
 from clickloom.storage.outputs import write_table
 from clickloom.storage.scratch import Snapshot, materialize
 
@@ -89,6 +91,22 @@ def link_degrees(graph: Graph) -> DataFrame:
     )
 
 
+def core_structure(graph: Graph) -> DataFrame:
+    """Give each page its group of pages that all reach each other, and its ``region`` relative to the largest group.
+
+    The region is ``core``, ``in`` for pages that reach the core, ``out`` for those that it reaches, or ``other``.
+    """
+    groups = materialize(strong_components(graph))
+    largest = groups.orderBy(F.desc("component_size"), "component").first()
+    core, ids = largest.component if largest else None, groups.select("id")
+    into = hops_to(Graph(ids, graph.edges), core).toDF("id", "hops_in")
+    out_of = hops_to(Graph(ids, graph.edges.select("dst", "src").toDF(*ENDS)), core).toDF("id", "hops_out")
+    leads_in, leads_out = F.col("hops_in").isNotNull(), F.col("hops_out").isNotNull()
+    region = F.when(leads_in & leads_out, "core").when(leads_in, "in").when(leads_out, "out").otherwise("other")
+    placed = groups.join(into, "id").join(out_of, "id")
+    return placed.select(F.col("id").alias("page_key"), "component", "component_size", region.alias("region"))
+
+
 def _keyed(articles: DataFrame) -> DataFrame:
     return articles.withColumn("page_key", page_key(F.col("title"))).where(F.col("page_key") != "")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators.components import connected_components
 from clickloom.operators.graph import Graph
 from clickloom.operators.pagerank import converged_pagerank, pagerank
-from clickloom.plans.links import jobs, pages, readership
+from clickloom.plans.links import jobs, pages, readership, redirects
 from clickloom.sources.articles import classify_dump_lines, parse_articles
 from clickloom.sources.tables import read_table
 from clickloom.sources.text_files import restore_files
@@ -94,7 +94,8 @@ def pagerank_converged(
     Five iterations give a rough order; this gives values that can be compared. A run that is given the ``progress``
     folder of an earlier one resumes from it.
     """
-    ranks = converged_pagerank(_graph(spark, data_dir, output), progress or output_folder(spark, output, "pagerank-progress"))
+    progress = progress or output_folder(spark, output, "pagerank-progress")
+    ranks = converged_pagerank(_graph(spark, data_dir, output), progress)
     return ranks.withColumnRenamed("id", "page_key")
 
 
@@ -114,6 +115,23 @@ def link_components(spark: SparkSession, data_dir: str, output: str | None = Non
     return connected_components(_graph(spark, data_dir, output)).withColumnRenamed("id", "page_key")
 
 
+def link_core_structure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every page's group of pages that all reach each other, and whether it leads into or out of the largest group.
+
+    Shows where a reader who only follows links can get to, and from where there is no way back.
+    """
+    return pages.core_structure(_graph(spark, data_dir, output))
+
+
+def redirect_resolution_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every redirect with the article that it finally leads to, or marked as broken or circular.
+
+    Lists the redirects that need an editor, and stores the link graph with the links that dropping redirects loses.
+    """
+    folder = output_folder(spark, output, "redirect-resolution")
+    return redirects.resolve_redirects(read_table(spark, data_dir, "article_lines"), folder)
+
+
 def pagerank_with_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each page's PageRank after five iterations, beside its English views.
 

@@ -87,6 +87,45 @@ LINK_COMPONENTS = f"""
     SELECT id AS page_key, component, count(*) OVER (PARTITION BY component) AS component_size FROM islands
 """
 
+CORE_STRUCTURE = f"""
+    WITH RECURSIVE {_LINKS},
+    steps AS MATERIALIZED (SELECT DISTINCT src, dst FROM edges),
+    reach(origin, reached) AS (
+        SELECT id, id FROM dump_pages UNION SELECT origin, dst FROM reach JOIN steps ON src = reached),
+    circles AS (
+        SELECT a.origin AS page_key, min(a.reached) AS component, count(*) AS component_size
+        FROM reach a JOIN reach b ON a.origin = b.reached AND a.reached = b.origin GROUP BY ALL),
+    core AS (SELECT component FROM circles ORDER BY component_size DESC, component LIMIT 1)
+    SELECT *, CASE WHEN component = (FROM core) THEN 'core'
+                   WHEN page_key IN (SELECT origin FROM reach WHERE reached = (FROM core)) THEN 'in'
+                   WHEN page_key IN (SELECT reached FROM reach WHERE origin = (FROM core)) THEN 'out'
+                   ELSE 'other' END AS region
+    FROM circles
+"""
+
+RESOLVED_REDIRECTS = rf"""
+    WITH RECURSIVE {_LINKS},
+    forwards AS (
+        SELECT replace(lower(title), ' ', '') AS redirect_key,
+               nullif(regexp_extract(body[instr(body, 'REDIRECT'):], '(?s)\[\[.+?\]\]'), '') AS link
+        FROM dump WHERE contains(body, 'REDIRECT') AND title <> ''),
+    pointers AS MATERIALIZED (
+        SELECT redirect_key, min(replace(lower(replace(replace(link, '[[', ''), ']]', '')), ' ', '')) AS next_key
+        FROM forwards WHERE redirect_key NOT IN (SELECT id FROM dump_pages) GROUP BY ALL),
+    walks(redirect_key, reached, seen) AS (
+        SELECT redirect_key, next_key, [redirect_key] FROM pointers
+        UNION ALL
+        SELECT walks.redirect_key, next_key, seen || [reached]
+        FROM walks JOIN pointers ON pointers.redirect_key = reached WHERE NOT list_contains(seen, reached)),
+    ends AS (FROM walks QUALIFY len(seen) = max(len(seen)) OVER (PARTITION BY redirect_key))
+    SELECT redirect_key, next_key,
+           CASE WHEN id IS NOT NULL THEN 'resolved' WHEN list_contains(seen, reached) THEN 'loop'
+                ELSE 'broken' END AS status,
+           page_key, CASE WHEN id IS NOT NULL THEN len(seen)::INT END AS hops,
+           (SELECT count(*) FROM links WHERE src_key <> '' AND dst_key = pointers.redirect_key) AS n_links
+    FROM pointers JOIN ends USING (redirect_key) LEFT JOIN dump_pages ON id = reached
+"""
+
 ARTICLE_RANKS = f"""
     WITH {_LINKS},
     keyword_pages AS (FROM dump_pages WHERE contains(lower(title), 'berkeley')),

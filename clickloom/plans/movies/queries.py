@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.factors import FactorModel, Trainer
-from clickloom.plans.movies import evaluation, jobs, latest, monitoring, popularity, recommend, splits
+from clickloom.plans.movies import evaluation, jobs, latest, monitoring, popularity, recommend, refresh, splits
 from clickloom.plans.movies.splits import TEST, TRAIN, VALIDATION, in_split
 from clickloom.sources.ratings import latest_titles, parse_movies, parse_ratings
 from clickloom.sources.tables import read_table
@@ -24,7 +24,8 @@ def movie_recommender_job(spark: SparkSession, data_dir: str, output: str | None
     movie_lines = read_table(spark, data_dir, "movie_lines").withColumn("file_name", F.lit("movies.dat"))
     movie_file = restore_files(movie_lines, keep_order=True)
     answers = read_table(spark, data_dir, "personal_ratings")
-    return jobs.recommend_for_new_user(rating_files, movie_file, answers, output_folder(spark, output, "recommender")).rows
+    folder = output_folder(spark, output, "recommender")
+    return jobs.recommend_for_new_user(rating_files, movie_file, answers, folder).rows
 
 
 def read_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -201,7 +202,8 @@ def new_user_fold_in(spark: SparkSession, data_dir: str, output: str | None = No
     """
     model = _model(spark, data_dir, output)
     delivered = splits.usable_ratings(parse_ratings(read_table(spark, data_dir, "rating_lines")).valid)
-    vectors = write_table(recommend.newcomer_vectors(model, delivered), output_folder(spark, output, "new-user-vectors"))
+    folder = output_folder(spark, output, "new-user-vectors")
+    vectors = write_table(recommend.newcomer_vectors(model, delivered), folder)
     n_known = vectors.select(F.col("id").alias("user_id"), F.col("n_ratings").alias("n_known"))
     lists = recommend.top_items(model, vectors, 10).join(n_known, "user_id")
     return lists.select("user_id", "position", "n_known", "item_id", "score")
@@ -240,6 +242,17 @@ def streaming_rating_scores(spark: SparkSession, data_dir: str, output: str | No
     return monitoring.errors_per_file(spark, f"{folder}/tallies")
 
 
+def model_refresh_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored model beside one retrained with the raw rating files, and which of the two now serves.
+
+    Both face the same held-out ratings, so a bad delivery cannot push a worse model into service.
+    """
+    folder, stored = output_folder(spark, output, "model-refresh"), _ratings(spark, data_dir)
+    Trainer(in_split(stored, TRAIN)).fit(path=f"{folder}/current")
+    delivered = parse_ratings(read_table(spark, data_dir, "rating_lines")).quarantine(f"{folder}/quarantine")
+    return refresh.refresh_model(f"{folder}/current", stored.union(splits.usable_ratings(delivered)), folder)
+
+
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.usable_ratings(read_table(spark, data_dir, "ratings"))
 

@@ -6,8 +6,10 @@ from clickloom.operators.components import connected_components
 from clickloom.operators.graph import Graph
 from clickloom.operators.neighborhoods import two_hop_audience
 from clickloom.operators.pagerank import pagerank
-from clickloom.plans.social import jobs, network, reports
+from clickloom.operators.triangles import triangle_counts
+from clickloom.plans.social import jobs, network, reports, suggestions
 from clickloom.sources.tables import read_table
+from clickloom.storage.outputs import write_table
 from clickloom.storage.scratch import materialize, output_folder
 
 
@@ -126,6 +128,23 @@ def approx_two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return two_hop_audience(read_table(spark, data_dir, "likes"))
 
 
+def social_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's neighbours, the triangles that they belong to, and their clustering coefficient.
+
+    Tells a close circle, whose members know each other, from a mere audience.
+    """
+    return triangle_counts(_graph(spark, data_dir).with_all_ends())
+
+
+def follow_suggestions_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ten people for everyone to follow, from those whom their followees follow, also stored as a table.
+
+    Computed ahead of time, so that showing a suggestion is a lookup.
+    """
+    lists = suggestions.follow_suggestions(_graph(spark, data_dir))
+    return write_table(lists, output_folder(spark, output, "follow-suggestions"))
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "people"), read_table(spark, data_dir, "likes")
 

@@ -102,6 +102,32 @@ HOPS_TO_MOST_LIKED = f"""
     SELECT id, (FROM hub) AS hub_id, hops FROM vertices LEFT JOIN reached USING (id)
 """
 
+TRIANGLES = f"""
+    WITH {_GRAPH},
+    neighbours AS (FROM (SELECT src, dst FROM likes UNION SELECT dst, src FROM likes) WHERE src <> dst),
+    corners AS (
+        SELECT unnest([a.src, a.dst, b.dst]) AS corner
+        FROM neighbours a JOIN neighbours b ON b.src = a.dst JOIN neighbours c ON c.src = a.src AND c.dst = b.dst
+        WHERE a.src < a.dst AND b.src < b.dst),
+    counts AS (
+        SELECT id, (SELECT count(*) FROM neighbours WHERE src = id) AS n_neighbours,
+               (SELECT count(*) FROM corners WHERE corner = id) AS n_triangles
+        FROM vertices)
+    SELECT *, 2 * n_triangles / nullif(n_neighbours * (n_neighbours - 1), 0) AS clustering FROM counts
+"""
+
+FOLLOW_SUGGESTIONS = f"""
+    WITH {_GRAPH},
+    follows AS (SELECT DISTINCT src, dst FROM likes WHERE src <> dst),
+    reached AS (
+        SELECT a.src, b.dst, count(*) AS n_via FROM follows a JOIN follows b ON b.src = a.dst
+        WHERE a.src <> b.dst GROUP BY ALL)
+    SELECT src AS id, (row_number() OVER (PARTITION BY src ORDER BY n_via DESC, dst) - 1)::INT AS position,
+           dst AS suggested_id, name AS suggested_name, n_via
+    FROM reached ANTI JOIN follows USING (src, dst) JOIN members ON members.id = dst
+    WHERE src IN (SELECT id FROM people) QUALIFY position < 10
+"""
+
 # The exact figures that the sketches estimate.
 EXACT_TWO_HOP_AUDIENCE = """
     WITH follows AS (SELECT DISTINCT src, dst FROM likes WHERE src <> dst),

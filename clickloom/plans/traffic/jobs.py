@@ -1,15 +1,16 @@
 """From raw view logs to text files of page totals."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.errors import BadLineError
 from clickloom.operators.ranking import number_sorted
 from clickloom.plans.traffic.totals import total_views
 from clickloom.plans.traffic.validation import line_problem
-from clickloom.sources.log_table import declare_log_table
+from clickloom.sources.log_table import declare_log_table, run_script
 from clickloom.sources.pagecounts import ENGLISH, parse_pagecounts
 from clickloom.sources.text_files import TextFiles, file_name
-from clickloom.storage.folders import new_run_folder, write_text
+from clickloom.storage.folders import new_run_folder, read_text, write_text
 from clickloom.storage.outputs import JobResult, write_lines
 from clickloom.storage.scratch import Snapshot, cached
 
@@ -28,6 +29,13 @@ RANKING_SQL = """
     ORDER BY views DESC, page_name
 """
 
+HOURLY_TRAFFIC_SQL = """
+    SELECT dt, project_code, count(*) AS n_lines, sum(page_views) AS views, sum(bytes) AS total_bytes,
+           max(page_views) AS max_views
+    FROM IDENTIFIER(:table)
+    GROUP BY dt, project_code
+"""
+
 
 def total_page_views(logs: TextFiles, output: str, project: str = ENGLISH, strict: bool = False) -> JobResult:
     """Write a project's views per page as text to ``totals``, and the bad lines as a table to ``quarantine``.
@@ -65,3 +73,9 @@ def rank_pages_by_sql(logs: TextFiles, output: str, project: str = ENGLISH, tabl
         write_lines(ordered, f"{folder}/ranking", RANKING_LINE, "page_name", "views")
     write_text(logs.spark, f"{folder}/{DEFINITION_FILE}", definition)
     return JobResult(folder, ranking)
+
+
+def hourly_traffic(spark: SparkSession, folder: str, table: str = LOG_TABLE) -> DataFrame:
+    """Declare ``table`` from the definition saved in ``folder``, and total all its lines by hour and project."""
+    run_script(spark, read_text(spark, f"{folder}/{DEFINITION_FILE}"))
+    return spark.sql(HOURLY_TRAFFIC_SQL, {"table": table})

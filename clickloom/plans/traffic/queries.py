@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans.traffic import estimates, incremental, jobs, totals, validation
+from clickloom.sources.log_table import declare_log_table, forget_log_table
 from clickloom.sources.tables import read_table
-from clickloom.sources.text_files import restore_files
+from clickloom.sources.text_files import TextFiles, restore_files
+from clickloom.storage.folders import write_text
 from clickloom.storage.outputs import write_table
 from clickloom.storage.scratch import output_folder
 from clickloom.streaming.replay import Replay
@@ -30,6 +32,24 @@ def ranked_pages_sql_job(spark: SparkSession, data_dir: str, output: str | None
     return jobs.rank_pages_by_sql(logs, output_folder(spark, output, "ranked-pages")).rows
 
 
+def saved_log_table_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Traffic by hour and project, from a log table that a new session declares again from its saved definition.
+
+    The table outlives its job without a metastore, and takes in the files that arrived in between.
+    """
+    replay = Replay.of_files(read_table(spark, data_dir, "pagecount_lines"))
+    folder, table = output_folder(spark, output, "log-table"), "saved_page_view_log"
+    deliveries = replay.deliveries()
+    next(deliveries, None)
+    definition = declare_log_table(TextFiles(spark, replay.inbox, lf_only=True), table)
+    write_text(spark, f"{folder}/{jobs.DEFINITION_FILE}", definition)
+    forget_log_table(spark, table)
+    list(deliveries)
+    report = jobs.hourly_traffic(spark.newSession(), folder, table)
+    report.write.parquet(f"{folder}/hourly")
+    return spark.read.schema(report.schema).parquet(f"{folder}/hourly")
+
+
 def stored_page_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All English pages in the stored log, numbered by views.
 

@@ -27,6 +27,13 @@ RANKED_PAGES = f"WITH {_LOG_LINES} {_RANKING.format(rows='log_lines')}"
 
 STORED_PAGE_RANKING = _RANKING.format(rows="pagecounts")
 
+HOURLY_TRAFFIC = f"""
+    WITH {_LOG_LINES}
+    SELECT dt, project_code, count(*) AS n_lines, sum(page_views)::BIGINT AS views, sum(bytes)::BIGINT AS total_bytes,
+           max(page_views) AS max_views
+    FROM log_lines GROUP BY ALL
+"""
+
 TYPED_LOG_LINES = f"""
     WITH {_LOG_LINES}
     SELECT * EXCLUDE (is_short),

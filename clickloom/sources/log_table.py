@@ -46,8 +46,8 @@ def forget_log_table(spark: SparkSession, name: str) -> None:
     """Remove a declaration from the catalog, if there is one. The files stay."""
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain table name")
-    catalog = spark.catalog
-    kinds = {table: catalog.getTable(table).tableType for table in (name, f"{name}_lines") if catalog.tableExists(table)}
+    declared = filter(spark.catalog.tableExists, (name, f"{name}_lines"))
+    kinds = {table: spark.catalog.getTable(table).tableType for table in declared}
     if not set(kinds.values()) <= {"VIEW", "EXTERNAL"}:
         raise ValueError(f"{name} already exists and is not an external table")
     for table, kind in kinds.items():

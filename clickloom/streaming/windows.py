@@ -140,7 +140,14 @@ class WindowCountJob(WindowJob):
 
     @classmethod
     def over(
-        cls, stream: DataFrame, time: str, key: str, window: SlidingWindow, delay: str, folder: str, sinks: Sequence[Sink]
+        cls,
+        stream: DataFrame,
+        time: str,
+        key: str,
+        window: SlidingWindow,
+        delay: str,
+        folder: str,
+        sinks: Sequence[Sink],
     ) -> "WindowCountJob":
         """Count the rows of a stream by ``key``."""
         return cls.of(stream, WindowAggregate(time, window, [key], {"n": F.count("*")}), delay, folder, sinks)
@@ -149,8 +156,8 @@ class WindowCountJob(WindowJob):
     def _delivery(aggregate: WindowAggregate) -> tuple[str, list[str]]:
         return "append", ["window_start"]
 
-    def flush(self) -> None:
-        """Hand the windows that are still open to the sinks, under a label for which :func:`is_provisional` holds.
+    def flush(self, final: bool = False) -> None:
+        """Hand the windows that are still open to the sinks: as provisional, unless the input is known to be ``final``.
 
         The last windows of a finite input never close, because no later row moves the watermark. They are read from
         the stopped job's checkpoint, which stays as it is, so if input resumes they are delivered again once final.
@@ -161,7 +168,7 @@ class WindowCountJob(WindowJob):
         if finished_batches:
             state = spark.read.format("statestore").load(self.checkpoint).select("key.*", "value.count")
             counts = state.select(*window_bounds(), *self.aggregate.keys, F.col("count").alias("n"))
-            self.deliver(counts, f"{_PROVISIONAL}{max(map(int, finished_batches))}")
+            self.deliver(counts, f"{'last-batch-' if final else _PROVISIONAL}{max(map(int, finished_batches))}")
 
 
 def is_provisional(label: str) -> bool:

@@ -203,6 +203,20 @@ ARTICLE_FILES = {
         "",
         "Cal\t#REDIRECT [[UC Berkeley]]",
     ],
+    "redirects": [
+        *(f"Step {step + 1}\t#REDIRECT [[step{step}]]" for step in range(6)),
+        "Step 0\t[[Sink]] #REDIRECT [[Cal]] [[Sink]]",
+        "Step 0\tREDIRECT [[Zürich]]",
+        "Ring\tREDIRECT [[Round]]",
+        "Round\tREDIRECT [[Ring]]",
+        "Into ring\tREDIRECT [[Ring]]",
+        "Itself\tREDIRECT [[Itself]]",
+        "Nowhere\tREDIRECT",
+        "Via nowhere\tREDIRECT [[Nowhere]]",
+        "Lost\tREDIRECT [[Missing]]",
+        "Sink\tREDIRECT [[Berkeley]]",
+        "\tREDIRECT [[Berkeley]]",
+    ],
     "part1": ["Island\t[[Island]] \U0001f600"],
     "Part-00011": ["NoBody\t", "NoBody\t\t\t", "NoTab", "\t", "Empty body\t\tthird", "Blank body\t "],
     "part-00010": [

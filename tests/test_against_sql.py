@@ -19,6 +19,7 @@ from tests.support import SPLIT_EVERYTHING, assert_same_table, run_sql, running,
 SQL_BY_QUERY = {
     traffic.page_view_totals_job: traffic_sql.PAGE_VIEW_TOTALS,
     traffic.ranked_pages_sql_job: traffic_sql.RANKED_PAGES,
+    traffic.saved_log_table_job: traffic_sql.HOURLY_TRAFFIC,
     traffic.stored_page_ranking: traffic_sql.STORED_PAGE_RANKING,
     traffic.read_pagecounts: traffic_sql.TYPED_LOG_LINES,
     traffic.pagecount_strict_check: traffic_sql.STRICT_CHECK,
@@ -41,6 +42,7 @@ SQL_BY_QUERY = {
     hashtags.status_token_counts: hashtags_sql.TOKEN_COUNTS,
     hashtags.hashtag_pairs: hashtags_sql.TAG_PAIRS,
     hashtags.hashtag_window_backfill: hashtags_sql.BACKFILLED_WINDOWS,
+    hashtags.hashtag_restatement_job: hashtags_sql.RESTATED_WINDOWS,
     movies.read_ratings: movies_sql.VALID_RATING_LINES,
     movies.read_movies: movies_sql.MOVIE_TITLES,
     movies.ratings_upsert: movies_sql.LATEST_RATINGS,
@@ -67,6 +69,8 @@ SQL_BY_QUERY = {
     social.strong_like_communities: social_sql.STRONG_COMMUNITIES,
     social.social_pagerank: social_sql.PERSON_RANKS,
     social.follower_hops: social_sql.HOPS_TO_MOST_LIKED,
+    social.follow_suggestions_job: social_sql.FOLLOW_SUGGESTIONS,
+    social.social_triangles: social_sql.TRIANGLES,
     links.article_pagerank_job: links_sql.ARTICLE_RANKS,
     links.read_articles: links_sql.ARTICLES,
     links.read_articles_raw: links_sql.CLASSIFIED_DUMP_LINES,
@@ -78,6 +82,8 @@ SQL_BY_QUERY = {
     links.page_link_degrees: links_sql.LINK_DEGREES,
     links.pagerank_by_title_id: links_sql.RANKS_BY_TITLE_ID,
     links.link_components: links_sql.LINK_COMPONENTS,
+    links.redirect_resolution_job: links_sql.RESOLVED_REDIRECTS,
+    links.link_core_structure: links_sql.CORE_STRUCTURE,
     links.pagerank_with_traffic: links_sql.RANKS_WITH_VIEWS,
     links.viewed_pages_without_article: links_sql.VIEWED_WITHOUT_ARTICLE,
     deliveries.text_scan_glob: deliveries_sql.MATCHING_FILE_SIZES,

@@ -12,12 +12,24 @@ import clickloom
 from clickloom import cli
 from clickloom.errors import BadLineError
 from clickloom.operators.factors import FactorModel
+from clickloom.plans.deliveries.queries import recommender_printed_report
 from clickloom.plans.movies.queries import movie_recommender_job
 from clickloom.plans.movies.sql import MOVIE_TITLES, VALID_RATING_LINES
 from clickloom.plans.social.jobs import report_social_graph
 from clickloom.sources.log_table import forget_log_table, run_script
 from tests import awkward_tables
-from tests.support import SPLIT_EVERYTHING, file_contents, frame, run_sql, session_options, text_lines, tuples, write_files, write_tables
+from tests.support import (
+    SPLIT_EVERYTHING,
+    file_contents,
+    frame,
+    numbered,
+    run_sql,
+    session_options,
+    text_lines,
+    tuples,
+    write_files,
+    write_tables,
+)
 
 LOG = [
     "20090505-000000 en Main_Page 7 100",
@@ -91,7 +103,8 @@ def test_what_a_query_stores_is_found_in_the_output(spark, run, awkward_dir):
     def stored(query: str, table: str) -> list[tuple]:
         return tuples(spark.read.parquet(str(run("query_job", awkward_dir, "--query", query) / table)))
 
-    assert stored("social.build_social_graph", "social-graph/edges") == tuples(frame(spark, "likes", awkward_tables.LIKES))
+    likes = tuples(frame(spark, "likes", awkward_tables.LIKES))
+    assert stored("social.build_social_graph", "social-graph/edges") == likes
     older = {person for person in awkward_tables.PEOPLE if (person[2] or 0) >= 30}
     assert stored("social.older_subgraph", "older-subgraph/vertices") == sorted(older)
     assert [row[0] for row in stored("movies.read_movies", "movie-quarantine")] == [4, 5, 10, 11, 12, 13]
@@ -170,6 +183,13 @@ def test_article_ranks_are_written_highest_first(run, tmp_path):
     assert ranking("keyword") == [("Berkeley", 0.62285), ("UC Berkeley", 0.62285)]
 
 
+def test_links_to_a_redirect_lead_to_its_article_in_the_stored_graph(spark, run, tmp_path):
+    dump = ["A\t[[Old]] [[B]] [[Loop]]", "B\tend", "Old\t#REDIRECT [[B]]", "Loop\t#REDIRECT [[Loop]]"]
+    data_dir = write_tables(tmp_path, article_lines=numbered({"dump": dump}))
+    folder = run("query_job", data_dir, "--query", "links.redirect_resolution_job")
+    assert tuples(spark.read.parquet(f"{folder}/redirect-resolution/graph/edges")) == [("a", "b", 2)]
+
+
 def test_the_seven_social_reports(run, tmp_path):
     people = [(1, "Ana", 29), (2, "Ben", 30), (3, "Cleo", 65), (4, "Dev", 41)]
     likes = [(2, 1, 6), (3, 1, 5), (3, 2, 0), (9, 3, 1)]
@@ -254,6 +274,16 @@ def test_the_recommender_reports_its_steps_and_repeats_itself(spark, run, tmp_pa
     assert text_lines(run("movie_recommender_job", source) / "reports/recommendations") == listed
 
 
+def test_the_printed_report_is_returned_line_by_line(spark, awkward_dir, capsys):
+    rows = recommender_printed_report(spark, awkward_dir).collect()
+    assert [row.line for row in rows] == capsys.readouterr().out.splitlines()
+    sections = {"counts": 1, "splits": 1, "grid": 8, "best": 1, "movies": 6}
+    assert [row[:2] for row in rows] == [(name, place) for name, size in sections.items() for place in range(size)]
+    assert rows[0].line == "Got 9 ratings from 5 users on 5 movies."
+    assert rows[1].line == "Training: 13 , Validation: 0, Test: 0"
+    assert rows[10].line == "The best model was trained using rank 8 and lambda 0.1, and its RMSE on test is null"
+
+
 def test_the_recommender_beats_the_training_mean(spark, sample_dir):
     ratings = tuples(run_sql(f"SELECT user_id, item_id, rating, split_bucket FROM ({VALID_RATING_LINES})", sample_dir))
     users, items, stars = zip(*(row[:3] for row in ratings if row[3] < 6))

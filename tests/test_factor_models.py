@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from clickloom import settings
 from clickloom.operators.factors import FACTOR_SCHEMA, FactorModel, ModelSettings, Trainer
 from clickloom.operators.least_squares import starting_vectors
-from clickloom.plans.movies import evaluation, monitoring, queries
+from clickloom.plans.movies import evaluation, monitoring, queries, refresh
 from clickloom.plans.movies.sql import USABLE_RATINGS, VALID_RATING_LINES
 from clickloom.sources.text_files import TextFiles
 from tests.support import (
@@ -197,6 +197,24 @@ def test_grid_search_tests_only_the_best_of_eight(trained):
             assert error <= 0.8 * root_mean_square(trained.mean - row[3] for row in trained.warm if row[0] == split)
 
 
+def test_a_refresh_puts_the_model_with_the_lower_validation_error_in_service(spark, trained, tmp_path):
+    current, candidate = queries.model_refresh_job(spark, trained.data_dir, str(tmp_path)).collect()
+    splits = {bucket: "train" if bucket < 6 else "test" if bucket < 8 else "validation" for bucket in range(-9, 10)}
+    delivered = [(splits[row[6]], *row[2:5]) for row in trained.delivered]
+    compared = [row[:4] for row in trained.held_out + delivered if trained.knows(*row[1:3])]
+    assert current[1:4] == (len(trained.training), len(trained.users), len(trained.items))
+    assert candidate.n_train == len(trained.training) + sum(row[0] == "train" for row in delivered)
+    assert current.n_compared == candidate.n_compared == sum(row[0] == "validation" for row in compared)
+    winner, loser = sorted([current, candidate], key=lambda row: row.validation_rmse or 0)
+    assert winner.serving and not loser.serving and loser.test_rmse is None
+
+    users, items = vectors_by_side(refresh.serving_model(spark, f"{tmp_path}/model-refresh").factors)
+    errors = [users[user] @ items[item] - rating for split, user, item, rating in compared if split == "test"]
+    assert winner.test_rmse == (pytest.approx(root_mean_square(errors), abs=1e-4) if errors else None)
+    if len(trained.training) >= 2000:
+        assert winner.test_rmse <= 0.8 * root_mean_square(trained.mean - row[3] for row in compared if row[0] == "test")
+
+
 def test_rmse_pairs_each_rating_with_its_own_prediction(spark):
     rows = spark.createDataFrame([(5.0, 4.5), (3.0, 3.5), (4.0, 4.5), (1.0, None)], "rating DOUBLE, guess DOUBLE")
     assert rows.agg(evaluation.rmse(rows.guess)).first()[0] == 0.5

@@ -17,6 +17,7 @@ from clickloom.operators.graph import Graph
 from clickloom.operators.hops import hops_to
 from clickloom.operators.kernels import local_leaders
 from clickloom.operators.pagerank import converged_pagerank, pagerank
+from clickloom.operators.strong_components import strong_components
 from clickloom.plans.links.queries import pagerank_converged
 from clickloom.plans.links.sql import LINKED_PAIRS, PAGE_VERTICES
 from clickloom.storage.scratch import Snapshot
@@ -97,6 +98,16 @@ def test_unfinished_components_are_refused(spark):
         connected_components(graph_of(spark, [(step, step + 1) for step in range(100)]), max_iterations=1)
 
 
+def test_strong_components_of_a_long_ring_a_chain_of_small_rings_and_random_edges(spark):
+    draw = random.Random(0)
+    edges = [(step, (step + 1) % 200) for step in range(200)] + [(step, step + 1) for step in range(199, 230)]
+    edges += [(step + 2, step) for step in range(200, 228, 4)]
+    edges += [(draw.randrange(220, 280), draw.randrange(220, 280)) for _ in range(80)]
+    sources = {id: distances_to(edges, id) for id in {-1, *sum(edges, ())}}
+    groups = {id: [other for other in sources[id] if id in sources[other]] for id in sorted(sources)}
+    assert tuples(strong_components(graph_of(spark, edges))) == [(id, min(own), len(own)) for id, own in groups.items()]
+
+
 def test_hops_along_one_way_and_two_way_chains_with_bypasses_and_cycles(spark):
     edges = [(step + 1, step) for step in range(400)] + [(step, step + 1) for step in range(200, 400)]
     edges += [(150, 40), (399, 330), *((120, other) for other in range(100, 110))]

@@ -16,6 +16,7 @@ from clickloom import settings
 from clickloom.plans.hashtags import archive, trends
 from clickloom.plans.hashtags.jobs import Trending, live_trending
 from clickloom.plans.hashtags.queries import live_feed_trending_job
+from clickloom.plans.hashtags.restatement import restate_windows
 from clickloom.plans.hashtags.slides import Slide
 from clickloom.plans.hashtags.sql import RUNNING_TAG_TOTALS
 from clickloom.plans.traffic.incremental import running_totals_job
@@ -125,7 +126,8 @@ def test_a_batch_that_fails_after_writing_is_stored_once_when_replayed(spark, in
 
 def test_rows_out_of_order_count_within_the_allowed_disorder_and_correct_windows_beyond_it(spark, inbox, output):
     deliveries, labels = [[status(1, 1000, "#a")], [status(2, 800, "#a")], [status(3, 750, "#a")]], []
-    job = trends.arrival_windows_job(inbox.stream, str(output), [lambda _, label: labels.append(label)], disorder="200 seconds")
+    sinks = [lambda _, label: labels.append(label)]
+    job = trends.arrival_windows_job(inbox.stream, str(output), sinks, disorder="200 seconds")
     for number, delivery in enumerate(deliveries, 1):
         assert not any(map(is_correction, labels))
         inbox.deliver(delivery)
@@ -285,6 +287,22 @@ def test_a_backfill_replaces_its_windows_and_leaves_the_others(spark, output):
         assert windows == [("#a", 1, 1, 4), ("#b", 2, 0, 4), ("#kept", 1, 0, 4)]
 
 
+def test_a_restatement_corrects_counts_and_slides_and_a_second_one_changes_nothing(spark, inbox, output):
+    rows = [status(1, 0, "#a #a #b"), status(2, 600, "#b #b", created=0)]
+    inbox.deliver(rows)
+    trending = Trending(inbox.stream, str(output), ascending=True)
+    trending.job.catch_up()
+    trending.job.flush(final=True)
+    restate_windows(frame(spark, "statuses", rows), trending.table, trending.slides)
+    corrections = tuples(spark.read.parquet(f"{output}/corrections/*/rows"))
+    assert [row[2:] for row in corrections] == [("#b", "update", 1, 3, 0)] * 4 + [("#b", "delete", 2, 0, 0)] * 4
+    assert_same_table(trending.table.read(), batch_counts(spark, [status(1, 0, "#a #a #b #b #b")]))
+    assert list(map(text_lines, output.glob("slides/*"))) == [["(2,#a)", "(3,#b)"]] * 4
+    before = file_contents(output)
+    assert restate_windows(frame(spark, "statuses", rows), trending.table, trending.slides).count() == 0
+    assert file_contents(output) == before
+
+
 def test_page_totals_follow_each_new_file_and_count_none_twice(spark, tmp_path):
     for number, expected in enumerate([[("A", 2, 1), ("B0", 1, 1)], [("A", 4, 2), ("B0", 1, 1), ("B1", 1, 1)]]):
         logs = write_files(tmp_path / "logs", {f"hour-{number}": ["x en A 2 0", f"x en B{number} 1 0"]})
