@@ -47,7 +47,12 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark broadcasts it."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= threshold
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Return the size that Spark plans with, which for a stored table is that of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def piece_of_row(rows: DataFrame, pieces: Column) -> Column:
