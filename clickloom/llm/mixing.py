@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     packed = docs.drop(*ADDED_COLUMNS).select(F.struct("*").alias("row"), origin, identity)
     rated = lookup(packed, rates, "origin")
     counted = rated.withColumn("n_copies", once(poisson_quantile(_uniform(F.col("identity")), F.col("rate"))))
-    copies = replicate(counted, rates.agg(F.max("rate")).first()[0] or 0)
+    copies = replicate(counted, rates.agg(F.max("rate")).first()[0] or 0, "identity")
     keyed = copies.select("row.*", "rate", "n_copies", "copy", F.xxhash64("identity", "copy").alias("shuffle_key"))
 
     # The keys are uniform, so equal ranges of them are balanced without the sampling pass that a sort would make.

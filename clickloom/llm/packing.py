@@ -74,7 +74,7 @@ def pack_documents(items: DataFrame, rules: PackingRules = PackingRules()) -> Da
     stored = Snapshot(counted, largest=F.max("n_copies"), pieces=F.sum(F.col("n_copies") * F.ceil(size / capacity)))
     shards = ceil((stored.measures["pieces"] or 1) / rules.shard_pieces)
     pieces = (
-        replicate(stored.rows, stored.measures["largest"] or 0)
+        replicate(stored.rows, stored.measures["largest"] or 0, *_ITEM)
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), size.cast("bigint") - 1, F.lit(capacity))))
         .select(*_PIECE, F.least(size - F.col("token_start"), F.lit(capacity)).alias("n_tokens"))
     )

@@ -24,17 +24,18 @@ def lookup_stored(rows: DataFrame, table: Snapshot, key: str, how: str = "inner"
     return rows.join(F.broadcast(table.rows), key, how) if _is_few(table) else lookup(rows, table.rows, key, how)
 
 
-def replicate(rows: DataFrame, largest: float) -> DataFrame:
+def replicate(rows: DataFrame, largest: float, *identity: str) -> DataFrame:
     """Repeat each row ``n_copies`` times, numbering the repeats from 0 in ``copy``.
 
-    ``largest``, roughly the greatest count, only decides whether the work is first spread over tasks.
+    ``largest``, roughly the greatest count, only decides whether the work is first spread over tasks, which is done by
+    a hash of the ``identity`` columns.
     """
     run, count = COPIES_PER_RUN.of(rows.sparkSession), F.col("n_copies").cast("bigint")
     rows = rows.where(count > 0)
     if largest <= run:
         return rows.withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1)))
     runs = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1, F.lit(run))))
-    spread = runs.repartition(shuffle_partitions(rows), F.xxhash64(*runs.columns))
+    spread = runs.repartition(shuffle_partitions(rows), *identity, "copy")
     return spread.withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + run, count) - 1)))
 
 

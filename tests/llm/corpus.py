@@ -62,8 +62,9 @@ def table(rows: list[tuple]) -> pa.Table:
 
 
 def documents(spark, rows: list[tuple]):
-    """The same as a DataFrame, with extra columns whose names clash with the operators' own."""
-    return spark.createDataFrame(table(rows)).select("*", *(F.lit("extra").alias(name) for name in CLASHING))
+    """The same as a DataFrame, with extra columns: some whose names clash, and a map, which Spark cannot hash."""
+    extras = [F.lit("extra").alias(name) for name in CLASHING]
+    return spark.createDataFrame(table(rows)).select("*", *extras, F.create_map(F.lit(1), F.lit(2)).alias("key"))
 
 
 def random_texts(pieces: list[str], longest: int, count: int) -> list[str]:
