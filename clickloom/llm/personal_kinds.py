@@ -130,6 +130,14 @@ CARD = Kind(
     needs_any=_DIGITS,
 )
 
+# A card number beside another number, which together are too long a run for the pattern above.
+ADJOINING_CARD = Kind(
+    "adjoining_card",
+    r"[0-9](?<![0-9].)(?:(?<=[0-9][ -].)[0-9]{12,18}+(?![0-9])|[0-9]{12,18}+(?=[ -][0-9]))",
+    CARD.labelers,
+    needs_any=_DIGITS,
+)
+
 PHONE = Kind(
     "phone",
     r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -176,4 +184,4 @@ NAME = Kind(
     },
 )
 
-KINDS = (EMAIL, IP, CARD, PHONE, LOCAL_PHONE, NATIONAL_ID, NAME)
+KINDS = (EMAIL, IP, CARD, PHONE, ADJOINING_CARD, LOCAL_PHONE, NATIONAL_ID, NAME)

@@ -14,6 +14,7 @@ REDACTIONS = {
     "Write to a.b@mail.example.com, from 192.0.2.7.": "Write to [EMAIL], from [IP].",
     "Pay by 4111 1111 1111 1111 or call +1 (202) 555-0100!": "Pay by [CARD] or call [PHONE]!",
     "a mistyped card 4111 1111 1111 1112": "a mistyped card [CARD]",
+    "192.0.2.7 4111111111111111 5555555555554444": "[IP] [ADJOINING_CARD] [ADJOINING_CARD]",
     "tel: 030 5550100 or (202) 555-0100": "tel: [LOCAL_PHONE] or [LOCAL_PHONE]",
     "her ssn is 123-45-6789": "her ssn is [NATIONAL_ID]",
     "ask Alice Smith or Dr. Zorblat Quux": "ask [NAME] or Dr. [NAME]",
