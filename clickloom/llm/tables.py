@@ -2,13 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.operators.skew import estimated_bytes
+
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
+_WORTH_SPREADING = range(2**21, 2**30)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in :data:`SCHEMAS` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the tables in :data:`SCHEMAS` with its declared schema.
+
+    Texts are costly to process, so a modest table in fewer files than there are cores is first dealt out to all.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(table) in _WORTH_SPREADING and len(table.inputFiles()) < cores:
+        return table.repartition(cores, table.columns[0])
+    return table

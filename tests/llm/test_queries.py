@@ -4,9 +4,7 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -17,7 +15,7 @@ from clickloom.llm.sql import NEAR_DUPLICATE_GROUPS
 from clickloom.llm.tokenizer import read_tokenizer
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, SCHEMA, documents, records
-from tests.support import assert_same_table, running
+from tests.support import assert_same_table, run_sql, running
 
 NATIVE = (queries.quality_rule_report, queries.secret_report, queries.personal_data_report)
 OTHERS = (queries.near_duplicate_groups, queries.quality_scores, queries.token_file_index, queries.page_texts)
@@ -45,9 +43,7 @@ def labels(sample_dir) -> dict[int, int]:
 
 
 def test_near_duplicate_groups_equal_the_sql(result, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_same_table(result(queries.near_duplicate_groups), pa.table(connection.sql(NEAR_DUPLICATE_GROUPS)))
+    assert_same_table(result(queries.near_duplicate_groups), run_sql(NEAR_DUPLICATE_GROUPS, sample_dir))
 
 
 def test_held_out_quality_is_predicted(result, labels):
