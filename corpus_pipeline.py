@@ -19,27 +19,27 @@ from clickloom.storage.scratch import temporary_folder
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the line classifier rejects, which include those with a null or blank text."""
-    return quality_model(spark, docs, data_dir).keep_good(docs.select(*COLUMNS), GOOD_SCORE)
+    return quality_model(spark, docs, sf_dir).keep_good(docs.select(*COLUMNS), GOOD_SCORE)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of texts linked by a similarity of 0.8. Blank texts are not copies."""
     return NearDuplicates().drop_copies(docs.select(*COLUMNS))
 
 
-def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders such as ``[EMAIL]``. Every row stays, and other texts are unchanged."""
     return redact_documents(find_personal_data(docs.select(*COLUMNS)))
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target share, and shuffle. Repeats keep their id."""
     return mix_sources(docs.select(*COLUMNS)).select(*COLUMNS)
 
 
-def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences that hold no text twice. A null or empty text is one end token."""
     return pack_documents(measure_documents(docs))
 
@@ -53,13 +53,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each one's result as a Parquet table under ``output``.
 
     Without ``output`` the tables go to the shared checkpoint folder and last as long as the application.
     """
     folder = output or temporary_folder(spark, "corpus")
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, data_dir), f"{folder}/{name}")
+        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
