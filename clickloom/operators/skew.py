@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
+import re
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -61,7 +62,8 @@ def piece_of_row(rows: DataFrame, pieces: Column) -> Column:
     Each input partition shifts the hash by one, so identical rows spread too. Row order plays no part, so a task that
     is run again after an executor is lost sends every row to the same place as before.
     """
-    return F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), pieces).cast("int")
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
+    return F.pmod(F.hash(*hashable).cast("bigint") + F.spark_partition_id(), pieces).cast("int")
 
 
 @dataclass(frozen=True)
