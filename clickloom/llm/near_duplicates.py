@@ -8,7 +8,7 @@ wherever such a region still holds several components, an exact prefix join look
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import once
@@ -41,42 +41,47 @@ class NearDuplicates:
         repeated rows get equal results. A row with a null id links like any other, but is kept only if its whole group
         lacks ids. An empty table gives an empty result, and other columns are ignored.
         """
+        kept = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")
+        return self._groups(docs).select("doc_id", "n_shingles", "component_id", kept)
+
+    def drop_copies(self, docs: DataFrame) -> DataFrame:
+        """Keep exactly one row of each group of :meth:`components`, with all its columns.
+
+        It is the row with the smallest ``doc_id``. A hash of the text decides between equal or null ids, and a repeated
+        row stays once, even if its text is blank.
+        """
+        stays = (F.col("key") == F.col("keeper")).alias("stays")
+        verdicts = self._groups(docs).groupBy(F.struct("doc_id", "key").alias("identity"), stays).count()
+        touched = Snapshot(verdicts.where(~F.col("stays") | (F.col("count") > 1)), repeated=F.count_if("stays"))
+        identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _row_key()).alias("identity")
+        judged = lookup_stored(docs.select(F.struct("*").alias("row"), identity), touched, "identity", "left")
+        survivors = judged.where(F.col("stays").isNull()).select("row")
+        if touched.measures["repeated"]:
+            survivors = survivors.union(judged.where("stays").dropDuplicates(["identity"]).select("row"))
+        return survivors.select("row.*")
+
+    def _groups(self, docs: DataFrame) -> DataFrame:
+        """Give every row its ``component_id``, and as ``keeper`` the ``key`` of the row that stands for its group."""
         forest = Forest(self.threshold, self.miss_rate)
         shingler = Shingler(self.width, forest.digits, self.seed)
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        schema = "doc_id BIGINT, digest BINARY, n_shingles BIGINT, signature BINARY"
+        texts = docs.select(F.col("doc_id").cast("bigint"), _row_key(), "text")
+        schema = "doc_id BIGINT, key BIGINT, digest BINARY, n_shingles BIGINT, signature BINARY"
         signed = Snapshot(texts.mapInArrow(shingler.sign_batches, schema))
         distinct = signed.rows.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature")
-        merged = distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+        merged = distinct.agg(first, F.count("*").alias("copies"))
         nodes = Snapshot(merged.withColumn("id", F.monotonically_increasing_id()))
 
-        leaders = self._leaders(forest, shingler, texts, nodes.rows)
-        linked = nodes.rows.join(broadcast_if_few(leaders), "id", "left")
+        linked = nodes.rows.join(broadcast_if_few(self._leaders(forest, shingler, texts, nodes.rows)), "id", "left")
         members = linked.where(F.col("leader").isNotNull() | (F.col("copies") > 1))
-        grouped = Snapshot(members.select("digest", "first_id", F.coalesce("leader", "id").alias("leader")))
+        grouped = Snapshot(members.select("digest", "first", F.coalesce("leader", "id").alias("leader")))
         nodes.discard()
-        names = Snapshot(grouped.rows.groupBy("leader").agg(F.min("first_id").alias("component_id")))
-        named = Snapshot(lookup_stored(grouped.rows, names, "leader").select("digest", "component_id"))
-        component = F.coalesce("component_id", "doc_id")
-        return lookup_stored(signed.rows.drop("signature"), named, "digest", "left").select(
-            "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        names = grouped.rows.groupBy("leader").agg(
+            F.min("first")["doc_id"].alias("component_id"), F.min("first")["key"].alias("keeper")
         )
-
-    def drop_copies(self, docs: DataFrame) -> DataFrame:
-        """Keep one row of each group, the one with the smallest ``doc_id``, with all its columns.
-
-        Rows that share an id, or have none, count as one document: one of them stays unless all are copies of others.
-        """
-        verdicts = self.components(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-        touched = verdicts.where(~F.col("kept") | (F.col("rows") > 1)).select(F.col("doc_id").alias("touched"), "kept")
-        stored = Snapshot(touched, repeated=F.count_if("kept"))
-        rows = docs.select(F.struct("*").alias("row"), "doc_id")
-        judged = rows.join(broadcast_if_few(stored), F.col("doc_id").eqNullSafe(F.col("touched")), "left")
-        survivors = judged.where(F.col("kept").isNull()).select("row")
-        if stored.measures["repeated"]:
-            one_each = judged.where("kept").groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
-            survivors = survivors.union(one_each.select("row"))
-        return survivors.select("row.*")
+        named = Snapshot(lookup_stored(grouped.rows, Snapshot(names), "leader").drop("leader", "first"))
+        rows = lookup_stored(signed.rows.drop("signature"), named, "digest", "left")
+        return rows.withColumns({"component_id": F.nvl("component_id", "doc_id"), "keeper": F.nvl("keeper", "key")})
 
     def _leaders(self, forest: Forest, shingler: Shingler, texts: DataFrame, nodes: DataFrame) -> Snapshot:
         """Give every linked node the ``leader`` of its component."""
@@ -109,10 +114,15 @@ class NearDuplicates:
         return pairs.select(*ENDS, sizes, shared).where(similar).select(*ENDS)
 
 
+def _row_key() -> Column:
+    """Tells rows apart even where their ids are equal or null."""
+    return F.xxhash64("doc_id", "text", F.col("text").isNull()).alias("key")
+
+
 def _full_sets(shingler: Shingler, texts: DataFrame, nodes: DataFrame) -> Snapshot:
     """Compute ``shingles`` again for the given nodes only. The sets of all documents would outweigh the corpus."""
-    wanted = broadcast_if_few(Snapshot(nodes.select("id", "first_id", F.col("digest").alias("expected"))))
-    chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("id", "expected", "text")
+    wanted = Snapshot(nodes.select("id", "first.key", F.col("digest").alias("expected")))
+    chosen = lookup_stored(texts, wanted, "key").select("id", "expected", "text")
     sets = chosen.mapInArrow(shingler.set_batches, "id BIGINT, expected BINARY, digest BINARY, shingles ARRAY<BIGINT>")
     return Snapshot(sets.where(F.col("digest") == F.col("expected")).select("id", "shingles").dropDuplicates(["id"]))
 

@@ -15,7 +15,7 @@ from clickloom.llm.prefix_join import crossing_candidates
 from clickloom.llm.shingles import Shingler
 from clickloom.storage.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpus import NO_SHORTCUTS, ODD_ROWS, documents, edited, prose, records
+from tests.llm.corpus import NO_SHORTCUTS, ODD_ROWS, documents, edited, prose
 from tests.support import session_options, tuples
 
 ORIGINAL = prose(0, 204)
@@ -86,7 +86,7 @@ def test_odd_rows_each_get_a_result_and_one_row_of_a_group_stays(spark):
     assert Counter(tuples(NearDuplicates().components(docs))) == Counter(expected)
     survivors = NearDuplicates().drop_copies(docs)
     assert survivors.columns == docs.columns
-    assert Counter(row["doc_id"] for row in records(survivors)) == Counter({row[0] for row in ODD_ROWS})
+    assert Counter(tuples(survivors.select("doc_id", "text", "source"))) == Counter(set(ODD_ROWS))
 
 
 def test_an_empty_table_stays_empty(spark):
