@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.batches import portions
 from clickloom.llm.rows import replicate, shuffle_partitions
-from clickloom.llm.tokenizer import read_tokenizer, task_encoder
+from clickloom.llm.tokenizer import SharedEncoder
 from clickloom.storage.scratch import Snapshot
 
 _ITEM = ("doc_id", "source", "cluster", "doc_tokens")
@@ -57,7 +57,7 @@ def measure_documents(docs: DataFrame, tokenizer_path: str | None = None, cluste
     if cluster is None:
         cluster = F.when(F.col("text") != "", F.xxhash64("text"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "source", cluster.cast("bigint").alias("cluster"), "text")
-    count_tokens = partial(_count_tokens, definition=read_tokenizer(tokenizer_path))
+    count_tokens = partial(_count_tokens, shared=SharedEncoder(docs.sparkSession, tokenizer_path))
     return texts.mapInArrow(count_tokens, "doc_id BIGINT, source STRING, cluster BIGINT, doc_tokens BIGINT")
 
 
@@ -140,9 +140,7 @@ def _pack_shard(shard: pa.Table, rules: PackingRules) -> pa.Table:
     return pieces.add_column(0, "offset", pa.array(offsets)).add_column(0, "sequence_id", sequence_ids)
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _count_tokens(batches: Iterable[pa.RecordBatch], shared: SharedEncoder) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text", 2**22):
-        encoder = encoder or task_encoder(definition)
-        _, lengths = encoder.encode(portion["text"])
+        _, lengths = shared.get().encode(portion["text"])
         yield portion.drop_columns(["text"]).append_column("doc_tokens", pa.array(lengths + 1, pa.int64()))

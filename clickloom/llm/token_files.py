@@ -15,7 +15,7 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.batches import portions
 from clickloom.llm.rows import shuffle_partitions
-from clickloom.llm.tokenizer import read_tokenizer, task_encoder
+from clickloom.llm.tokenizer import SharedEncoder
 from clickloom.storage import folders
 from clickloom.storage.outputs import write_table
 
@@ -66,10 +66,11 @@ def write_token_files(
     spark = docs.sparkSession
     if folders.exists(spark, path):
         raise FileExistsError(path)
-    write = partial(_write_shards, definition=read_tokenizer(tokenizer_path), layout=layout)
+    write = partial(_write_shards, shared=SharedEncoder(spark, tokenizer_path), layout=layout)
     root = _qualified(spark, folders.create(spark, path))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(partial(write, root=root), _SHARD_SCHEMA)
 
     # This window sees one short row per shard.
@@ -163,12 +164,12 @@ class _ShardWriter:
 
 
 def _write_shards(
-    batches: Iterable[pa.RecordBatch], root: str, definition: str, layout: Layout
+    batches: Iterable[pa.RecordBatch], root: str, shared: SharedEncoder, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
     store, folder = _open_store(root)
-    key_range, remaining, encoder = TaskContext.get().partitionId(), portions(batches, "text", 2**22), None
-    for part, first in zip(count(), remaining):
-        encoder = encoder or task_encoder(definition)
+    key_range, remaining = TaskContext.get().partitionId(), portions(batches, "text", 2**22)
+    for part, first in enumerate(remaining):
+        encoder = shared.get()
         fits_16_bits = max(encoder.vocabulary_size - 1, layout.end_id, layout.pad_id) < 2**16
         name = f"shard-{key_range:06d}-{part:04d}-{uuid4().hex}.arrow"
         with store.open_output_stream(f"{folder}/{name}") as sink:

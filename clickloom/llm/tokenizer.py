@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from clickloom.llm.batches import offsets_of
@@ -15,23 +16,23 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The bytes that a white-space character can start with in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# A word with its leading space or line feed and no other white space.
+_PLAIN_WORD = r"^[ \n][^\s\v\x85\p{Z}]+$"
+
 _REMEMBERED_BYTES = 2**25
 _WORDS_PER_CALL = 256
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """Return the JSON definition of a tokenizer; by default :data:`DEFAULT_TOKENIZER` in ``$TOKENIZER_DIR``.
-
-    The definition is sent along with the tasks, so only the submitting machine needs the file.
-    """
+    """Return the JSON definition of a tokenizer; by default :data:`DEFAULT_TOKENIZER` in ``$TOKENIZER_DIR``."""
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    Byte-level BPE never merges across the space that starts a word. For such tokenizers the texts are cut at those
-    spaces and each distinct word is encoded once, which is several times faster. Any other gets the whole texts.
+    Byte-level BPE never merges across the space or line feed that starts a word. For such tokenizers the texts are cut
+    there and each distinct word is encoded once, which is several times faster. Any other gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -69,7 +70,7 @@ class Encoder:
         content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[bounds - bounds[0]] = True
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
         is_cut[spaces[self._starts_word[content[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut) + bounds[0]
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
@@ -77,14 +78,17 @@ class Encoder:
     def _look_up(self, words: pa.LargeStringArray) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
-        spaced = pc.starts_with(words, " ").to_numpy(zero_copy_only=False)
-        joinable = spaced & ~pc.match_substring_regex(words, r"(?s).[\s\v\x85\p{Z}]|^ $").to_numpy(zero_copy_only=False)
-        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_each)):
-            new = np.flatnonzero(chosen & (places < 0))
-            places[new] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._word_ids = pa.concat_arrays([self._word_ids, encode(words.take(new))])
+        # The batch has far fewer words than the memory, so it is the side that is hashed.
+        found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+
+        new = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        joinable, others = words.take(new[plain]), words.take(new[~plain])
+        places[np.concatenate([new[plain], new[~plain]])] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_joined(joinable), self._encode_each(others)])
+        self._words = pa.concat_arrays([self._words, joinable, others])
         return self._word_ids.take(places)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
@@ -106,10 +110,22 @@ class Encoder:
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
 
-def task_encoder(definition: str) -> Encoder:
-    """Build an encoder that keeps to its task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+class SharedEncoder:
+    """Gives each Python worker one :class:`Encoder`, which keeps the words it has seen from task to task.
+
+    The tokenizer's definition is broadcast, so only the submitting machine needs the file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self._shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def get(self) -> Encoder:
+        """Return this worker's encoder, which lives as long as its copy of the broadcast."""
+        held = self._shared.value
+        if "encoder" not in held:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
