@@ -1 +1 @@
-"""Page-view, hashtag, recommendation and graph analytics as PySpark jobs."""
+"""Page-view, hashtag, recommendation and graph analytics and corpus preparation as PySpark jobs."""
