@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.rows import lookup_stored
 from clickloom.llm.shingles import DIGIT_BYTES
+from clickloom.operators.ranking import number_rows
 from clickloom.operators.skew import lookup
-from clickloom.settings import ROWS_PER_JOIN_KEY
 from clickloom.storage.scratch import Snapshot, materialize
 
 # A crowded region is searched this many digits below its root.
@@ -88,15 +88,17 @@ class Forest:
 
 
 def _deepest(crowded: DataFrame) -> DataFrame:
-    """Pair each document with the adjacent label that shares the longest prefix with its own, over all trees."""
-    pieces = F.ceil(F.col("size") / ROWS_PER_JOIN_KEY.of(crowded.sparkSession))
-    order = Window.partitionBy("region", F.pmod(F.xxhash64("region", "id"), pieces)).orderBy("path", "id")
-    label = F.struct("own", "path")
-    adjacent = crowded.withColumn("adjacent", F.array(F.lag(label).over(order), F.lead(label).over(order)))
-    beside = adjacent.select("own", "path", F.explode(F.array_compact("adjacent")).alias("beside"))
+    """Pair each document with the adjacent label that shares the longest prefix with its own, over all trees.
+
+    The labels are sorted by range, so even the largest region is spread over all tasks.
+    """
+    labels = number_rows(crowded.select("region", "path", "own"), ["region", "path", "own"])
+    following = labels.withColumn("position", F.col("position") - 1).toDF("region", "next", "other", "position")
     lengths = range(DIGIT_BYTES, (_DESCENT + 1) * DIGIT_BYTES, DIGIT_BYTES)
-    depth = sum((F.substring("path", 1, n) == F.substring("beside.path", 1, n)).cast("int") for n in lengths)
-    return beside.groupBy("own").agg(F.max_by("beside.own", F.struct(depth, "beside.own.id")).alias("other"))
+    depth = sum((F.substring("path", 1, n) == F.substring("next", 1, n)).cast("int") for n in lengths).alias("depth")
+    both_ways = F.array(F.struct("own", "other"), F.struct(F.col("other").alias("own"), F.col("own").alias("other")))
+    adjacent = labels.join(following, ["region", "position"]).select(depth, F.inline(both_ways))
+    return adjacent.groupBy("own").agg(F.max_by("other", F.struct("depth", "other.id")).alias("other"))
 
 
 def _central(crowded: DataFrame) -> DataFrame:
