@@ -4,7 +4,7 @@ Rows may come in any order. A window closes once a row arrives from ``disorder``
 come even later correct it afterwards. A longer ``disorder`` means more state and fewer corrections.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +47,8 @@ def arrival_windows_job(
     disorder: str = IN_ORDER,
 ) -> WindowCountJob:
     """Count tags in sliding windows of ``received_at``."""
-    uses = tag_uses(statuses, "received_at")
-    return WindowCountJob.over(uses, "received_at", "tag", window, disorder, folder, sinks)
+    counts = WindowAggregate.counting("received_at", window, "tag")
+    return WindowCountJob.of(statuses, _uses("received_at"), counts, disorder, folder, sinks)
 
 
 def event_time_windows_job(
@@ -63,8 +63,8 @@ def event_time_windows_job(
     Untimely rows are removed before the watermark sees them, so one wrong clock cannot close windows early. A timely
     row can trail another by twice the tolerance, which is therefore how long windows stay open.
     """
-    uses = tag_uses(statuses.where(_is_timely(tolerance)), "created_at")
-    return WindowCountJob.over(uses, "created_at", "tag", window, f"{2 * tolerance} seconds", folder, sinks)
+    timely, counts = statuses.where(_is_timely(tolerance)), WindowAggregate.counting("created_at", window, "tag")
+    return WindowCountJob.of(timely, _uses("created_at"), counts, f"{2 * tolerance} seconds", folder, sinks)
 
 
 def untimely_rows_job(statuses: DataFrame, folder: str, checkpoint: str, tolerance: int = CLOCK_TOLERANCE) -> StreamJob:
@@ -92,7 +92,7 @@ def growth_job(
     recent = F.col("received_at") >= add_seconds(F.col("window.start"), window.length)
     halves = {"n": F.count_if(recent), "previous_n": F.count_if(~recent)}
     growth = WindowAggregate("received_at", SlidingWindow(2 * window.length, window.slide), ["tag"], halves)
-    return WindowJob.of(tag_uses(statuses, "received_at"), growth, disorder, folder)
+    return WindowJob.of(statuses, _uses("received_at"), growth, disorder, folder)
 
 
 def surges(growth: DataFrame, factor: int = 3, min_uses: int = 5, window: SlidingWindow = TREND_WINDOW) -> DataFrame:
@@ -109,7 +109,7 @@ def reach_job(
     sketches = {name: distinct_sketch(F.col(column), _REACH_PRECISION) for name, column in counted.items()}
     unions = {name: F.hll_union_agg(name) for name in sketches}
     reach = WindowAggregate("received_at", window, [], {"n_uses": F.count("*"), **sketches}, unions)
-    return WindowJob.of(tag_uses(statuses, "received_at", "author_id"), reach, disorder, folder)
+    return WindowJob.of(statuses, _uses("received_at", "author_id"), reach, disorder, folder)
 
 
 def reach_estimates(reach: DataFrame) -> DataFrame:
@@ -133,6 +133,10 @@ def page_mentions_job(statuses: DataFrame, pages: DataFrame, folder: str) -> Ups
     return UpsertJob.of(mentions, ["page_key"], folder, finish=of_pages)
 
 
+def _uses(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda statuses: tag_uses(statuses, *columns)
+
+
 def _is_timely(tolerance: int) -> Column:
     received = F.col("received_at")
     in_range = F.col("created_at").between(add_seconds(received, -tolerance), add_seconds(received, tolerance))

@@ -1,8 +1,9 @@
 """Aggregates over sliding windows, for tables and for streams in any order."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ class WindowAggregate:
     measures: Mapping[str, Column]
     merges: Mapping[str, Column] = field(default_factory=dict)
 
+    @classmethod
+    def counting(cls, time: str, window: SlidingWindow, key: str) -> Self:
+        """Count the rows of each window and ``key`` as ``n``."""
+        return cls(time, window, [key], {"n": F.count("*")})
+
     def of(self, rows: DataFrame) -> DataFrame:
         """Aggregate a table or a stream."""
         groups = rows.select(self.window.over(self.time), "*").groupBy("window", *self.keys)
@@ -87,13 +93,22 @@ class WindowJob(StreamJob):
 
     @classmethod
     def of(
-        cls, stream: DataFrame, aggregate: WindowAggregate, delay: str, folder: str, sinks: Sequence[Sink] = ()
-    ) -> "WindowJob":
-        """Keep the table ``windows`` and the ``checkpoint`` in ``folder``. State lasts ``delay`` beyond a window."""
+        cls,
+        stream: DataFrame,
+        extract: Callable[[DataFrame], DataFrame],
+        aggregate: WindowAggregate,
+        delay: str,
+        folder: str,
+        sinks: Sequence[Sink] = (),
+    ) -> Self:
+        """Aggregate the rows that ``extract`` makes of a stream, with ``windows`` and ``checkpoint`` in ``folder``.
+
+        A window's state is released ``delay`` after its end. All rows of the stream move time on, extracted or not.
+        """
         mode, key = cls._delivery(aggregate)
-        windows = aggregate.of(stream.withWatermark(aggregate.time, delay))
+        windows = aggregate.of(extract(stream.withWatermark(aggregate.time, delay)))
         table = KeyedTable(stream.sparkSession, f"{folder}/windows", windows.schema.toNullable().toDDL(), key)
-        rows = windows.unionByName(stream.select(F.struct("*").alias("input")), allowMissingColumns=True)
+        rows = windows.unionByName(extract(stream).select(F.struct("*").alias("input")), allowMissingColumns=True)
         return cls(rows, mode, [table.upsert, *sinks], f"{folder}/checkpoint", table, aggregate)
 
     @staticmethod
@@ -133,25 +148,11 @@ class WindowJob(StreamJob):
 
 
 class WindowCountJob(WindowJob):
-    """Streams ``window_start``, ``window_end``, a key and ``n``.
+    """A :class:`WindowJob` for :meth:`WindowAggregate.counting` whose sinks get whole windows.
 
-    A window reaches the sinks whole when the watermark has passed its end, and again only to be corrected.
+    A window reaches them when the watermark has passed its end, and again only to be corrected.
     """
 
-    @classmethod
-    def over(
-        cls,
-        stream: DataFrame,
-        time: str,
-        key: str,
-        window: SlidingWindow,
-        delay: str,
-        folder: str,
-        sinks: Sequence[Sink],
-    ) -> "WindowCountJob":
-        """Count the rows of a stream by ``key``."""
-        return cls.of(stream, WindowAggregate(time, window, [key], {"n": F.count("*")}), delay, folder, sinks)
-
     @staticmethod
     def _delivery(aggregate: WindowAggregate) -> tuple[str, list[str]]:
         return "append", ["window_start"]
