@@ -84,7 +84,7 @@ class HalfStep:
         """Return, per track, each owner's coefficients with the constants as a last column."""
         systems = []
         for start, track in zip(self.starts, self.tracks):
-            own = vectors[:, :, start : start + track.rank]
+            own = vectors[:, :, start : start + track.rank].astype(np.float64)
             weighted = (own * counts[:, :, None]).transpose(0, 2, 1)
             penalty = track.regularization * counts.sum(axis=1)[:, None, None] * np.eye(track.rank)
             systems.append(np.concatenate([weighted @ own + penalty, weighted @ means[:, :, None]], axis=2))
@@ -95,7 +95,7 @@ def starting_vectors(ids: np.ndarray, track: Track) -> np.ndarray:
     """Return unit vectors with positive entries that depend only on the seed and each 64-bit id."""
     keys = _mix(ids.astype(np.uint64) + _mix(np.array([track.seed]).astype(np.uint64)))
     draws = _mix(keys[:, None] + np.arange(track.rank, dtype=np.uint64)) + 1.0
-    return draws / np.linalg.norm(draws, axis=1, keepdims=True)
+    return (draws / np.linalg.norm(draws, axis=1, keepdims=True)).astype(np.float32)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -138,4 +138,4 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
