@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import map_concurrently
@@ -110,8 +110,15 @@ def _tag_order(ascending: bool) -> list[Column]:
 
 
 def _lists_by_slide(top: DataFrame) -> Iterator[tuple[datetime, list[tuple[int, str]]]]:
-    """Fetch the top lists in time order, a bounded number of rows at a time."""
-    entries = top.select(F.unix_seconds("window_end").alias("end"), "position", "n", "tag")
-    portions = entries.repartitionByRange(1 + top.count() // _ROWS_PER_FETCH, "end")
-    for end, rows in groupby(portions.sortWithinPartitions("end", "position").toLocalIterator(), lambda row: row.end):
+    for end, rows in groupby(_in_order(top), lambda row: row.end):
         yield datetime.fromtimestamp(end, UTC), [(row.n, row.tag) for row in rows]
+
+
+def _in_order(top: DataFrame) -> Iterator[Row]:
+    """Fetch the entries of the top lists in time order, a bounded number at a time and without a shuffle."""
+    entries = left = top.select(F.unix_seconds("window_end").alias("end"), "position", "n", "tag")
+    while True:
+        yield from (fetched := left.orderBy("end", "position").take(_ROWS_PER_FETCH))
+        if len(fetched) < _ROWS_PER_FETCH:
+            return
+        left = entries.where(F.array("end", "position") > F.lit(list(fetched[-1][:2])))

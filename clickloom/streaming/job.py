@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickloom.concurrency import map_concurrently
 from clickloom.storage.keyed_table import KeyedTable
 from clickloom.storage.scratch import cached
 
@@ -42,9 +43,8 @@ class StreamJob:
                 self.hand_over(batch, label)
 
     def hand_over(self, batch: DataFrame, label: str) -> None:
-        """Hand a computed batch to each sink in turn."""
-        for sink in self.sinks:
-            sink(batch, label)
+        """Hand a computed batch to all sinks side by side."""
+        map_concurrently(batch.sparkSession, lambda sink: sink(batch, label), self.sinks)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)

@@ -89,6 +89,7 @@ class WindowJob(StreamJob):
     """
 
     table: KeyedTable
+    extract: Callable[[DataFrame], DataFrame]
     aggregate: WindowAggregate
 
     @classmethod
@@ -108,8 +109,8 @@ class WindowJob(StreamJob):
         mode, key = cls._delivery(aggregate)
         windows = aggregate.of(extract(stream.withWatermark(aggregate.time, delay)))
         table = KeyedTable(stream.sparkSession, f"{folder}/windows", windows.schema.toNullable().toDDL(), key)
-        rows = windows.unionByName(extract(stream).select(F.struct("*").alias("input")), allowMissingColumns=True)
-        return cls(rows, mode, [table.upsert, *sinks], f"{folder}/checkpoint", table, aggregate)
+        rows = windows.unionByName(stream.select(F.struct("*").alias("input")), allowMissingColumns=True)
+        return cls(rows, mode, [table.upsert, *sinks], f"{folder}/checkpoint", table, extract, aggregate)
 
     @staticmethod
     def _delivery(aggregate: WindowAggregate) -> tuple[str, list[str]]:
@@ -124,8 +125,8 @@ class WindowJob(StreamJob):
             # Counting runs every partition, which Spark needs in order to commit the batch's state.
             n_windows, n_late = kept.agg(F.count_if(is_window), F.count("input")).first()
             if n_late:
-                missed = self.aggregate.of(kept.where(is_late).select("input.*")).where(F.col("window_end") <= released)
-                self._correct(missed, f"{CORRECTION}{batch_id}")
+                late = self.aggregate.of(self.extract(kept.where(is_late).select("input.*")))
+                self._correct(late.where(F.col("window_end") <= released), f"{CORRECTION}{batch_id}")
             if n_windows:
                 self.hand_over(kept.where(is_window).drop("input"), f"batch-{batch_id}")
 

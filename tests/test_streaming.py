@@ -17,7 +17,7 @@ from clickloom.plans.hashtags import archive, trends
 from clickloom.plans.hashtags.jobs import Trending, live_trending
 from clickloom.plans.hashtags.queries import live_feed_trending_job
 from clickloom.plans.hashtags.restatement import restate_windows
-from clickloom.plans.hashtags.slides import Slide
+from clickloom.plans.hashtags.slides import Slide, TopTags
 from clickloom.plans.hashtags.sql import RUNNING_TAG_TOTALS
 from clickloom.plans.traffic.incremental import running_totals_job
 from clickloom.sources.statuses import message_feed, status_stream, with_heartbeat
@@ -102,6 +102,14 @@ def test_windows_span_a_restart_and_each_slide_is_published_once(spark, inbox, o
     assert [file_contents(output / name) for name in ("windows", "slides", "open_slides")] == stored
 
 
+def test_top_lists_stay_whole_when_fetched_in_portions(spark, monkeypatch):
+    counts, whole, portioned = batch_counts(spark, BEFORE_STOP), [], []
+    TopTags(whole.append)(counts, "batch-0")
+    monkeypatch.setattr("clickloom.plans.hashtags.slides._ROWS_PER_FETCH", 7)
+    TopTags(portioned.append)(counts, "batch-0")
+    assert len(whole) == 5 and portioned == whole
+
+
 def test_flushed_windows_are_corrected_when_input_resumes(spark, inbox, output):
     trending = Trending(inbox.stream, str(output))
     for delivery in (BEFORE_STOP, AFTER_STOP):
