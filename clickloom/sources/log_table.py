@@ -28,7 +28,7 @@ REFRESH TABLE {name}_lines;
 def declare_log_table(logs: TextFiles, name: str) -> str:
     """Declare the five-column table ``name`` over log files, and return a script that declares it in any session.
 
-    An earlier declaration of that name is replaced, which touches no file. A table that owns its data is refused.
+    An earlier declaration of that name is replaced, which touches no file. Any other view or table is refused.
     """
     forget_log_table(logs.spark, name)
     file_system, location = folders.resolve(logs.spark, logs.path)
@@ -48,7 +48,7 @@ def forget_log_table(spark: SparkSession, name: str) -> None:
         raise ValueError(f"{name!r} is not a plain table name")
     declared = filter(spark.catalog.tableExists, (name, f"{name}_lines"))
     kinds = {table: spark.catalog.getTable(table).tableType for table in declared}
-    if not set(kinds.values()) <= {"VIEW", "EXTERNAL"}:
+    if list(kinds.values()) not in ([], ["EXTERNAL"], ["VIEW", "EXTERNAL"]):
         raise ValueError(f"{name} already exists and is not an external table")
     for table, kind in kinds.items():
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")

@@ -3,9 +3,11 @@
 import json
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -155,9 +157,11 @@ class KeyedTable:
         return written.get["rows"], written.get["keys"]
 
     def _manifest(self) -> _Manifest:
-        """Find the newest version from the hint ``_newest``, which a failure can leave behind or cut short."""
-        hint_path = f"{self.path}/_newest"
-        hint = folders.read_text(self.spark, hint_path) if folders.exists(self.spark, hint_path) else ""
+        """Find the newest version from the hint ``_newest``. Only if that is unreadable is the folder listed."""
+        hint, hint_path = "", f"{self.path}/_newest"
+        if folders.exists(self.spark, hint_path):
+            with suppress(Py4JJavaError):
+                hint = folders.read_text(self.spark, hint_path)
         number = int(hint if hint.endswith("\n") else max(folders.children(self.spark, self.path), default=0))
         while folders.exists(self.spark, self._folder(number + 1)):
             number += 1
