@@ -11,8 +11,8 @@ from clickloom.llm.secret_scan import BASE_RULES, RULES, SecretRule, find_secret
 from clickloom.llm.spans import redact_documents
 from clickloom.llm.trigrams import Query, build_index, required_trigrams, search_index
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, random_texts, records
-from tests.support import tuples
+from tests.llm.corpus import NO_SHORTCUTS, ODD_ROWS, documents, random_texts, records
+from tests.support import session_options, tuples
 
 EXAMPLES = {
     "assign": "API_KEY: 'made-up",
@@ -77,9 +77,11 @@ def test_base_rules_equal_brute_force(spark):
         assert [tuple(span.values()) for span in row["spans"]] == brute_force.base_secrets(row["text"])
 
 
-def test_each_rule_finds_its_example_and_redaction_removes_it(spark):
-    found = find_secrets(documents(spark, [(i, f"é {EXAMPLES[rule.kind]} end") for i, rule in enumerate(RULES)]))
-    redacted = tuples(redact_documents(found).select("doc_id", "text"))
+@pytest.mark.parametrize("options", [{}, NO_SHORTCUTS], ids=["broadcast", "shuffle"])
+def test_each_rule_finds_its_example_and_redaction_removes_it(spark, options):
+    docs = documents(spark, [(i, f"é {EXAMPLES[rule.kind]} end") for i, rule in enumerate(RULES)])
+    with session_options(spark, options):
+        redacted = tuples(redact_documents(find_secrets(docs)).select("doc_id", "text"))
     assert redacted == [(i, f"é [{rule.kind.upper()}] end") for i, rule in enumerate(RULES)]
 
 
