@@ -13,7 +13,10 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**21)
     for batch in filter(len, batches):
         filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // size
         cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
-        yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+        for start, end in pairwise(cuts):
+            yield batch.slice(start, end - start)
+            # Arrow otherwise holds on to freed memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
