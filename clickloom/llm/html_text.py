@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import portions
+from clickloom.llm.html_style import StyleSheet
 from clickloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, METADATA, ROW_GROUPS, Element, parse, tags
 
 # What a browser's default style sheet hides, sets off by a margin, and leaves preformatted.
@@ -32,8 +33,6 @@ _WIDEST_COLUMN = 80
 _ALIGNED_COLUMNS = 64
 
 _WHITE_SPACE = re.compile("[\t\n\f ]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -47,10 +46,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 
 def render(page: str) -> str:
-    """Render one page. Inline styles apply, and so do style-sheet rules that select by one tag, class or id."""
+    """Render one page. Inline styles apply, and so do style-sheet rules that select by tag, classes and id."""
     root, sheet = parse(page)
     canvas = _Canvas()
-    _Renderer(_style_rules(sheet)).draw_children(root, canvas, _Context())
+    _Renderer(StyleSheet(sheet)).draw_children(root, canvas, _Context())
     return "\n".join(canvas.finish())
 
 
@@ -128,8 +127,8 @@ class _Canvas:
 
 
 class _Renderer:
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self._rules = rules
+    def __init__(self, sheet: StyleSheet):
+        self._sheet = sheet
 
     def draw_children(self, element: Element, canvas: _Canvas, context: _Context) -> None:
         children = element.children
@@ -200,29 +199,8 @@ class _Renderer:
         if tag in _UNSEEN:
             return {"display": "none"}
         hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        style = {"display": "none" if hidden else "block" if tag in _LINES else "inline"}
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
-
-
-def _style_rules(sheet: str) -> dict[str, dict[str, str]]:
-    """Return the layout declarations by selector. Rules inside at-rules are conditional, and are left out."""
-    rules: dict[str, dict[str, str]] = defaultdict(dict)
-    depth, selectors = 0, ""
-    pieces = re.split("([{}])", _STYLE_COMMENT.sub("", sheet))
-    for text, brace in zip(pieces[::2], pieces[1::2]):
-        if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2]
-        elif brace == "}" and depth == 1 and (declared := dict(_DECLARATION.findall(text.lower()))):
-            for selector in selectors.split(","):
-                rules[selector.strip()].update(declared)
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
+        default = {"display": "none" if hidden else "block" if tag in _LINES else "inline"}
+        return default | self._sheet.style_of(element)
 
 
 def _inherit(context: _Context, element: Element, style: dict[str, str]) -> _Context:

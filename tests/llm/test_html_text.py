@@ -31,6 +31,11 @@ HIDDEN = [
     "<style>/* x */ .ad, #top {display:none} @media print {b {display:none}}</style><i class='a ad'>no</i><b>seen</b>",
     "<details><summary>seen</summary>no</details><dialog>no</dialog><svg><title/><desc>no</desc></svg>",
     "<table><tr hidden><td>no<tr><td style='display:none'>no<td>seen</table><!-- never closed",
+    "<style>.a {display:none} .b {display:block} .c {display:none}</style><p class='b a'>seen<p class='c b'>no",
+    "<style>P.menu.closed {display:none} .menu {display:block}</style><p class='closed menu'>no<p class=menu>seen",
+    "<style>#main {display:block} p.a.b {display:none}</style><p id=main class='a b'>seen<p class='a b'>no",
+    "<style>i {display:none !important} p {display:none}</style><p style=display:block>seen<i style=display:block>no",
+    "<style>nav p, p:hover, p > b, .Ad {display:none}</style><p class=ad>seen<i style='/* x */display:none'>no",
 ]
 
 
