@@ -3,6 +3,8 @@
 A sketch keeps every shingle hash in the lowest ``1 / scale`` of the hash range (Broder, 1997; Irber et al., 2022). It
 grows with its text, and all texts keep the same shingles. So the union of sketches is the sketch of the union, and a
 short text can be found inside a very long one, which a signature of fixed size cannot do.
+
+A text of a few words may have no hash that low. It keeps its least one instead, or all such texts would look alike.
 """
 
 from dataclasses import dataclass
@@ -11,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.expressions import let, ratio, split_words, window_hashes
+from clickloom.llm.rows import lookup_stored
+from clickloom.storage.scratch import Snapshot
 
 
 @dataclass(frozen=True)
@@ -30,17 +34,28 @@ class Sketcher:
         A text of fewer than ``width`` words is one shingle. A null or blank text has the empty sketch.
         """
         words = split_words(F.coalesce(text, F.lit("")))
-        hashes = let(words, lambda bound: window_hashes(bound, self.width))
-        return F.sort_array(F.array_distinct(self.thin(hashes)))
+        return self.thin(let(words, lambda bound: window_hashes(bound, self.width)))
+
+    def thin(self, hashes: Column) -> Column:
+        """Reduce shingle hashes, such as a sketch of a smaller scale, to a sketch of this scale."""
+
+        def keep_lowest(every: Column) -> Column:
+            limit = F.greatest(F.lit(self._threshold), F.array_min(every))
+            return let(limit, lambda highest: F.filter(every, lambda value: value <= highest))
 
-    def thin(self, sketch: Column) -> Column:
-        """Reduce a sketch of a smaller scale to this scale, without its text."""
-        highest = -(2**63) + 2**64 // self.scale - 1
-        return F.filter(sketch, lambda value: value <= highest)
+        return F.sort_array(F.array_distinct(let(hashes, keep_lowest)))
+
+    def merge(self, first: Column, second: Column) -> Column:
+        """Return the sketch of the shingles that either of two sketched texts has."""
+        return self.thin(F.concat(first, second))
 
     def estimated_shingles(self, sketch: Column) -> Column:
         """Estimate the number of distinct shingles behind a sketch, without bias."""
-        return F.size(sketch).cast("bigint") * self.scale
+        return F.size(F.filter(sketch, lambda value: value <= self._threshold)).cast("bigint") * self.scale
+
+    @property
+    def _threshold(self) -> int:
+        return -(2**63) + 2**64 // self.scale - 1
 
 
 def sketch_documents(
@@ -53,13 +68,8 @@ def sketch_documents(
     return docs.withColumn(to, sketcher.sketch(F.col(text)))
 
 
-def merge(first: Column, second: Column) -> Column:
-    """Return the sketch of the shingles that either of two sketched texts has."""
-    return F.sort_array(F.array_union(first, second))
-
-
 def resemblance(first: Column, second: Column) -> Column:
-    """Estimate the Jaccard similarity of two texts. Two empty sketches are equal, and so score 1."""
+    """Estimate the Jaccard similarity of two texts. Two blank texts are equal, and so score 1."""
     shared = F.size(F.array_intersect(first, second))
     return ratio(shared, F.size(first) + F.size(second) - shared, if_empty=1.0)
 
@@ -83,8 +93,12 @@ def merge_all(sketched: DataFrame, *groups: str) -> DataFrame:
 
 
 def containment_in(sketched: DataFrame, merged: DataFrame) -> DataFrame:
-    """Return each ``doc_id`` with its estimated ``containment`` in a corpus merged by :func:`merge_all`."""
+    """Return each ``doc_id`` with its estimated ``containment`` in a corpus merged by :func:`merge_all`.
+
+    The hashes of a passage that very many documents share are spread over tasks. Rows with equal ids, null included,
+    are measured together, and a blank text gives 0.
+    """
     hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash"))
-    known = merged.select("hash").distinct().withColumn("known", F.lit(True))
-    marked = hashes.join(known, "hash", "left")
+    known = Snapshot(merged.select("hash").distinct().withColumn("known", F.lit(True)))
+    marked = lookup_stored(hashes, known, "hash", "left")
     return marked.groupBy("doc_id").agg(ratio(F.count("known"), F.count("hash")).alias("containment"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clickloom.llm import fingerprints
 from clickloom.llm.fingerprints import Sketcher, containment, resemblance, sketch_documents
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, prose, records
-from tests.support import tuples
+from tests.llm.corpus import NO_SHORTCUTS, ODD_ROWS, documents, prose, records
+from tests.support import session_options, tuples
 
 BOOK = prose(0, 20_000).lower()
 EXCERPT = " ".join(BOOK.split()[5000:5600])
@@ -34,12 +34,31 @@ def test_a_short_text_is_found_in_a_long_one(spark):
 def test_sketches_merge_and_thin_without_their_texts(spark):
     words, sketch = HALF_QUOTED.split(), Sketcher().sketch
     # The parts overlap by four words, so together they have exactly the shingles of the whole.
-    merged = fingerprints.merge(*(sketch(F.lit(" ".join(part))) for part in (words[:404], words[400:])))
+    merged = Sketcher().merge(*(sketch(F.lit(" ".join(part))) for part in (words[:404], words[400:])))
     thinned = Sketcher().thin(Sketcher(scale=2).sketch(F.lit(HALF_QUOTED)))
     whole, *others = evaluate(spark, sketch(F.lit(HALF_QUOTED)), merged, thinned)
     assert whole and others == [whole, whole]
 
 
+def test_texts_without_a_low_hash_are_still_told_apart_and_merge_exactly(spark):
+    sketcher, words = Sketcher(), BOOK.split()
+    rows = [[" ".join(words[i + start : i + end]) for start, end in ((0, 5), (1, 6), (0, 6))] for i in range(200)]
+    first, second, both = (sketcher.sketch(F.col(name)) for name in "abc")
+    found = spark.createDataFrame(rows, list("abc")).select(
+        F.count_distinct(first), F.max(resemblance(first, second)), F.every(sketcher.merge(first, second) == both)
+    )
+    assert tuple(found.first()) == (200, 0.0, True)
+
+
+def test_a_passage_that_all_documents_share_is_spread_over_tasks(spark, capsys):
+    sketched = sketch_documents(documents(spark, [(doc_id, prose(7, 40)) for doc_id in range(30)] + [(30, None)]))
+    with session_options(spark, NO_SHORTCUTS):
+        found = fingerprints.containment_in(sketched, fingerprints.merge_all(sketched))
+        found.explain()
+        assert sorted(tuples(found)) == [(doc_id, float(doc_id < 30)) for doc_id in range(31)]
+    assert "_piece" in capsys.readouterr().out
+
+
 def test_containment_in_a_merged_corpus(spark):
     corpus = fingerprints.merge_all(sketch_documents(documents(spark, [(1, BOOK), (2, BOOK), (3, None)])), "source")
     asked = sketch_documents(documents(spark, [(1, EXCERPT), (2, prose(9, 300)), (3, None)]))
