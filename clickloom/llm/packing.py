@@ -4,6 +4,8 @@ Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations I
 pieces are dealt by hash into shards of a fixed size, so a large source or cluster spreads over all of them, and each
 shard is packed on its own, longest piece first. Only large clusters go before that: each of their pieces needs another
 sequence, and placed last they would find all sequences full.
+
+Packing moves only lengths, and yields a plan. :func:`fill_sequences` then puts the token ids where the plan says.
 """
 
 from bisect import bisect_left, insort
@@ -13,16 +15,19 @@ from dataclasses import dataclass, field
 from functools import partial
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.batches import portions
+from clickloom.llm.batches import offsets_of, portions
 from clickloom.llm.rows import replicate, shuffle_partitions
 from clickloom.llm.tokenizer import SharedEncoder
-from clickloom.storage.scratch import Snapshot
+from clickloom.operators.skew import lookup
+from clickloom.storage.scratch import Snapshot, materialize
 
 _ITEM = ("doc_id", "source", "cluster", "doc_tokens")
+_ITEM_SCHEMA = "doc_id BIGINT, source STRING, cluster BIGINT, doc_tokens BIGINT"
 _PIECE = (*_ITEM, "copy", "token_start")
 
 # A cluster is large if a shard has more of its pieces than this.
@@ -54,11 +59,8 @@ def measure_documents(docs: DataFrame, tokenizer_path: str | None = None, cluste
     ``cluster`` is a whole number, such as a near-duplicate component. By default equal texts form a cluster, except
     null and empty ones, which have only their end token.
     """
-    if cluster is None:
-        cluster = F.when(F.col("text") != "", F.xxhash64("text"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), "source", cluster.cast("bigint").alias("cluster"), "text")
     count_tokens = partial(_count_tokens, shared=SharedEncoder(docs.sparkSession, tokenizer_path))
-    return texts.mapInArrow(count_tokens, "doc_id BIGINT, source STRING, cluster BIGINT, doc_tokens BIGINT")
+    return _texts(docs, cluster).mapInArrow(count_tokens, _ITEM_SCHEMA)
 
 
 def pack_documents(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
@@ -84,6 +86,42 @@ def pack_documents(items: DataFrame, rules: PackingRules = PackingRules()) -> Da
     return grouped.applyInArrow(lambda shard: _pack_shard(shard, rules), schema)
 
 
+def fill_sequences(
+    plan: DataFrame,
+    docs: DataFrame,
+    rules: PackingRules = PackingRules(),
+    tokenizer_path: str | None = None,
+    cluster: Column | None = None,
+    end_id: int = 2,
+    pad_id: int = 0,
+) -> DataFrame:
+    """Carry out a plan, given the documents, rules, tokenizer and ``cluster`` that it was made with.
+
+    Returns one row per ``sequence_id``: ``input_ids``, padded to the capacity, and its pieces' ``doc_ids`` and
+    ``lengths`` in order, from which a trainer derives attention masks and positions. A planned piece that ``docs``
+    cannot supply is an error. Rows equal in id, source, cluster and length count as repeats of one text, which holds
+    for the default clusters. A null or empty text is just the end id, an empty plan gives no sequences, and other
+    columns are ignored.
+    """
+    capacity, piece = rules.capacity, F.struct(*_ITEM, "token_start", "n_tokens").alias("piece")
+    cut = partial(_cut_pieces, shared=SharedEncoder(docs.sparkSession, tokenizer_path), size=capacity, end_id=end_id)
+    schema = f"{_ITEM_SCHEMA}, token_start BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
+    pieces = _texts(docs, cluster).mapInArrow(cut, schema)
+    distinct = materialize(pieces.select(piece, "ids").dropDuplicates(["piece"]))
+    placed = lookup(plan.select("sequence_id", "offset", "doc_id", piece), distinct, "piece", "left")
+
+    ids = F.coalesce("ids", F.raise_error("the plan was made from other documents or with other settings")).alias("ids")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", ids))).alias("pieces")
+    padded = F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), capacity))
+    sequences = placed.groupBy("sequence_id").agg(in_order)
+    return sequences.select(
+        "sequence_id",
+        F.slice(padded, 1, capacity).alias("input_ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.transform("pieces.ids", lambda own: F.size(own)).alias("lengths"),
+    )
+
+
 @dataclass
 class _Bin:
     """A sequence being filled, with a bit set for every source and every cluster that it can no longer take."""
@@ -140,7 +178,29 @@ def _pack_shard(shard: pa.Table, rules: PackingRules) -> pa.Table:
     return pieces.add_column(0, "offset", pa.array(offsets)).add_column(0, "sequence_id", sequence_ids)
 
 
+def _texts(docs: DataFrame, cluster: Column | None) -> DataFrame:
+    if cluster is None:
+        cluster = F.when(F.col("text") != "", F.xxhash64("text"))
+    return docs.select(F.col("doc_id").cast("bigint"), "source", cluster.cast("bigint").alias("cluster"), "text")
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch], shared: SharedEncoder) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
         _, lengths = shared.get().encode(portion["text"])
         yield portion.drop_columns(["text"]).append_column("doc_tokens", pa.array(lengths + 1, pa.int64()))
+
+
+def _cut_pieces(
+    batches: Iterable[pa.RecordBatch], shared: SharedEncoder, size: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    for portion in portions(batches, "text"):
+        ids, lengths = shared.get().encode(portion["text"])
+        ended, totals = np.insert(ids, np.cumsum(lengths), end_id), lengths.astype(np.int64) + 1
+        counts = -(-totals // size)
+        owners = np.repeat(np.arange(len(portion)), counts)
+        starts = (np.arange(len(owners)) - offsets_of(counts)[owners]) * size
+        sizes = np.minimum(totals[owners] - starts, size)
+        lists = pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), pa.array(ended, pa.int32()))
+        described = portion.drop_columns(["text"]).take(owners)
+        added = {"doc_tokens": totals[owners], "token_start": starts, "n_tokens": sizes, "ids": lists}
+        yield pa.record_batch(dict(zip(described.schema.names, described.columns)) | added)

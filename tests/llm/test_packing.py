@@ -7,11 +7,12 @@ from itertools import accumulate
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from clickloom.llm.packing import PackingRules, best_fit, measure_documents, pack_documents
+from clickloom.llm.packing import PackingRules, best_fit, fill_sequences, measure_documents, pack_documents
 from clickloom.llm.tokenizer import read_tokenizer
-from tests.llm.corpus import NO_SHORTCUTS, ODD_ROWS, documents, records
+from tests.llm.corpus import NO_SHORTCUTS, ODD_ROWS, documents, prose, records
 from tests.support import session_options, tuples
 
 ITEMS = "doc_id BIGINT, source STRING, cluster BIGINT, doc_tokens BIGINT"
@@ -76,3 +77,32 @@ def test_every_row_is_measured_and_packed(spark, rows):
         found[row["doc_id"], row["source"]] += row["n_tokens"]
     assert found == expected
     assert len({row["sequence_id"] for row in packed if row["doc_id"] == 1}) == sum(row[0] == 1 for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("rows", "options"),
+    [(ODD_ROWS, {}), (ODD_ROWS[:-1] + [(None, prose(6, 300), None)] * 20, NO_SHORTCUTS), ([], {})],
+    ids=["odd", "hot", "empty"],
+)
+def test_filled_sequences_hold_each_piece_where_the_plan_puts_it(spark, rows, options):
+    encode, rules, docs = Tokenizer.from_str(read_tokenizer()).encode, PackingRules(512), documents(spark, rows)
+    encoded = [(id, source, [*encode(text or "", add_special_tokens=False).ids, 2]) for id, text, source in rows]
+    ids_of = {(doc_id, source, len(ids)): ids for doc_id, source, ids in encoded}
+    with session_options(spark, options):
+        plan = pack_documents(measure_documents(docs), rules)
+        pieces, filled = records(plan.orderBy("offset")), records(fill_sequences(plan, docs, rules, pad_id=7))
+
+    assert sorted(row["sequence_id"] for row in filled) == sorted({piece["sequence_id"] for piece in pieces})
+    for row in filled:
+        own, expected = [piece for piece in pieces if piece["sequence_id"] == row["sequence_id"]], []
+        for piece in own:
+            whole = ids_of[piece["doc_id"], piece["source"], piece["doc_tokens"]]
+            expected += whole[piece["token_start"] : piece["token_start"] + piece["n_tokens"]]
+        assert row["input_ids"] == expected + [7] * (512 - len(expected))
+        assert list(zip(row["doc_ids"], row["lengths"])) == [(piece["doc_id"], piece["n_tokens"]) for piece in own]
+
+
+def test_a_plan_is_not_filled_from_other_texts(spark):
+    plan = pack_documents(measure_documents(documents(spark, [(1, "one text")])))
+    with pytest.raises(PySparkException, match="other documents"):
+        fill_sequences(plan, documents(spark, [(1, "another text")])).collect()
