@@ -1,13 +1,14 @@
 """Matrix factorisation of explicit ratings: training, storage, prediction and folding in."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import dot
@@ -17,7 +18,7 @@ from clickloom.operators.skew import lookup
 from clickloom.settings import RATINGS_PER_BLOCK
 from clickloom.sources.tables import read_parts
 from clickloom.storage.outputs import write_table
-from clickloom.storage.scratch import Snapshot, cached
+from clickloom.storage.scratch import Snapshot, cached, materialize
 
 SIDES = ("user", "item")
 FACTOR_SCHEMA = "side STRING, id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>"
@@ -75,10 +76,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, max_rows: int | None = None) -> DataFrame:
         """Add ``prediction`` to rows of ``user_id`` and ``item_id``. It is null unless the model knows both."""
-        scored = pairs
-        for side in SIDES:
-            vectors = self.vectors(side).toDF(f"{side}_id", f"_{side}")
-            scored = lookup(scored, vectors, f"{side}_id", "left", keys_from=pairs, max_rows=max_rows)
+        scored = _with_vectors(pairs, self.factors, max_rows)
         return scored.select(*pairs.columns, dot("_user", "_item", self.settings.rank).alias("prediction"))
 
     def fold_in(self, ratings: DataFrame, side: str = "user") -> DataFrame:
@@ -104,6 +102,46 @@ class FactorModel:
         return systems.mapInArrow(solve_linear_systems, "id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>")
 
 
+@dataclass(frozen=True)
+class ModelGrid:
+    """Models that were fitted together. Iterating gives a :class:`FactorModel` for each of the ``settings``.
+
+    ``tables`` has one table of :data:`FACTOR_SCHEMA` per number of iterations. Its ``factors`` are the vectors of all
+    tracks end to end, and ``starts`` tells where each track's begins.
+    """
+
+    settings: Sequence[ModelSettings]
+    tables: Mapping[int, DataFrame]
+    starts: Mapping[Track, int]
+
+    def __iter__(self) -> Iterator[FactorModel]:
+        for settings in self.settings:
+            own = self._vector("factors", settings).alias("factors")
+            yield FactorModel(self.tables[settings.iterations].select("side", "id", "n_ratings", own), settings)
+
+    def predict(self, pairs: DataFrame, max_rows: int | None = None) -> DataFrame:
+        """Return every pair that the models know once per ``model``, counted from 0, with its ``prediction``.
+
+        The pairs are joined once per side, however many models there are.
+        """
+        rank = max(settings.rank for settings in self.settings)
+
+        def padded(settings: ModelSettings) -> Column:
+            zeros = F.array_repeat(F.lit(0).cast("float"), rank - settings.rank)
+            return F.concat(self._vector(f"after_{settings.iterations}", settings), zeros)
+
+        tables = (table.select("side", "id", F.col("factors").alias(f"after_{n}")) for n, table in self.tables.items())
+        side_by_side = reduce(lambda left, right: left.join(right, ["side", "id"]), tables)
+        vectors = side_by_side.select("side", "id", F.array(*map(padded, self.settings)).alias("factors"))
+        joined = _with_vectors(pairs, materialize(vectors), max_rows)
+        each = joined.select(*pairs.columns, F.posexplode(F.arrays_zip("_user", "_item")).alias("model", "_vectors"))
+        prediction = dot("_user", "_item", rank).alias("prediction")
+        return each.select("*", "_vectors.*").select(*pairs.columns, "model", prediction)
+
+    def _vector(self, column: str, settings: ModelSettings) -> Column:
+        return F.slice(column, self.starts[settings.track] + 1, settings.rank)
+
+
 class Trainer:
     """Fits ratings of ``user_id``, ``item_id`` and ``rating`` by alternating least squares (Zhou et al., 2008).
 
@@ -128,20 +166,17 @@ class Trainer:
         [model] = self.fit_all([settings])
         return model.save(path) if path else model
 
-    def fit_all(self, grid: Sequence[ModelSettings]) -> list[FactorModel]:
+    def fit_all(self, grid: Sequence[ModelSettings]) -> ModelGrid:
         """Fit several models in the same passes. One with fewer iterations is taken from a longer run on its way."""
         if not all(min(settings.rank, settings.iterations, settings.regularization) > 0 for settings in grid):
             raise ValueError("rank, iterations and regularization must be positive")
-        if not self._pairs.count:
-            return [FactorModel(read_parts(self._pairs.rows.sparkSession, FACTOR_SCHEMA, []), each) for each in grid]
         step = HalfStep(list(dict.fromkeys(settings.track for settings in grid)))
-        reached = dict(self._iterate(step, {settings.iterations for settings in grid}))
-
-        def model(settings: ModelSettings) -> FactorModel:
-            own = F.slice("factors", step.starts[step.tracks.index(settings.track)] + 1, settings.rank).alias("factors")
-            return FactorModel(reached[settings.iterations].select("side", "id", "n_ratings", own), settings)
-
-        return list(map(model, grid))
+        stops = {settings.iterations for settings in grid}
+        if self._pairs.count:
+            tables = dict(self._iterate(step, stops))
+        else:
+            tables = {stop: read_parts(self._pairs.rows.sparkSession, FACTOR_SCHEMA, []) for stop in stops}
+        return ModelGrid(grid, tables, dict(zip(step.tracks, step.starts)))
 
     def _iterate(self, step: HalfStep, stops: set[int]) -> Iterator[tuple[int, DataFrame]]:
         """Yield the stored vectors of both sides after each of the given numbers of iterations."""
@@ -204,5 +239,14 @@ class Trainer:
         return rows.repartitionById(self._n_blocks, "block")
 
 
+def _with_vectors(pairs: DataFrame, factors: DataFrame, max_rows: int | None) -> DataFrame:
+    """Add the ``factors`` of each pair's two ends as ``_user`` and ``_item``, null for an unknown id."""
+    joined = pairs
+    for side in SIDES:
+        vectors = factors.where(F.col("side") == side).select("id", "factors").toDF(f"{side}_id", f"_{side}")
+        joined = lookup(joined, vectors, f"{side}_id", "left", keys_from=pairs, max_rows=max_rows)
+    return joined
+
+
 def _other(side: str) -> str:
     return SIDES[1 - SIDES.index(side)]

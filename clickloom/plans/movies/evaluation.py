@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 from math import inf
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import map_concurrently
-from clickloom.operators.factors import SIDES, FactorModel, ModelSettings, Trainer
+from clickloom.operators.factors import SIDES, FactorModel, ModelGrid, ModelSettings, Trainer
 from clickloom.operators.skew import lookup
 from clickloom.plans.movies.splits import TEST, TRAIN, VALIDATION, in_split
 from clickloom.storage.scratch import Snapshot
@@ -19,9 +18,17 @@ from clickloom.storage.scratch import Snapshot
 # The settings that model selection tries: ranks, then iterations, then regularisation.
 GRID = tuple(ModelSettings(*choice) for choice in product((8, 12), (10, 20), (0.1, 10.0)))
 
-_GRID_SCHEMA = (
-    "model_rank INT, model_iterations INT, model_lambda DOUBLE, n_scored BIGINT, n_dropped BIGINT, "
-    "validation_rmse DOUBLE, is_best BOOLEAN, test_rmse DOUBLE"
+_GRID_SCHEMA = pa.schema(
+    {
+        "model_rank": pa.int32(),
+        "model_iterations": pa.int32(),
+        "model_lambda": pa.float64(),
+        "n_scored": pa.int64(),
+        "n_dropped": pa.int64(),
+        "validation_rmse": pa.float64(),
+        "is_best": pa.bool_(),
+        "test_rmse": pa.float64(),
+    }
 )
 
 
@@ -45,6 +52,15 @@ def score_model(model: FactorModel, ratings: DataFrame, max_rows: int | None = N
     return Score(*model.predict(ratings, max_rows).agg(*totals).first())
 
 
+def score_models(models: ModelGrid, ratings: DataFrame) -> list[Score]:
+    """Measure all models of a grid in one pass over ``ratings``."""
+    stored = Snapshot(ratings.select("user_id", "item_id", "rating"))
+    errors = models.predict(stored.rows, stored.count).groupBy("model").agg(F.count("*"), rmse(F.col("prediction")))
+    scores = {number: Score(known, stored.count - known, error) for number, known, error in errors.collect()}
+    stored.discard()
+    return [scores.get(number, Score(0, stored.count, None)) for number in range(len(models.settings))]
+
+
 @dataclass(frozen=True)
 class ModelSearch:
     """The validation score of every setting tried, and the winning model with its score on the test split."""
@@ -60,7 +76,7 @@ class ModelSearch:
             won = settings == self.best.settings
             tried = (settings.rank, settings.iterations, float(settings.regularization))
             rows.append((*tried, *score, won, self.test.rmse if won else None))
-        return self.best.factors.sparkSession.createDataFrame(rows, _GRID_SCHEMA)
+        return self.best.factors.sparkSession.createDataFrame(pa.table(list(zip(*rows)), schema=_GRID_SCHEMA))
 
 
 def search_models(training: DataFrame, held_out: DataFrame, grid: Sequence[ModelSettings] = GRID) -> ModelSearch:
@@ -69,9 +85,7 @@ def search_models(training: DataFrame, held_out: DataFrame, grid: Sequence[Model
     The first setting wins a tie. Only the winner sees the test split, and it is not fitted again.
     """
     models = Trainer(training).fit_all(grid)
-    validation = Snapshot(in_split(held_out, VALIDATION).select("user_id", "item_id", "rating"))
-    measure = partial(score_model, ratings=validation.rows, max_rows=validation.count)
-    scores = map_concurrently(training.sparkSession, measure, models)
+    scores = score_models(models, in_split(held_out, VALIDATION))
     best, _ = min(zip(models, scores), key=lambda scored: inf if scored[1].rmse is None else scored[1].rmse)
     return ModelSearch(dict(zip(grid, scores)), best, score_model(best, in_split(held_out, TEST)))
 

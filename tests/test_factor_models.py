@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickloom import settings
-from clickloom.operators.factors import FACTOR_SCHEMA, FactorModel, ModelSettings, Trainer
+from clickloom.operators.factors import FACTOR_SCHEMA, FactorModel, ModelGrid, ModelSettings, Trainer
 from clickloom.operators.least_squares import starting_vectors
 from clickloom.plans.movies import evaluation, monitoring, queries, refresh
 from clickloom.plans.movies.sql import USABLE_RATINGS, VALID_RATING_LINES
@@ -287,3 +287,18 @@ def test_models_that_share_their_passes_equal_separate_fits(lopsided_ratings):
         expected = plain_alternating_least_squares(tuples(lopsided_ratings), chosen)
         for found, wanted in zip(vectors_by_side(model.factors), expected):
             assert all(found[id] == pytest.approx(vector, abs=1e-5) for id, vector in wanted.items())
+
+
+@pytest.mark.parametrize("options", [{}, SPLIT_EVERYTHING], ids=["broadcast", "salted"])
+def test_models_of_different_ranks_are_scored_in_one_pass(spark, options):
+    def table(user: list[float], item: list[float]):
+        return spark.createDataFrame([("user", 1, 1, user), ("item", 1, 1, item)], FACTOR_SCHEMA)
+
+    narrow, wide = ModelSettings(rank=1, iterations=1), ModelSettings(rank=3, iterations=2)
+    tables = {1: table([2.0] * 4, [2.0] * 4), 2: table([9.0, 1.0, 2.0, 0.5], [9.0, 1.0, 0.5, -2.0])}
+    models = ModelGrid([narrow, wide], tables, {narrow.track: 0, wide.track: 1})
+    rows = [(1, 1, 3.0)] * 10 + [(1, 2, 3.0), (2, 1, 3.0), (None, 1, 3.0)]
+    ratings = spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    with session_options(spark, options):
+        assert evaluation.score_models(models, ratings) == [(10, 3, 1.0), (10, 3, 2.0)]
+        assert evaluation.score_models(models, ratings.where("user_id = 2")) == [(0, 1, None)] * 2
