@@ -1,5 +1,6 @@
 """From raw rating and movie files and a new user's answers to that user's recommendations."""
 
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -45,33 +46,38 @@ def recommend_for_new_user(
     and ``reports``. Among those, ``candidates`` lists the movies to ask the user about. Without answers there is
     nothing to recommend, but the reports are still written.
     """
-    folder = new_run_folder(answers.sparkSession, output)
-    rating_lines = parse_ratings(rating_files.lines()).stored()
-    movie_lines = parse_movies(movie_file.lines()).stored().numbered()
-    rating_lines.numbered().invalid.write.parquet(f"{folder}/quarantine/ratings")
-    movie_lines.invalid.write.parquet(f"{folder}/quarantine/movies")
+    spark = answers.sparkSession
+    folder = new_run_folder(spark, output)
+    parsed = parse_ratings(rating_files.lines()), parse_movies(movie_file.lines())
+    rating_lines, movie_lines = map_concurrently(spark, lambda lines: lines.stored(), parsed)
+    movie_lines = movie_lines.numbered()
     ratings, movies = splits.usable_ratings(rating_lines.valid), latest_titles(movie_lines.valid)
-
     training = splits.training_with_answers(ratings, answers, user_id).withColumn("split_name", F.lit(splits.TRAIN))
     held_out = splits.in_split(ratings, splits.TEST, splits.VALIDATION)
-    search = search_models(training, held_out, [settings._replace(seed=seed) for settings in GRID])
-    search.best.save(f"{folder}/model")
-    recommendations = write_table(_recommendations(search, user_id, movies), f"{folder}/recommendations")
 
-    reports = {
-        "profile": popularity.rating_profile(ratings).drop("n_skipped"),
-        "splits": splits.split_sizes(training.unionByName(held_out, allowMissingColumns=True)),
-        "candidates": popularity.rating_candidates(ratings, movies, seed=seed),
-        "models": search.table(),
-    }
-
-    def write_report(name: str) -> list[Row]:
+    def write_report(name: str, report: DataFrame) -> list[Row]:
         """Write one of the reports, none of which has more than 50 rows."""
-        with cached(reports[name]) as report:
+        with cached(report):
             report.write.json(f"{folder}/reports/{name}")
             return report.collect()
 
-    [profile], sizes, *_ = map_concurrently(answers.sparkSession, write_report, reports)
+    def describe_input() -> tuple[Row, list[Row]]:
+        rating_lines.numbered().invalid.write.parquet(f"{folder}/quarantine/ratings")
+        movie_lines.invalid.write.parquet(f"{folder}/quarantine/movies")
+        write_report("candidates", popularity.rating_candidates(ratings, movies, seed=seed))
+        [profile] = write_report("profile", popularity.rating_profile(ratings).drop("n_skipped"))
+        every_split = training.unionByName(held_out, allowMissingColumns=True)
+        return profile, write_report("splits", splits.split_sizes(every_split))
+
+    def choose_model() -> ModelSearch:
+        search = search_models(training, held_out, [settings._replace(seed=seed) for settings in GRID])
+        search.best.save(f"{folder}/model")
+        write_report("models", search.table())
+        return search
+
+    # Training is a long chain of stages, whose gaps the independent work fills.
+    search, (profile, sizes) = map_concurrently(spark, call, [choose_model, describe_input])
+    recommendations = write_table(_recommendations(search, user_id, movies), f"{folder}/recommendations")
     in_order = recommendations.orderBy("position")
     write_lines(in_order, f"{folder}/reports/recommendations", RECOMMENDATION_LINE, "position", "title")
     return Recommendations(folder, recommendations, _summary(profile, sizes, search, in_order.take(LIST_LENGTH)))
