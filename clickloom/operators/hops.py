@@ -17,7 +17,7 @@ from clickloom.operators.skew import HotKeys, fits_broadcast, lookup
 from clickloom.sources.tables import read_parts
 from clickloom.storage.scratch import Snapshot, materialize
 
-# Building the shortcuts costs about as much as this many levels, so they are not built any sooner.
+# Building the shortcuts costs at least as much as this many levels, and one per doubling, so they are not built sooner.
 PLAIN_LEVELS = 16
 
 # One doubling may produce this many rows per remaining step, and at least the second number in all.
@@ -30,7 +30,7 @@ def hops_to(graph: Graph, target: int | str) -> DataFrame:
     proper = graph.edges.where(F.col("src") != F.col("dst"))
     steps = Snapshot(proper.select("src", "dst").distinct().withColumn("length", F.lit(1)))
     levels = [Snapshot(graph.vertices.where(F.col("id") == target).select("id", F.lit(0).alias("hops")))]
-    _search(levels, steps, range(PLAIN_LEVELS))
+    _search(levels, steps, range(max(PLAIN_LEVELS, steps.count.bit_length())))
     if levels[-1].count:
         # Level-by-level distances are final, so only the steps out of unreached vertices still matter.
         settled = _reached(levels).select(F.col("id").alias("src"))

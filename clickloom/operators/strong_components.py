@@ -3,6 +3,10 @@
 Each vertex takes the lowest-hashed vertex that reaches it as one colour, and the lowest-hashed that it reaches as the
 other. Where the two are the same, the vertex is in that vertex's component. All members of a component have the same
 pair of colours, so edges between different pairs are dropped and the rest is coloured again.
+
+A vertex changes colour many times before it settles, which is costly in the giant component that most real graphs have.
+So the first colouring has one colour only, the best-linked vertex, and crosses each edge once in each direction. See
+Slota, Rajamanickam and Madduri, "BFS and coloring-based parallel algorithms for strongly connected components", 2014.
 """
 
 from itertools import count
@@ -10,8 +14,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import map_concurrently
 from clickloom.operators.components import name_components
 from clickloom.operators.graph import ENDS, Graph
+from clickloom.operators.hops import hops_to
 from clickloom.operators.skew import HotKeys, lookup
 from clickloom.storage.scratch import Snapshot, materialize
 
@@ -22,19 +28,52 @@ def strong_components(graph: Graph) -> DataFrame:
     found = graph.vertices.select("id", F.col("id").alias("leader")).limit(0)
     seeds = count()
     while edges.count:
-        colours = _colour(edges, next(seeds))
-        settled = F.col("colours.ahead") == F.col("colours.behind")
+        seed = next(seeds)
+        colours = _colour(edges, seed) if seed else _colour_from_hub(edges.rows)
+        settled = F.coalesce(F.col("colours.ahead") == F.col("colours.behind"), F.lit(False))
         found = found.union(colours.where(settled).select("id", "colours.ahead"))
         coloured = Graph(colours.where(~settled), edges.rows).triplets(["colours"])
-        edges = Snapshot(coloured.where(F.col("src_colours") == F.col("dst_colours")).select(*ENDS))
+        alike = coloured.where(F.col("src_colours") == F.col("dst_colours"))
+        previous, edges = edges, Snapshot(alike.select(*ENDS))
+        previous.discard()
     return name_components(graph.vertices, found)
 
 
+def condensation(graph: Graph) -> Graph:
+    """Merge the vertices that have the same ``component`` into one vertex with that ``id``."""
+    ends = (F.coalesce(f"{end}_component", end).alias(end) for end in ENDS)
+    between = graph.triplets(["component"]).select(*ends).where(F.col("src") != F.col("dst"))
+    return Graph(graph.vertices.select(F.col("component").alias("id")).distinct(), materialize(between.distinct()))
+
+
+def reach_of(graph: Graph, vertex: int | str) -> DataFrame:
+    """Return each ``id`` with ``leads_in`` if it reaches ``vertex``, and ``leads_out`` if ``vertex`` reaches it."""
+    ids = graph.vertices.select("id")
+    both_ways = (Graph(ids, graph.edges.select(*ends).toDF(*ENDS)) for ends in (ENDS, ENDS[::-1]))
+    into, out_of = map_concurrently(ids.sparkSession, lambda directed: hops_to(directed, vertex), both_ways)
+    reached = F.col("hops").isNotNull()
+    return into.select("id", reached.alias("leads_in")).join(out_of.select("id", reached.alias("leads_out")), "id")
+
+
+def _colour_from_hub(edges: DataFrame) -> DataFrame:
+    """Return ``id`` and ``colours`` for every edge end. A colour is the best-linked vertex, or null without a path."""
+    ends = edges.select(F.posexplode(F.array(*ENDS)).alias("incoming", "id"))
+    n_in = F.sum("incoming").cast("double")
+    vertices = Snapshot(ends.groupBy("id").agg((n_in * (F.count("*") - n_in)).alias("paths")))
+    hub = vertices.rows.orderBy(F.desc("paths"), "id").first().id
+    colour = F.lit(hub).cast(vertices.rows.schema["id"].dataType)
+    behind, ahead = (F.when(F.col(way), colour) for way in ("leads_out", "leads_in"))
+    both = F.struct(behind.alias("behind"), ahead.alias("ahead")).alias("colours")
+    colours = materialize(reach_of(Graph(vertices.rows, edges), hub).select("id", both))
+    vertices.discard()
+    return colours
+
+
 def _colour(edges: Snapshot, seed: int) -> DataFrame:
     """Return ``id`` and ``colours`` for every edge end.
 
-    Both directions run as one graph on two copies of each vertex. A colour spreads along the edges, and also from a
-    colour's vertex straight to all that have it, so that long paths take few iterations.
+    Both directions run as one graph on two copies of each vertex. A changed colour spreads along the edges, and also
+    from a colour's vertex straight to all that have it, so that long paths take few iterations.
     """
 
     def copy(forward: bool, *ends: str) -> DataFrame:
@@ -45,12 +84,14 @@ def _colour(edges: Snapshot, seed: int) -> DataFrame:
     lowest = F.min_by("offer", F.struct(F.xxhash64(F.lit(seed), "offer.id"), "offer.id"))
     nodes = steps.select(F.explode(F.array("origin", "node")).alias("node"))
     first_offers = steps.select("node", F.col("origin").alias("offer")).union(nodes.select("node", "node"))
-    colours = Snapshot(first_offers.groupBy("node").agg(lowest.alias("colour")), changed=F.count("*"))
+    first = first_offers.groupBy("node").agg(lowest.alias("colour"), F.lit(True).alias("changed"))
+    colours = Snapshot(first, changed=F.count("*"))
     hot = HotKeys.find(steps, "origin", 2 * edges.count)
     with hot.pinned(hot.salt(steps)) as pinned:
         while colours.measures["changed"]:
             held = colours.rows.select("node", "colour")
-            along = hot.join(pinned, held.toDF("origin", "offer")).select("node", "offer")
+            news = colours.rows.where("changed").select("node", "colour")
+            along = hot.join(pinned, news.toDF("origin", "offer")).select("node", "offer")
             jumped = lookup(held, held.toDF("colour", "offer"), "colour", max_rows=colours.count)
             offers = jumped.unionByName(along, allowMissingColumns=True).groupBy("node")
             updated = offers.agg(lowest.alias("colour"), (lowest != F.max("colour")).alias("changed"))

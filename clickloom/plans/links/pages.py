@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.titles import link_target, page_key, raw_links, title_id
 from clickloom.operators.graph import ENDS, Graph
-from clickloom.operators.hops import hops_to
 from clickloom.operators.skew import lookup
-from clickloom.operators.strong_components import strong_components
+from clickloom.operators.strong_components import condensation, reach_of, strong_components
 from clickloom.storage.outputs import write_table
 from clickloom.storage.scratch import Snapshot, materialize
 
@@ -98,13 +97,12 @@ def core_structure(graph: Graph) -> DataFrame:
     """
     groups = materialize(strong_components(graph))
     largest = groups.orderBy(F.desc("component_size"), "component").first()
-    core, ids = largest.component if largest else None, groups.select("id")
-    into = hops_to(Graph(ids, graph.edges), core).toDF("id", "hops_in")
-    out_of = hops_to(Graph(ids, graph.edges.select("dst", "src").toDF(*ENDS)), core).toDF("id", "hops_out")
-    leads_in, leads_out = F.col("hops_in").isNotNull(), F.col("hops_out").isNotNull()
+    reach = reach_of(condensation(Graph(groups, graph.edges)), largest.component if largest else None)
+    leads_in, leads_out = F.col("leads_in"), F.col("leads_out")
     region = F.when(leads_in & leads_out, "core").when(leads_in, "in").when(leads_out, "out").otherwise("other")
-    placed = groups.join(into, "id").join(out_of, "id")
-    return placed.select(F.col("id").alias("page_key"), "component", "component_size", region.alias("region"))
+    regions = materialize(reach.select(F.col("id").alias("component"), region.alias("region")))
+    placed = lookup(groups, regions, "component")
+    return placed.select(F.col("id").alias("page_key"), "component", "component_size", "region")
 
 
 def _keyed(articles: DataFrame) -> DataFrame:

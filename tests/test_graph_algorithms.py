@@ -12,12 +12,14 @@ from hypothesis import strategies as st
 from clickloom import settings
 from clickloom.errors import NotConvergedError
 from clickloom.operators import hops
+from clickloom.operators import strong_components as colouring
 from clickloom.operators.components import connected_components
 from clickloom.operators.graph import Graph
 from clickloom.operators.hops import hops_to
 from clickloom.operators.kernels import local_leaders
 from clickloom.operators.pagerank import converged_pagerank, pagerank
 from clickloom.operators.strong_components import strong_components
+from clickloom.plans.links.pages import core_structure
 from clickloom.plans.links.queries import pagerank_converged
 from clickloom.plans.links.sql import LINKED_PAIRS, PAGE_VERTICES
 from clickloom.storage.scratch import Snapshot
@@ -108,6 +110,30 @@ def test_strong_components_of_a_long_ring_a_chain_of_small_rings_and_random_edge
     assert tuples(strong_components(graph_of(spark, edges))) == [(id, min(own), len(own)) for id, own in groups.items()]
 
 
+def test_a_giant_core_is_searched_once_each_way_and_only_the_rest_is_coloured(spark, monkeypatch):
+    coloured, searched, colour = [], [], colouring._colour
+
+    def record_colouring(edges, seed):
+        coloured.append(edges.count)
+        return colour(edges, seed)
+
+    def record_search(rows, **measures):
+        snapshot = Snapshot(rows, **measures)
+        searched.extend([snapshot.count] if "length" in rows.columns else [])
+        return snapshot
+
+    monkeypatch.setattr(colouring, "_colour", record_colouring)
+    monkeypatch.setattr(hops, "Snapshot", record_search)
+    core = [(page, (page + step) % 30) for page in range(30) for step in range(1, 11)]
+    rings = [(100, 101), (101, 100), (200, 201), (201, 200), (300, 301), (301, 300)]
+    found = core_structure(graph_of(spark, core + rings + [(101, 3), (4, 200), (100, 300), (301, 201)]))
+    regions = {100: "in", 200: "out", 300: "other"}
+    outside = [(first + step, first, 2, region) for first, region in regions.items() for step in (0, 1)]
+    assert tuples(found) == [(-1, -1, 1, "other"), *((page, 0, 30, "core") for page in range(30)), *outside]
+    assert coloured == [len(rings)]
+    assert searched == [310, 310, 4, 4]
+
+
 def test_hops_along_one_way_and_two_way_chains_with_bypasses_and_cycles(spark):
     edges = [(step + 1, step) for step in range(400)] + [(step, step + 1) for step in range(200, 400)]
     edges += [(150, 40), (399, 330), *((120, other) for other in range(100, 110))]
