@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
-from math import ceil
+from math import ceil, inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +26,12 @@ FACTOR_SCHEMA = "side STRING, id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>"
 # Ratings too few to fill a block on every core are still spread, down to this many ratings per block.
 _SMALL_BLOCK_SIZE = 25_000
 
-# One id fills at most about this share of a block.
+# One piece of an id's ratings fills at most about this share of a block.
 _PIECES_PER_BLOCK = 8
 
+# Shuffling one block's share of an id's normal equations costs about as much as shuffling this many vectors.
+_VECTORS_PER_SHARE = 12
+
 # Iterations that run as one Spark query before the vectors are written out.
 _ITERATIONS_PER_QUERY = 5
 
@@ -149,17 +152,21 @@ class Trainer:
     vectors that it needs and solves its own ids. The ratings of a very frequent id are spread over several blocks,
     whose shares of its normal equations are added up before solving. Blocks therefore decide only where sums are taken:
     the model depends on the ratings and the settings, and not on sizes, limits or partitioning.
+
+    A block of popular movies would need the vector of nearly every user. So on the side with fewer ids, an id with many
+    partners in every block is scattered: each of its ratings lies in its partner's block, and only the sums travel.
     """
 
     def __init__(self, ratings: DataFrame):
         spark = ratings.sparkSession
         typed = ratings.select(*(F.col(f"{side}_id").cast("bigint") for side in SIDES), "rating").dropna()
         pairs = typed.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
-        self._pairs = Snapshot(pairs)
+        self._pairs = Snapshot(pairs, **{side: F.approx_count_distinct(f"{side}_id") for side in SIDES})
+        self._smaller_side = min(SIDES, key=self._pairs.measures.get)
         block_size, count = RATINGS_PER_BLOCK.of(spark), self._pairs.count
         spread = min(spark.sparkContext.defaultParallelism, ceil(count / _SMALL_BLOCK_SIZE))
         self._n_blocks = max(spread, ceil(count / block_size))
-        self._split_ids = {side: self._frequent_ids(side, ceil(block_size / _PIECES_PER_BLOCK)) for side in SIDES}
+        self._split_ids = {side: self._frequent_ids(side, block_size) for side in SIDES}
 
     def fit(self, settings: ModelSettings = ModelSettings(), path: str | None = None) -> FactorModel:
         """Fit a model, and store it if a ``path`` is given."""
@@ -209,27 +216,35 @@ class Trainer:
         gathered = solved.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(self._n_blocks))).groupBy("block")
         return gathered.applyInArrow(lambda rows: step.finish(rows.drop_columns("block")), STEP_SCHEMA)
 
-    def _frequent_ids(self, side: str, piece_size: int) -> DataFrame | None:
-        """List the ids with more partners than ``piece_size``, and the number of pieces that each is cut into."""
+    def _frequent_ids(self, side: str, block_size: int) -> DataFrame | None:
+        """List the ids that are scattered or cut into pieces. The pieces of a scattered id are counted per block."""
+        piece_size = ceil(block_size / _PIECES_PER_BLOCK)
         if self._pairs.count <= piece_size:
             return None
-        sized = self._pairs.rows.groupBy(f"{side}_id").agg(F.ceil(F.count("*") / piece_size).alias(f"{side}_pieces"))
-        frequent = Snapshot(sized.where(F.col(f"{side}_pieces") > 1))
+        partners = F.count("*")
+        scattered = partners > (_VECTORS_PER_SHARE * self._n_blocks if side == self._smaller_side else inf)
+        pieces = F.ceil(partners / piece_size / F.when(scattered, self._n_blocks).otherwise(1))
+        ids = self._pairs.rows.groupBy(f"{side}_id")
+        sized = ids.agg(pieces.alias(f"{side}_pieces"), scattered.alias(f"{side}_scattered"))
+        frequent = Snapshot(sized.where((F.col(f"{side}_pieces") > 1) | F.col(f"{side}_scattered")))
         return frequent.rows if frequent.count else None
 
     def _blocks(self, side: str) -> DataFrame:
-        """Return a row per id and block: its ``ratings`` there, and the other side's blocks it is ``needed_by``."""
+        """Return a row per block and piece of an id: its ``ratings``, and the opposite blocks it is ``needed_by``."""
         pairs = self._pairs.rows
-        for end, frequent in self._split_ids.items():
-            pieces = F.lit(1)
-            if frequent is not None:
-                pairs = lookup(pairs, frequent, f"{end}_id", "left", keys_from=self._pairs.rows)
-                pieces = F.coalesce(f"{end}_pieces", pieces)
-            place = F.xxhash64(f"{end}_id", F.pmod(F.xxhash64(f"{_other(end)}_id"), pieces))
-            block = F.pmod(place, F.lit(self._n_blocks)).cast("int")
-            pairs = pairs.withColumns({f"{end}_block": block, f"{end}_whole": pieces == 1})
-        own = pairs.withColumnsRenamed({f"{side}_{name}": name for name in ("block", "id", "whole")})
-        return self._by_block(own).groupBy("block", "id", "whole").agg(
+        for end in (_other(self._smaller_side), self._smaller_side):
+            pieces, scattered = F.lit(1), F.lit(False)
+            if self._split_ids[end] is not None:
+                pairs = lookup(pairs, self._split_ids[end], f"{end}_id", "left", keys_from=self._pairs.rows)
+                pieces, scattered = F.coalesce(f"{end}_pieces", pieces), F.coalesce(f"{end}_scattered", scattered)
+            piece = F.pmod(F.xxhash64(f"{_other(end)}_id"), pieces)
+            block = F.pmod(F.xxhash64(f"{end}_id", piece), F.lit(self._n_blocks)).cast("int")
+            if end == self._smaller_side:
+                block = F.when(scattered, F.col(f"{_other(end)}_block")).otherwise(block)
+            whole = (pieces == 1) & ~scattered
+            pairs = pairs.withColumns({f"{end}_block": block, f"{end}_piece": piece, f"{end}_whole": whole})
+        own = pairs.withColumnsRenamed({f"{side}_{name}": name for name in ("block", "id", "piece", "whole")})
+        return self._by_block(own).groupBy("block", "id", "piece", "whole").agg(
             F.sum("n").alias("n_ratings"),
             F.collect_set(f"{_other(side)}_block").alias("needed_by"),
             F.sort_array(F.collect_list(F.struct(f"{_other(side)}_id", "n", "mean"))).alias("ratings"),

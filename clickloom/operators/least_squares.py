@@ -5,7 +5,7 @@ Several models advance together: a row's ``factors`` are their vectors end to en
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -20,8 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STEP_SCHEMA = "id BIGINT, n_ratings BIGINT, needed_by ARRAY<INT>, factors ARRAY<FLOAT>, sums ARRAY<DOUBLE>"
 _IDENTITY = pa.schema({"id": pa.int64(), "n_ratings": pa.int64(), "needed_by": pa.list_(pa.int32())})
 
-# Ratings whose vectors are gathered in memory at a time.
-_RATINGS_PER_CHUNK = 50_000
+# Entries of gathered vectors and of normal equations that are held in memory at a time.
+_NUMBERS_PER_CHUNK = 250_000
 
 
 class Track(NamedTuple):
@@ -49,22 +49,8 @@ class HalfStep:
         An id that is ``whole`` in this block gets its ``factors``. Any other gets ``sums``, its share of the normal
         equations. Without ``fixed``, the other side has its starting vectors.
         """
-        ratings = block["ratings"].combine_chunks()
-        others, counts, means = (column.to_numpy() for column in ratings.flatten().flatten())
-        if fixed is None:
-            ids = np.unique(others)
-            vectors = np.hstack([starting_vectors(ids, track) for track in self.tracks])
-        else:
-            fixed = fixed.sort_by("id")
-            ids, vectors = fixed["id"].to_numpy(), _matrix(fixed["factors"])
-        places, bounds = np.searchsorted(ids, others), ratings.offsets.to_numpy()
-        identities, whole = block.select(_IDENTITY.names).cast(_IDENTITY), block["whole"].to_numpy()
-
-        parts = []
-        for owners, members, present in _padded_chunks(bounds - bounds[0], whole):
-            systems = self._normal_equations(vectors[places[members]], counts[members] * present, means[members])
-            parts.append(_with_solutions(identities.take(owners), systems, solve=whole[owners[0]]))
-        return pa.concat_tables(parts).combine_chunks()
+        vectors_of = self._starting_vectors if fixed is None else _vector_lookup(fixed)
+        return pa.concat_tables(part for batch in block.to_batches() for part in self._solve_batch(batch, vectors_of))
 
     def finish(self, rows: pa.Table) -> pa.Table:
         """Add up the ``sums`` of each id that was split over blocks, and solve it. Solved rows pass unchanged."""
@@ -80,6 +66,19 @@ class HalfStep:
         solved = _with_solutions(totals, systems, solve=True).cast(rows.schema)
         return pa.concat_tables([rows.filter(rows["sums"].is_null()), solved])
 
+    def _solve_batch(self, batch: pa.RecordBatch, vectors_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Table]:
+        """Read the ratings in place and solve them chunk by chunk, so that working memory does not grow with them."""
+        others, counts, means = (column.to_numpy() for column in batch["ratings"].flatten().flatten())
+        bounds, whole = batch["ratings"].offsets.to_numpy(), batch["whole"].to_numpy(zero_copy_only=False)
+        identities = pa.table(batch.select(_IDENTITY.names)).cast(_IDENTITY)
+        ranks = [track.rank for track in self.tracks]
+        for owners, members, present in _padded_chunks(bounds - bounds[0], whole, ranks):
+            systems = self._normal_equations(vectors_of(others[members]), counts[members] * present, means[members])
+            yield _with_solutions(identities.take(owners), systems, solve=whole[owners[0]])
+
+    def _starting_vectors(self, ids: np.ndarray) -> np.ndarray:
+        return np.hstack([starting_vectors(ids.ravel(), track) for track in self.tracks]).reshape(*ids.shape, -1)
+
     def _normal_equations(self, vectors: np.ndarray, counts: np.ndarray, means: np.ndarray) -> list[np.ndarray]:
         """Return, per track, each owner's coefficients with the constants as a last column."""
         systems = []
@@ -106,7 +105,14 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _padded_chunks(bounds: np.ndarray, whole: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _vector_lookup(fixed: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """Return a function from ids to their ``factors`` in ``fixed``."""
+    ids, rows = np.unique(fixed["id"].to_numpy(), return_index=True)
+    vectors = _matrix(fixed["factors"])
+    return lambda wanted: vectors[rows[np.searchsorted(ids, wanted)]]
+
+
+def _padded_chunks(bounds: np.ndarray, whole: np.ndarray, ranks: list[int]) -> Iterator[tuple[np.ndarray, ...]]:
     """Group owners with about equally many ratings, so that their sums are one batched matrix product.
 
     Yields the owners, a row of rating numbers for each, and which of those are real and not padding.
@@ -116,7 +122,8 @@ def _padded_chunks(bounds: np.ndarray, whole: np.ndarray) -> Iterator[tuple[np.n
     for chosen in np.unique(classes):
         alike = np.flatnonzero(classes == chosen)
         steps = np.arange(sizes[alike].max())
-        per_chunk = max(_RATINGS_PER_CHUNK // len(steps), 1)
+        per_owner = sum(rank * (len(steps) + rank + 1) for rank in ranks)
+        per_chunk = max(_NUMBERS_PER_CHUNK // per_owner, 1)
         for owners in np.split(alike, range(per_chunk, len(alike), per_chunk)):
             present = steps < sizes[owners, None]
             yield owners, bounds[owners, None] + steps * present, present
