@@ -54,14 +54,14 @@ class HalfStep:
 
     def finish(self, rows: pa.Table) -> pa.Table:
         """Add up the ``sums`` of each id that was split over blocks, and solve it. Solved rows pass unchanged."""
-        shares = rows.filter(rows["sums"].is_valid()).sort_by("id")
+        shares = rows.select(_IDENTITY.names).filter(rows["sums"].is_valid()).sort_by("id")
         if not shares.num_rows:
             return rows
         ids, firsts = np.unique(shares["id"].to_numpy(), return_index=True)
         needs = [np.unique(np.concatenate(lists)) for lists in np.split(shares["needed_by"].to_numpy(), firsts[1:])]
         totals = pa.table([ids, np.add.reduceat(shares["n_ratings"].to_numpy(), firsts), needs], schema=_IDENTITY)
-        cuts = np.cumsum([track.rank * (track.rank + 1) for track in self.tracks[:-1]], dtype=int)
-        sums = np.split(np.add.reduceat(_matrix(shares["sums"]), firsts), cuts, axis=1)
+        *cuts, width = accumulate(track.rank * (track.rank + 1) for track in self.tracks)
+        sums = np.split(_added_shares(rows, ids, width), cuts, axis=1)
         systems = [part.reshape(len(ids), track.rank, -1) for part, track in zip(sums, self.tracks)]
         solved = _with_solutions(totals, systems, solve=True).cast(rows.schema)
         return pa.concat_tables([rows.filter(rows["sums"].is_null()), solved])
@@ -129,6 +129,15 @@ def _padded_chunks(bounds: np.ndarray, whole: np.ndarray, ranks: list[int]) -> I
             yield owners, bounds[owners, None] + steps * present, present
 
 
+def _added_shares(rows: pa.Table, ids: np.ndarray, width: int) -> np.ndarray:
+    """Total the ``sums`` of each of the sorted ``ids``, without copying the shares."""
+    totals = np.zeros((len(ids), width))
+    for batch in rows.to_batches():
+        owners = np.searchsorted(ids, batch["id"].filter(batch["sums"].is_valid()).to_numpy())
+        np.add.at(totals, owners, batch["sums"].flatten().to_numpy().reshape(-1, width))
+    return totals
+
+
 def _with_solutions(rows: pa.Table, systems: list[np.ndarray], solve: bool) -> pa.Table:
     factors, sums = (pa.nulls(rows.num_rows, pa.list_(kind)) for kind in (pa.float32(), pa.float64()))
     if solve:

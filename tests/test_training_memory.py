@@ -1,13 +1,51 @@
 """What a training task receives, holds and sends stays small as the ratings grow. All ratings here are made up."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom import settings
 from clickloom.operators.factors import ModelSettings, Trainer
+from clickloom.operators.least_squares import HalfStep, Track
 from tests.support import session_options
 from tests.test_factor_models import plain_alternating_least_squares, vectors_by_side
 
+STEP = HalfStep([Track(rank=8, regularization=0.1, seed=0)])
+
+# Buffers refer to the pool that they came from, so a pool has to outlive the test that measures with it.
+_POOLS = []
+
+
+def block_of(n_ids: int, n_partners: int, whole: bool = True) -> pa.Table:
+    """Return a training block in which every id has partners of its own."""
+    others = np.arange(n_ids * n_partners)
+    ratings = pa.StructArray.from_arrays([others, np.ones_like(others), 1.0 + others % 5], ["other", "n", "mean"])
+    return pa.table(
+        {
+            "id": np.arange(n_ids),
+            "whole": [whole] * n_ids,
+            "n_ratings": [n_partners] * n_ids,
+            "needed_by": pa.array([[0]] * n_ids, pa.list_(pa.int32())),
+            "ratings": pa.ListArray.from_arrays(np.arange(n_ids + 1, dtype=np.int32) * n_partners, ratings),
+        }
+    )
+
+
+def with_peak_bytes(action) -> tuple[pa.Table, int]:
+    """Return the result of ``action``, and the most memory that it took from NumPy plus the most from Arrow."""
+    usual = pa.default_memory_pool()
+    _POOLS.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(_POOLS[-1])
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1] + _POOLS[-1].max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+
 
 @pytest.mark.parametrize("crowd", ["user", "item"])
 def test_a_vector_goes_to_one_block_however_many_popular_partners_it_has(spark, crowd):
@@ -24,3 +62,13 @@ def test_a_vector_goes_to_one_block_however_many_popular_partners_it_has(spark,
     assert model.factors.count() == 301 + 106
     for found, wanted in zip(vectors_by_side(model.factors), plain_alternating_least_squares(ratings, chosen)):
         assert all(found[id] == pytest.approx(vector, abs=1e-5) for id, vector in wanted.items())
+
+
+def test_shares_of_split_ids_are_added_up_without_copying_them():
+    block = block_of(100, 10, whole=False)
+    shares = pa.concat_tables([STEP.solve_block(block, None)] * 200)
+    solved, peak = with_peak_bytes(lambda: STEP.finish(shares))
+    assert peak < shares.nbytes / 2
+    assert solved["n_ratings"].to_pylist() == [2000] * 100
+    wanted = STEP.solve_block(block_of(100, 10), None)["factors"].to_pylist()
+    assert solved["factors"].to_pylist() == pytest.approx(np.array(wanted), abs=1e-5)
