@@ -72,3 +72,13 @@ def test_shares_of_split_ids_are_added_up_without_copying_them():
     assert solved["n_ratings"].to_pylist() == [2000] * 100
     wanted = STEP.solve_block(block_of(100, 10), None)["factors"].to_pylist()
     assert solved["factors"].to_pylist() == pytest.approx(np.array(wanted), abs=1e-5)
+
+
+def test_a_block_of_users_with_few_ratings_never_holds_all_their_equations():
+    block = block_of(50_000, 1)
+    vectors = np.random.default_rng(0).random((50_000, 8), np.float32)
+    fixed = pa.table({"id": np.arange(50_000)[::-1], "factors": list(vectors[::-1])})
+    solved, peak = with_peak_bytes(lambda: STEP.solve_block(block, fixed))
+    assert peak < 16_000_000
+    scales = (1 + np.arange(50_000) % 5) / (np.square(vectors).sum(axis=1) + 0.1)
+    assert np.allclose(solved["factors"].to_pylist(), scales[:, None] * vectors, atol=1e-5)
