@@ -60,9 +60,9 @@ class HalfStep:
         ids, firsts = np.unique(shares["id"].to_numpy(), return_index=True)
         needs = [np.unique(np.concatenate(lists)) for lists in np.split(shares["needed_by"].to_numpy(), firsts[1:])]
         totals = pa.table([ids, np.add.reduceat(shares["n_ratings"].to_numpy(), firsts), needs], schema=_IDENTITY)
-        *cuts, width = accumulate(track.rank * (track.rank + 1) for track in self.tracks)
+        *cuts, width = accumulate(track.rank * (track.rank + 3) // 2 for track in self.tracks)
         sums = np.split(_added_shares(rows, ids, width), cuts, axis=1)
-        systems = [part.reshape(len(ids), track.rank, -1) for part, track in zip(sums, self.tracks)]
+        systems = [_unpacked(part, track.rank) for part, track in zip(sums, self.tracks)]
         solved = _with_solutions(totals, systems, solve=True).cast(rows.schema)
         return pa.concat_tables([rows.filter(rows["sums"].is_null()), solved])
 
@@ -144,10 +144,23 @@ def _with_solutions(rows: pa.Table, systems: list[np.ndarray], solve: bool) -> p
         solutions = (np.linalg.solve(system[:, :, :-1], system[:, :, -1:]) for system in systems)
         factors = _lists([solution.astype(np.float32) for solution in solutions])
     else:
-        sums = _lists(systems)
+        sums = _lists([_packed(system) for system in systems])
     return rows.append_column("factors", factors).append_column("sums", sums)
 
 
+def _packed(systems: np.ndarray) -> np.ndarray:
+    """Keep the constants and the upper triangle of the coefficients, which are symmetric."""
+    rows, columns = np.triu_indices(systems.shape[1], m=systems.shape[2])
+    return systems[:, rows, columns]
+
+
+def _unpacked(sums: np.ndarray, rank: int) -> np.ndarray:
+    rows, columns = np.triu_indices(rank, m=rank + 1)
+    systems = np.empty((len(sums), rank + 1, rank + 1))
+    systems[:, rows, columns] = systems[:, columns, rows] = sums
+    return systems[:, :rank]
+
+
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     joined = np.hstack([part.reshape(len(part), -1) for part in parts])
     return pa.ListArray.from_arrays(np.arange(0, joined.size + 1, joined.shape[1], dtype=np.int32), joined.ravel())

@@ -82,3 +82,11 @@ def test_a_block_of_users_with_few_ratings_never_holds_all_their_equations():
     assert peak < 16_000_000
     scales = (1 + np.arange(50_000) % 5) / (np.square(vectors).sum(axis=1) + 0.1)
     assert np.allclose(solved["factors"].to_pylist(), scales[:, None] * vectors, atol=1e-5)
+
+
+def test_a_share_carries_each_symmetric_sum_once_for_every_model_of_a_grid():
+    step = HalfStep([Track(8, 0.1, 0), Track(12, 10.0, 0)])
+    shares = step.solve_block(block_of(5, 20, whole=False), None)
+    assert [len(sums) for sums in shares["sums"].to_pylist()] == [(36 + 8) + (78 + 12)] * 5
+    wanted = step.solve_block(block_of(5, 20), None)["factors"].to_pylist()
+    assert step.finish(shares)["factors"].to_pylist() == pytest.approx(np.array(wanted), abs=1e-6)
