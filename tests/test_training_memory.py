@@ -90,3 +90,11 @@ def test_a_share_carries_each_symmetric_sum_once_for_every_model_of_a_grid():
     assert [len(sums) for sums in shares["sums"].to_pylist()] == [(36 + 8) + (78 + 12)] * 5
     wanted = step.solve_block(block_of(5, 20), None)["factors"].to_pylist()
     assert step.finish(shares)["factors"].to_pylist() == pytest.approx(np.array(wanted), abs=1e-6)
+
+
+def test_the_first_half_step_takes_no_more_memory_for_ten_times_the_ratings():
+    small, large = block_of(200, 300), block_of(2000, 300)
+    _, small_peak = with_peak_bytes(lambda: STEP.solve_block(small, None))
+    solved, large_peak = with_peak_bytes(lambda: STEP.solve_block(large, None))
+    assert solved["id"].to_pylist() == list(range(2000))
+    assert large_peak < 1.2 * small_peak
