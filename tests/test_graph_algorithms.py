@@ -75,6 +75,12 @@ def exact_ranks(ids: list, edges: list[tuple], reset: float = 0.15) -> np.ndarra
     return np.linalg.solve(np.eye(len(ids)) - (1 - reset) * flow_matrix(ids, edges), np.full(len(ids), reset))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def arrow_is_loaded():
+    """PyArrow imports pandas when it builds its first array, which must not count against an example's deadline."""
+    pa.array([0])
+
+
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1))
 def test_one_batch_of_links_is_resolved_completely(edges):
     sources, targets = map(list, zip(*edges))
