status_token_counts: shuffle texts instead of their tokens

Symptom: Counting tokens shuffled about three times the size of the statuses table.
Evidence: The distinct count sent a row per token and status: 2,849,013 rows for 400,000 messages (16.7 MB), which made 47 of the 52 MB shuffled.
Fix: Group the texts by status id before splitting them, so tokens are summed before they move. A first pass finds ids with very many tokens, which are still spread by token; their list of at most 10,000 is the only broadcast.
Effect: at 1 GB of input CPU 198 -> 158 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 337 -> 36 MB; at 6 GB of input CPU 481 -> 336 s, shuffle 3.26 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.56 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 805 -> 42 MB; with hot keys, at 1 GB of input CPU 188 -> 145 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 337 -> 36 MB.

@@ -7,6 +7,7 @@ from clickloom.functions.messages import hashtags, is_hashtag, tokens
 from clickloom.functions.times import utc_date
 from clickloom.operators.cooccurrence import cooccurrences
 from clickloom.operators.ranking import number_rows_per_group
+from clickloom.operators.skew import HotKeys
 from clickloom.plans.hashtags.trends import TREND_WINDOW
 from clickloom.sources.tables import SCHEMAS, read_parts
 from clickloom.storage import folders
@@ -43,10 +44,16 @@ def archive_job(statuses: DataFrame, path: str, checkpoint: str) -> StreamJob:
 
 
 def token_counts(statuses: DataFrame) -> DataFrame:
-    """Count every non-empty token's occurrences and the distinct statuses that hold it."""
+    """Count every non-empty token's occurrences and the distinct statuses that hold it.
+
+    Texts are shuffled by id before they are split, which moves far less than a row per token and status would. A first
+    pass looks for ids with too many tokens to gather in one place, and those are spread by token instead.
+    """
     token = F.col("token")
-    uses = statuses.select("status_id", F.explode(tokens(F.col("text"))).alias("token")).where(token != "")
-    counts = uses.groupBy(token).agg(F.count("*").alias("n"), F.count_distinct("status_id").alias("n_statuses"))
+    ordinary, hot = _split_off_hot_ids(statuses.select("status_id", "text").where(F.col("text").isNotNull()))
+    hot_tallies = _token_uses(hot).groupBy("status_id", token).agg(F.count("*").alias("n"))
+    tallies = _gathered_tallies(ordinary).unionByName(hot_tallies).where(token != "")
+    counts = tallies.groupBy(token).agg(F.sum("n").alias("n"), F.count("status_id").alias("n_statuses"))
     return counts.select(token, is_hashtag(token).alias("is_tag"), "n", "n_statuses")
 
 
@@ -73,6 +80,28 @@ def recount_windows(statuses: DataFrame, window: SlidingWindow = TREND_WINDOW) -
     return window_counts(tagged.select("created_at", F.explode("tags").alias("tag")), "created_at", "tag", window)
 
 
+def _token_uses(texts: DataFrame) -> DataFrame:
+    return texts.select("status_id", F.explode(tokens(F.col("text"))).alias("token"))
+
+
+def _split_off_hot_ids(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of ordinary ids and those of ids with very many tokens. The list of the latter is bounded."""
+    hot_ids = HotKeys.find(_token_uses(texts), "status_id").pieces
+    if hot_ids is None:
+        return texts, texts.limit(0)
+    same_id = texts["status_id"].eqNullSafe(hot_ids["status_id"])
+    return texts.join(hot_ids, same_id, "left_anti"), texts.join(hot_ids, same_id, "left_semi")
+
+
+def _gathered_tallies(texts: DataFrame) -> DataFrame:
+    """List each status's tokens twice: every use with an ``n`` of 1, then each distinct one with the ``status_id``."""
+    gathered = texts.groupBy("status_id").agg(tokens(F.concat_ws(" ", F.collect_list("text"))).alias("tokens"))
+    uses_then_distinct = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "token")
+    listed = gathered.withColumn("n_uses", F.size("tokens")).select("status_id", "n_uses", uses_then_distinct)
+    is_use = F.col("position") < F.col("n_uses")
+    return listed.select(F.when(~is_use, F.col("status_id")).alias("status_id"), "token", is_use.cast("int").alias("n"))
+
+
 def _append_new(batch: DataFrame, path: str) -> None:
     """Index the new statuses of a batch and then append them.
 
